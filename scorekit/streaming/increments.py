@@ -1,0 +1,65 @@
+"""Merging a delivery of new rows into stored per-key results, without the earlier rows.
+
+The delivery is aggregated first, and only its keys are read from the store and written back. A
+delivery whose name the store has seen changes nothing.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from scorekit.functions.sql import literal, quote
+from scorekit.operators.reshape import union_all
+from scorekit.operators.rollup import Rollup
+from scorekit.runtime.workspace import ScratchTable
+from scorekit.streaming.store import StoredTable
+
+
+def _merge(
+    table: StoredTable,
+    delivery: str,
+    arrived: DataFrame,
+    key: str,
+    combine: Callable[[DataFrame], DataFrame],
+) -> None:
+    """Upsert ``combine`` of the ``arrived`` aggregate together with the stored rows of its keys."""
+    if table.has(delivery):
+        return
+    if table.is_new():
+        table.apply(delivery, combine(arrived))
+        return
+    staged = ScratchTable(arrived)
+    earlier = table.read().join(staged.rows, key, "left_semi")
+    table.apply(delivery, combine(union_all([staged.rows, earlier])))
+    staged.drop()
+
+
+def merge_rollup(table: StoredTable, delivery: str, rows: DataFrame, rollup: Rollup, key: str) -> None:
+    """Keep each key's totals, its features, and its ``first_delivery`` and ``last_delivery``."""
+
+    def combine(totals: DataFrame) -> DataFrame:
+        added = rollup.add_totals(
+            totals,
+            key,
+            f"coalesce(max(first_delivery), {literal(delivery)}) AS first_delivery",
+            f"{literal(delivery)} AS last_delivery",
+        )
+        return rollup.features(added, added.columns)
+
+    arrived = rollup.totals(rows, key).selectExpr("*", "CAST(NULL AS STRING) AS first_delivery")
+    _merge(table, delivery, arrived, key, combine)
+
+
+def merge_shares(table: StoredTable, delivery: str, rows: DataFrame, key: str, column: str) -> None:
+    """Keep ``n_rows`` and ``share`` per key and ``level`` of a column, the null level included.
+
+    Levels are rows, so a level that was never seen before needs no new column.
+    """
+
+    def combine(counts: DataFrame) -> DataFrame:
+        added = counts.groupBy(quote(key), "level").agg(F.expr("sum(n_rows) AS n_rows"))
+        return added.selectExpr("*", f"n_rows / sum(n_rows) OVER (PARTITION BY {quote(key)}) AS share")
+
+    level = F.expr(f"{quote(column)} AS level")
+    _merge(table, delivery, rows.groupBy(quote(key), level).agg(F.expr("count(1) AS n_rows")), key, combine)

@@ -1,0 +1,122 @@
+"""A Parquet table that takes each named change exactly once."""
+
+from dataclasses import dataclass
+from urllib.parse import quote as quote_for_path
+from urllib.parse import unquote
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from scorekit.functions.sql import quoted
+from scorekit.operators.reshape import union_all
+from scorekit.runtime.files import SharedPath, join_path
+
+# After this many upserts, the next one rewrites the table whole, which keeps reads cheap.
+MAX_PENDING_UPSERTS = 8
+
+
+@dataclass(frozen=True)
+class _Commit:
+    number: int
+    is_whole: bool
+    folder: str
+    change: str
+
+    @classmethod
+    def from_marker(cls, name: str) -> "_Commit":
+        number, extent, folder, change = name.split("_", 3)
+        return cls(int(number), extent == "whole", folder, unquote(change))
+
+    @property
+    def marker(self) -> str:
+        extent = "whole" if self.is_whole else "part"
+        return f"{self.number:012}_{extent}_{self.folder}_{quote_for_path(self.change, safe='')}"
+
+
+class StoredTable:
+    """A table that is changed by appending, upserting or replacing rows, by one writer at a time.
+
+    A change writes a new folder under ``data`` and then creates an empty marker under ``commits``.
+    Readers see only marked folders, so a change that stops half-way has not happened, and one that
+    is offered again is recognised by its name. An upsert writes only the changed rows.
+
+    Args:
+        key: The columns that identify a row. A table without them is appended to or replaced.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, key: tuple[str, ...] = ()):
+        self._spark, self._folder, self._key = spark, folder, list(key)
+        self._own_folders: set[str] = set()
+
+    def is_new(self) -> bool:
+        return not self._commits()
+
+    def has(self, change: str) -> bool:
+        return any(commit.change == change for commit in self._commits())
+
+    def read(self, schema: StructType | None = None) -> DataFrame:
+        """The current rows. A table that was never written needs its ``schema`` and is empty."""
+        live = _live(self._commits())
+        if not live and schema is None:
+            raise FileNotFoundError(f"no table in {self._folder}")
+        if not live:
+            return self._spark.read.schema(schema).parquet()
+        reader = self._spark.read.schema(schema or self._spark.read.parquet(self._data(live[0])).schema)
+        if not self._key or len(live) == 1:
+            return reader.parquet(*map(self._data, live))
+        oldest, *upserts = (reader.parquet(self._data(commit)) for commit in live)
+        newest_first = f"PARTITION BY {', '.join(quoted(self._key))} ORDER BY upsert_no DESC"
+        changed = (
+            union_all(rows.selectExpr("*", f"{i} AS upsert_no") for i, rows in enumerate(upserts))
+            .selectExpr("*", f"row_number() OVER ({newest_first}) AS age")
+            .where("age = 1")
+            .drop("upsert_no", "age")
+        )
+        return self._merged(oldest, changed)
+
+    def apply(self, change: str, rows: DataFrame) -> bool:
+        """Upsert ``rows``, or append them if the table has no key. False if it was done before."""
+        commits = self._commits()
+        if self._key and len(_live(commits)) > MAX_PENDING_UPSERTS:
+            return self.replace(change, self._merged(self.read(rows.schema), rows))
+        return self._commit(commits, change, rows, is_whole=not commits)
+
+    def replace(self, change: str, rows: DataFrame) -> bool:
+        """Make ``rows`` the whole table. False if that change was made before."""
+        return self._commit(self._commits(), change, rows, is_whole=True)
+
+    def _merged(self, older: DataFrame, newer: DataFrame) -> DataFrame:
+        row_key = f"struct({', '.join(quoted(self._key))}) AS row_key"
+        untouched = older.selectExpr("*", row_key).join(newer.selectExpr(row_key), "row_key", "anti")
+        return untouched.drop("row_key").unionByName(newer)
+
+    def _commit(self, commits: list[_Commit], change: str, rows: DataFrame, is_whole: bool) -> bool:
+        if any(commit.change == change for commit in commits):
+            return False
+        commit = _Commit(len(commits), is_whole, uuid4().hex, change)
+        rows.write.parquet(self._data(commit))
+        SharedPath(self._spark, join_path(self._folder, "commits", commit.marker)).touch()
+        self._release(commits)
+        self._own_folders.add(commit.folder)
+        return True
+
+    def _release(self, earlier: list[_Commit]) -> None:
+        """Remove superseded folders that this object wrote. The previous version stays readable."""
+        for commit in earlier[: len(earlier) - len(_live(earlier))]:
+            if commit.folder in self._own_folders:
+                self._own_folders.remove(commit.folder)
+                superseded = SharedPath(self._spark, self._data(commit))
+                superseded.file_system.delete(superseded.path, True)
+
+    def _commits(self) -> list[_Commit]:
+        markers = SharedPath(self._spark, join_path(self._folder, "commits")).children()
+        return [_Commit.from_marker(name) for name in markers if name[0].isdigit()]
+
+    def _data(self, commit: _Commit) -> str:
+        return join_path(self._folder, "data", commit.folder)
+
+
+def _live(commits: list[_Commit]) -> list[_Commit]:
+    """The commits from the last one that holds the whole table."""
+    return commits[max((i for i, c in enumerate(commits) if c.is_whole), default=0) :]
