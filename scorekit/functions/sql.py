@@ -42,9 +42,9 @@ def array(expressions: Iterable[str]) -> str:
     return f"array({', '.join(expressions)})"
 
 
-def lookup(values: Iterable[Scalar], index: str) -> str:
+def lookup(values: Iterable[Scalar], sql_type: str, index: str = "slot") -> str:
     """The constant that stands at a zero-based ``index`` in ``values``."""
-    return f"{array(map(literal, values))}[{index}]"
+    return f"CAST({array(map(literal, values))} AS ARRAY<{sql_type}>)[{index}]"
 
 
 def _is_floating(frame: DataFrame, name: str) -> bool:

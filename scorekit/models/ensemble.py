@@ -53,16 +53,24 @@ class TreeEnsemble:
             node = 2 * node + 1
         self.value[tree, node - n_splits] = value
 
-    def leaves(self, rows: np.ndarray) -> Iterator[np.ndarray]:
-        """For each tree, the position in its ``value`` that each row reaches."""
+    def unbinned(self, cuts: Sequence[np.ndarray]) -> "TreeEnsemble":
+        """Trees that split on bins, with each bin's upper end in ``cuts`` as the threshold."""
+        threshold = self.threshold.copy()
+        for feature, upper_ends in enumerate(cuts):
+            splits = (self.feature == feature) & (self.threshold != _NO_SPLIT)
+            threshold[splits] = np.append(upper_ends, _NO_SPLIT)[self.threshold[splits].astype(int)]
+        return TreeEnsemble(self.feature, threshold, self.value)
+
+    def nodes(self, rows: np.ndarray, level: int | None = None) -> Iterator[np.ndarray]:
+        """For each tree, the node that each row reaches, counted along a level (the bottom one)."""
+        level = self.feature.shape[1].bit_length() if level is None else level
         cells, row_starts = rows.ravel(), np.arange(len(rows)) * rows.shape[1]
-        n_splits = self.feature.shape[1]
         for feature, threshold in zip(self.feature, self.threshold):
             node = np.zeros(len(rows), int)
-            for _ in range(n_splits.bit_length()):
-                node = 2 * node + 1 + (cells[row_starts + feature[node]] > threshold[node])
-            yield node - n_splits
+            for _ in range(level):
+                node += node + 1 + (cells.take(row_starts + feature.take(node)) > threshold.take(node))
+            yield node - (2**level - 1)
 
     def total(self, rows: np.ndarray) -> np.ndarray:
         """Each row's outputs, summed over the trees."""
-        return sum(value[leaf] for value, leaf in zip(self.value, self.leaves(rows)))
+        return sum(value.take(leaf) for value, leaf in zip(self.value, self.nodes(rows)))

@@ -188,8 +188,7 @@ def _moments_of(condensed: DataFrame, width: int) -> Callable[[Sequence[Step], i
         return _Chain(to_numpy(condensed.toArrow()["cells"])).moments
 
     def by_scan(steps: Sequence[Step], position: int) -> np.ndarray:
-        total = summarise(condensed, lambda cells: _Chain(cells).moments(steps, position))
-        return total.reshape(width, width)
+        return summarise(condensed, lambda cells: _Chain(cells).moments(steps, position))
 
     return by_scan
 

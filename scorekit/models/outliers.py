@@ -120,7 +120,7 @@ def flag_lowest(
         melt_numbers(frame, scores, quoted(keep))
         .where("value IS NOT NULL")
         .withColumnRenamed("value", "score")
-        .selectExpr("*", f"double({lookup(thresholds, 'slot')}) AS threshold")
+        .selectExpr("*", f"{lookup(thresholds, 'double')} AS threshold")
         .selectExpr("*", "if(score < threshold, -1, 1) AS anomaly")
     )
     return name_slots(flagged, scores, "score_name")

@@ -30,6 +30,7 @@ class TrainingSet:
     """
 
     rows: DataFrame
+    key: str
     feature_names: Sequence[str]
     label: str
 
@@ -50,7 +51,7 @@ class TrainingSet:
             min(n_cores, n_cells // _MIN_PARTITION_CELLS), ceil(n_cells / _MAX_PARTITION_CELLS), 1
         )
         laid_out = packed.repartition(n_partitions, quote(key)).sortWithinPartitions(quote(key))
-        return cls(checkpoint(laid_out), list(features), label)
+        return cls(checkpoint(laid_out), key, list(features), label)
 
     def where(self, condition: str) -> "TrainingSet":
         return replace(self, rows=self.rows.where(condition))

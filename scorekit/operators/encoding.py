@@ -125,7 +125,7 @@ class OneHot:
         return name_slots(cells, self.levels, "column_name").selectExpr(
             *quoted(keep),
             "column_name",
-            f"string({lookup(labels, 'int(value)')}) AS indicator",
+            f"{lookup(labels, 'string', 'int(value)')} AS indicator",
             "int(value) AS position",
             f"{len(labels)} AS n_indicators",
         )

@@ -37,7 +37,7 @@ def discrete_bins(
         [f"{n_rows} AS n_rows", f"{n_rows} * int({quote(label)}) AS event"],
     )
     numeric = set(numeric_columns(frame))
-    is_number = f"boolean({lookup((name in numeric for name in columns), 'slot')})"
+    is_number = lookup((name in numeric for name in columns), "boolean")
     bins = (
         cells.groupBy("slot", "value")
         .agg(F.expr("sum(n_rows) AS n_rows"), F.expr("sum(event) AS event"))

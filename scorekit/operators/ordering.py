@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorekit.functions.sql import quote, quoted
@@ -17,7 +17,10 @@ from scorekit.runtime.workspace import broadcast_if_small, checkpoint
 
 # Session setting: the most rows of a group that one task sorts.
 RANGE_ROWS_SETTING = "spark.scorekit.rowsPerRange"
-DEFAULT_RANGE_ROWS = 2_000_000
+
+
+def rows_per_range(spark: SparkSession) -> int:
+    return int(spark.conf.get(RANGE_ROWS_SETTING, "2000000"))
 
 
 @dataclass(frozen=True)
@@ -46,7 +49,7 @@ class OrderedGroups:
         A caller who knows a bound on the ``largest_group`` saves the count when that is small.
         """
         spark = frame.sparkSession
-        range_rows = int(spark.conf.get(RANGE_ROWS_SETTING, str(DEFAULT_RANGE_ROWS)))
+        range_rows = rows_per_range(spark)
         if largest_group is not None and largest_group <= range_rows:
             return cls(frame, by, order)
         rows = checkpoint(frame)

@@ -47,7 +47,7 @@ def column_profile(
         names = [columns[slot] for slot in slots]
         counts = melt(frame, (observed(frame, name) for name in names)).groupBy("slot", "value").count()
         return counts.selectExpr(
-            f"{lookup(slots, 'slot')} AS slot",
+            f"{lookup(slots, 'int')} AS slot",
             "count",
             "value IS NULL AS is_gap",
             f"{'value != 0' if numeric.issuperset(names) else 'false'} AS is_nonzero",
@@ -65,9 +65,9 @@ def column_profile(
             F.expr("sum(if(is_nonzero, count, 0)) AS n_nonzero"),
         )
         .selectExpr(
-            f"string({lookup(columns, 'slot')}) AS column_name",
-            f"int({lookup(map(positions.get, columns), 'slot')}) AS position",
-            f"string({lookup(map(type_name, types), 'slot')}) AS data_type",
+            f"{lookup(columns, 'string')} AS column_name",
+            f"{lookup(map(positions.get, columns), 'int')} AS position",
+            f"{lookup(map(type_name, types), 'string')} AS data_type",
             "n_rows",
             f"{len(positions)} AS n_columns",
             f"{rounded_percent('n_missing', 'n_rows', digits)} AS missing_percent",

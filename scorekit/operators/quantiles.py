@@ -29,7 +29,12 @@ class Histogram:
 
     @classmethod
     def of(cls, frame: DataFrame, columns: Sequence[str], label: str | None = None) -> "Histogram":
-        cells = melt_numbers(frame, columns, [f"int({quote(label) if label else 0}) AS event"])
+        event = f"int({quote(label) if label else 0}) AS event"
+        return cls.of_cells(melt_numbers(frame, columns, [event]), columns)
+
+    @classmethod
+    def of_cells(cls, cells: DataFrame, columns: Sequence[str]) -> "Histogram":
+        """The histogram of rows that are melted already, to ``slot``, ``value`` and ``event``."""
         counts = cells.groupBy("slot", "value").agg(
             F.expr("count(1) AS n_rows"), F.expr("sum(event) AS event")
         )

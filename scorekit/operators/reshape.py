@@ -63,7 +63,7 @@ def melt_numbers(frame: DataFrame, columns: Sequence[str], keep: Sequence[str] =
 
 def name_slots(frame: DataFrame, names: Iterable[str], column: str) -> DataFrame:
     """Replace ``slot``, where it stands, by a ``column`` that holds the slot's name."""
-    name = f"CAST({lookup(names, 'slot')} AS STRING) AS {quote(column)}"
+    name = f"{lookup(names, 'string')} AS {quote(column)}"
     return frame.selectExpr(*(name if c == "slot" else quote(c) for c in frame.columns))
 
 

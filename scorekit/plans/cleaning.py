@@ -138,7 +138,7 @@ def mean_impute(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     imputer = MeanImputer.fit(applications.train, columns)
     applications.map(imputer.transform).write(Outputs(spark, out_dir, "mean_impute"))
     gaps = melt_numbers(applications.stacked(), columns, [ORIGIN, APPLICANT]).where("value IS NULL")
-    fill = f"double({lookup(imputer.fills.values(), 'slot')}) AS value"
+    fill = f"{lookup(imputer.fills.values(), 'double')} AS value"
     return name_slots(gaps.selectExpr(ORIGIN, APPLICANT, "slot", fill), columns, "column_name")
 
 
@@ -177,6 +177,6 @@ def block_impute(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     completed = checkpoint(impute_blocks(_remember_cells(train, [APPLICANT], columns), blocks))
     Outputs(spark, out_dir, "block_impute").table("completed", completed.drop("original"))
     cells = _before_and_after(completed, [APPLICANT], columns).selectExpr(
-        APPLICANT, "slot", f"{lookup(block_of.values(), 'slot')} AS block", "observed", "value"
+        APPLICANT, "slot", f"{lookup(block_of.values(), 'int')} AS block", "observed", "value"
     )
     return name_slots(cells, columns, "column_name")

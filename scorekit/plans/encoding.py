@@ -118,8 +118,8 @@ def encoded_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     numeric = other_columns(forms, encoder.levels)
     sources = numeric + [indicator.source for indicator in encoder.indicators]
     return column_profile(encoder.transform(forms)).selectExpr(
-        f"{lookup(sources, 'position - 1')} AS source_column",
-        f"{lookup(encoder.labels(forms).values(), 'position - 1')} AS column_name",
+        f"{lookup(sources, 'string', 'position - 1')} AS source_column",
+        f"{lookup(encoder.labels(forms).values(), 'string', 'position - 1')} AS column_name",
         f"if(position <= {len(numeric)}, 'numeric', 'indicator') AS kind",
         "missing_percent",
         "n_distinct",

@@ -1,7 +1,8 @@
-"""NumPy work on Arrow batches: per-row functions, and summaries of a whole table."""
+"""NumPy work inside Spark tasks: per-row functions, and summaries of a whole table."""
 
 from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
+from io import BytesIO
 from math import ceil
 
 import numpy as np
@@ -10,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # How many partial summaries one task, or the final collect, takes in.
-FAN_IN = 64
+FAN_IN = 16
 
 
 def to_numpy(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -30,6 +31,27 @@ def to_arrow(values: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, values.ravel())
 
 
+def pack(values: np.ndarray) -> bytes:
+    """A whole array as one binary cell, which Spark moves without visiting its elements."""
+    buffer = BytesIO()
+    np.save(buffer, values, allow_pickle=False)
+    return buffer.getvalue()
+
+
+def unpack(cell: pa.BinaryScalar) -> np.ndarray:
+    return np.load(BytesIO(cell.as_buffer()), allow_pickle=False)
+
+
+def arrays_of(batches: Iterable[pa.RecordBatch]) -> Iterator[list]:
+    """The columns of each batch as arrays; or, if it holds packed arrays, the cells of each row."""
+    for batch in batches:
+        if pa.binary() in batch.schema.types:
+            for row in zip(*batch.columns):
+                yield [unpack(cell) if cell.type == pa.binary() else cell.as_py() for cell in row]
+        elif batch.num_rows:
+            yield [to_numpy(column) for column in batch.columns]
+
+
 def apply_to_rows(function: Callable[..., np.ndarray], returns: str, *inputs: str) -> Column:
     """Call ``function`` on batches of the SQL expressions ``inputs``; it gives one entry per row."""
 
@@ -39,33 +61,43 @@ def apply_to_rows(function: Callable[..., np.ndarray], returns: str, *inputs: st
     return F.arrow_udf(on_batch, returns)(*map(F.expr, inputs))
 
 
+def flat_map(frame: DataFrame, function: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
+    """The rows that ``function`` yields for each of :func:`arrays_of`. Arrays in them are packed."""
+
+    def on_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = [field.split()[0] for field in schema.split(",")]
+        for arrays in arrays_of(batches):
+            rows = [
+                [pack(cell) if isinstance(cell, np.ndarray) else cell for cell in row]
+                for row in function(*arrays)
+            ]
+            if rows:
+                yield pa.record_batch([list(column) for column in zip(*rows)], names)
+
+    return frame.mapInArrow(on_batches, schema)
+
+
 def summarise(
     frame: DataFrame, function: Callable[..., np.ndarray], combine: np.ufunc = np.add
 ) -> np.ndarray | None:
-    """Combine ``function`` of every batch into one flat array; None if there are no rows.
+    """Combine ``function`` of each of :func:`arrays_of` into one array; None if there are no rows.
 
-    ``function`` takes the frame's columns and returns an array whose size does not depend on the
-    rows. Each task emits one such array, and they are merged in a tree so that no more than
-    ``FAN_IN`` ever meet in one place. ``frame`` should be a stored or cached table.
+    The size of that array must not depend on the rows. Each task emits one, and they are merged in
+    a tree, so that no more than ``FAN_IN`` ever meet in one place. ``frame`` should be stored.
     """
 
-    def folded(summaries: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        total = None
-        for summary in summaries:
-            total = summary if total is None else combine(total, summary)
-        if total is not None:
-            yield pa.record_batch({"summary": to_arrow(np.reshape(total, (1, -1)).astype(float))})
-
-    def of_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return folded(function(*map(to_numpy, b.columns)) for b in batches if b.num_rows)
+    def folding(summary_of: Callable[..., np.ndarray]) -> Callable:
+        def on_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            summaries = (summary_of(*arrays) for arrays in arrays_of(batches))
+            if (first := next(summaries, None)) is not None:
+                yield pa.record_batch({"summary": [pack(reduce(combine, summaries, first))]})
 
-    def of_summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return folded(row for b in batches if b.num_rows for row in to_numpy(b["summary"]))
+        return on_batches
 
-    partials = frame.mapInArrow(of_rows, "summary array<double>")
+    partials = frame.mapInArrow(folding(function), "summary binary")
     n_partials = frame.rdd.getNumPartitions()
     while n_partials > FAN_IN:
         n_partials = ceil(n_partials / FAN_IN)
-        partials = partials.repartition(n_partials).mapInArrow(of_summaries, partials.schema)
-    collected = partials.toArrow()
-    return reduce(combine, to_numpy(collected["summary"])) if collected.num_rows else None
+        partials = partials.repartition(n_partials).mapInArrow(folding(np.asarray), "summary binary")
+    collected = partials.toArrow()["summary"]
+    return reduce(combine, map(unpack, collected)) if len(collected) else None

@@ -48,10 +48,10 @@ class ScratchTable:
     The folder is this object's own. It goes away on :meth:`drop`, or when the application ends.
     """
 
-    def __init__(self, frame: DataFrame):
+    def __init__(self, frame: DataFrame, max_rows_per_file: int = 0):
         spark = frame.sparkSession
         path = new_folder(spark, "scratch")
-        frame.write.parquet(path)
+        frame.write.option("maxRecordsPerFile", max_rows_per_file).parquet(path)
         self._folder = SharedPath(spark, path)
         self._folder.file_system.deleteOnExit(self._folder.path)
         self.rows = spark.read.schema(frame.schema).parquet(path)
