@@ -11,8 +11,8 @@ from pyspark.sql.types import IntegralType, NumericType
 
 from scorekit.functions.schema import other_columns, storable_names
 from scorekit.functions.sql import array, as_text, literal, lookup, quote, quoted
-from scorekit.operators.profiling import columns_with_more_values, value_counts
-from scorekit.operators.reshape import melt, name_slots, stack_tables, with_expressions
+from scorekit.operators.profiling import column_profile, columns_with_more_values, value_counts
+from scorekit.operators.reshape import melt, name_slots, stack_tables, to_long, with_expressions
 
 # Every level becomes a column. Beyond this many, the input is an id rather than a category.
 MAX_LEVELS = 10_000
@@ -58,8 +58,8 @@ def categorize(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Turn numeric columns with few values into text, spelled as :func:`level_text` does."""
 
     def spelled(name: str, levels: list[Level]) -> str:
-        branches = [f"WHEN {literal(level)} THEN {literal(level_text(level))}" for level in levels]
-        return f"CASE {quote(name)} {' '.join(branches)} END" if levels else "CAST(NULL AS STRING)"
+        pairs = ", ".join(f"{literal(level)}, {literal(level_text(level))}" for level in levels)
+        return f"map({pairs})[{quote(name)}]" if levels else "CAST(NULL AS STRING)"
 
     found = observed_levels(frame, columns)
     return with_expressions(frame, {name: spelled(name, found[name]) for name in columns})
@@ -110,24 +110,54 @@ class OneHot:
         names = quoted(self.labels(frame))
         return frame.selectExpr(*(f"{value} AS {name}" for value, name in zip(values, names)))
 
-    def set_indicators(self, frame: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The sparse form of ``transform(frame)``: a row for each indicator that is 1.
+    def _positions(self, frame: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """Per row and replaced column, the ``position`` of the indicator that is 1, if any.
 
-        ``position`` counts all indicators from 0. The cost does not grow with the zeros.
+        This is the sparse form of the indicators, whose cost does not grow with their zeros.
         """
         positions, first = [], 0
         for name, levels in self.levels.items():
             place = f"nullif(array_position({array(map(literal, levels))}, {quote(name)}), 0)"
-            positions.append(f"int({place}) + {first - 1}" if levels else "CAST(NULL AS INT)")
+            positions.append(f"{place} + {first - 1}" if levels else "NULL")
             first += len(levels)
-        cells = melt(frame, positions, quoted(keep)).where("value IS NOT NULL")
-        labels = [indicator.label for indicator in self.indicators]
-        return name_slots(cells, self.levels, "column_name").selectExpr(
-            *quoted(keep),
+        cells = melt(frame, positions, quoted(keep))
+        return cells.selectExpr(*quoted(keep), "slot", "int(value) AS position")
+
+    def _name_positions(self, positions: DataFrame) -> DataFrame:
+        label = lookup((indicator.label for indicator in self.indicators), "string", "position")
+        named = name_slots(positions.where("position IS NOT NULL"), self.levels, "column_name")
+        return named.selectExpr("* EXCEPT (position)", f"{label} AS indicator", "position")
+
+    def set_indicators(self, frame: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """A row for each indicator that is 1. ``position`` counts all indicators from 0."""
+        return self._name_positions(self._positions(frame, keep))
+
+    def nonzero_cells(self, frame: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The cells of ``transform(frame)`` that are not 0, as ``keep``, ``feature`` and ``value``."""
+        numeric = {name: name for name in other_columns(frame, [*keep, *self.levels])}
+        ones = self.set_indicators(frame, keep).selectExpr(*quoted(keep), "indicator", "1D")
+        return to_long(frame, keep, numeric).where("NOT value <=> 0").union(ones)
+
+    def profile(self, frame: DataFrame) -> DataFrame:
+        """Gaps, distinct values and non-zeros of each column of the fitted ``frame``, once encoded."""
+        numeric = column_profile(frame, other_columns(frame, self.levels)).selectExpr(
+            "column_name AS source_column",
             "column_name",
-            f"{lookup(labels, 'string', 'int(value)')} AS indicator",
-            "int(value) AS position",
-            f"{len(labels)} AS n_indicators",
+            "'numeric' AS kind",
+            "missing_percent",
+            "n_distinct",
+            "n_nonzero",
+        )
+        counts = (
+            self._positions(frame)
+            .groupBy("slot", "position")
+            .count()
+            .selectExpr("*", "least(count(1) OVER (PARTITION BY slot), 2) AS n_distinct")
+        )
+        return numeric.union(
+            self._name_positions(counts).selectExpr(
+                "column_name", "indicator", "'indicator'", "0D", "n_distinct", "count"
+            )
         )
 
 

@@ -64,16 +64,15 @@ class OrderedGroups:
     def where(self, condition: str) -> "OrderedGroups":
         return replace(self, rows=self.rows.where(condition))
 
-    def running_totals(self, measures: Sequence[str], wanted: str = "true") -> DataFrame:
+    def running_totals(self, measures: Sequence[str], needed: str = "true") -> DataFrame:
         """The rows with ``<measure>_through`` (up to and including the row), ``<measure>_total``
         and ``successor``, the next row's first order column.
 
-        ``wanted`` filters on the measures and those two totals. It is tried on whole ranges first,
-        each standing as one big row, so ranges without a wanted row are never sorted. It must
-        therefore hold for a range whenever it holds for one of its rows.
+        A caller who needs only some rows can test whole ranges with ``needed``, each standing as
+        one big row with its measures and those two totals. Ranges that fail are left out unsorted.
         """
         if not self.in_ranges:
-            return self._accumulate(self.rows, self.order, measures).where(wanted)
+            return self._accumulate(self.rows, self.order, measures)
         leading = quote(self.order[0])
         range_key = f"struct({', '.join(quoted([*self.by, 'range_no']))}) AS range_key"
         ranges = self.rows.groupBy(*quoted(self.by), "range_no").agg(
@@ -81,7 +80,7 @@ class OrderedGroups:
         )
         offsets = (
             self._accumulate(ranges, ["range_no"], measures)
-            .where(wanted)
+            .where(needed)
             .selectExpr(
                 range_key,
                 "successor AS next_range",
@@ -99,7 +98,6 @@ class OrderedGroups:
                 *(f"{m}_total" for m in measures),
                 f"coalesce(lead({leading}) OVER ({in_range}), next_range) AS successor",
             )
-            .where(wanted)
         )
 
     def _accumulate(

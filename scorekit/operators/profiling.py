@@ -28,6 +28,17 @@ _SKETCH_BITS = 14
 _SKETCH_MARGIN = 1.25
 
 
+def _identify_slots(frame: DataFrame, columns: Sequence[str]) -> list[str]:
+    """The name, the position from 1 and the type of the column in each slot."""
+    positions = {name: position for position, name in enumerate(frame.columns, start=1)}
+    types = (type_name(frame.schema[name].dataType) for name in columns)
+    return [
+        f"{lookup(columns, 'string')} AS column_name",
+        f"{lookup(map(positions.get, columns), 'int')} AS position",
+        f"{lookup(types, 'string')} AS data_type",
+    ]
+
+
 def column_profile(
     frame: DataFrame, columns: Sequence[str] | None = None, digits: int = 2
 ) -> DataFrame:
@@ -36,11 +47,10 @@ def column_profile(
     ``missing_percent`` is rounded to ``digits``, halves to even. ``n_nonzero`` is for numbers.
     """
     columns = frame.columns if columns is None else columns
-    types = [frame.schema[name].dataType for name in columns]
     numeric = set(numeric_columns(frame))
     slots_by_type = defaultdict(list)
-    for slot, data_type in enumerate(types):
-        slots_by_type[data_type].append(slot)
+    for slot, name in enumerate(columns):
+        slots_by_type[frame.schema[name].dataType].append(slot)
 
     def distinct_values(slots: list[int]) -> DataFrame:
         """Columns of one type are counted together, so values need no conversion to compare."""
@@ -54,7 +64,6 @@ def column_profile(
         )
 
     values = union_all(map(distinct_values, slots_by_type.values() or [[]]))
-    positions = {name: position for position, name in enumerate(frame.columns, start=1)}
     return (
         with_every_slot(values, len(columns))
         .groupBy("slot")
@@ -65,11 +74,9 @@ def column_profile(
             F.expr("sum(if(is_nonzero, count, 0)) AS n_nonzero"),
         )
         .selectExpr(
-            f"{lookup(columns, 'string')} AS column_name",
-            f"{lookup(map(positions.get, columns), 'int')} AS position",
-            f"{lookup(map(type_name, types), 'string')} AS data_type",
+            *_identify_slots(frame, columns),
             "n_rows",
-            f"{len(positions)} AS n_columns",
+            f"{len(frame.columns)} AS n_columns",
             f"{rounded_percent('n_missing', 'n_rows', digits)} AS missing_percent",
             "n_distinct",
             "n_nonzero",
@@ -130,23 +137,29 @@ def missing_report(frame: DataFrame, columns: Sequence[str] | None = None) -> Da
 
 def content_report(frame: DataFrame) -> DataFrame:
     """Control totals per column, to check a load: nulls, numeric extremes and text length."""
+    columns = frame.columns
     numeric, text = set(numeric_columns(frame)), set(text_columns(frame))
 
-    def entry(position: int, name: str) -> str:
-        number = as_double(frame, name)
-        characters = f"coalesce(sum(length({quote(name)})), 0)"
-        return f"""struct(
-            {literal(name)} AS column_name,
-            {position} AS position,
-            {literal(type_name(frame.schema[name].dataType))} AS data_type,
-            count(1) AS n_rows,
-            count(1) - count({observed(frame, name)}) AS n_null,
-            double({f"min({number})" if name in numeric else "NULL"}) AS min_value,
-            double({f"max({number})" if name in numeric else "NULL"}) AS max_value,
-            bigint({characters if name in text else "NULL"}) AS text_chars)"""
-
-    entries = array(entry(position, name) for position, name in enumerate(frame.columns, start=1))
-    return frame.selectExpr(f"{entries} AS entries").selectExpr("inline(entries)")
+    def measure(name: str) -> str:
+        if name in numeric:
+            return as_double(frame, name)
+        return f"double(length({quote(name)}))" if name in text else f"nvl2({quote(name)}, 0D, NULL)"
+
+    def only_for(names: set[str], aggregate: str) -> str:
+        return f"if({lookup((name in names for name in columns), 'boolean')}, {aggregate}, NULL)"
+
+    totals = (
+        with_every_slot(melt(frame, map(measure, columns), ["1 AS is_cell"]), len(columns))
+        .groupBy("slot")
+        .agg(
+            F.expr("count(is_cell) AS n_rows"),
+            F.expr("count(is_cell) - count(value) AS n_null"),
+            F.expr(f"{only_for(numeric, 'min(value)')} AS min_value"),
+            F.expr(f"{only_for(numeric, 'max(value)')} AS max_value"),
+            F.expr(f"{only_for(text, 'bigint(coalesce(sum(value), 0))')} AS text_chars"),
+        )
+    )
+    return totals.selectExpr(*_identify_slots(frame, columns), *totals.columns[1:])
 
 
 def value_counts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:

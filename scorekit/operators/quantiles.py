@@ -1,6 +1,6 @@
 """Exact and approximate quantiles of many columns at once."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -14,6 +14,11 @@ from scorekit.operators.reshape import melt_numbers, name_slots
 # A sketch's rank error is at most the reciprocal of this.
 SKETCH_ACCURACY = 4000
 
+# The lowest and the highest edge whose position falls on a histogram row's run of equal values.
+_SPAN = "greatest(n_rows_total - 1, 1)"
+_FIRST_EDGE = f"((n_rows_through - n_rows) * n_bins + {_SPAN} - 1) div {_SPAN}"
+_LAST_EDGE = f"if(n_rows_through = n_rows_total, n_bins, (n_rows_through * n_bins - 1) div {_SPAN})"
+
 
 @dataclass(frozen=True)
 class Histogram:
@@ -48,7 +53,7 @@ class Histogram:
         """``frame`` with ``var_name`` in place of ``slot``."""
         return name_slots(frame, self.columns, "var_name")
 
-    def edges(self, bin_counts: Iterable[int]) -> DataFrame:
+    def edges(self, bin_counts: Sequence[int]) -> DataFrame:
         """The quantiles ``edge_no / n_bins`` of each slot, for every ``n_bins`` in ``bin_counts``.
 
         With N values ascending from position 0, ``edge`` lies at ``edge_no * (N - 1) / n_bins``,
@@ -56,14 +61,15 @@ class Histogram:
         and ``event_through`` count up to there, and ``repeats`` says that the edge equals the one
         before. All but ``edge`` come from integer positions, so no rounding can move a row.
         """
-        bin_counts = [str(n) for n in bin_counts]
-        holds_an_edge = " OR ".join(f"{_first_edge(n)} <= {_last_edge(n)}" for n in bin_counts)
+        candidates = array(map(str, bin_counts))
+        holds_an_edge = f"exists({candidates}, n_bins -> {_FIRST_EDGE} <= {_LAST_EDGE})"
         position = "edge_no * (n_rows_total - 1)"
         return (
             self.values.where("value IS NOT NULL")
-            .running_totals(["n_rows", "event"], wanted=holds_an_edge)
-            .selectExpr("*", f"explode({array(bin_counts)}) AS n_bins")
-            .selectExpr("*", f"{_first_edge('n_bins')} AS first", f"{_last_edge('n_bins')} AS last")
+            .running_totals(["n_rows", "event"], needed=holds_an_edge)
+            .where(_near_an_edge(bin_counts))
+            .selectExpr("*", f"explode({candidates}) AS n_bins")
+            .selectExpr("*", f"{_FIRST_EDGE} AS first", f"{_LAST_EDGE} AS last")
             .where("first <= last")
             .selectExpr("*", "explode(sequence(int(first), int(last))) AS edge_no")
             .selectExpr(
@@ -89,18 +95,15 @@ class Histogram:
         return [found.get(slot) for slot in range(len(self.columns))]
 
 
-_LAST_POSITION = "greatest(n_rows_total - 1, 1)"
-
-
-def _first_edge(n_bins: str) -> str:
-    """The lowest edge whose position is not before a histogram row's run of equal values."""
-    return f"((n_rows_through - n_rows) * {n_bins} + {_LAST_POSITION} - 1) div {_LAST_POSITION}"
+def _near_an_edge(bin_counts: Sequence[int]) -> str:
+    """A quick test that spares most rows the exact one for every bin count.
 
-
-def _last_edge(n_bins: str) -> str:
-    """The highest edge whose position is before the next run."""
-    below_next = f"(n_rows_through * {n_bins} - 1) div {_LAST_POSITION}"
-    return f"if(n_rows_through = n_rows_total, {n_bins}, {below_next})"
+    It lays a grid over the positions, and fails only for rows within a cell that holds no edge.
+    """
+    grid = 4096
+    with_edge = sorted({i * grid // n for n in bin_counts for i in range(n + 1)})
+    first, last = (f"({end}) * {grid} div {_SPAN}" for end in ("n_rows_through - n_rows", "n_rows_through"))
+    return f"{first} < {last} OR int({first}) IN ({', '.join(map(str, with_edge))})"
 
 
 def quantile_edges(frame: DataFrame, columns: Sequence[str], n_bins: int) -> DataFrame:

@@ -122,16 +122,21 @@ class Rollup:
 
 
 def left_enrich(parent: DataFrame, features: Sequence[DataFrame], key: str) -> DataFrame:
-    """Join tables with one row per key to ``parent``. Keys that a table lacks get zeros.
+    """Join tables of numeric features, with one row per key, to ``parent``.
 
-    The parent's own nulls stay. All joins are on one key, so the parent is shuffled at most once.
+    Keys that a table lacks get zeros; the parent's own nulls stay. All joins are on one key, so the
+    parent is shuffled at most once. A table passes through them as a single array, because Spark
+    stops generating code for an operator with more than a hundred columns.
     """
-    enriched = parent
-    for table in features:
-        enriched = enriched.join(table, key, "left")
-    added = quoted(name for table in features for name in table.columns if name != key)
-    filled = (f"coalesce({name}, 0) AS {name}" for name in added)
-    return enriched.selectExpr(*quoted(parent.columns), *filled)
+    enriched, unpacked = parent, []
+    for i, table in enumerate(features):
+        types = {quote(name): sql_type for name, sql_type in table.dtypes if name != key}
+        enriched = enriched.join(table.selectExpr(quote(key), f"{array(types)} AS packed_{i}"), key, "left")
+        unpacked += [
+            f"coalesce(CAST(get(packed_{i}, {position}) AS {sql_type}), 0) AS {name}"
+            for position, (name, sql_type) in enumerate(types.items())
+        ]
+    return enriched.selectExpr(*quoted(parent.columns), *unpacked)
 
 
 def add_rollups(

@@ -13,13 +13,13 @@ from scorekit.models.imputation import IterativeImputer
 from scorekit.models.logistic import train_logistic
 from scorekit.models.training import Trainer, TrainingSet
 from scorekit.models.validation import predict_fold, predict_unseen
-from scorekit.operators.cleaning import Sentinel
+from scorekit.operators.cleaning import Sentinel, map_flags
 from scorekit.operators.evidence import IV_THRESHOLD, select_by_iv
 from scorekit.operators.metrics import accuracy
-from scorekit.operators.reshape import stack_tables, to_long, union_all, with_expressions
-from scorekit.operators.sampling import holdout_split, stratified_folds
+from scorekit.operators.reshape import stack_tables, to_long, union_all
+from scorekit.operators.sampling import stratified_folds
 from scorekit.plans.cleaning import EMPLOYMENT, kept_rows, mark_unusual_applicants
-from scorekit.plans.encoding import encode_with_baselines
+from scorekit.plans.encoding import FLAG_CODES, fit_baseline_encoder
 from scorekit.plans.features import add_all_features
 from scorekit.plans.lending import (
     APPLICANT,
@@ -28,10 +28,11 @@ from scorekit.plans.lending import (
     HOLDOUT_SHARE,
     LABEL,
     N_FOLDS,
-    ORIGIN,
     TEST,
     TRAIN,
     Applications,
+    assign_subsets,
+    numeric_features,
 )
 from scorekit.plans.screening import round_features
 from scorekit.runtime.parallel import map_concurrently
@@ -83,22 +84,23 @@ def prepare_inputs(
     Screening and imputation learn from the train subset alone and apply to all three alike. What
     they learned is written as ``preparation.json``.
     """
-    encoded, form_labels = encode_with_baselines(_cleaned(Applications.among(tables), choices))
-    enriched, added_labels = add_all_features(encoded.stacked(), tables)
-    labels = form_labels | added_labels
-    split = holdout_split(enriched, APPLICANT, choices.holdout_share, choices.seed)
-    candidates = ScratchTable(
-        with_expressions(split, {"subset": f"if({ORIGIN} = 'test', 'scoring', subset)"})
-    )
-
-    train = candidates.rows.where("subset = 'train'")
-    rounded = round_features(train, list(added_labels), keep=[LABEL, *form_labels])
-    selected = select_by_iv(rounded, list(labels), LABEL, choices.iv_threshold)
+    applications = Applications.among(tables).aligned()
+    enriched, added_labels = add_all_features(_cleaned(applications, choices).stacked(), tables)
+    split = assign_subsets(enriched, choices.holdout_share, choices.seed, held_out="holdout")
+    # Text is stored as it is and encoded on reading, which is far narrower than its indicators.
+    stored = ScratchTable(map_flags(split, FLAG_CODES))
+    encoder = fit_baseline_encoder(applications.train)
+    candidates = encoder.transform(stored.rows)
+    labels = encoder.labels(stored.rows) | added_labels
+
+    train = candidates.where("subset = 'train'")
+    rounded = round_features(train, added_labels)
+    selected = select_by_iv(rounded, numeric_features(train), LABEL, choices.iv_threshold)
     imputer = IterativeImputer.fit(train, list(selected))
     outputs.write_json("preparation", {"information_value": selected, "imputer": asdict(imputer)})
 
     def matrix(subset: str, identity: Sequence[str]) -> DataFrame:
-        rows = candidates.rows.where(f"subset = {literal(subset)}")
+        rows = candidates.where(f"subset = {literal(subset)}")
         return imputer.transform(rows.select(*quoted([*identity, *selected])))
 
     matrices = {
@@ -107,7 +109,7 @@ def prepare_inputs(
         "scoring": matrix("scoring", [APPLICANT]),
     }
     written = dict(zip(matrices, outputs.tables(matrices)))
-    candidates.drop()
+    stored.drop()
     return ModelInputs(written, {name: labels[name] for name in selected})
 
 

@@ -1,12 +1,10 @@
 """Jobs that turn application forms into numbers."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorekit.functions.schema import columns_between, other_columns, text_columns
-from scorekit.functions.sql import lookup, quoted
+from scorekit.functions.sql import quoted
 from scorekit.operators.cleaning import fill_constant, map_flags
 from scorekit.operators.encoding import (
     OneHot,
@@ -14,8 +12,7 @@ from scorekit.operators.encoding import (
     indicator_difference,
     low_cardinality_columns,
 )
-from scorekit.operators.profiling import column_profile
-from scorekit.operators.reshape import align_columns, melt, name_slots, to_long
+from scorekit.operators.reshape import melt, name_slots
 from scorekit.plans.lending import (
     APPLICANT,
     CATEGORY_LIMIT,
@@ -41,21 +38,12 @@ FLAG_CODES = {
 _IDENTITY = (ORIGIN, APPLICANT, LABEL)
 
 
-def _feature_labels(encoder: OneHot, frame: DataFrame) -> dict[str, str]:
-    return {name: label for name, label in encoder.labels(frame).items() if name not in _IDENTITY}
-
+def fit_baseline_encoder(train: DataFrame) -> OneHot:
+    """Indicators for the text that is not a flag, each column's first level being its baseline.
 
-def encode_with_baselines(applications: Applications) -> tuple[Applications, dict[str, str]]:
-    """Map the flags and turn other text into indicators without its first level.
-
-    Levels are learned from the labelled table, so both tables get the same features. Returns them
-    with the exact name of each feature column.
+    Levels come from the labelled table alone, so both tables get the same features.
     """
-    categories = text_columns(applications.train, exclude=FLAG_CODES)
-    encoder = OneHot.fit(applications.train, categories, drop_first=True)
-    aligned = Applications(*align_columns(applications.train, applications.test, keep=[LABEL]))
-    encoded = aligned.map(lambda table: encoder.transform(map_flags(table, FLAG_CODES)))
-    return encoded, _feature_labels(encoder, aligned.train)
+    return OneHot.fit(train, text_columns(train, exclude=FLAG_CODES), drop_first=True)
 
 
 def fill_forms(applications: Applications) -> Applications:
@@ -63,10 +51,9 @@ def fill_forms(applications: Applications) -> Applications:
 
     def filled(table: DataFrame) -> DataFrame:
         form = columns_between(table, *FORM_RANGE)
-        unused = other_columns(table, [*_IDENTITY, *form])
-        return fill_constant(table.drop(*unused), form, GAP_CODE)
+        return fill_constant(table.drop(*other_columns(table, [*_IDENTITY, *form])), form, GAP_CODE)
 
-    return Applications.unstack(filled(applications.stacked()))
+    return applications.map(filled)
 
 
 def fit_tree_encoder(filled: Applications) -> OneHot:
@@ -79,26 +66,19 @@ def fit_tree_encoder(filled: Applications) -> OneHot:
     return OneHot.fit(stacked, [name for name in stacked.columns if name in categories])
 
 
-def encode_for_trees(applications: Applications) -> tuple[Applications, dict[str, str]]:
-    """Both tables without gaps or categories, and the exact name of each feature column."""
-    filled = fill_forms(applications)
-    encoder = fit_tree_encoder(filled)
-    return filled.map(encoder.transform), _feature_labels(encoder, filled.train)
-
-
-def _nonzero_cells(matrices: Applications, labels: Mapping[str, str]) -> DataFrame:
-    cells = to_long(matrices.stacked(), _IDENTITY, labels).where("NOT value <=> 0")
-    return cells.select(ORIGIN, APPLICANT, "feature", "value", LABEL)
+def profile_encoded_forms(filled: Applications, encoder: OneHot) -> DataFrame:
+    return encoder.profile(filled.stacked().drop(*_IDENTITY))
 
 
 def encode_applicants(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Give both application tables the same numeric columns, for linear models.
+    """Give both application tables the same numeric columns: flags as 0/1, other text as indicators.
 
     Writes both tables wide, and returns their cells that are not 0.
     """
-    encoded, labels = encode_with_baselines(Applications.load(spark, data_dir))
-    written = encoded.write(Outputs(spark, out_dir, "encode_applicants"))
-    return _nonzero_cells(written, labels).drop(LABEL)
+    flagged = Applications.load(spark, data_dir).aligned().map(lambda table: map_flags(table, FLAG_CODES))
+    encoder = fit_baseline_encoder(flagged.train)
+    flagged.map(encoder.transform).write(Outputs(spark, out_dir, "encode_applicants"))
+    return encoder.nonzero_cells(flagged.stacked().drop(LABEL), keep=[ORIGIN, APPLICANT])
 
 
 def boosting_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -106,25 +86,17 @@ def boosting_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
     Writes both tables wide, and returns their cells that are not 0.
     """
-    encoded, labels = encode_for_trees(Applications.load(spark, data_dir))
-    return _nonzero_cells(encoded.write(Outputs(spark, out_dir, "boosting_matrix")), labels)
+    filled = fill_forms(Applications.load(spark, data_dir))
+    encoder = fit_tree_encoder(filled)
+    filled.map(encoder.transform).write(Outputs(spark, out_dir, "boosting_matrix"))
+    cells = encoder.nonzero_cells(filled.stacked(), keep=_IDENTITY)
+    return cells.select(ORIGIN, APPLICANT, "feature", "value", LABEL)
 
 
 def encoded_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the boosting matrix, to confirm that no gap remains and to spot rare columns."""
     filled = fill_forms(Applications.load(spark, data_dir))
-    encoder = fit_tree_encoder(filled)
-    forms = filled.stacked().drop(*_IDENTITY)
-    numeric = other_columns(forms, encoder.levels)
-    sources = numeric + [indicator.source for indicator in encoder.indicators]
-    return column_profile(encoder.transform(forms)).selectExpr(
-        f"{lookup(sources, 'string', 'position - 1')} AS source_column",
-        f"{lookup(encoder.labels(forms).values(), 'string', 'position - 1')} AS column_name",
-        f"if(position <= {len(numeric)}, 'numeric', 'indicator') AS kind",
-        "missing_percent",
-        "n_distinct",
-        "n_nonzero",
-    )
+    return profile_encoded_forms(filled, fit_tree_encoder(filled))
 
 
 def encoded_column_difference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,4 +155,5 @@ def one_hot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> D
     previous = load_table(spark, data_dir, PREVIOUS)
     encoder = OneHot.fit(previous, text_columns(previous))
     Outputs(spark, out_dir, "one_hot").table(PREVIOUS, encoder.transform(previous))
-    return encoder.set_indicators(previous, keep=[LOAN])
+    ones = encoder.set_indicators(previous, keep=[LOAN])
+    return ones.selectExpr("*", f"{len(encoder.indicators)} AS n_indicators")

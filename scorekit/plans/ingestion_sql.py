@@ -1,6 +1,6 @@
 """DuckDB statements of what the ingestion jobs return."""
 
-from scorekit.plans.lending_sql import APPLICANT_ROWS, FORM_TYPES, TRAIN_ROWS, rows_of, union
+from scorekit.plans.lending_sql import APPLICANT_ROWS, COLUMN_TYPES, FORM_TYPES, TRAIN_ROWS, rows_of, union
 
 _FIELD = '''("([^"]|"")*"|[^",]*)'''
 
@@ -61,6 +61,28 @@ SELECT position::INT AS position,
 FROM counts
 """
 
+
+def control_totals(value: str) -> str:
+    """The control totals of every column, where ``value`` says how to read a column ``{0}``."""
+
+    def totals(table: str, position: int, name: str, kind: str) -> str:
+        number = "x" if kind in ("int", "bigint", "double") else "NULL"
+        characters = "coalesce(sum(length(x)), 0)" if kind == "string" else "NULL"
+        return f"""SELECT '{table}' AS table_name, '{name}' AS column_name, {position} AS position,
+                          '{kind}' AS data_type, count(*) AS n_rows, n_rows - count(x) AS n_null,
+                          min({number})::DOUBLE AS min_value, max({number})::DOUBLE AS max_value,
+                          {characters}::BIGINT AS text_chars
+                   FROM (SELECT {value.format(name)} AS x FROM {rows_of(table)})"""
+
+    return union(
+        totals(table, position, name, kind)
+        for table, types in COLUMN_TYPES.items()
+        for position, (name, kind) in enumerate(types.items(), start=1)
+    )
+
+
+TABLE_INVENTORY_SQL = control_totals("{0}")
+
 _LOAN_HISTORY = ("pos_cash_balance", "installments_payments", "credit_card_balance")
 _LINKS = [
     *((child, "sk_id_curr", APPLICANT_ROWS) for child in ("bureau", "previous_application")),

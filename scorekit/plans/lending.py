@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from scorekit.functions.schema import numeric_columns
-from scorekit.operators.reshape import stack_tables, unstack_table
+from scorekit.operators.reshape import align_columns, stack_tables, unstack_table, with_expressions
+from scorekit.operators.sampling import holdout_split
 from scorekit.sources.outputs import Outputs
 from scorekit.sources.tables import load_tables
 
@@ -58,6 +59,12 @@ def per_table(tables: Mapping[str, DataFrame], report: Callable[[DataFrame], Dat
     return stack_tables({name: report(table) for name, table in tables.items()}, "table_name")
 
 
+def assign_subsets(stacked: DataFrame, share: float, seed: int, held_out: str) -> DataFrame:
+    """Add ``subset``: 'train' or the name ``held_out`` for labelled applicants, else 'scoring'."""
+    split = holdout_split(stacked, APPLICANT, share, seed, held_out)
+    return with_expressions(split, {"subset": f"if({ORIGIN} = 'test', 'scoring', subset)"})
+
+
 @dataclass(frozen=True)
 class Applications:
     """The labelled applicants and those to be scored, which every step must treat alike."""
@@ -82,6 +89,10 @@ class Applications:
         """Both tables as one, with ``origin``. The label is null for those to be scored."""
         return stack_tables({"train": self.train, "test": self.test}, ORIGIN)
 
+    def aligned(self) -> "Applications":
+        """Only the columns that both tables have, in one order, and the label."""
+        return Applications(*align_columns(self.train, self.test, keep=[LABEL]))
+
     def map(self, step: Callable[[DataFrame], DataFrame]) -> "Applications":
         return Applications(step(self.train), step(self.test))
 

@@ -17,9 +17,8 @@ from scorekit.models.scorer import Scorer
 from scorekit.models.training import TrainingSet, score_packed
 from scorekit.operators.cleaning import fill_constant
 from scorekit.operators.profiling import column_profile
-from scorekit.operators.reshape import with_expressions
 from scorekit.operators.sampling import holdout_split
-from scorekit.plans.encoding import fill_forms, fit_tree_encoder
+from scorekit.plans.encoding import fill_forms, fit_tree_encoder, profile_encoded_forms
 from scorekit.plans.features import add_all_features
 from scorekit.plans.lending import (
     APPLICANT,
@@ -33,6 +32,7 @@ from scorekit.plans.lending import (
     TRAIN,
     VALIDATION_SEED,
     Applications,
+    assign_subsets,
     numeric_features,
 )
 from scorekit.runtime.workspace import checkpoint
@@ -95,14 +95,11 @@ def score_with_model(
     return _deliver(Outputs(spark, out_dir, "score_with_model"), scorer, applicants)
 
 
-def _with_validation(labelled: DataFrame) -> DataFrame:
-    return holdout_split(labelled, APPLICANT, HOLDOUT_SHARE, VALIDATION_SEED, held_out="valid")
-
-
 def _boost(
     labelled: DataFrame, features: Sequence[str], settings: BoostingSettings
 ) -> tuple[BoostedModel, LearningCurve]:
-    examples = TrainingSet.of(_with_validation(labelled), APPLICANT, features, LABEL, ["subset"])
+    split = holdout_split(labelled, APPLICANT, HOLDOUT_SHARE, VALIDATION_SEED, held_out="valid")
+    examples = TrainingSet.of(split, APPLICANT, features, LABEL, ["subset"])
     return train_boosted_early_stop(examples, "subset = 'valid'", settings)
 
 
@@ -144,17 +141,16 @@ def boosted_scoring(
     form = columns_between(applications.train, *FORM_RANGE)
     filled = fill_forms(applications)
     encoder = fit_tree_encoder(filled)
-    encoded = filled.map(encoder.transform)
-    features = numeric_features(encoded.train)
+    encoded = encoder.transform(filled.train)
 
     outputs = Outputs(spark, out_dir, "boosted_scoring")
     outputs.tables(
         {
             "profile_before": column_profile(applications.stacked(), form, digits=0),
-            "profile_after": column_profile(encoded.stacked(), features),
+            "profile_after": profile_encoded_forms(filled, encoder),
         }
     )
-    model, curve = _boost(encoded.train, features, settings)
+    model, curve = _boost(encoded, numeric_features(encoded), settings)
     outputs.table("learning_curve", curve.to_frame(spark))
     scorer = Scorer(_gap_codes(applications.train, form), model, encoder)
     outputs.write_json(MODEL, scorer.to_dict())
@@ -174,10 +170,8 @@ def history_boosted_scoring(
     tables = load_tables(spark, data_dir, [TRAIN, TEST, *APPLICANT_HISTORY])
     enriched, _ = add_all_features(Applications.among(tables).stacked(), tables)
     features = numeric_features(enriched)
-    everyone = with_expressions(
-        _with_validation(fill_constant(enriched, features, GAP_CODE)),
-        {"subset": f"if({ORIGIN} = 'test', 'scoring', subset)"},
-    )
+    filled = fill_constant(enriched, features, GAP_CODE)
+    everyone = assign_subsets(filled, HOLDOUT_SHARE, VALIDATION_SEED, held_out="valid")
     examples = TrainingSet.of(everyone, APPLICANT, features, LABEL, [ORIGIN, "subset"])
     model, _ = train_boosted_early_stop(
         examples.where("subset != 'scoring'"), "subset = 'valid'", settings, watch_train=False

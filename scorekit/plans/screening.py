@@ -1,5 +1,6 @@
 """Jobs that bin the applicants' columns and measure how well each one separates defaulters."""
 
+from collections.abc import Iterable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from scorekit.operators import binning, evidence, quantiles
 from scorekit.operators.binning import MAX_BINS
 from scorekit.operators.profiling import missing_counts
 from scorekit.operators.quantiles import Histogram
+from scorekit.operators.reshape import with_expressions
 from scorekit.operators.rollup import add_rollups
 from scorekit.plans.encoding import FLAG_CODES
 from scorekit.plans.features import HISTORY_ROLLUPS, add_all_features, mean_rollup
@@ -149,20 +151,23 @@ def history_count_iv(spark: SparkSession, data_dir: str) -> DataFrame:
     return evidence.rank_by_iv(evidence.iv_summary(bins))
 
 
-def round_features(frame: DataFrame, columns: list[str], keep: list[str]) -> DataFrame:
-    """``keep`` and the ``columns`` to six decimals, ready for binning.
+def round_features(frame: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Round engineered features to six decimals, ready for binning.
 
     The last bits of a mean depend on the order of its additions, and must not decide a tie.
     """
-    rounded = (f"round({quote(name)}, 6) AS {quote(name)}" for name in columns)
-    return frame.selectExpr(*quoted(keep), *rounded)
+    return with_expressions(frame, {name: f"round({quote(name)}, 6)" for name in columns})
 
 
-def feature_iv_screen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build all form and history features, and screen each by its information value."""
+def feature_woe_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build all form and history features, and give the bins and weights of evidence of each."""
     tables = load_tables(spark, data_dir, [TRAIN, *APPLICANT_HISTORY])
     enriched, labels = add_all_features(tables[TRAIN], tables)
-    rounded = round_features(enriched, list(labels), keep=[LABEL])
-    summary = evidence.iv_summary(evidence.woe_table(rounded, list(labels), LABEL))
+    bins = evidence.woe_table(round_features(enriched, labels), list(labels), LABEL)
     renamed = {name: label for name, label in labels.items() if name != label}
-    return evidence.mark_informative(summary.replace(renamed, subset="var_name"))
+    return bins.replace(renamed, subset="var_name")
+
+
+def feature_iv_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build all form and history features, and screen each by its information value."""
+    return evidence.mark_informative(evidence.iv_summary(feature_woe_table(spark, data_dir)))

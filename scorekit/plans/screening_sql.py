@@ -177,10 +177,9 @@ SELECT var_name, bin, min_value, max_value, event, nonevent, woe, iv
 FROM ({weighed(_numeric_bins(_labelled(_POS_MEANS, "value"), 0))})
 """
 
-FEATURE_IV_SCREEN_SQL = f"""
-SELECT var_name, n_bins, iv, kept
-FROM {_summary(weighed(_numeric_bins(_labelled(FEATURE_TABLE_SQL, "round(value, 6)"), 2)))}
-"""
+FEATURE_WOE_TABLE_SQL = weighed(_numeric_bins(_labelled(FEATURE_TABLE_SQL, "round(value, 6)"), 2))
+
+FEATURE_IV_SCREEN_SQL = f"SELECT var_name, n_bins, iv, kept FROM {_summary(FEATURE_WOE_TABLE_SQL)}"
 
 _LABELLED_PREVIOUS = """previous_application
     JOIN (SELECT sk_id_curr, target FROM application_train) USING (sk_id_curr)"""

@@ -1,12 +1,10 @@
 """What a field of CSV text holds: nothing, an integer, a decimal number, a timestamp or text."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegralType
 
-from scorekit.functions.sql import literal
+from scorekit.functions.sql import array, literal
 
 # The spellings of a missing value.
 MISSING_TOKENS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null")
@@ -19,8 +17,8 @@ _TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-
 KINDS = ("missing", "integer", "decimal", "timestamp", "text")
 
 
-def is_missing(field: str, tokens: Sequence[str] = MISSING_TOKENS) -> str:
-    return f"({field} IS NULL OR {field} IN ({', '.join(map(literal, tokens))}))"
+def is_missing(field: str) -> str:
+    return f"coalesce(array_contains({array(map(literal, MISSING_TOKENS))}, {field}), true)"
 
 
 def parse_field(field: str, data_type: DataType) -> str:

@@ -167,3 +167,8 @@ def refresh_installment_features(payments: DataFrame, delivery: str, store_dir:
     return store.read().selectExpr(
         APPLICANT, f"{change} AS change_kind", *quoted(rollup.labels([APPLICANT]))
     )
+
+
+def merge_payment_delivery(spark: SparkSession, data_dir: str, delivery: str, out_dir: str) -> DataFrame:
+    """Merge the payments of one delivery into stored means, without reading earlier payments."""
+    return refresh_installment_features(load_table(spark, data_dir, PAYMENTS), delivery, out_dir)

@@ -22,6 +22,7 @@ from scorekit.streaming import jobs, jobs_sql
 from tests.support import assert_same_rows, physical_plan, run_sql
 
 EXPECTED = {
+    ingestion.table_inventory: ingestion_sql.TABLE_INVENTORY_SQL,
     ingestion.csv_ingest: ingestion_sql.CSV_INGEST_SQL,
     ingestion.csv_infer_schema: ingestion_sql.CSV_INFER_SCHEMA_SQL,
     ingestion.history_key_check: ingestion_sql.HISTORY_KEY_CHECK_SQL,
@@ -62,6 +63,7 @@ EXPECTED = {
     screening.select_by_iv: screening_sql.SELECT_BY_IV_SQL,
     screening.indicator_iv: screening_sql.INDICATOR_IV_SQL,
     screening.woe_numeric: screening_sql.WOE_NUMERIC_SQL,
+    screening.feature_woe_table: screening_sql.FEATURE_WOE_TABLE_SQL,
     screening.feature_iv_screen: screening_sql.FEATURE_IV_SCREEN_SQL,
     screening.woe_discrete: screening_sql.WOE_DISCRETE_SQL,
     screening.history_count_iv: screening_sql.HISTORY_COUNT_IV_SQL,
