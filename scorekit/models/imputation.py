@@ -9,6 +9,7 @@ any fill. Spark condenses the table in that way once, and all regressions run on
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import batched
 from math import ceil
 
 import numpy as np
@@ -19,22 +20,24 @@ from pyspark.sql import functions as F
 from scorekit.functions.sql import array, as_double, literal
 from scorekit.models.ridge import bayesian_ridge
 from scorekit.operators.reshape import melt_numbers, with_expressions
-from scorekit.runtime.matrices import apply_to_rows, summarise, to_arrow, to_numpy
+from scorekit.runtime.matrices import apply_to_rows, arrays_of, summarise, to_arrow, to_numpy
 from scorekit.runtime.parallel import map_concurrently
 from scorekit.runtime.workspace import checkpoint
 
-# The most cells of condensed rows that a task holds, or that are collected.
-MAX_HELD_CELLS = 4_000_000
+# The most cells of condensed rows that are collected, and that a task holds.
+_MAX_COLLECTED_CELLS = 16_000_000
+_MAX_TASK_CELLS = 4_000_000
 # The most tasks whose condensed rows for one pattern of gaps meet in a single task.
 _MERGE_FAN_IN = 1024
 
 # A regression: the position of the column that it fills, and a weight for every position.
 Step = tuple[int, Sequence[float]]
+Moments = Callable[[Sequence[Step], int], np.ndarray]
 
 
 @dataclass(frozen=True)
 class ColumnStatistics:
-    n_values: int
+    n_gaps: int
     mean: float
     magnitude: float
 
@@ -43,14 +46,14 @@ def column_statistics(frame: DataFrame, columns: Sequence[str]) -> dict[str, Col
     """Statistics of those columns that have any value, in the order given."""
     rows = (
         melt_numbers(frame, columns)
-        .where("value IS NOT NULL")
         .groupBy("slot")
         .agg(
-            F.expr("count(1)"),
+            F.expr("count_if(value IS NULL)"),
             # Rounding must not move the mean of a constant column off that constant.
-            F.expr("greatest(min(value), least(max(value), avg(value)))"),
+            F.expr("greatest(min(value), least(max(value), avg(value))) AS mean"),
             F.expr("max(abs(value))"),
         )
+        .where("mean IS NOT NULL")
     )
     return {columns[slot]: ColumnStatistics(*values) for slot, *values in sorted(rows.collect())}
 
@@ -103,19 +106,13 @@ class IterativeImputer:
         if len(means) < 2:
             return cls(means, [])
         rows = frame.selectExpr(f"{_centred(frame, means)} AS cells")
-        n_values = {i: statistics.n_values for i, statistics in enumerate(found.values(), start=1)}
-        order = sorted(n_values, key=n_values.get, reverse=True)
+        n_gaps = {i: statistics.n_gaps for i, statistics in enumerate(found.values(), start=1)}
+        sweeps = _fit_sweeps(_moments_of(_condense(rows), len(means) + 1), n_gaps, max_sweeps)
 
-        moments = _moments_of(_condense(rows), width=len(means) + 1)
-        steps = []
-        for position in order * max_sweeps:
-            steps.append((position, bayesian_ridge(moments(steps, position), position).tolist()))
-
-        sweeps = [steps[start : start + len(order)] for start in range(0, len(steps), len(order))]
         moves = summarise(rows, lambda cells: _largest_moves(cells, sweeps), np.maximum)
         settled = np.flatnonzero(moves < tolerance * max(s.magnitude for s in found.values()))
         n_sweeps = settled[0] + 1 if len(settled) else max_sweeps
-        return cls(means, steps[: n_sweeps * len(order)])
+        return cls(means, [step for sweep in sweeps[:n_sweeps] for step in sweep])
 
     def transform(self, frame: DataFrame) -> DataFrame:
         """Fill the gaps row by row, without a shuffle. The columns become doubles."""
@@ -171,6 +168,17 @@ class _Chain:
         return rows.T @ rows
 
 
+def _fit_sweeps(moments: Moments, n_gaps: Mapping[int, int], n_sweeps: int) -> list[list[Step]]:
+    """Columns without gaps come first and change no cell, so they share one matrix of moments."""
+    order = sorted(n_gaps, key=n_gaps.get)
+    steps = []
+    for position in order * n_sweeps:
+        if position == order[0] or n_gaps[position]:
+            current = moments(steps, position)
+        steps.append((position, bayesian_ridge(current, position).tolist()))
+    return [list(sweep) for sweep in batched(steps, len(order))]
+
+
 def _largest_moves(cells: np.ndarray, sweeps: Sequence[Sequence[Step]]) -> np.ndarray:
     """For each sweep, the most that it moves the cells of any one row, in sum."""
     chain = _Chain(cells[np.isnan(cells).any(axis=1)])
@@ -182,9 +190,9 @@ def _largest_moves(cells: np.ndarray, sweeps: Sequence[Sequence[Step]]) -> np.nd
     return np.array(moves)
 
 
-def _moments_of(condensed: DataFrame, width: int) -> Callable[[Sequence[Step], int], np.ndarray]:
+def _moments_of(condensed: DataFrame, width: int) -> Moments:
     """:meth:`_Chain.moments` of a condensed table: in memory if it is small, else by a scan each."""
-    if condensed.count() * width <= MAX_HELD_CELLS:
+    if condensed.count() * width <= _MAX_COLLECTED_CELLS:
         return _Chain(to_numpy(condensed.toArrow()["cells"])).moments
 
     def by_scan(steps: Sequence[Step], position: int) -> np.ndarray:
@@ -210,14 +218,16 @@ def _condense(rows: DataFrame) -> DataFrame:
 
 
 def _condense_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows are condensed whenever they have doubled, and passed on when too many are left."""
     held = []
-    for batch in batches:
-        if batch.num_rows:
-            held = [_condense_block(np.vstack([*held, to_numpy(batch["cells"])]))]
-        if held and held[0].size > MAX_HELD_CELLS:
-            yield pa.record_batch({"cells": to_arrow(held.pop())})
+    for (cells,) in arrays_of(batches):
+        held.append(cells)
+        if len(held) == 1 or sum(map(len, held)) >= 2 * len(held[0]):
+            held = [_condense_block(np.vstack(held))]
+        if held[0].size > _MAX_TASK_CELLS:
+            yield pa.record_batch({"cells": to_arrow(held.pop(0))})
     if held:
-        yield pa.record_batch({"cells": to_arrow(held.pop())})
+        yield pa.record_batch({"cells": to_arrow(_condense_block(np.vstack(held)))})
 
 
 def _condense_block(cells: np.ndarray) -> np.ndarray:

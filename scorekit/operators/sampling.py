@@ -28,7 +28,7 @@ def stratified_folds(
 ) -> DataFrame:
     """Add ``fold``, from 0. Within each class of the 0/1 label, fold sizes differ by at most one.
 
-    Rows are dealt round the folds in the order of a key hash. A row's place in that order is its
+    Rows are dealt to the folds in turn, in the order of a key hash. A row's place in that order is its
     rank within its slice plus the sizes of the slices before, of which there is a fixed number.
     """
     slice_key = [label, "slice_no"]

@@ -4,7 +4,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scorekit.functions.scalar import nan_to_null
 from scorekit.functions.schema import columns_at, other_columns
 from scorekit.functions.sql import as_double, lookup, quoted, vector
 from scorekit.models.imputation import IterativeImputer, MeanImputer, impute_blocks
@@ -120,7 +119,7 @@ def exclude_listed_applicants(
     Writes the survivors with all their columns, and returns their loans' main terms.
     """
     tables = load_tables(spark, data_dir, [TRAIN, BUREAU])
-    in_arrears = tables[BUREAU].where(nan_to_null("amt_credit_sum_overdue") > 0)
+    in_arrears = tables[BUREAU].where("amt_credit_sum_overdue > 0 AND NOT isnan(amt_credit_sum_overdue)")
     survivors = exclude_keys(tables[TRAIN], in_arrears, APPLICANT)
     written = Outputs(spark, out_dir, "exclude_listed_applicants").table(TRAIN, survivors)
     return written.select(

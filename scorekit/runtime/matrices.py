@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 from io import BytesIO
+from itertools import batched
 from math import ceil
 
 import numpy as np
@@ -13,6 +14,9 @@ from pyspark.sql import functions as F
 # How many partial summaries one task, or the final collect, takes in.
 FAN_IN = 16
 
+_PACKED_ROWS_PER_BATCH = 16
+_PACKED_TYPES = (pa.binary(), pa.large_binary())
+
 
 def to_numpy(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A column of numbers as a vector, or of equally long arrays as a matrix. Null becomes NaN."""
@@ -45,9 +49,9 @@ def unpack(cell: pa.BinaryScalar) -> np.ndarray:
 def arrays_of(batches: Iterable[pa.RecordBatch]) -> Iterator[list]:
     """The columns of each batch as arrays; or, if it holds packed arrays, the cells of each row."""
     for batch in batches:
-        if pa.binary() in batch.schema.types:
+        if any(field.type in _PACKED_TYPES for field in batch.schema):
             for row in zip(*batch.columns):
-                yield [unpack(cell) if cell.type == pa.binary() else cell.as_py() for cell in row]
+                yield [unpack(cell) if cell.type in _PACKED_TYPES else cell.as_py() for cell in row]
         elif batch.num_rows:
             yield [to_numpy(column) for column in batch.columns]
 
@@ -61,18 +65,16 @@ def apply_to_rows(function: Callable[..., np.ndarray], returns: str, *inputs: st
     return F.arrow_udf(on_batch, returns)(*map(F.expr, inputs))
 
 
-def flat_map(frame: DataFrame, function: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
-    """The rows that ``function`` yields for each of :func:`arrays_of`. Arrays in them are packed."""
+def map_partitions(
+    frame: DataFrame, function: Callable[[Iterator[list]], Iterable[tuple]], schema: str
+) -> DataFrame:
+    """The rows that ``function`` yields from a task's :func:`arrays_of`. Arrays in them are packed."""
+    names = [field.split()[0] for field in schema.split(",")]
 
     def on_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = [field.split()[0] for field in schema.split(",")]
-        for arrays in arrays_of(batches):
-            rows = [
-                [pack(cell) if isinstance(cell, np.ndarray) else cell for cell in row]
-                for row in function(*arrays)
-            ]
-            if rows:
-                yield pa.record_batch([list(column) for column in zip(*rows)], names)
+        for rows in batched(function(arrays_of(batches)), _PACKED_ROWS_PER_BATCH):
+            columns = [[pack(c) if isinstance(c, np.ndarray) else c for c in cells] for cells in zip(*rows)]
+            yield pa.record_batch(columns, names)
 
     return frame.mapInArrow(on_batches, schema)
 

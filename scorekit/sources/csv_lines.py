@@ -40,7 +40,8 @@ class RecordLayout:
     def parse(self, lines: DataFrame) -> DataFrame:
         """Add the typed fields, the ``outcome`` of each line and the ``reason`` for a rejection.
 
-        Headers and empty lines are 'skipped'. Every other line is 'rejected' or 'accepted'.
+        Headers and empty lines are 'skipped'. Every other line is 'rejected' or 'accepted'. An
+        accepted line sheds its raw text.
         """
         values = (
             f"{parse_field(f'get(fields, {i})', field.dataType)} AS {quote(field.name)}"
@@ -52,7 +53,11 @@ class RecordLayout:
             lines.selectExpr("*", f"{split_fields('line_text')} AS fields")
             .selectExpr("*", *values)
             .selectExpr("*", f"{self._first_fault()} AS reason")
-            .selectExpr("* EXCEPT (fields)", f"{outcome} AS outcome")
+            .selectExpr(
+                "* EXCEPT (fields, line_text)",
+                f"{outcome} AS outcome",
+                "nvl2(reason, line_text, NULL) AS line_text",
+            )
         )
 
     def _first_fault(self) -> str:

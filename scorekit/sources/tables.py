@@ -58,6 +58,14 @@ def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return load_tables(spark, folder, [name])[name]
 
 
+def table_version(spark: SparkSession, folder: str, name: str) -> str:
+    """A fingerprint of the names, sizes and dates of a table's files. Their content is not read."""
+    pattern = _escape_glob(locate_tables(spark, folder, [name])[name])
+    files = spark.read.format("binaryFile").load(pattern, recursiveFileLookup=True)
+    fingerprint = "bit_xor(xxhash64(path, length, modificationTime))"
+    return files.selectExpr(f"hex(coalesce({fingerprint}, 0))").first()[0]
+
+
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A Parquet table as a stream. If it is a folder, files added later arrive as new rows."""
     pattern = _escape_glob(locate_tables(spark, folder, [name], ["parquet"])[name])

@@ -31,13 +31,21 @@ from scorekit.plans.lending import (
 )
 from scorekit.plans.scoring import MODEL, fit_logistic_scorer, prediction_table, stored_scorer
 from scorekit.runtime.parallel import map_concurrently
-from scorekit.runtime.workspace import ScratchTable
 from scorekit.sources.outputs import Outputs
-from scorekit.sources.tables import load_table, load_tables, stream_table
+from scorekit.sources.tables import load_table, stream_table, table_version
 from scorekit.streaming.increments import merge_rollup, merge_shares
 from scorekit.streaming.sinks import append_rows, for_each_batch, keep_current, keep_report
 from scorekit.streaming.store import StoredTable
 
+# The history features that an arriving application is given.
+_LOOKED_UP = (
+    "bureau_loan_count",
+    "bureau_loan_types",
+    "prev_app_count",
+    "debt_credit_ratio",
+    "insta_amt_paid",
+)
+
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse application lines as they arrive, and account for every line of every file.
@@ -109,36 +117,35 @@ def stream_woe_discrete(spark: SparkSession, data_dir: str, out_dir: str | None
     return bins.select("var_name", "bin", "level", "event", "nonevent", "woe", "iv")
 
 
-def stream_applicant_features(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
+def stream_applicant_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append each arriving application to ``features``, with counts and ratios from its history.
 
-    The history is rolled up once for each run, not once for each batch.
+    The history is rolled up once and stored, and again only if its files change. A batch takes its
+    own applicants' rows from those roll-ups before it joins them.
     """
+    outputs = Outputs(spark, out_dir, "stream_applicant_features")
     rollups = {
         BUREAU: HISTORY_ROLLUPS[BUREAU],
         PREVIOUS: HISTORY_ROLLUPS[PREVIOUS],
         PAYMENTS: replace(HISTORY_ROLLUPS[PAYMENTS], means=["amt_paid"]),
     }
-    tables = load_tables(spark, data_dir, list(rollups))
-    history = map_concurrently(
-        spark, lambda name: ScratchTable(rollups[name].apply(tables[name], APPLICANT)), rollups
-    )
-    arrivals = add_form_features(stream_table(spark, data_dir, TEST))
-    enriched = left_enrich(arrivals, [table.rows for table in history], APPLICANT).select(
-        APPLICANT,
-        "credit_as_percent_income",
-        "bureau_loan_count",
-        "bureau_loan_types",
-        "prev_app_count",
-        "debt_credit_ratio",
-        "insta_amt_paid",
-    )
-    stored = append_rows(enriched, Outputs(spark, out_dir, "stream_applicant_features"), "features")
-    for table in history:
-        table.drop()
-    return stored
+
+    def rolled_up(name: str) -> DataFrame:
+        rows = rollups[name].apply(load_table(spark, data_dir, name), APPLICANT)
+        stored = StoredTable(spark, outputs.path(f"history/{name}"))
+        stored.replace(table_version(spark, data_dir, name), rows)
+        return stored.read(rows.schema)
+
+    history = map_concurrently(spark, rolled_up, rollups)
+    features = StoredTable(spark, outputs.path("features"))
+
+    def enrich(batch: str, arrivals: DataFrame) -> None:
+        theirs = [rows.join(arrivals, APPLICANT, "left_semi") for rows in history]
+        features.apply(batch, left_enrich(arrivals, theirs, APPLICANT).select(*arrivals.columns, *_LOOKED_UP))
+
+    applications = add_form_features(stream_table(spark, data_dir, TEST))
+    for_each_batch(applications.select(APPLICANT, "credit_as_percent_income"), outputs, enrich)
+    return features.read()
 
 
 def stream_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

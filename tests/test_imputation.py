@@ -40,7 +40,8 @@ def test_fills_equal_regressions_on_the_rows_themselves(spark, scales):
 def test_a_condensed_table_too_large_to_collect_gives_the_same_fills(spark, monkeypatch):
     frame = as_frame(spark, correlated(200)[1]).repartition(5)
     expected = IterativeImputer.fit(frame, NAMES, max_sweeps=2).transform(frame)
-    monkeypatch.setattr(imputation, "MAX_HELD_CELLS", 20)
+    monkeypatch.setattr(imputation, "_MAX_COLLECTED_CELLS", 20)
+    monkeypatch.setattr(imputation, "_MAX_TASK_CELLS", 20)
     monkeypatch.setattr(imputation, "_MERGE_FAN_IN", 2)
     assert_same_rows(IterativeImputer.fit(frame, NAMES, max_sweeps=2).transform(frame), expected)
 

@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from scorekit.plans import ingestion, scoring
 from scorekit.plans.lending import BUREAU, CARDS, INTAKE, PAYMENTS, POS, TEST, TRAIN
 from scorekit.runtime.files import SharedPath
-from scorekit.sources.tables import BATCH_BYTES_SETTING, load_table
+from scorekit.sources.tables import BATCH_BYTES_SETTING, load_table, table_version
 from scorekit.streaming import jobs, jobs_sql, store
 from scorekit.streaming.store import StoredTable
 from tests.extracts import TABLES
@@ -92,6 +92,15 @@ def test_each_application_is_enriched_once(spark, awkward_dir, tmp_path):
         feed.deliver(*numbers)
         stored = jobs.stream_applicant_features(spark, feed.folder, tmp_path / "out")
     assert_same_rows(stored, run_sql(jobs_sql.APPLICANT_FEATURES_SQL, awkward_dir))
+    assert len(list(tmp_path.glob("out/history/bureau/data/*"))) == 1
+
+
+def test_a_tables_version_changes_with_its_files(spark, awkward_dir, tmp_path):
+    feed, versions = Feed(awkward_dir, tmp_path, BUREAU), []
+    for numbers in ([0], [], [1]):
+        feed.deliver(*numbers)
+        versions.append(table_version(spark, feed.folder, BUREAU))
+    assert versions[0] == versions[1] != versions[2]
 
 
 def test_a_restarted_scorer_uses_the_stored_model(spark, awkward_dir, tmp_path, monkeypatch):
