@@ -1,22 +1,24 @@
 """Class-balanced logistic regression with an L2 penalty, on unscaled inputs.
 
 It is fitted by Newton's method: each scan of the rows sums the loss, its gradient and its Hessian.
-That reaches the optimum in under ten scans, where MLlib's quasi-Newton solver takes about fifty.
+That reaches the optimum in about ten scans, where MLlib's quasi-Newton solver takes about fifty,
+and any number of models on parts of the same table can share those scans.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from scorekit.functions.sql import literal, quote
+from scorekit.functions.sql import array, literal, quote
 from scorekit.models.training import SingleClassError, TrainingSet
 from scorekit.operators.sampling import balanced_class_weights
 from scorekit.runtime.matrices import summarise
 
 _MAX_SCANS = 200
-# Once a step promises less loss than this, it leaves an error of about the same size in any margin.
+# Once a step promises less gain than this, it leaves an error of about that size in any margin.
 _LAST_STEP_GAIN = 1e-6
 
 
@@ -29,17 +31,17 @@ class LogisticModel:
     intercept: float
 
     def with_probability(self, packed: DataFrame) -> DataFrame:
-        terms = [f"features[{i}] * {literal(weight)}" for i, weight in enumerate(self.coefficients)]
-        margin = _balanced_sum([literal(self.intercept), *terms])
+        terms = f"zip_with(features, {array(map(literal, self.coefficients))}, (x, w) -> x * w)"
+        margin = f"aggregate({terms}, {literal(self.intercept)}, (total, term) -> total + term)"
         return packed.selectExpr("*", f"1 / (1 + exp(-{margin})) AS probability")
 
 
-def _balanced_sum(terms: Sequence[str]) -> str:
-    """A sum nested by halves; a chain of hundreds of additions would overflow the planner's stack."""
-    if len(terms) == 1:
-        return f"({terms[0]})"
-    half = len(terms) // 2
-    return f"({_balanced_sum(terms[:half])} + {_balanced_sum(terms[half:])})"
+@dataclass(frozen=True)
+class Variant:
+    """The part of a training set that one model sees: some ``features``, on the rows ``where``."""
+
+    features: Sequence[str]
+    where: str = "true"
 
 
 def train_logistic(examples: TrainingSet, penalty: float = 1.0) -> LogisticModel:
@@ -47,52 +49,87 @@ def train_logistic(examples: TrainingSet, penalty: float = 1.0) -> LogisticModel
 
     The penalty applies to slopes in their columns' own units. The intercept is free.
     """
-    rows = examples.rows.select("features", quote(examples.label))
-    counts, centre = _counts_and_means(rows)
-    class_weights = np.array(balanced_class_weights(counts))
-    penalties = np.array([0.0] + [penalty] * len(centre))
-    size = len(penalties)
-
-    def objective(at: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        sums = summarise(rows, lambda x, y: _loss_terms(x - centre, y, class_weights[y], at))
-        gradient, hessian = sums[1 : size + 1], sums[size + 1 :].reshape(size, size)
-        return sums[0] + penalties @ at**2 / 2, gradient + penalties * at, hessian + np.diag(penalties)
-
-    weights, step, loss = np.zeros(size), np.zeros(size), np.inf
+    (model,) = train_logistic_variants(examples, [Variant(examples.feature_names)], penalty)
+    return model
+
+
+def train_logistic_variants(
+    examples: TrainingSet, variants: Sequence[Variant], penalty: float = 1.0
+) -> list[LogisticModel]:
+    """:func:`train_logistic` for each variant, all in the same scans."""
+    membership = array(f"int({variant.where})" for variant in variants)
+    rows = examples.rows.selectExpr("features", quote(examples.label), membership)
+    totals = summarise(rows, _variant_totals)
+    if totals is None:
+        raise SingleClassError("there are no rows to train on")
+    searches = [
+        _NewtonSearch(number, [*map(examples.feature_names.index, variant.features)], totals[number], penalty)
+        for number, variant in enumerate(variants)
+    ]
     for _ in range(_MAX_SCANS):
-        new_loss, gradient, hessian = objective(weights + step)
-        if new_loss > loss * (1 + 1e-12):
-            step /= 2
-            continue
-        weights, loss = weights + step, new_loss
-        step = _newton_step(gradient, hessian)
-        if -gradient @ step < _LAST_STEP_GAIN:
-            intercept, *slopes = (weights + step).tolist()
-            return LogisticModel(examples.feature_names, slopes, intercept - float(centre @ slopes))
+        active = [search for search in searches if not search.is_done]
+        if not active:
+            return [search.model(variant.features) for search, variant in zip(searches, variants)]
+        sums = summarise(rows, partial(_all_terms, active))
+        for search, part in zip(active, np.split(sums, np.cumsum([s.n_terms for s in active]))):
+            search.update(part)
     raise RuntimeError(f"logistic regression did not converge in {_MAX_SCANS} scans")
 
 
-def _counts_and_means(rows: DataFrame) -> tuple[tuple[int, int], np.ndarray]:
-    sums = summarise(rows, lambda x, y: np.r_[len(y), (y == 0).sum(), (y == 1).sum(), x.sum(axis=0)])
-    if sums is None or not sums[1:3].all():
-        raise SingleClassError("logistic regression needs both classes")
-    if sums[1] + sums[2] != sums[0] or not np.isfinite(sums).all():
-        raise ValueError("logistic regression needs a 0/1 label and features without gaps")
-    return (int(sums[1]), int(sums[2])), sums[3:] / sums[0]
-
-
-def _loss_terms(x: np.ndarray, y: np.ndarray, weight: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """A batch's weighted log loss, its gradient and its Hessian, end to end."""
-    design = np.column_stack([np.ones(len(x)), x])
-    margin = design @ at
-    softplus = np.logaddexp(0, margin)
-    probability = np.exp(margin - softplus)
-    scaled = design * np.sqrt(weight * probability * np.exp(-softplus))[:, None]
-    loss, gradient = weight @ (softplus - y * margin), (weight * (probability - y)) @ design
-    return np.r_[loss, gradient, (scaled.T @ scaled).ravel()]
-
-
-def _newton_step(gradient: np.ndarray, hessian: np.ndarray) -> np.ndarray:
-    """Solved on a unit diagonal, since the columns' units span many orders of magnitude."""
-    scale = 1 / np.sqrt(np.diag(hessian))
-    return -scale * np.linalg.lstsq(hessian * np.outer(scale, scale), scale * gradient)[0]
+def _variant_totals(x: np.ndarray, y: np.ndarray, membership: np.ndarray) -> np.ndarray:
+    """Per variant: its rows, its zeros, its ones, and then the sum of each feature."""
+    return membership.T @ np.column_stack([np.ones(len(y)), y == 0, y == 1, x])
+
+
+class _NewtonSearch:
+    """One model's way to its optimum. Features are centred, and weight 0 is the intercept."""
+
+    def __init__(self, variant: int, columns: list[int], totals: np.ndarray, penalty: float):
+        n_rows, zeros, ones = totals[:3]
+        if zeros + ones != n_rows or not np.isfinite(totals).all():
+            raise ValueError("logistic regression needs a 0/1 label and features without gaps")
+        if not zeros or not ones:
+            raise SingleClassError("logistic regression needs both classes")
+        self._variant, self._columns = variant, columns
+        self._centre = totals[3:][columns] / n_rows
+        self._class_weights = np.array(balanced_class_weights((zeros, ones)))
+        self._penalties = np.r_[0, np.full(len(columns), penalty)]
+        self._weights, self._step = np.zeros((2, len(columns) + 1))
+        self._loss = np.inf
+        self.n_terms = 1 + len(self._weights) + len(self._weights) ** 2
+        self.is_done = False
+
+    def terms(self, x: np.ndarray, y: np.ndarray, membership: np.ndarray) -> np.ndarray:
+        """In a task: a batch's loss, gradient and Hessian, end to end, after the proposed step."""
+        rows = np.flatnonzero(membership[:, self._variant])
+        design = np.column_stack([np.ones(len(rows)), x[rows][:, self._columns] - self._centre])
+        label, weight = y[rows], self._class_weights[y[rows].astype(int)]
+        margin = design @ (self._weights + self._step)
+        softplus = np.logaddexp(0, margin)
+        probability = np.exp(margin - softplus)
+        scaled = design * np.sqrt(weight * probability * np.exp(-softplus))[:, None]
+        loss, gradient = weight @ (softplus - label * margin), (weight * (probability - label)) @ design
+        return np.r_[loss, gradient, (scaled.T @ scaled).ravel()]
+
+    def update(self, sums: np.ndarray) -> None:
+        """Take the proposed step and propose the next one, or halve it if the loss has risen."""
+        trial, size = self._weights + self._step, len(self._weights)
+        loss = sums[0] + self._penalties @ trial**2 / 2
+        if loss > self._loss * (1 + 1e-12):
+            self._step = self._step / 2
+            return
+        gradient = sums[1 : size + 1] + self._penalties * trial
+        hessian = sums[size + 1 :].reshape(size, size) + np.diag(self._penalties)
+        # Solved on a unit diagonal, since the columns' units span many orders of magnitude.
+        scale = 1 / np.sqrt(np.diag(hessian))
+        self._step = -scale * np.linalg.lstsq(hessian * np.outer(scale, scale), scale * gradient)[0]
+        self._weights, self._loss = trial, loss
+        self.is_done = -gradient @ self._step < _LAST_STEP_GAIN
+
+    def model(self, feature_names: Sequence[str]) -> LogisticModel:
+        intercept, *slopes = (self._weights + self._step).tolist()
+        return LogisticModel(list(feature_names), slopes, intercept - float(self._centre @ slopes))
+
+
+def _all_terms(searches: Sequence[_NewtonSearch], *batch: np.ndarray) -> np.ndarray:
+    return np.concatenate([search.terms(*batch) for search in searches])

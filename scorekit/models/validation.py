@@ -34,14 +34,10 @@ def predict_unseen(trainer: Trainer, fitted_on: TrainingSet, judged: TrainingSet
     return score_packed(model, judged.rows)
 
 
-def predict_fold(trainer: Trainer, examples: TrainingSet, fold: int) -> DataFrame:
-    """:func:`predict_unseen` for one ``fold``, from all other folds."""
-    return predict_unseen(trainer, examples.where(f"fold != {fold}"), examples.where(f"fold = {fold}"))
+def out_of_fold_predict(trainer: Trainer, examples: TrainingSet, n_folds: int) -> DataFrame:
+    """:func:`predict_unseen` for each ``fold`` from all others. The models are fitted side by side."""
 
+    def predict(fold: int) -> DataFrame:
+        return predict_unseen(trainer, examples.where(f"fold != {fold}"), examples.where(f"fold = {fold}"))
 
-def out_of_fold_predict(trainer: Trainer, examples: TrainingSet, n_folds: int) -> DataFrame:
-    """:func:`predict_fold` for every fold. The models are fitted side by side."""
-    spark = examples.rows.sparkSession
-    return union_all(
-        map_concurrently(spark, lambda fold: predict_fold(trainer, examples, fold), range(n_folds))
-    )
+    return union_all(map_concurrently(examples.rows.sparkSession, predict, range(n_folds)))

@@ -131,7 +131,9 @@ def left_enrich(parent: DataFrame, features: Sequence[DataFrame], key: str) -> D
     enriched, unpacked = parent, []
     for i, table in enumerate(features):
         types = {quote(name): sql_type for name, sql_type in table.dtypes if name != key}
-        enriched = enriched.join(table.selectExpr(quote(key), f"{array(types)} AS packed_{i}"), key, "left")
+        packed = table.selectExpr(quote(key), f"{array(types)} AS packed_{i}")
+        # Spark takes any array for one element, and would broadcast a table far above its limit.
+        enriched = enriched.join(packed.hint("merge"), key, "left")
         unpacked += [
             f"coalesce(CAST(get(packed_{i}, {position}) AS {sql_type}), 0) AS {name}"
             for position, (name, sql_type) in enumerate(types.items())

@@ -4,11 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scorekit.models import boosting, forest, logistic, validation
+from scorekit.models import boosting, forest, logistic
 from scorekit.models.imputation import MeanImputer
 from scorekit.models.training import Trainer, TrainingSet, score_packed
 from scorekit.operators.metrics import roc_auc
-from scorekit.operators.reshape import stack_tables
+from scorekit.operators.reshape import stack_tables, union_all
 from scorekit.operators.rollup import add_rollups
 from scorekit.operators.sampling import holdout_split, stratified_folds
 from scorekit.plans.features import mean_rollup
@@ -22,7 +22,6 @@ from scorekit.plans.lending import (
     TRAIN,
     numeric_features,
 )
-from scorekit.runtime.parallel import map_concurrently
 from scorekit.sources.tables import load_table, load_tables
 
 _IN_TRAIN = "subset = 'train'"
@@ -69,7 +68,11 @@ def out_of_fold_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     features = numeric_features(train)
     folded = stratified_folds(_mean_filled(train, features), APPLICANT, LABEL, N_FOLDS)
     examples = TrainingSet.of(folded, APPLICANT, features, LABEL, ["fold"])
-    return validation.out_of_fold_predict(logistic.train_logistic, examples, N_FOLDS)
+    variants = [logistic.Variant(features, f"fold != {fold}") for fold in range(N_FOLDS)]
+    return union_all(
+        score_packed(model, examples.rows.where(f"fold = {fold}"))
+        for fold, model in enumerate(logistic.train_logistic_variants(examples, variants))
+    )
 
 
 def history_feature_lift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,14 +91,14 @@ def history_feature_lift(spark: SparkSession, data_dir: str) -> DataFrame:
         "all": [*form, *history],
     }
     examples = TrainingSet.of(enriched, APPLICANT, feature_sets["all"], LABEL, ["subset"])
+    variants = [logistic.Variant(features) for features in feature_sets.values()]
+    models = logistic.train_logistic_variants(examples.where(_IN_TRAIN), variants)
 
-    def held_out_scores(features: Sequence[str]) -> DataFrame:
-        narrowed = examples.with_features(features)
-        model = logistic.train_logistic(narrowed.where(_IN_TRAIN))
-        scored = score_packed(model, narrowed.where(f"NOT {_IN_TRAIN}").rows)
-        return scored.selectExpr(f"{len(features)} AS n_features", LABEL, "probability")
+    def held_out_scores(model: logistic.LogisticModel) -> DataFrame:
+        rows = examples.where(f"NOT {_IN_TRAIN}").with_features(model.feature_names).rows
+        return score_packed(model, rows).selectExpr("*", f"{len(model.feature_names)} AS n_features")
 
-    scores = map_concurrently(spark, held_out_scores, feature_sets.values())
+    scores = map(held_out_scores, models)
     stacked = stack_tables(dict(zip(feature_sets, scores)), "feature_set")
     return roc_auc(stacked, "probability", LABEL, by=["feature_set", "n_features"]).selectExpr(
         "feature_set",

@@ -5,6 +5,7 @@ from dataclasses import asdict, dataclass
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scorekit.functions.sql import literal, quoted
 from scorekit.models.boosting import train_boosted
@@ -12,7 +13,7 @@ from scorekit.models.forest import train_forest
 from scorekit.models.imputation import IterativeImputer
 from scorekit.models.logistic import train_logistic
 from scorekit.models.training import Trainer, TrainingSet
-from scorekit.models.validation import predict_fold, predict_unseen
+from scorekit.models.validation import out_of_fold_predict, predict_unseen
 from scorekit.operators.cleaning import Sentinel, map_flags
 from scorekit.operators.evidence import IV_THRESHOLD, select_by_iv
 from scorekit.operators.metrics import accuracy
@@ -128,17 +129,16 @@ def compare_models(inputs: ModelInputs, trainers: Mapping[str, Trainer] = TRAINE
     datasets = ("train", "holdout")
     examples = dict(zip(datasets, map_concurrently(spark, folded, datasets)))
 
-    def predictions(trial: tuple[str, tuple[str, int]]) -> DataFrame:
-        model, (dataset, fold) = trial
+    def predictions(trial: tuple[str, str]) -> DataFrame:
+        model, dataset = trial
         if dataset == "final":
-            predicted = predict_unseen(trainers[model], examples["train"], examples["holdout"])
+            final = predict_unseen(trainers[model], examples["train"], examples["holdout"])
+            predicted = final.withColumn("fold", F.lit(0))
         else:
-            predicted = predict_fold(trainers[model], examples[dataset], fold)
-        return predicted.selectExpr(
-            f"{literal(model)} AS model", f"'{dataset}' AS dataset", f"{fold} AS fold", LABEL, "predicted"
-        )
+            predicted = out_of_fold_predict(trainers[model], examples[dataset], N_FOLDS)
+        return predicted.withColumns({"model": F.lit(model), "dataset": F.lit(dataset)})
 
-    trials = product(trainers, [("final", 0), *product(datasets, range(N_FOLDS))])
+    trials = product(trainers, [*datasets, "final"])
     judged = union_all(map_concurrently(spark, predictions, trials))
     return accuracy(judged, "predicted", LABEL, by=["model", "dataset", "fold"]).drop("n_correct")
 

@@ -85,15 +85,21 @@ def add_form_features(applicants: DataFrame) -> DataFrame:
     )
 
 
+def fit_history_rollups(tables: Mapping[str, DataFrame]) -> dict[str, Rollup]:
+    """:func:`full_rollup` of each of the five tables whose rows name their applicant."""
+    spark = tables[BUREAU].sparkSession
+    rollups = map_concurrently(spark, lambda name: full_rollup(name, tables[name]), APPLICANT_HISTORY)
+    return dict(zip(APPLICANT_HISTORY, rollups))
+
+
 def add_all_features(
-    applicants: DataFrame, tables: Mapping[str, DataFrame]
+    applicants: DataFrame, tables: Mapping[str, DataFrame], rollups: Mapping[str, Rollup] | None = None
 ) -> tuple[DataFrame, dict[str, str]]:
-    """``applicants`` with the form and history features, all numeric, and their exact names."""
-    children = map_concurrently(
-        applicants.sparkSession,
-        lambda name: (full_rollup(name, tables[name]), tables[name]),
-        APPLICANT_HISTORY,
-    )
+    """``applicants`` with the form and history features, all numeric, and their exact names.
+
+    The ``rollups`` of an earlier run give that run's columns, whatever levels the tables hold now.
+    """
+    children = [(rollup, tables[name]) for name, rollup in (rollups or fit_history_rollups(tables)).items()]
     with_form = add_form_features(applicants)
     with_form = with_form.withColumn("credit_flag", with_form["credit_flag"].cast("int"))
     enriched, labels = add_rollups(with_form, children, APPLICANT)

@@ -1,6 +1,7 @@
 """Jobs that store a fitted model and give every unlabelled applicant a default probability."""
 
 from collections.abc import Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,9 +18,10 @@ from scorekit.models.scorer import Scorer
 from scorekit.models.training import TrainingSet, score_packed
 from scorekit.operators.cleaning import fill_constant
 from scorekit.operators.profiling import column_profile
+from scorekit.operators.rollup import Rollup
 from scorekit.operators.sampling import holdout_split
 from scorekit.plans.encoding import fill_forms, fit_tree_encoder, profile_encoded_forms
-from scorekit.plans.features import add_all_features
+from scorekit.plans.features import add_all_features, fit_history_rollups
 from scorekit.plans.lending import (
     APPLICANT,
     APPLICANT_HISTORY,
@@ -40,6 +42,7 @@ from scorekit.sources.outputs import Outputs
 from scorekit.sources.tables import load_table, load_tables
 
 MODEL = "model"
+ROLLUPS = "rollups"
 
 
 def fit_logistic_scorer(train: DataFrame) -> Scorer:
@@ -86,12 +89,13 @@ def score_with_model(
 ) -> DataFrame:
     """Score the unlabelled applicants with the model that an earlier job left in ``model_dir``.
 
-    Writes ``predictions.csv``. History features are built if the model needs them.
+    Writes ``predictions.csv``. History features are built as they were for fitting, if it had any.
     """
-    scorer = stored_scorer(Outputs(spark, model_dir, "stored model"))
-    applicants = load_table(spark, data_dir, TEST)
-    if not set(applicants.columns).issuperset(scorer.fills):
-        applicants, _ = add_all_features(applicants, load_tables(spark, data_dir, APPLICANT_HISTORY))
+    stored = Outputs(spark, model_dir, "model")
+    scorer, applicants = stored_scorer(stored), load_table(spark, data_dir, TEST)
+    if stored.has_json(ROLLUPS):
+        rollups = {name: Rollup(**fields) for name, fields in stored.read_json(ROLLUPS).items()}
+        applicants, _ = add_all_features(applicants, load_tables(spark, data_dir, list(rollups)), rollups)
     return _deliver(Outputs(spark, out_dir, "score_with_model"), scorer, applicants)
 
 
@@ -165,10 +169,11 @@ def history_boosted_scoring(
 ) -> DataFrame:
     """Boost with early stopping on the full feature table, and score every applicant.
 
-    Writes ``model.json``, and ``predictions.csv`` for the unlabelled applicants.
+    Writes ``model.json``, ``rollups.json``, and ``predictions.csv`` for the unlabelled applicants.
     """
     tables = load_tables(spark, data_dir, [TRAIN, TEST, *APPLICANT_HISTORY])
-    enriched, _ = add_all_features(Applications.among(tables).stacked(), tables)
+    rollups = fit_history_rollups(tables)
+    enriched, _ = add_all_features(Applications.among(tables).stacked(), tables, rollups)
     features = numeric_features(enriched)
     filled = fill_constant(enriched, features, GAP_CODE)
     everyone = assign_subsets(filled, HOLDOUT_SHARE, VALIDATION_SEED, held_out="valid")
@@ -180,5 +185,6 @@ def history_boosted_scoring(
 
     outputs = Outputs(spark, out_dir, "history_boosted_scoring")
     outputs.write_json(MODEL, Scorer(_gap_codes(enriched, features), model).to_dict())
+    outputs.write_json(ROLLUPS, {name: asdict(rollup) for name, rollup in rollups.items()})
     _write_predictions(outputs, prediction_table(scored.where("subset = 'scoring'")))
     return scored.select(ORIGIN, APPLICANT, LABEL, "subset", "probability")

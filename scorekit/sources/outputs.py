@@ -12,7 +12,7 @@ from scorekit.runtime.parallel import map_concurrently
 from scorekit.runtime.workspace import new_folder
 from scorekit.sources.csv_tables import write_csv
 
-log = logging.getLogger(__name__)
+logger = logging.getLogger(__name__)
 
 
 class Outputs:
@@ -25,14 +25,13 @@ class Outputs:
     def __init__(self, spark: SparkSession, folder: str | None, job: str):
         self.spark = spark
         self.folder = str(folder) if folder else new_folder(spark, job)
-        log.info("%s writes to %s", job, self.folder)
 
     def path(self, name: str) -> str:
         return join_path(self.folder, name)
 
     def table(self, name: str, frame: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write ``name.parquet`` and return the written rows, so later steps need not redo them."""
-        path = self.path(f"{name}.parquet")
+        path = self._announce(f"{name}.parquet")
         frame.write.parquet(path, partitionBy=partition_by)
         return self.spark.read.schema(frame.schema).parquet(path)
 
@@ -41,16 +40,20 @@ class Outputs:
         return map_concurrently(self.spark, lambda name: self.table(name, frames[name]), frames)
 
     def csv(self, name: str, frame: DataFrame) -> None:
-        write_csv(frame, self.path(f"{name}.csv"))
+        write_csv(frame, self._announce(f"{name}.csv"))
 
     def has_json(self, name: str) -> bool:
         return self._json_file(name).exists()
 
     def write_json(self, name: str, content: Any) -> None:
-        self._json_file(name).write_text(json.dumps(content))
+        SharedPath(self.spark, self._announce(f"{name}.json")).write_text(json.dumps(content))
 
     def read_json(self, name: str) -> Any:
         return json.loads(self._json_file(name).read_text())
 
+    def _announce(self, name: str) -> str:
+        logger.info("writing %s", self.path(name))
+        return self.path(name)
+
     def _json_file(self, name: str) -> SharedPath:
         return SharedPath(self.spark, self.path(f"{name}.json"))

@@ -56,12 +56,10 @@ class StoredTable:
         return any(commit.change == change for commit in self._commits())
 
     def read(self, schema: StructType | None = None) -> DataFrame:
-        """The current rows. A table that was never written needs its ``schema`` and is empty."""
+        """The current rows. Giving their ``schema`` saves looking it up."""
         live = _live(self._commits())
-        if not live and schema is None:
-            raise FileNotFoundError(f"no table in {self._folder}")
         if not live:
-            return self._spark.read.schema(schema).parquet()
+            raise FileNotFoundError(f"no table in {self._folder}")
         reader = self._spark.read.schema(schema or self._spark.read.parquet(self._data(live[0])).schema)
         if not self._key or len(live) == 1:
             return reader.parquet(*map(self._data, live))

@@ -133,7 +133,7 @@ def test_boosted_scoring_runs_from_csv_and_leaves_a_reusable_model(
 
 
 @pytest.mark.parametrize("extract", ["small_dir", "awkward_dir"])
-def test_history_boosted_scoring_covers_every_applicant(spark, request, extract, tmp_path):
+def test_history_boosted_scoring_covers_every_applicant(spark, request, extract, tiny_dir, tmp_path):
     data_dir = request.getfixturevalue(extract)
     result = scoring.history_boosted_scoring(spark, data_dir, tmp_path, QUICK_BOOSTING)
     labelled, others = (by_applicant(result.where(f"origin = '{o}'")) for o in ("train", "test"))
@@ -143,6 +143,8 @@ def test_history_boosted_scoring_covers_every_applicant(spark, request, extract,
     assert read_predictions(tmp_path)[LABEL].equals(others["probability"])
     rescored = by_applicant(scoring.score_with_model(spark, data_dir, tmp_path))
     np.testing.assert_allclose(rescored[LABEL], others["probability"])
+    with_fewer_levels = by_applicant(scoring.score_with_model(spark, tiny_dir, tmp_path))
+    assert with_fewer_levels[LABEL].between(0, 1).sum() == len(read_pandas(tiny_dir, TEST))
 
 
 def test_remove_outliers_drops_a_tenth_and_leaves_values_alone(spark, small_dir, train, tmp_path):
