@@ -74,17 +74,21 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _session(name: str) -> SparkSession:
+    builder = SparkSession.builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+    spark = builder.appName(name).getOrCreate()
+    # The JVM only interprets longer methods, which the code generated for a wide table can reach.
+    method_limit = "spark.sql.codegen.hugeMethodLimit"
+    spark.conf.set(method_limit, spark.conf.get(method_limit, "8000"))
+    return spark
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
     job, result_dir, n_shown = (arguments.pop(name) for name in ("job", "result", "show"))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("scorekit").setLevel(logging.INFO)
-    spark = (
-        SparkSession.builder.appName(f"scorekit {job.__name__}")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .getOrCreate()
-    )
-    result = job(spark, **arguments)
+    result = job(_session(f"scorekit {job.__name__}"), **arguments)
     if result_dir:
         result.write.parquet(result_dir)
     else:

@@ -16,11 +16,15 @@ from scorekit.functions.sql import quote, quoted
 from scorekit.runtime.workspace import broadcast_if_small, checkpoint
 
 # Session setting: the most rows of a group that one task sorts.
-RANGE_ROWS_SETTING = "spark.scorekit.rowsPerRange"
+TASK_ROWS_SETTING = "spark.scorekit.sortedRowsPerTask"
 
+# Short ranges let a search skip more rows, but their totals should stay few enough to broadcast.
+_SHORT_RANGE = 256
+_MANY_RANGES = 100_000
 
-def rows_per_range(spark: SparkSession) -> int:
-    return int(spark.conf.get(RANGE_ROWS_SETTING, "2000000"))
+
+def rows_per_task(spark: SparkSession) -> int:
+    return int(spark.conf.get(TASK_ROWS_SETTING, "1000000"))
 
 
 @dataclass(frozen=True)
@@ -48,18 +52,14 @@ class OrderedGroups:
 
         A caller who knows a bound on the ``largest_group`` saves the count when that is small.
         """
-        spark = frame.sparkSession
-        range_rows = rows_per_range(spark)
-        if largest_group is not None and largest_group <= range_rows:
+        task_rows = rows_per_task(frame.sparkSession)
+        if largest_group is not None and largest_group <= task_rows:
             return cls(frame, by, order)
         rows = checkpoint(frame)
         n_rows = rows.count()
-        if n_rows <= range_rows:
+        if n_rows <= task_rows:
             return cls(rows, by, order)
-        n_ranges = max(ceil(n_rows / range_rows), spark.sparkContext.defaultParallelism)
-        ranged = rows.repartitionByRange(n_ranges, *quoted([*by, *order]))
-        # Range bounds come from a sample, so the range numbers are stored before anything uses them.
-        return cls(checkpoint(ranged.withColumn("range_no", F.spark_partition_id())), by, order, True)
+        return cls(_cut_into_ranges(rows, [*by, *order], n_rows, task_rows), by, order, in_ranges=True)
 
     def where(self, condition: str) -> "OrderedGroups":
         return replace(self, rows=self.rows.where(condition))
@@ -121,6 +121,17 @@ class OrderedGroups:
         return keyed.join(broadcast_if_small(sums), "group_key").drop("group_key")
 
 
+def _cut_into_ranges(rows: DataFrame, order: Sequence[str], n_rows: int, task_rows: int) -> DataFrame:
+    """Sort the rows across the cluster, and give runs of them an ascending ``range_no``.
+
+    The sort's bounds come from a sample, so the numbers are stored before anything relies on them.
+    """
+    n_tasks = max(ceil(n_rows / task_rows), rows.sparkSession.sparkContext.defaultParallelism)
+    range_rows = min(max(n_rows // _MANY_RANGES, _SHORT_RANGE), ceil(task_rows / 2))
+    ordered = rows.repartitionByRange(n_tasks, *quoted(order)).sortWithinPartitions(*quoted(order))
+    return checkpoint(ordered.selectExpr("*", f"monotonically_increasing_id() div {range_rows} AS range_no"))
+
+
 def _window(by: Sequence[str], order: Sequence[str] = ()) -> str:
     clauses = {"PARTITION BY": by, "ORDER BY": order}
     return " ".join(f"{word} {', '.join(quoted(names))}" for word, names in clauses.items() if names)

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from scorekit.operators.ordering import RANGE_ROWS_SETTING
+from scorekit.operators.ordering import TASK_ROWS_SETTING
 from tests import extracts
 from tests.support import session_settings
 
@@ -51,5 +51,5 @@ def empty_dir(tiny_dir, tmp_path_factory) -> str:
 @pytest.fixture(params=["whole groups", "ranges"])
 def either_ordering(request, spark):
     """Runs a test once as for small data, and once with the range splitting meant for large data."""
-    with session_settings(spark, {RANGE_ROWS_SETTING: "3"} if request.param == "ranges" else {}):
+    with session_settings(spark, {TASK_ROWS_SETTING: "3"} if request.param == "ranges" else {}):
         yield

@@ -5,7 +5,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from scorekit.operators.ordering import RANGE_ROWS_SETTING, OrderedGroups
+from scorekit.operators.ordering import TASK_ROWS_SETTING, OrderedGroups
 from scorekit.operators.quantiles import Histogram, approx_quantile_edges, quantile_edges
 from tests.brute_force import exact_edges
 from tests.support import column, frame_of, session_settings
@@ -22,7 +22,7 @@ def test_running_totals_restart_with_each_group(spark, either_ordering):
 
 def test_one_large_group_is_spread_over_even_ranges(spark):
     rows = spark.range(4000).selectExpr("'only' AS group", "1e9 + exp(id / 400) AS x")
-    with session_settings(spark, {RANGE_ROWS_SETTING: "200"}):
+    with session_settings(spark, {TASK_ROWS_SETTING: "200"}):
         sizes = OrderedGroups.of(rows, ["group"], ["x"]).rows.groupBy("range_no").count()
     assert max(column(sizes, "count", by="range_no")) < 400
 

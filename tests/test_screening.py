@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from scorekit.operators import binning, evidence
-from scorekit.operators.ordering import RANGE_ROWS_SETTING
+from scorekit.operators.ordering import TASK_ROWS_SETTING
 from scorekit.operators.quantiles import Histogram
 from scorekit.plans import screening, screening_sql
 from tests.brute_force import monotonic_search
@@ -92,7 +92,7 @@ def test_null_counts_as_a_value_when_choosing_how_to_bin(spark):
 
 
 def test_the_bin_table_is_the_same_when_built_from_ranges(spark, awkward_dir):
-    with session_settings(spark, {RANGE_ROWS_SETTING: "50"}):
+    with session_settings(spark, {TASK_ROWS_SETTING: "50"}):
         bins = screening.woe_table(spark, awkward_dir)
     assert_same_rows(bins, run_sql(screening_sql.WOE_TABLE_SQL, awkward_dir))
 
