@@ -21,8 +21,8 @@ class ConstantModel:
         return packed.selectExpr("*", f"{literal(self.probability)} AS probability")
 
 
-def predict_unseen(trainer: Trainer, fitted_on: TrainingSet, judged: TrainingSet) -> DataFrame:
-    """The ``judged`` rows with ``probability`` and ``predicted`` from a model of the other set.
+def predict_unseen(trainer: Trainer, fitted_on: TrainingSet, unseen: TrainingSet) -> DataFrame:
+    """The ``unseen`` rows with ``probability`` and ``predicted`` from a model of the other set.
 
     A small set may be left with a single class; that class is then the prediction.
     """
@@ -31,7 +31,7 @@ def predict_unseen(trainer: Trainer, fitted_on: TrainingSet, judged: TrainingSet
     except SingleClassError:
         _, ones = class_counts(fitted_on.rows, fitted_on.label)
         model = ConstantModel(fitted_on.feature_names, float(ones > 0))
-    return score_packed(model, judged.rows)
+    return score_packed(model, unseen.rows)
 
 
 def out_of_fold_predict(trainer: Trainer, examples: TrainingSet, n_folds: int) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType
 
 from scorekit.functions.schema import other_columns, storable_names
-from scorekit.functions.sql import array, as_text, literal, lookup, quote, quoted
+from scorekit.functions.sql import array, literal, lookup, quote, quoted
 from scorekit.operators.profiling import column_profile, columns_with_more_values, value_counts
 from scorekit.operators.reshape import melt, name_slots, stack_tables, to_long, with_expressions
 

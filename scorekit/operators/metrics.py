@@ -1,4 +1,4 @@
-"""Judging scores and predictions against a 0/1 label."""
+"""Evaluating scores and predictions against a 0/1 label."""
 
 from collections.abc import Sequence
 

@@ -39,7 +39,7 @@ IMPUTATION_BLOCKS = (range(6, 10), range(30, 33))
 
 
 def mark_unusual_applicants(train: DataFrame) -> DataFrame:
-    """Add ``score`` and ``kept``, judging applicants by their measurement columns."""
+    """Add ``score`` and ``kept``, scoring applicants by their measurement columns."""
     measurements = columns_with_more_values(train, numeric_features(train), MEASUREMENT_LIMIT)
     return mark_outliers(train, APPLICANT, measurements)
 

@@ -118,7 +118,7 @@ def compare_models(inputs: ModelInputs, trainers: Mapping[str, Trainer] = TRAINE
     """Each model's accuracy by ``dataset`` and ``fold``.
 
     'train' and 'holdout' are each cross-validated within themselves. 'final' is the model of all
-    of train, judged on holdout. The fits are independent, so they run side by side.
+    of train, tested on holdout. The fits are independent, so they run side by side.
     """
     spark = inputs.matrices["train"].sparkSession
 
@@ -139,8 +139,8 @@ def compare_models(inputs: ModelInputs, trainers: Mapping[str, Trainer] = TRAINE
         return predicted.withColumns({"model": F.lit(model), "dataset": F.lit(dataset)})
 
     trials = product(trainers, [*datasets, "final"])
-    judged = union_all(map_concurrently(spark, predictions, trials))
-    return accuracy(judged, "predicted", LABEL, by=["model", "dataset", "fold"]).drop("n_correct")
+    unseen = union_all(map_concurrently(spark, predictions, trials))
+    return accuracy(unseen, "predicted", LABEL, by=["model", "dataset", "fold"]).drop("n_correct")
 
 
 def _load(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

@@ -1,4 +1,4 @@
-"""Jobs that set up fair tests of a model, and judge scores."""
+"""Jobs that set up fair tests of a model, and evaluate scores."""
 
 from collections.abc import Sequence
 

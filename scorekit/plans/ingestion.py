@@ -51,13 +51,20 @@ INTAKE_LAYOUT = RecordLayout(
 
 
 def table_inventory(
-    spark: SparkSession, data_dir: str, schemas: Mapping[str, StructType] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    schemas: Mapping[str, StructType] | None = None,
 ) -> DataFrame:
     """Load the eight tables of an extract and report control totals for every column.
 
-    CSV tables take their types from ``schemas`` where it has them. An absent table is an error.
+    An absent table is an error. CSV tables take their types from ``schemas`` where it has them.
+    Given an ``out_dir``, the tables are also written there as Parquet, so that later jobs need not
+    parse CSV again for each of their scans.
     """
     tables = load_tables(spark, data_dir, [TRAIN, TEST, *HISTORY_TABLES], schemas)
+    if out_dir:
+        tables = dict(zip(tables, Outputs(spark, out_dir, "table_inventory").tables(tables)))
     return per_table(tables, content_report)
 
 

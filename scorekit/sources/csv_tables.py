@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from scorekit.functions.sql import array, quote, quoted
+from scorekit.functions.sql import array, quoted
 from scorekit.sources.fields import count_field_kinds, is_missing
 
 # Session setting: "true" if quoted fields may hold line breaks, "false" if they never do.

@@ -4,13 +4,21 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
-from scorekit.plans import cleaning, encoding, features, profiles, screening
-from scorekit.plans.lending import APPLICANT, LABEL, ORIGIN, PREVIOUS, TEST, TRAIN
+from scorekit.plans import cleaning, encoding, features, ingestion, profiles, screening
+from scorekit.plans.lending import APPLICANT, HISTORY_TABLES, LABEL, ORIGIN, PREVIOUS, TEST, TRAIN
 from scorekit.plans.lending_sql import FORM_NUMBERS, FORM_TYPES
 from scorekit.sources.tables import load_table
 from tests.support import assert_same_rows, by_applicant, read_pandas
 
 
+def test_a_csv_extract_converts_to_the_same_features(spark, tiny_dir, tmp_path):
+    for name in (TRAIN, TEST, *HISTORY_TABLES):
+        read_pandas(tiny_dir, name).rename(columns=str.upper).to_csv(tmp_path / f"{name}.csv", index=False)
+    converted = ingestion.table_inventory(spark, tmp_path, tmp_path / "out").drop("data_type")
+    assert_same_rows(converted, ingestion.table_inventory(spark, tiny_dir).drop("data_type"))
+    assert_same_rows(*(features.bureau_features(spark, folder) for folder in (tmp_path / "out", tiny_dir)))
+
+
 def test_feature_table_keeps_each_applicants_own_columns(spark, tiny_dir, tmp_path):
     names = features.feature_table(spark, tiny_dir, tmp_path).select("feature").distinct().count()
     for table in (TRAIN, TEST):
@@ -30,12 +38,17 @@ def test_history_features_are_written_wide(spark, awkward_dir, tmp_path):
 
 @pytest.mark.parametrize("job", [encoding.encode_applicants, encoding.boosting_matrix])
 def test_both_encoded_tables_have_the_same_numeric_columns(spark, small_dir, tmp_path, job):
-    job(spark, small_dir, tmp_path)
+    cells = job(spark, small_dir, tmp_path).where("origin = 'test'").toPandas()
     train, test = (load_table(spark, tmp_path, name) for name in (TRAIN, TEST))
     assert LABEL in train.columns and train.drop(LABEL).dtypes == test.dtypes
     assert {kind for _, kind in test.dtypes} == {"bigint", "int", "double"}
     assert sum(name.lower().startswith("employer_sector_retail") for name in test.columns) == 4
 
+    wide = by_applicant(test).rename(columns=lambda name: name.partition("#")[0])
+    written = wide.stack(future_stack=True).loc[lambda values: values != 0]
+    returned = cells.set_index([APPLICANT, "feature"])["value"]
+    pd.testing.assert_series_equal(returned.sort_index(), written.sort_index(), check_names=False)
+
 
 def test_one_hot_writes_what_pandas_would(spark, tiny_dir, tmp_path):
     encoding.one_hot(spark, tiny_dir, tmp_path)

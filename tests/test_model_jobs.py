@@ -8,13 +8,15 @@ import pandas as pd
 import pytest
 
 from scorekit.models.boosting import BoostingSettings
+from scorekit.models.logistic import train_logistic
+from scorekit.operators.sampling import stratified_folds
 from scorekit.plans import classifiers, cleaning, comparison, evaluation, scoring
 from scorekit.plans.lending import APPLICANT, APPLICANT_HISTORY, LABEL, TEST, TRAIN
 from scorekit.plans.lending_sql import FORM_NUMBERS, numbers
 from scorekit.sources.outputs import Outputs
 from scorekit.sources.tables import load_tables
 from tests.brute_force import balanced_logistic, pairwise_auc
-from tests.support import assert_same_rows, by_applicant, read_pandas
+from tests.support import assert_same_rows, by_applicant, frame_of, read_pandas
 
 # The same algorithm as the default settings, in far fewer trees.
 QUICK_BOOSTING = replace(BoostingSettings(), step=0.08, patience=10)
@@ -225,7 +227,8 @@ def test_model_inputs_are_three_complete_matrices_with_the_same_features(
     assert min(learned.values()) > 0.02
     assert "ext_score_2" in learned and any(name.startswith("bureau_") for name in learned)
 
-    fitted, held_out, scored = (by_applicant(read_pandas(tmp_path, n)) for n in ("train", "holdout", "scoring"))
+    matrices = (read_pandas(tmp_path, name) for name in ("train", "holdout", "scoring"))
+    fitted, held_out, scored = map(by_applicant, matrices)
     assert list(fitted.columns) == list(held_out.columns) == [LABEL, *learned]
     assert list(scored.columns) == list(learned)
     assert scored.index.equals(unlabelled.index)
@@ -234,7 +237,7 @@ def test_model_inputs_are_three_complete_matrices_with_the_same_features(
     assert cells.count() == (len(fitted) + len(held_out) + len(scored)) * len(learned)
 
 
-def test_model_comparison_judges_three_models_on_the_same_rows(spark, awkward_dir):
+def test_model_comparison_tests_three_models_on_the_same_rows(spark, awkward_dir):
     report = comparison.model_comparison(spark, awkward_dir).toPandas()
     sizes = report.pivot(index=["dataset", "fold"], columns="model", values="n_rows")
     assert sizes.shape == (7, 3) and (sizes.nunique(axis=1) == 1).all()
@@ -242,3 +245,24 @@ def test_model_comparison_judges_three_models_on_the_same_rows(spark, awkward_di
     assert totals["holdout"] == totals["final"]
     assert totals["train"] + totals["holdout"] == len(read_pandas(awkward_dir, TRAIN))
     assert report["accuracy"].between(0, 1).all()
+
+
+def test_compared_accuracies_are_those_of_models_that_never_saw_the_rows(spark):
+    random = np.random.default_rng(0)
+    x = random.normal(size=(900, 2))
+    y = (x @ [1, -2] + random.normal(size=900) > 2).astype(int)
+    rows = frame_of(spark, **{APPLICANT: range(900), LABEL: y, "a": x[:, 0], "b": x[:, 1]})
+    matrices = {"train": rows.where(f"{APPLICANT} < 600"), "holdout": rows.where(f"{APPLICANT} >= 600")}
+
+    def accuracy(fitted: np.ndarray, unseen: np.ndarray) -> float:
+        return np.mean((balanced_logistic(x[fitted], y[fitted])(x[unseen]) > 0.5) == y[unseen])
+
+    expected = {("final", 0): accuracy(np.arange(600), np.arange(600, 900))}
+    for dataset, matrix in matrices.items():
+        folds = by_applicant(stratified_folds(matrix, APPLICANT, LABEL, 3))["fold"]
+        for fold in range(3):
+            expected[dataset, fold] = accuracy(folds.index[folds != fold], folds.index[folds == fold])
+
+    inputs = comparison.ModelInputs(matrices, {"a": "a", "b": "b"})
+    report = comparison.compare_models(inputs, {"logistic": train_logistic}).collect()
+    assert {(row.dataset, row.fold): row.accuracy for row in report} == pytest.approx(expected)

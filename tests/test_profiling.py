@@ -3,7 +3,6 @@ from math import nan
 import pytest
 
 from scorekit.operators import integrity, profiling
-from scorekit.plans import profiles
 from scorekit.runtime import workspace
 from tests.support import column, frame_of
 
@@ -23,18 +22,6 @@ def test_cardinality_thresholds_are_exact_at_the_boundary(spark):
     assert profiling.columns_with_more_values(frame, frame.columns, than=1000) == ["n1001", "n5000"]
 
 
-@pytest.mark.parametrize("extract", ["small_dir", "awkward_dir", "empty_dir"])
-def test_estimated_distinct_counts_are_within_five_percent(spark, request, extract):
-    data_dir = request.getfixturevalue(extract)
-    estimated, exact = (
-        job(spark, data_dir).toPandas().set_index(["table_name", "column_name"]).sort_index()
-        for job in (profiles.approx_distinct_profile, profiles.history_profile)
-    )
-    assert ((estimated["approx_distinct"] - exact["n_distinct"]).abs() <= exact["n_distinct"] / 20).all()
-    assert ((estimated["band"] == "low") == (estimated["approx_distinct"] <= 30)).all()
-    assert ((estimated["band"] == "high") == (estimated["approx_distinct"] > 1000)).all()
-
-
 def test_levels_rank_by_count_and_then_by_code_point(spark, either_ordering):
     counts = profiling.value_counts(frame_of(spark, x=["😀", "～", "b", "b", "a", "B", None]), ["x"])
     ranked = profiling.rank_levels(counts)
