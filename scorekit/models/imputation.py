@@ -212,8 +212,9 @@ def _condense(rows: DataFrame) -> DataFrame:
     n_sources = rows.rdd.getNumPartitions()
     while n_sources > 1:
         n_sources = ceil(n_sources / _MERGE_FAN_IN)
-        salt = F.expr(f"pmod(hash(cells), {n_sources})")
-        condensed = condensed.repartition(pattern, salt).mapInArrow(_condense_batches, schema)
+        # A task's rows for a pattern stay together: if it is retried, it may factor them differently.
+        salted = condensed.selectExpr("cells", f"spark_partition_id() % {n_sources} AS salt")
+        condensed = salted.repartition(pattern, "salt").select("cells").mapInArrow(_condense_batches, schema)
     return checkpoint(condensed)
 
 

@@ -1 +1,6 @@
-"""Table operators that know nothing about lending: they take frames and column names."""
+"""Table operators that know nothing about lending: they take frames and column names.
+
+Null and NaN both mean missing, and text is compared exactly. The columns that an operator studies
+may have any name. Keys, labels and other columns that it carries along must not share a name with
+its outputs or working columns, such as ``slot`` and ``value``.
+"""

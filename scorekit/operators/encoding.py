@@ -11,6 +11,7 @@ from pyspark.sql.types import IntegralType, NumericType
 
 from scorekit.functions.schema import other_columns, storable_names
 from scorekit.functions.sql import array, literal, lookup, quote, quoted
+from scorekit.operators.ordering import OrderedGroups
 from scorekit.operators.profiling import column_profile, columns_with_more_values, value_counts
 from scorekit.operators.reshape import melt, name_slots, stack_tables, to_long, with_expressions
 
@@ -161,30 +162,32 @@ class OneHot:
         )
 
 
-def indicator_difference(train: DataFrame, test: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Which indicators two tables would get if each were encoded alone, without its first level.
-
-    Only those ``kept`` would survive aligning the tables, which is why jobs fit one encoder.
-    """
+def levels_by_table(train: DataFrame, test: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``train_rows`` and ``test_rows`` for each ``column_name`` and non-null ``level`` of either table."""
     sides = {"train": train, "test": test}
-    counts = (
+    return (
         stack_tables({side: value_counts(frame, columns) for side, frame in sides.items()}, "side")
         .groupBy("column_name", "level")
         .agg(*(F.expr(f"sum(if(side = '{side}', n_rows, 0)) AS {side}_rows") for side in sides))
     )
-    baselines = counts.groupBy("column_name").agg(
-        *(F.expr(f"min(if({side}_rows > 0, level, NULL)) AS {side}_first") for side in sides)
-    )
+
+
+def indicator_difference(train: DataFrame, test: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Which indicators two tables would get if each were encoded alone, without its first level.
+
+    Only those ``kept`` would survive aligning the tables, which is why jobs fit one encoder.
+    """
+    levels = OrderedGroups.of(levels_by_table(train, test, columns), ["column_name"], ["level"])
+    in_train, in_test = (f"{n} > 0 AND {n}_through > {n}" for n in ("train_rows", "test_rows"))
     return (
-        counts.join(F.broadcast(baselines), "column_name")
-        .selectExpr("*", *(f"{s}_rows > 0 AND level != {s}_first AS in_{s}" for s in sides))
-        .where("in_train OR in_test")
+        levels.running_totals(["train_rows", "test_rows"])
+        .where(f"{in_train} OR {in_test}")
         .selectExpr(
             "column_name",
             "level",
-            "in_train",
-            "in_test",
-            "in_train AND in_test AS kept",
+            f"{in_train} AS in_train",
+            f"{in_test} AS in_test",
+            f"{in_train} AND {in_test} AS kept",
             "train_rows",
             "test_rows",
         )

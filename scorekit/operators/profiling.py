@@ -5,6 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, LongType
 
 from scorekit.functions.schema import numeric_columns, text_columns, type_name
 from scorekit.functions.sql import (
@@ -50,7 +51,8 @@ def column_profile(
     numeric = set(numeric_columns(frame))
     slots_by_type = defaultdict(list)
     for slot, name in enumerate(columns):
-        slots_by_type[frame.schema[name].dataType].append(slot)
+        data_type = frame.schema[name].dataType
+        slots_by_type[LongType() if isinstance(data_type, IntegralType) else data_type].append(slot)
 
     def distinct_values(slots: list[int]) -> DataFrame:
         """Columns of one type are counted together, so values need no conversion to compare."""

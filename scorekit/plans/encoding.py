@@ -1,18 +1,16 @@
 """Jobs that turn application forms into numbers."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from scorekit.functions.schema import columns_between, other_columns, text_columns
-from scorekit.functions.sql import quoted
 from scorekit.operators.cleaning import fill_constant, map_flags
 from scorekit.operators.encoding import (
     OneHot,
     categorize,
     indicator_difference,
+    levels_by_table,
     low_cardinality_columns,
 )
-from scorekit.operators.reshape import melt, name_slots
 from scorekit.plans.lending import (
     APPLICANT,
     CATEGORY_LIMIT,
@@ -138,13 +136,8 @@ def categorize_low_cardinality(
     filled = fill_constant(stacked, numeric, GAP_CODE)
     categories = low_cardinality_columns(filled, numeric, CATEGORY_LIMIT)
     outputs = Outputs(spark, out_dir, "categorize_low_cardinality")
-    written = outputs.table("applications", categorize(filled, categories))
-    counts = (
-        melt(written, quoted(categories), [ORIGIN])
-        .groupBy("slot", F.expr("string(value) AS level"))
-        .agg(*(F.expr(f"count_if({ORIGIN} = '{o}') AS {o}_rows") for o in ("train", "test")))
-    )
-    return name_slots(counts, categories, "column_name")
+    written = Applications.unstack(outputs.table("applications", categorize(filled, categories)))
+    return levels_by_table(written.train, written.test, categories)
 
 
 def one_hot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

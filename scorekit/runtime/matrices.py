@@ -85,7 +85,7 @@ def summarise(
     """Combine ``function`` of each of :func:`arrays_of` into one array; None if there are no rows.
 
     The size of that array must not depend on the rows. Each task emits one, and they are merged in
-    a tree, so that no more than ``FAN_IN`` ever meet in one place. ``frame`` should be stored.
+    a tree, so that only about ``FAN_IN`` meet in one place. ``frame`` should be stored.
     """
 
     def folding(summary_of: Callable[..., np.ndarray]) -> Callable:

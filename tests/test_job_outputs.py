@@ -44,7 +44,7 @@ def test_both_encoded_tables_have_the_same_numeric_columns(spark, small_dir, tmp
     assert {kind for _, kind in test.dtypes} == {"bigint", "int", "double"}
     assert sum(name.lower().startswith("employer_sector_retail") for name in test.columns) == 4
 
-    wide = by_applicant(test).rename(columns=lambda name: name.partition("#")[0])
+    wide = by_applicant(read_pandas(tmp_path, TEST)).rename(columns=lambda name: name.partition("#")[0])
     written = wide.stack(future_stack=True).loc[lambda values: values != 0]
     returned = cells.set_index([APPLICANT, "feature"])["value"]
     pd.testing.assert_series_equal(returned.sort_index(), written.sort_index(), check_names=False)
