@@ -23,13 +23,7 @@ def accuracy(frame: DataFrame, predicted: str, label: str, by: Sequence[str]) ->
     )
 
 
-def roc_auc(
-    frame: DataFrame,
-    score: str,
-    label: str,
-    by: Sequence[str] = (),
-    largest_group: int | None = None,
-) -> DataFrame:
+def roc_auc(frame: DataFrame, score: str, label: str, by: Sequence[str] = ()) -> DataFrame:
     """Per group: ``event``, ``nonevent`` and the exact ``auc``, which is null without both.
 
     The AUC is the share of event and non-event pairs in which the event scores higher, ties
@@ -41,7 +35,7 @@ def roc_auc(
         F.expr(f"count_if({scored} AND {quote(label)} = 1) AS event"),
         F.expr(f"count_if({scored} AND {quote(label)} = 0) AS nonevent"),
     )
-    return _area(OrderedGroups.of(counts, by, ["point"], largest_group))
+    return _area(OrderedGroups.of(counts, by, ["point"]))
 
 
 def approx_roc_auc(frame: DataFrame, score: str, label: str, by: Sequence[str] = ()) -> DataFrame:

@@ -54,12 +54,12 @@ def clean_applicants(spark: SparkSession, data_dir: str, out_dir: str | None = N
     Writes both cleaned tables and three reports on the labelled one: ``missing_report``,
     ``duplicate_report`` and ``label_report``. Returns every applicant's fate.
     """
+    outputs = Outputs(spark, out_dir, "clean_applicants")
     applications = Applications.load(spark, data_dir)
     marked = mark_unusual_applicants(applications.train)
     survivors = Applications(kept_rows(marked), applications.test)
     sentinel = Sentinel.largest(survivors.train, EMPLOYMENT)
 
-    outputs = Outputs(spark, out_dir, "clean_applicants")
     train = survivors.map(sentinel.transform).write(outputs).train
     duplicates = duplicate_groups(train, ignore=[APPLICANT, LABEL])
     outputs.tables(
@@ -78,8 +78,9 @@ def remove_outliers(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
     Writes the survivors with their original values, and returns every applicant's score.
     """
+    outputs = Outputs(spark, out_dir, "remove_outliers")
     marked = mark_unusual_applicants(load_table(spark, data_dir, TRAIN))
-    Outputs(spark, out_dir, "remove_outliers").table(TRAIN, kept_rows(marked))
+    outputs.table(TRAIN, kept_rows(marked))
     return marked.select(APPLICANT, LABEL, "amt_annuity", "score", "kept")
 
 
@@ -169,12 +170,13 @@ def block_impute(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
     Writes ``completed``, with both blocks side by side, and returns every cell before and after.
     """
+    outputs = Outputs(spark, out_dir, "block_impute")
     train = load_table(spark, data_dir, TRAIN)
     blocks = [columns_at(train, positions) for positions in IMPUTATION_BLOCKS]
     block_of = {name: number for number, block in enumerate(blocks, start=1) for name in block}
     columns = list(block_of)
     completed = checkpoint(impute_blocks(_remember_cells(train, [APPLICANT], columns), blocks))
-    Outputs(spark, out_dir, "block_impute").table("completed", completed.drop("original"))
+    outputs.table("completed", completed.drop("original"))
     cells = _before_and_after(completed, [APPLICANT], columns).selectExpr(
         APPLICANT, "slot", f"{lookup(block_of.values(), 'int')} AS block", "observed", "value"
     )

@@ -78,8 +78,8 @@ def score_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
     Writes ``model.json`` and ``predictions.csv``.
     """
-    applications = Applications.load(spark, data_dir)
     outputs = Outputs(spark, out_dir, "score_batch")
+    applications = Applications.load(spark, data_dir)
     outputs.write_json(MODEL, fit_logistic_scorer(applications.train).to_dict())
     return _deliver(outputs, stored_scorer(outputs), applications.test)
 
@@ -91,12 +91,13 @@ def score_with_model(
 
     Writes ``predictions.csv``. History features are built as they were for fitting, if it had any.
     """
-    stored = Outputs(spark, model_dir, "model")
+    outputs = Outputs(spark, out_dir, "score_with_model")
+    stored = Outputs(spark, model_dir, "model", reopen=True)
     scorer, applicants = stored_scorer(stored), load_table(spark, data_dir, TEST)
     if stored.has_json(ROLLUPS):
         rollups = {name: Rollup(**fields) for name, fields in stored.read_json(ROLLUPS).items()}
         applicants, _ = add_all_features(applicants, load_tables(spark, data_dir, list(rollups)), rollups)
-    return _deliver(Outputs(spark, out_dir, "score_with_model"), scorer, applicants)
+    return _deliver(outputs, scorer, applicants)
 
 
 def _boost(
@@ -122,11 +123,12 @@ def boosted_early_stop(
 
     Writes ``model.json``: the trees up to the best validation AUC.
     """
+    outputs = Outputs(spark, out_dir, "boosted_early_stop")
     train = load_table(spark, data_dir, TRAIN)
     features = numeric_features(train)
     model, curve = _boost(fill_constant(train, features, GAP_CODE), features, settings)
     scorer = Scorer(_gap_codes(train, features), model)
-    Outputs(spark, out_dir, "boosted_early_stop").write_json(MODEL, scorer.to_dict())
+    outputs.write_json(MODEL, scorer.to_dict())
     return curve.to_frame(spark)
 
 
@@ -141,13 +143,13 @@ def boosted_scoring(
     Writes ``profile_before`` and ``profile_after`` the encoding, ``learning_curve``,
     ``model.json`` and ``predictions.csv``.
     """
+    outputs = Outputs(spark, out_dir, "boosted_scoring")
     applications = Applications.load(spark, data_dir)
     form = columns_between(applications.train, *FORM_RANGE)
     filled = fill_forms(applications)
     encoder = fit_tree_encoder(filled)
     encoded = encoder.transform(filled.train)
 
-    outputs = Outputs(spark, out_dir, "boosted_scoring")
     outputs.tables(
         {
             "profile_before": column_profile(applications.stacked(), form, digits=0),
@@ -171,6 +173,7 @@ def history_boosted_scoring(
 
     Writes ``model.json``, ``rollups.json``, and ``predictions.csv`` for the unlabelled applicants.
     """
+    outputs = Outputs(spark, out_dir, "history_boosted_scoring")
     tables = load_tables(spark, data_dir, [TRAIN, TEST, *APPLICANT_HISTORY])
     rollups = fit_history_rollups(tables)
     enriched, _ = add_all_features(Applications.among(tables).stacked(), tables, rollups)
@@ -183,8 +186,7 @@ def history_boosted_scoring(
     )
     scored = checkpoint(score_packed(model, examples.rows))
 
-    outputs = Outputs(spark, out_dir, "history_boosted_scoring")
-    outputs.write_json(MODEL, Scorer(_gap_codes(enriched, features), model).to_dict())
     outputs.write_json(ROLLUPS, {name: asdict(rollup) for name, rollup in rollups.items()})
+    outputs.write_json(MODEL, Scorer(_gap_codes(enriched, features), model).to_dict())
     _write_predictions(outputs, prediction_table(scored.where("subset = 'scoring'")))
     return scored.select(ORIGIN, APPLICANT, LABEL, "subset", "probability")

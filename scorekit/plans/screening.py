@@ -89,11 +89,12 @@ def select_by_iv(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
     Writes both tables, and returns each kept column's IV and its number of values in either.
     """
+    outputs = Outputs(spark, out_dir, "select_by_iv")
     applications = Applications.load(spark, data_dir)
     kept = evidence.select_by_iv(applications.train, _attributes(applications.train), LABEL)
     narrowed = applications.map(
         lambda table: table.drop(*other_columns(table, [APPLICANT, LABEL, *kept]))
-    ).write(Outputs(spark, out_dir, "select_by_iv"))
+    ).write(outputs)
     iv_by_name = f"map_from_arrays({array(map(literal, kept))}, {array(map(literal, kept.values()))})"
     return (
         narrowed.map(lambda table: missing_counts(table, list(kept)))

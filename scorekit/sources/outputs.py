@@ -18,13 +18,16 @@ logger = logging.getLogger(__name__)
 class Outputs:
     """A job's output folder: the one given, or else a new one under ``spark.checkpoint.dir``.
 
-    Nothing is ever overwritten: writing a name that exists fails. The folder can be read back with
+    Nothing is ever overwritten. A folder that holds anything is refused at once, before hours of
+    work are lost, unless the caller means to ``reopen`` it. The tables can be read back with
     :func:`scorekit.sources.tables.load_tables`.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None, job: str):
+    def __init__(self, spark: SparkSession, folder: str | None, job: str, reopen: bool = False):
         self.spark = spark
         self.folder = str(folder) if folder else new_folder(spark, job)
+        if not reopen and SharedPath(spark, self.folder).children():
+            raise FileExistsError(f"{job} needs a new or empty output folder, not {self.folder}")
 
     def path(self, name: str) -> str:
         return join_path(self.folder, name)

@@ -52,7 +52,7 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     Appends to the stored tables ``applications``, ``quarantine`` and ``line_counts``.
     """
-    outputs = Outputs(spark, out_dir, "stream_csv_ingest")
+    outputs = Outputs(spark, out_dir, "stream_csv_ingest", reopen=True)
     views = {
         "applications": INTAKE_LAYOUT.accepted,
         "quarantine": INTAKE_LAYOUT.rejected,
@@ -82,18 +82,20 @@ def stream_installment_means(
     """Keep each borrower's payment means current in the stored table ``means``."""
     payments = stream_table(spark, data_dir, PAYMENTS)
     means = _payment_rollup(payments).apply(payments, APPLICANT)
-    return keep_current(means, Outputs(spark, out_dir, "stream_installment_means"), "means", APPLICANT)
+    outputs = Outputs(spark, out_dir, "stream_installment_means", reopen=True)
+    return keep_current(means, outputs, "means", APPLICANT)
 
 
 def stream_bureau_ratios(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep each borrower's outside loan counts and debt ratios current in the table ``ratios``."""
     ratios = HISTORY_ROLLUPS[BUREAU].apply(stream_table(spark, data_dir, BUREAU), APPLICANT)
-    return keep_current(ratios, Outputs(spark, out_dir, "stream_bureau_ratios"), "ratios", APPLICANT)
+    outputs = Outputs(spark, out_dir, "stream_bureau_ratios", reopen=True)
+    return keep_current(ratios, outputs, "ratios", APPLICANT)
 
 
 def stream_status_shares(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep each borrower's share of months per contract status current in the table ``shares``."""
-    outputs = Outputs(spark, out_dir, "stream_status_shares")
+    outputs = Outputs(spark, out_dir, "stream_status_shares", reopen=True)
     shares = StoredTable(spark, outputs.path("shares"), (APPLICANT, "level"))
     for_each_batch(
         stream_table(spark, data_dir, POS).select(APPLICANT, "contract_status"),
@@ -106,14 +108,15 @@ def stream_status_shares(spark: SparkSession, data_dir: str, out_dir: str | None
 def stream_missing_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep a stored ``report`` of the gaps in each column as card balances arrive."""
     counts = missing_counts(stream_table(spark, data_dir, CARDS))
-    return keep_report(counts, Outputs(spark, out_dir, "stream_missing_report"), "report")
+    return keep_report(counts, Outputs(spark, out_dir, "stream_missing_report", reopen=True), "report")
 
 
 def stream_woe_discrete(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the stored ``bins`` of the text attributes current as labelled applications arrive."""
     train = stream_table(spark, data_dir, TRAIN)
     counts = discrete_bins(train, text_columns(train), LABEL)
-    bins = keep_report(counts, Outputs(spark, out_dir, "stream_woe_discrete"), "bins", finish=weigh)
+    outputs = Outputs(spark, out_dir, "stream_woe_discrete", reopen=True)
+    bins = keep_report(counts, outputs, "bins", finish=weigh)
     return bins.select("var_name", "bin", "level", "event", "nonevent", "woe", "iv")
 
 
@@ -123,7 +126,7 @@ def stream_applicant_features(spark: SparkSession, data_dir: str, out_dir: str |
     The history is rolled up once and stored, and again only if its files change. A batch takes its
     own applicants' rows from those roll-ups before it joins them.
     """
-    outputs = Outputs(spark, out_dir, "stream_applicant_features")
+    outputs = Outputs(spark, out_dir, "stream_applicant_features", reopen=True)
     rollups = {
         BUREAU: HISTORY_ROLLUPS[BUREAU],
         PREVIOUS: HISTORY_ROLLUPS[PREVIOUS],
@@ -153,7 +156,7 @@ def stream_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
     The logistic model is fitted on the first run and stored. Later runs use the stored one.
     """
-    outputs = Outputs(spark, out_dir, "stream_scoring")
+    outputs = Outputs(spark, out_dir, "stream_scoring", reopen=True)
     if not outputs.has_json(MODEL):
         outputs.write_json(MODEL, fit_logistic_scorer(load_table(spark, data_dir, TRAIN)).to_dict())
     scored = stored_scorer(outputs).score(stream_table(spark, data_dir, TEST))

@@ -12,7 +12,7 @@ from scorekit.functions.sql import quoted
 from scorekit.operators.reshape import union_all
 from scorekit.runtime.files import SharedPath, join_path
 
-# After this many upserts, the next one rewrites the table whole, which keeps reads cheap.
+# After this many upserts, the table is rewritten whole, which keeps reads cheap.
 MAX_PENDING_UPSERTS = 8
 
 
@@ -64,31 +64,29 @@ class StoredTable:
         if not self._key or len(live) == 1:
             return reader.parquet(*map(self._data, live))
         oldest, *upserts = (reader.parquet(self._data(commit)) for commit in live)
-        newest_first = f"PARTITION BY {', '.join(quoted(self._key))} ORDER BY upsert_no DESC"
+        key = ", ".join(quoted(self._key))
         changed = (
             union_all(rows.selectExpr("*", f"{i} AS upsert_no") for i, rows in enumerate(upserts))
-            .selectExpr("*", f"row_number() OVER ({newest_first}) AS age")
+            .selectExpr("*", f"row_number() OVER (PARTITION BY {key} ORDER BY upsert_no DESC) AS age")
             .where("age = 1")
             .drop("upsert_no", "age")
         )
-        return self._merged(oldest, changed)
+        row_key = f"struct({key}) AS row_key"
+        untouched = oldest.selectExpr("*", row_key).join(changed.selectExpr(row_key), "row_key", "anti")
+        return untouched.drop("row_key").unionByName(changed)
 
     def apply(self, change: str, rows: DataFrame) -> bool:
         """Upsert ``rows``, or append them if the table has no key. False if it was done before."""
         commits = self._commits()
-        if self._key and len(_live(commits)) > MAX_PENDING_UPSERTS:
-            return self.replace(change, self._merged(self.read(rows.schema), rows))
-        return self._commit(commits, change, rows, is_whole=not commits)
+        is_applied = self._commit(commits, change, rows, is_whole=not commits)
+        if is_applied and self._key and len(_live(commits)) >= MAX_PENDING_UPSERTS:
+            self.replace(f"{change} compacted", self.read(rows.schema))
+        return is_applied
 
     def replace(self, change: str, rows: DataFrame) -> bool:
         """Make ``rows`` the whole table. False if that change was made before."""
         return self._commit(self._commits(), change, rows, is_whole=True)
 
-    def _merged(self, older: DataFrame, newer: DataFrame) -> DataFrame:
-        row_key = f"struct({', '.join(quoted(self._key))}) AS row_key"
-        untouched = older.selectExpr("*", row_key).join(newer.selectExpr(row_key), "row_key", "anti")
-        return untouched.drop("row_key").unionByName(newer)
-
     def _commit(self, commits: list[_Commit], change: str, rows: DataFrame, is_whole: bool) -> bool:
         if any(commit.change == change for commit in commits):
             return False

@@ -12,6 +12,14 @@ def test_a_job_writes_its_outputs_and_its_result(spark, tiny_dir, tmp_path):
     assert accepted.num_rows and pq.read_table(tmp_path / "rows").equals(accepted)
 
 
+def test_a_delivery_merged_twice_counts_once(spark, tiny_dir, tmp_path):
+    command = ["merge_payment_delivery", "--data", tiny_dir, "--delivery", "june", "--out", f"{tmp_path}/out"]
+    cli.main(command)
+    cli.main([*command, "--result", f"{tmp_path}/rows"])
+    n_payments = pq.read_metadata(f"{tiny_dir}/installments_payments.parquet").num_rows
+    assert sum(pq.read_table(tmp_path / "rows")["n_rows"].to_pylist()) == n_payments
+
+
 def test_a_report_is_printed(spark, tiny_dir, capsys):
     cli.main(["label_balance", "--data", tiny_dir])
     assert "imbalance_ratio" in capsys.readouterr().out

@@ -106,7 +106,7 @@ def test_boosted_early_stop_keeps_the_trees_up_to_the_best_auc(spark, small_dir,
     assert curve["round_no"].tolist() == list(range(1, best.round_no + QUICK_BOOSTING.patience + 1))
     assert best.Index == curve["valid_auc"].idxmax()
 
-    scorer = scoring.stored_scorer(Outputs(spark, tmp_path, "test"))
+    scorer = scoring.stored_scorer(Outputs(spark, tmp_path, "test", reopen=True))
     assert len(scorer.model.trees) == best.round_no
     scored = by_applicant(scorer.score(spark.read.parquet(f"{small_dir}/{TRAIN}.parquet")))
     subset = by_applicant(evaluation.holdout_split(spark, small_dir).where("seed = 10"))["subset"]

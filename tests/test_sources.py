@@ -56,6 +56,8 @@ def test_outputs_never_replace_a_table(spark, tmp_path):
     written = outputs.table("numbers", spark.range(3))
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
         outputs.table("numbers", spark.range(5))
+    with pytest.raises(FileExistsError, match="new or empty"):
+        Outputs(spark, tmp_path, "test")
     assert written.count() == 3
 
 
