@@ -5,16 +5,26 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorekit.llm.decontamination import contamination_report
+from scorekit.llm.jaccard import jaccard_components
 from scorekit.llm.language import LanguageIdentifier
+from scorekit.llm.language_model import ContextMixingModel
+from scorekit.llm.neighbours import VectorIndex
+from scorekit.llm.packing import PackingSettings, pack_sequences, pieces_of
 from scorekit.llm.quality import QualityClassifier
+from scorekit.llm.repeats import remove_repeats
 from scorekit.llm.sharding import assign_shards, shard_of
 from scorekit.llm.tokens import count_tokens
+from scorekit.llm.unigram import UnigramModel
 from scorekit.runtime.files import join_path
 from scorekit.runtime.workspace import broadcast_if_small
 from scorekit.sources.tables import load_table
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 TOKEN_LIMIT = 1024
+N_NEIGHBOURS = 20
+PACKING_TOKENIZER = "word_bpe_49k.json"
+PACKING = PackingSettings(end_id=1, window=2048)
 N_SHARDS = 40
 ROW_OVERHEAD_BYTES = 16
 QUALITY_CUTOFF = 0.3
@@ -37,6 +47,11 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.transform(docs).select("doc_id", "held_out", "lang_pred", "score", "accepted")
 
 
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that are linked by sharing 90% of their three-word shingles."""
+    return jaccard_components(load_table(spark, data_dir, "documents"), width=3, threshold=0.9)
+
+
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Count the bytes and tokens of every document, and flag those with over 1024 tokens."""
     docs = load_table(spark, data_dir, "documents")
@@ -45,6 +60,45 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     return counted.select("doc_id", "n_bytes", "n_tokens", over_limit.alias("over_limit"))
 
 
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index all embeddings, and find the 20 largest inner products for every twentieth id."""
+    vectors = load_table(spark, data_dir, "embeddings")
+    return VectorIndex.build(vectors).search(vectors.where("vec_id % 20 = 0"), N_NEIGHBOURS)
+
+
+def retrieval_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack all documents into sequences of 2048 tokens, and list where each piece of them lies."""
+    docs = load_table(spark, data_dir, "documents")
+    pieces = pieces_of(pack_sequences(docs, tokenizer_path(PACKING_TOKENIZER, tokenizer_dir), PACKING))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document by context mixing and by word counts, both learned from six sevenths."""
+    docs = load_table(spark, data_dir, "documents").select("doc_id", "text", _in_fold(7, 2).alias("held_out"))
+    training = docs.where("NOT held_out")
+    baseline = UnigramModel.fit(training)
+    scored = baseline.score(ContextMixingModel.fit(training).transform(docs))
+    train_tokens = F.lit(baseline.n_tokens).cast("long").alias("train_tokens")
+    return scored.select(
+        "doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score", "bits_per_byte"
+    )
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut repeated lines and passages out of every document, and report what went from where."""
+    cleaned = remove_repeats(load_table(spark, data_dir, "documents").select("doc_id", "text"))
+    removed_chars = "aggregate(removed, 0L, (total, cut) -> total + cut.end - cut.start) AS removed_chars"
+    return cleaned.selectExpr("doc_id", "size(removed) > 0 AS has_repeats", removed_chars, "removed", "text")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report for every document which items of the table ``benchmark`` it contains."""
+    docs, benchmark = (load_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return contamination_report(docs, benchmark)
+
+
 def jump_sharding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place every document in one of 40 shards by its id, and show where it would go with 41."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))

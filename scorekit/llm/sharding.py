@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorekit.functions.sql import quote
+from scorekit.llm.rows import packed_row, unpack_row
 from scorekit.runtime.workspace import broadcast_if_small
 
 # The multiplier of the algorithm's 64-bit linear congruential generator.
@@ -60,12 +61,8 @@ def assign_shards(rows: DataFrame, n_shards: int, key: str = "doc_id", section_b
     """
     key_column = F.col(quote(key))
     position = F.xxhash64(key_column.cast("string"), F.lit("slot"))
-    placed = rows.select(
-        F.struct("*").alias("row"),
-        shard_of(key_column, n_shards).alias("shard"),
-        F.shiftright(position, 64 - section_bits).alias("section"),
-        position.alias("position"),
-    )
+    section = F.shiftright(position, 64 - section_bits)
+    placed = packed_row(rows, shard=shard_of(key_column, n_shards), section=section, position=position)
     earlier = Window.partitionBy("shard").orderBy("section")
     sections = (
         placed.groupBy("shard", "section")
@@ -73,12 +70,9 @@ def assign_shards(rows: DataFrame, n_shards: int, key: str = "doc_id", section_b
         .select("shard", "section", (F.sum("count").over(earlier) - F.col("count")).alias("first_slot"))
     )
     in_section = Window.partitionBy("shard", "section").orderBy("position")
-    kept = [name for name in rows.columns if name.lower() not in ("shard", "slot")]
-    return placed.join(broadcast_if_small(sections), ["shard", "section"]).select(
-        *(F.col("row")[name].alias(name) for name in kept),
-        "shard",
-        (F.col("first_slot") + F.row_number().over(in_section) - 1).alias("slot"),
-    )
+    slot = F.col("first_slot") + F.row_number().over(in_section) - 1
+    located = placed.join(broadcast_if_small(sections), ["shard", "section"])
+    return unpack_row(located, shard=F.col("shard"), slot=slot)
 
 
 def write_shards(rows: DataFrame, path: str, n_shards: int, key: str = "doc_id") -> None:

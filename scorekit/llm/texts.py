@@ -28,6 +28,7 @@ def _folding(separators: str) -> bytes:
 
 # Where words end. Bytes outside ASCII always belong to a word.
 AT_WHITESPACE = _folding(string.whitespace)
+AT_WHITESPACE_KEEPING_CASE = bytes.maketrans(string.whitespace.encode(), b" " * len(string.whitespace))
 AT_PUNCTUATION = _folding(string.whitespace + string.punctuation)
 AT_NON_LETTERS = _folding(string.whitespace + string.punctuation + string.digits)
 
@@ -94,7 +95,7 @@ class Texts:
         return np.frombuffer(self.data.tobytes().translate(folding), np.uint8)
 
     def words(self, folding: bytes = AT_WHITESPACE) -> "Words":
-        """The runs of bytes between the separators of ``folding``, with A to Z in lower case."""
+        """The runs of bytes between spaces, once the byte table ``folding`` has been applied."""
         data = self.folded(folding)
         inside = data != SPACE
         joined = np.zeros(len(data) + 1, bool)
