@@ -73,18 +73,22 @@ def balanced_centroids(points: np.ndarray, count: int, seed: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class CentroidGraph:
-    """Each centroid's ``links`` to its nearest others, and to the next by number so none is cut off."""
+    """Each centroid's ``links``: to its nearest others, and to those 1, 2, 4, ... numbers further on.
+
+    The numbers are in random order, so the latter are shortcuts that let a walk leave a cluster.
+    """
 
     centroids: np.ndarray
     links: np.ndarray
 
     @classmethod
     def of(cls, centroids: np.ndarray, degree: int) -> "CentroidGraph":
-        links, _ = nearest_centroids(centroids, centroids, degree + 1)
-        following = np.roll(np.arange(len(centroids)), -1)
-        unlinked = (links != following[:, None]).all(axis=1)
-        links[unlinked, 0] = following[unlinked]
-        return cls(centroids, links)
+        own = np.arange(len(centroids))[:, None]
+        near, _ = nearest_centroids(centroids, centroids, degree + 1)
+        far = (own + 2 ** np.arange((len(centroids) - 1).bit_length())) % len(centroids)
+        # A walk never returns to where it stands, so a link to oneself cancels a repeated one.
+        is_repeated = (far[:, :, None] == near[:, None, :]).any(axis=2)
+        return cls(centroids, np.hstack([near, np.where(is_repeated, own, far)]))
 
     def search(self, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
         """The numbers and distances of the ``beam`` nearest centroids that a best-first walk finds."""

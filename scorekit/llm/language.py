@@ -20,7 +20,9 @@ from scorekit.llm.texts import AT_NON_LETTERS, SPACE, Texts, eight_bytes_from
 
 UNDETERMINED = "und"
 
+# The lengths of subwords. Pairs of bytes are few enough to be their own buckets; the rest are hashed.
 _SUBWORD_BYTES = (2, 3, 4, 6)
+_N_BYTE_PAIRS = 1 << 16
 _HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _LONGEST_PASSAGE = 64
 _CALIBRATION_PASSAGES = 4096
@@ -44,6 +46,10 @@ class LanguageSettings:
     precision: float = 0.99
     seed: int = 0
 
+    def __post_init__(self) -> None:
+        if 1 << self.bucket_bits < _N_BYTE_PAIRS:
+            raise ValueError("bucket_bits must be 16 or more")
+
 
 @dataclass(frozen=True)
 class _Subwords:
@@ -65,12 +71,17 @@ class _Subwords:
         room = np.repeat(offsets[1:] + 1, np.diff(offsets)) - np.arange(offsets[-1])
         following = eight_bytes_from(spaced)[:-1].copy()
         buckets = np.empty((len(room), len(_SUBWORD_BYTES)), np.int32)
-        for column, n_bytes in enumerate(_SUBWORD_BYTES):
+        buckets[:, 0] = following % _N_BYTE_PAIRS
+        for column, n_bytes in enumerate(_SUBWORD_BYTES[1:], start=1):
             unused_bits = (64 - 8 * np.minimum(room, n_bytes)).view(np.uint64)
             subwords = following << unused_bits >> unused_bits
             buckets[:, column] = subwords * _HASH_MULTIPLIER >> (64 - bucket_bits)
         return cls(places, words.offsets, buckets.ravel(), offsets * len(_SUBWORD_BYTES))
 
+    def byte_pairs(self) -> "_Subwords":
+        step = len(_SUBWORD_BYTES)
+        return replace(self, buckets=self.buckets[::step], bucket_offsets=self.bucket_offsets // step)
+
     def mean_embeddings(self, embeddings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each text's mean embedding and number of subwords. A distinct word is summed only once."""
         sizes = ragged.sums(np.diff(self.bucket_offsets)[self.words], self.text_offsets)
@@ -91,11 +102,16 @@ class _Subwords:
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """A fitted model. A text of ``half_evidence`` subwords gets half the logits of a very long one."""
+    """A fitted model. A text of ``half_evidence`` subwords gets half the logits of a very long one.
+
+    A softmax has to choose even for a script that it never saw. So where fewer than half of a text's
+    pairs of bytes are ``known_pairs``, its score falls in proportion.
+    """
 
     languages: tuple[str, ...]
     embeddings: np.ndarray
     weights: np.ndarray
+    known_pairs: np.ndarray
     sharpness: float = 1.0
     half_evidence: float = 0.0
     threshold: float = 0.5
@@ -109,8 +125,10 @@ class LanguageIdentifier:
         subwords = _Subwords.of(sample.texts, settings.bucket_bits)
         usable = np.flatnonzero(np.diff(subwords.text_offsets))
         languages = sorted(set(sample.labels[usable]))
+        known_pairs = np.zeros((_N_BYTE_PAIRS, 1), np.float32)
+        known_pairs[subwords.byte_pairs().buckets] = 1
         if not languages:
-            return cls((), np.zeros((2, 1), np.float32), np.zeros((1, 1)))
+            return cls((), np.zeros_like(known_pairs), np.zeros((1, 1)), known_pairs)
         by_language = [usable[sample.labels[usable] == language] for language in languages]
         # A language with under five texts has none to spare, and calibrates on those it trains on.
         training = [texts[len(texts) // 5 :] for texts in by_language]
@@ -127,7 +145,7 @@ class LanguageIdentifier:
         embeddings, weights = _descend(batches(training, settings.steps), len(languages), settings)
         # Only the directions that the softmax reads matter, and there may be fewer than dimensions.
         directions, weights = np.linalg.qr(weights)
-        model = cls(tuple(map(str, languages)), embeddings @ directions, weights)
+        model = cls(tuple(map(str, languages)), embeddings @ directions, weights, known_pairs)
         n_batches = -(-_CALIBRATION_PASSAGES // settings.batch_size)
         return model._calibrated(batches(calibration, n_batches), settings.precision)
 
@@ -142,8 +160,8 @@ class LanguageIdentifier:
         model = min((replace(self, sharpness=s, half_evidence=h) for s, h in grid), key=log_loss)
         probabilities = model._probabilities(means, sizes)
         order = np.argsort(-probabilities.max(axis=1), kind="stable")
-        hit_rate = np.cumsum(probabilities.argmax(axis=1)[order] == targets[order]) / (1 + np.arange(len(order)))
-        precise = np.flatnonzero(hit_rate >= precision)
+        n_right = np.cumsum((probabilities.argmax(axis=1) == targets)[order])
+        precise = np.flatnonzero(n_right >= precision * np.arange(1, len(order) + 1))
         # Labels too noisy to ever reach the precision leave the threshold at even odds.
         lowest = probabilities[order[precise[-1]]].max() if len(precise) > len(order) // 2 else 0.5
         return replace(model, threshold=max(float(lowest), 0.5))
@@ -157,7 +175,8 @@ class LanguageIdentifier:
         probabilities = self._probabilities(*subwords.mean_embeddings(self.embeddings))
         has_letter = pc.match_substring_regex(texts.to_arrow(), r"\pL").to_numpy(zero_copy_only=False)
         decided = has_letter & bool(self.languages)
-        score = np.where(decided, probabilities.max(axis=1), 0.0)
+        familiar, _ = subwords.byte_pairs().mean_embeddings(self.known_pairs)
+        score = decided * probabilities.max(axis=1) * np.minimum(2 * familiar[:, 0], 1)
         names = np.array([*self.languages, UNDETERMINED], object)
         return {
             "lang_pred": names[np.where(decided, probabilities.argmax(axis=1), -1)],

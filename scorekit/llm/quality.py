@@ -107,15 +107,20 @@ class QualityClassifier:
         return self.settings.chunk_bytes - self.settings.filter_bytes + 1
 
     def _chunk_counts(self, texts: Texts) -> np.ndarray:
-        return 1 - np.minimum(self.settings.chunk_bytes - np.diff(texts.offsets), 0) // self._stride
+        return np.maximum(-(-(np.diff(texts.offsets) + self.settings.filter_bytes - 1) // self._stride), 1)
 
     def _chunks(self, texts: Texts, rows: np.ndarray, numbers: np.ndarray) -> np.ndarray:
-        """Chunk ``numbers[i]`` of text ``rows[i]``. The last one moves back to end with its text."""
-        size, lengths = self.settings.chunk_bytes, np.diff(texts.offsets)[rows]
-        starts = texts.offsets[rows] + np.minimum(numbers * self._stride, np.maximum(lengths - size, 0))
-        chunks = np.full((len(rows), size), _PADDING, np.int16)
-        filled = np.minimum(lengths, size)
-        chunks[np.arange(size) < filled[:, None]] = texts.data[ragged.ranges(starts, filled)]
+        """Chunk ``numbers[i]`` of text ``rows[i]``. The last one moves back to end with its text.
+
+        A text has a margin of padding, so its first and last bytes meet every tap of a filter too.
+        """
+        size, margin = self.settings.chunk_bytes, self.settings.filter_bytes - 1
+        lengths = np.diff(texts.offsets)[rows]
+        starts = np.minimum(numbers * self._stride, np.maximum(lengths + 2 * margin - size, 0)) - margin
+        first, stop = np.maximum(-starts, 0), np.minimum(lengths - starts, size)
+        inside = (first[:, None] <= np.arange(size)) & (np.arange(size) < stop[:, None])
+        chunks = np.full(inside.shape, _PADDING, np.int16)
+        chunks[inside] = texts.data[ragged.ranges(texts.offsets[rows] + starts + first, stop - first)]
         return chunks
 
     def _convolve(self, chunks: np.ndarray) -> np.ndarray:

@@ -41,7 +41,8 @@ class UnigramModel:
         A word that makes up one in ``common_words`` tokens is broadcast, as there cannot be more of
         those than that. Only the other words are shuffled to their counts.
         """
-        is_common = (F.col("n") >= self.n_tokens / common_words) & (F.octet_length("word") <= _LONGEST_COMMON_WORD)
+        is_short = F.octet_length("word") <= _LONGEST_COMMON_WORD
+        is_common = is_short & (F.col("n") >= self.n_tokens / common_words) | (F.col("word") == _END)
         common = Shared(docs.sparkSession, self.counts.where(is_common).toArrow().combine_chunks())
         fields = "n_tokens long, n_known long, logs double, rare array<string>"
         rows = packed_row(docs, own=per_text(lambda texts: _score_common(texts, common.value), fields))
