@@ -1,9 +1,9 @@
 """An exact Jaccard self-join on word shingles, which returns the groups that its links form.
 
-1. Shingles get one global order, rare ones first. Two similar sets must then share a token within
-   short prefixes, so only those prefixes are shuffled. Equal sets are reduced to one beforehand.
-2. The smallest id with a prefix token leads it, and a leader's *cell* holds every set with a token
-   that it leads. Each similar pair meets in a cell, and a set travels once per leader.
+1. Shingles get one global order, rare ones first. Two similar sets must then share keys within
+   short prefixes, so only those keys are shuffled. Equal sets are reduced to one beforehand.
+2. The smallest id with a key leads it, and a leader's *cell* holds every set with a key that it
+   leads. Each similar pair meets in a cell, and a set travels once per leader.
 3. A cell is joined in a :class:`SetTrie`. A large cell is joined block by block, after which only the
    sets outside its largest group have to meet the other blocks.
 
@@ -14,6 +14,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import batched
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,12 @@ _BATCHES_PER_COUNT = 8
 # A set weighs at least so many shingles, which bounds the number of sets in a block.
 _LEAST_WEIGHT = 512
 
+# Unrelated texts share any shorter run of words too often for it to serve as a key.
+_KEY_WORDS = 5
+
+# A prefix has a spare key for so many shingles, and each is one more that a similar set must share.
+_SHINGLES_PER_SPARE_KEY = 32
+
 
 @dataclass(frozen=True)
 class ShingleOrder:
@@ -88,6 +95,33 @@ def _repeats(parts: list[np.ndarray], first_slot: int, n_slots: int) -> Columns:
     return {"slot": (first_slot + _slots(repeated, n_slots)).astype(np.int32), "n": n_later + 1}
 
 
+def prefix_keys(
+    tokens: np.ndarray, offsets: np.ndarray, width: int, threshold: Fraction
+) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of each ordered set, :func:`keys_in_common` of which any similar set has, and their offsets.
+
+    A key is a hash of ``span`` consecutive tokens. A token that the other set lacks spoils ``span``
+    keys at most, and one that it adds spoils fewer. That comes to no more than ``span * (1 -
+    threshold)`` of all keys, so the first common key lies within a prefix that is just longer.
+    """
+    slack, sizes = 1 - threshold, np.diff(offsets)
+    span = ceil(_KEY_WORDS / width)
+    while span > 1 and 2 * span * slack > 1:
+        span -= 1
+    spoiled = sizes * span * slack.numerator // slack.denominator
+    lengths = np.minimum(spoiled + 1 + sizes // _SHINGLES_PER_SPARE_KEY, sizes)
+    places, ends = ragged.ranges(offsets[:-1], lengths), np.repeat(offsets[1:], lengths)
+    keys = tokens[places]
+    for step in range(1, span):
+        keys = scramble(keys) + tokens.take(places + step, mode="clip") * (places + step < ends)
+    return keys.view(np.int64), ragged.offsets_of(lengths)
+
+
+def keys_in_common(sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
+    """How many keys a set shares with a similar one at least: one, and the smaller set's spare keys."""
+    return 1 + sizes * threshold.numerator // threshold.denominator // _SHINGLES_PER_SPARE_KEY
+
+
 def jaccard_components(
     docs: DataFrame, width: int = 5, threshold: float = 0.8, block_shingles: int = 1 << 19
 ) -> DataFrame:
@@ -107,10 +141,9 @@ def jaccard_components(
     signatures = ScratchTable(join.signatures())
     sizes = checkpoint(signatures.rows.select("doc_id", "n_shingles"))
     sets = signatures.rows.where("n_shingles > 0")
-    copies = broadcast_if_small(_with_leaders(sets.select("doc_id", "digest"), "digest").where("doc_id > leader"))
-    distinct_sets = sets.join(copies, ["doc_id", "digest"], "left_anti")
-    postings = distinct_sets.select("doc_id", "n_shingles", F.explode("prefix").alias("token"))
-    cells = checkpoint(_with_leaders(postings, "token").drop("token").distinct())
+    equal_sets = _with_leaders(sets.select("doc_id", "digest"), "digest")
+    copies = broadcast_if_small(equal_sets.where("doc_id > leader"))
+    cells = checkpoint(_cells(sets.join(copies, ["doc_id", "digest"], "left_anti")))
     signatures.drop()
 
     roots = join.components(cells, copies.select("doc_id", "leader"))
@@ -139,6 +172,14 @@ def _with_leaders(rows: DataFrame, key: str) -> DataFrame:
     return rows.join(broadcast_if_small(ids.where("leader < last").drop("last")), key)
 
 
+def _cells(sets: DataFrame) -> DataFrame:
+    """The ``leader`` of each cell that a set is in. One with too few shared keys is in none."""
+    shared = _with_leaders(sets.select("doc_id", F.explode("prefix").alias("key")), "key")
+    found = shared.groupBy("doc_id").agg(F.count("*").alias("n_keys"), F.collect_set("leader").alias("leaders"))
+    plausible = sets.join(found, "doc_id").where("n_keys >= keys_needed")
+    return plausible.select("doc_id", "n_shingles", F.explode("leaders").alias("leader"))
+
+
 def _labelled(rows: DataFrame, roots: DataFrame) -> DataFrame:
     joined = rows.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     return joined.withColumn("label", F.coalesce("root", "doc_id")).drop("root")
@@ -152,24 +193,22 @@ class _Join:
     block_shingles: int
 
     def signatures(self) -> DataFrame:
-        """Each set's size, a digest of it, and the prefix that any similar set must touch."""
+        """Each set's size, a digest of it, and its :func:`prefix_keys`."""
         order, threshold = self.order, self.threshold
 
         def sign(ids: np.ndarray, texts: Texts) -> Columns:
             tokens, offsets = order.value.sets(texts)
-            sizes = np.diff(offsets)
-            least_overlap = -(-sizes * threshold.numerator // threshold.denominator)
-            lengths = np.minimum(sizes - least_overlap + 1, sizes)
-            prefixes = tokens[ragged.ranges(offsets[:-1], lengths)].view(np.int64)
             digests = np.column_stack([ragged.sums(tokens, offsets), ragged.sums(scramble(tokens), offsets)])
             return {
                 "doc_id": ids,
-                "n_shingles": sizes,
+                "n_shingles": np.diff(offsets),
+                "keys_needed": keys_in_common(np.diff(offsets), threshold),
                 "digest": [digest.tobytes() for digest in digests],
-                "prefix": ragged.to_lists(prefixes, ragged.offsets_of(lengths)),
+                "prefix": ragged.to_lists(*prefix_keys(tokens, offsets, order.value.width, threshold)),
             }
 
-        return map_texts(self.texts, sign, "doc_id long, n_shingles long, digest binary, prefix array<long>")
+        fields = "doc_id long, n_shingles long, keys_needed long, digest binary, prefix array<long>"
+        return map_texts(self.texts, sign, fields)
 
     def components(self, cells: DataFrame, known_links: DataFrame) -> DataFrame:
         """The roots of all documents, given the members of each leader's cell."""

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from scorekit.llm import ragged
 from scorekit.llm.components import connected_components
-from scorekit.llm.jaccard import drop_near_duplicates, jaccard_components
+from scorekit.llm.jaccard import drop_near_duplicates, jaccard_components, keys_in_common, prefix_keys
 from scorekit.llm.set_trie import SetTrie
 from tests.llm.corpora import (
     ODD_TEXTS,
@@ -49,6 +49,17 @@ def test_the_trie_connects_what_comparing_all_pairs_connects(sets, threshold, n_
     assert trie.link(labels, Fraction(threshold)).tolist() == list(expected.values())
 
 
+@given(related_sets(), st.sampled_from(["1/10", "1/2", "4/5", "9/10", "1"]), st.integers(1, 5))
+@settings(deadline=None, max_examples=300)
+def test_similar_sets_always_share_enough_prefix_keys(sets, threshold, width):
+    sizes, threshold = np.array(list(map(len, sets))), Fraction(threshold)
+    tokens = np.array([token for members in sets for token in sorted(members)], np.uint64)
+    keys, offsets = prefix_keys(tokens, ragged.offsets_of(sizes), width, threshold)
+    prefixes, needed = np.split(keys, offsets[1:-1]), keys_in_common(sizes, threshold)
+    for a, b in similar_pairs(dict(enumerate(sets)), threshold):
+        assert len(np.intersect1d(prefixes[a], prefixes[b])) >= max(needed[a], needed[b])
+
+
 def test_components_follow_a_long_chain_and_a_hub(spark):
     chain = random.Random(0).sample(range(-10, 30), 40)
     edges = [*pairwise(chain), *((500, spoke) for spoke in range(100, 200)), (7, 7), (900, 900)]
