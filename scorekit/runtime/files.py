@@ -37,6 +37,10 @@ class SharedPath:
         """Create this file, empty. It fails if the file exists."""
         self.file_system.create(self.path, False).close()
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files under this folder."""
+        return self.file_system.getContentSummary(self.path).getLength()
+
     def read_text(self) -> str:
         stream = self.file_system.open(self.path)
         try:

@@ -1,10 +1,10 @@
 """NumPy work inside Spark tasks: per-row functions, and summaries of a whole table."""
 
-from collections.abc import Callable, Iterable, Iterator
-from functools import reduce
+from collections.abc import Callable, Generator, Iterable, Iterator, Mapping
 from io import BytesIO
-from itertools import batched
+from itertools import batched, starmap
 from math import ceil
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 # How many partial summaries one task, or the final collect, takes in.
 FAN_IN = 16
 
+# A procedure that needs several scans. It yields what to sum over the rows, and is sent that sum.
+Scans = Generator[Callable[..., np.ndarray], np.ndarray, Any]
+
 _PACKED_ROWS_PER_BATCH = 16
 _PACKED_TYPES = (pa.binary(), pa.large_binary())
 
@@ -87,19 +90,47 @@ def summarise(
     The size of that array must not depend on the rows. Each task emits one, and they are merged in
     a tree, so that only about ``FAN_IN`` meet in one place. ``frame`` should be stored.
     """
-
-    def folding(summary_of: Callable[..., np.ndarray]) -> Callable:
-        def on_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            summaries = (summary_of(*arrays) for arrays in arrays_of(batches))
-            if (first := next(summaries, None)) is not None:
-                yield pa.record_batch({"summary": [pack(reduce(combine, summaries, first))]})
-
-        return on_batches
-
-    partials = frame.mapInArrow(folding(function), "summary binary")
+    return _summaries(frame, lambda *arrays: (0, function(*arrays)), combine).get(0)
+
+
+def summarise_groups(
+    frame: DataFrame, functions: Mapping[int, Callable[..., np.ndarray]], combine: np.ufunc = np.add
+) -> dict[int, np.ndarray]:
+    """:func:`summarise` for each group of packed rows, whose first column picks their function."""
+    return _summaries(frame, lambda group, *arrays: (group, functions[group](*arrays)), combine)
+
+
+def share_scans(frame: DataFrame, procedures: Mapping[int, Scans]) -> dict[int, Any]:
+    """The result of each group's procedure. They advance together, so one scan serves them all."""
+    results, sums = {}, dict.fromkeys(procedures)
+    while True:
+        wanted = {}
+        for group, total in sums.items():
+            try:
+                wanted[group] = procedures[group].send(total)
+            except StopIteration as finished:
+                results[group] = finished.value
+        if not wanted:
+            return results
+        sums = summarise_groups(frame.where(frame[0].isin(*wanted)) if results else frame, wanted)
+
+
+def _summaries(
+    frame: DataFrame, function: Callable[..., tuple[int, np.ndarray]], combine: np.ufunc
+) -> dict[int, np.ndarray]:
+    def fold(summaries: Iterable[tuple[int, np.ndarray]]) -> dict[int, np.ndarray]:
+        totals = {}
+        for group, summary in summaries:
+            totals[group] = combine(totals[group], summary) if group in totals else summary
+        return totals
+
+    def folded(rows: DataFrame, summary_of: Callable[..., tuple[int, np.ndarray]]) -> DataFrame:
+        schema = "group_no bigint, summary binary"
+        return map_partitions(rows, lambda task: fold(starmap(summary_of, task)).items(), schema)
+
+    partials = folded(frame, function)
     n_partials = frame.rdd.getNumPartitions()
     while n_partials > FAN_IN:
         n_partials = ceil(n_partials / FAN_IN)
-        partials = partials.repartition(n_partials).mapInArrow(folding(np.asarray), "summary binary")
-    collected = partials.toArrow()["summary"]
-    return reduce(combine, map(unpack, collected)) if len(collected) else None
+        partials = folded(partials.repartition(n_partials), lambda *partial: partial)
+    return fold(arrays_of(partials.toArrow().to_batches()))

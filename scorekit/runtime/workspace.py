@@ -42,6 +42,18 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored.hint("merge")
 
 
+class Checkpoint:
+    """A :func:`checkpoint` whose files can be given back as soon as its rows are no longer needed."""
+
+    def __init__(self, frame: DataFrame):
+        self.rows = checkpoint(frame)
+        folder = self.rows._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+        self._folder = SharedPath(frame.sparkSession, folder)
+
+    def drop(self) -> None:
+        self._folder.file_system.delete(self._folder.path, True)
+
+
 class ScratchTable:
     """A frame written to a new Parquet folder. Best for wide rows that are read column by column.
 

@@ -18,6 +18,16 @@ def test_scratch_tables_lie_in_the_checkpoint_folder_until_dropped(spark):
     assert not SharedPath(spark, file).exists()
 
 
+def test_a_checkpoint_gives_its_files_back(spark):
+    workspace.shared_folder(spark)
+    folder = SharedPath(spark, spark.sparkContext.getCheckpointDir())
+    before = set(folder.children())
+    stored = workspace.Checkpoint(spark.range(5))
+    assert stored.rows.count() == 5 and set(folder.children()) - before
+    stored.drop()
+    assert set(folder.children()) <= before
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
