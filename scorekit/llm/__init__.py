@@ -2,5 +2,6 @@
 
 A corpus is a frame with an integer ``doc_id`` and a ``text``. Operators read only the columns that
 they name, so other columns may be called anything; where an operator adds a column to its input,
-it replaces one of the same name. Bytes that are not valid UTF-8 read as U+FFFD.
+it replaces one of the same name. Texts are read whole, however long, and bytes that are not valid
+UTF-8 read as U+FFFD. An empty table gives no rows, with the usual columns.
 """

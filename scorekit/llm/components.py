@@ -1,9 +1,11 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorekit.runtime.workspace import checkpoint
+from scorekit.runtime.workspace import Checkpoint
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -13,26 +15,30 @@ def connected_components(edges: DataFrame) -> DataFrame:
     size, and a hub's edges meet only in partial aggregates and in joins that Spark can split.
     """
     ends = edges.toDF("a", "b").where("a != b")
-    links = checkpoint(ends.selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct())
-    while not _only_stars(links):
-        links = checkpoint(_small_star(checkpoint(_large_star(links))))
-    return links
+    links = Checkpoint(ends.selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct())
+    while not _only_stars(links.rows):
+        links = _rewire(_rewire(links, _large_star), _small_star)
+    return links.rows
 
 
-def _lowest_neighbours(links: DataFrame) -> DataFrame:
-    # Spark splits a skewed join only if both sides come straight from a shuffle, hence the checkpoint.
-    return checkpoint(links.groupBy("node").agg(F.min("root").alias("lowest")))
+def _rewire(links: Checkpoint, step: Callable[[DataFrame, DataFrame], DataFrame]) -> Checkpoint:
+    # Spark splits a skewed join only if both sides come straight from a shuffle, so this is stored.
+    lowest = Checkpoint(links.rows.groupBy("node").agg(F.min("root").alias("lowest")))
+    rewired = Checkpoint(step(links.rows, lowest.rows))
+    lowest.drop()
+    links.drop()
+    return rewired
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, lowest: DataFrame) -> DataFrame:
     """Every node hands its larger neighbours to its smallest one."""
-    lowest = _lowest_neighbours(links).withColumnRenamed("node", "root")
-    return links.join(lowest, "root", "left").selectExpr("node", "coalesce(lowest, root) AS root")
+    joined = links.join(lowest.withColumnRenamed("node", "root"), "root", "left")
+    return joined.selectExpr("node", "coalesce(lowest, root) AS root")
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, lowest: DataFrame) -> DataFrame:
     """Every node keeps its smallest neighbour, and hands its other smaller ones to it."""
-    joined = links.join(_lowest_neighbours(links), "node")
+    joined = links.join(lowest, "node")
     return joined.selectExpr("if(root = lowest, node, root) AS node", "lowest AS root").distinct()
 
 

@@ -10,6 +10,9 @@ from scorekit.llm.tasks import valid_text
 from scorekit.llm.texts import Texts
 from scorekit.runtime.workspace import broadcast_if_small
 
+# So many times the wanted rows are considered, since some will be repeats or lack a text.
+_SURPLUS = 4
+
 
 @dataclass(frozen=True)
 class LabelledSample:
@@ -28,22 +31,24 @@ class LabelledSample:
         """
         labelled = docs.select("doc_id", valid_text().alias("text"), F.col(label).alias("label"))
         labelled = labelled.where("label IS NOT NULL")
-        label_rows = labelled.groupBy("label").agg(F.count("*").alias("label_rows"))
-        rows = labelled.where("text IS NOT NULL").withColumn(
-            "draw", F.xxhash64("doc_id", "text", "label", F.lit(seed))
-        )
-        place_in_label = (F.col("draw") / 2.0**64 + 0.5) * F.col("label_rows")
+        label_rows = broadcast_if_small(labelled.groupBy("label").agg(F.count("*").alias("label_rows")))
+        rarest = label_rows.agg(F.min("label_rows")).first()[0] or 1
+        # A first cut by id alone reaches the scans, so few texts go through any join that made ``docs``.
+        chance = F.when(F.col("doc_id").isNull(), 0).otherwise(F.xxhash64("doc_id", F.lit(seed)) / 2.0**64 + 0.5)
+        rows = labelled.where((chance <= _SURPLUS * max_rows / rarest) & F.col("text").isNotNull())
+        rows = rows.withColumn("digest", F.xxhash64("doc_id", "text", "label"))
         candidates = (
-            rows.select("draw", "label", F.octet_length("text").alias("size"))
-            .where(F.col("size") <= max_bytes)
+            rows.join(label_rows, "label")
+            .select("digest", "label_rows", F.octet_length("text").alias("size"), chance.alias("chance"))
+            .withColumn("place_in_label", F.col("chance") * F.col("label_rows"))
+            .where((F.col("size") <= max_bytes) & (F.col("place_in_label") <= _SURPLUS * max_rows))
             .distinct()
-            .join(broadcast_if_small(label_rows), "label")
-            .orderBy(place_in_label, "draw")
+            .orderBy("place_in_label", "digest")
             .limit(max_rows)
             .toArrow()
         )
         chosen = candidates.filter(np.cumsum(candidates["size"].to_numpy()) <= max_bytes)
-        wanted = docs.sparkSession.createDataFrame(chosen.select(["draw", "label_rows"]))
-        sample = rows.join(F.broadcast(wanted), "draw").distinct().toArrow().sort_by("draw")
+        wanted = docs.sparkSession.createDataFrame(chosen.select(["digest", "label_rows"]))
+        sample = rows.join(F.broadcast(wanted), "digest").distinct().toArrow().sort_by("digest")
         sample = sample.take(np.random.default_rng(seed).permutation(len(sample)))
         return cls(Texts.of(sample["text"]), sample["label"].to_numpy(), sample["label_rows"].to_numpy())

@@ -3,7 +3,6 @@ from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-import pytest
 
 from scorekit.llm.centroids import CentroidGraph, balanced_centroids, nearest_centroids
 from scorekit.llm.neighbours import IndexSettings, VectorIndex
