@@ -8,6 +8,7 @@ any fill. Spark condenses the table in that way once, and all regressions run on
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import batched
 from math import ceil
@@ -20,9 +21,9 @@ from pyspark.sql import functions as F
 from scorekit.functions.sql import array, as_double, literal
 from scorekit.models.ridge import bayesian_ridge
 from scorekit.operators.reshape import melt_numbers, with_expressions
-from scorekit.runtime.matrices import apply_to_rows, arrays_of, summarise, to_arrow, to_numpy
+from scorekit.runtime.matrices import apply_to_rows, arrays_of, map_partitions, summarise, to_arrow, to_numpy
 from scorekit.runtime.parallel import map_concurrently
-from scorekit.runtime.workspace import checkpoint
+from scorekit.runtime.workspace import Checkpoint
 
 # The most cells of condensed rows that are collected, and that a task holds.
 _MAX_COLLECTED_CELLS = 16_000_000
@@ -107,7 +108,8 @@ class IterativeImputer:
             return cls(means, [])
         rows = frame.selectExpr(f"{_centred(frame, means)} AS cells")
         n_gaps = {i: statistics.n_gaps for i, statistics in enumerate(found.values(), start=1)}
-        sweeps = _fit_sweeps(_moments_of(_condense(rows), len(means) + 1), n_gaps, max_sweeps)
+        with _moments_of(_condense(rows), len(means)) as moments:
+            sweeps = _fit_sweeps(moments, n_gaps, max_sweeps)
 
         moves = summarise(rows, lambda cells: _largest_moves(cells, sweeps), np.maximum)
         settled = np.flatnonzero(moves < tolerance * max(s.magnitude for s in found.values()))
@@ -147,9 +149,10 @@ def _centred(frame: DataFrame, means: Mapping[str, float]) -> str:
 class _Chain:
     """A block of centred rows, with NaN for gaps, as the steps of a chain fill it."""
 
-    def __init__(self, cells: np.ndarray):
+    def __init__(self, cells: np.ndarray, fills: np.ndarray | float = 0.0):
         self.gaps = np.isnan(cells)
-        self.filled = np.where(self.gaps, 0.0, cells)
+        self.filled = cells.copy()
+        self.filled[self.gaps] = fills
         self._gap_rows = [np.flatnonzero(column) for column in self.gaps.T]
         self._n_done = 0
 
@@ -190,15 +193,43 @@ def _largest_moves(cells: np.ndarray, sweeps: Sequence[Sequence[Step]]) -> np.nd
     return np.array(moves)
 
 
-def _moments_of(condensed: DataFrame, width: int) -> Moments:
-    """:meth:`_Chain.moments` of a condensed table: in memory if it is small, else by a scan each."""
-    if condensed.count() * width <= _MAX_COLLECTED_CELLS:
-        return _Chain(to_numpy(condensed.toArrow()["cells"])).moments
+class _StoredChain:
+    """A :class:`_Chain` over a table too large for memory, with a scan for each matrix of moments.
+
+    The fills are stored after every sweep, so that no scan replays more than one sweep's steps.
+    """
 
-    def by_scan(steps: Sequence[Step], position: int) -> np.ndarray:
-        return summarise(condensed, lambda cells: _Chain(cells).moments(steps, position))
+    def __init__(self, condensed: DataFrame, sweep_length: int):
+        self.stored = Checkpoint(condensed)
+        self._sweep_length, self._n_stored = sweep_length, 0
+
+    def moments(self, steps: Sequence[Step], position: int) -> np.ndarray:
+        if len(steps) - self._n_stored >= self._sweep_length:
+            self._store(steps[self._n_stored :])
+        pending = steps[self._n_stored :]
+        return summarise(self.stored.rows, lambda *block: _Chain(*block).moments(pending, position))
 
-    return by_scan
+    def _store(self, steps: Sequence[Step]) -> None:
+        def advanced(blocks: Iterator[list]) -> Iterator[tuple]:
+            for cells, *fills in blocks:
+                chain = _Chain(cells, *fills)
+                yield cells, chain.advance(steps)[chain.gaps]
+
+        previous = self.stored
+        self.stored = Checkpoint(map_partitions(previous.rows, advanced, "cells binary, fills binary"))
+        self._n_stored += len(steps)
+        previous.drop()
+
+
+@contextmanager
+def _moments_of(condensed: DataFrame, n_columns: int) -> Iterator[Moments]:
+    """:meth:`_Chain.moments` of a condensed table: in memory if it is small, else by a scan each."""
+    chain = _StoredChain(condensed, sweep_length=n_columns)
+    try:
+        is_small = chain.stored.rows.count() * (n_columns + 1) <= _MAX_COLLECTED_CELLS
+        yield _Chain(to_numpy(chain.stored.rows.toArrow()["cells"])).moments if is_small else chain.moments
+    finally:
+        chain.stored.drop()
 
 
 def _condense(rows: DataFrame) -> DataFrame:
@@ -215,7 +246,7 @@ def _condense(rows: DataFrame) -> DataFrame:
         # A task's rows for a pattern stay together: if it is retried, it may factor them differently.
         salted = condensed.selectExpr("cells", f"spark_partition_id() % {n_sources} AS salt")
         condensed = salted.repartition(pattern, "salt").select("cells").mapInArrow(_condense_batches, schema)
-    return checkpoint(condensed)
+    return condensed
 
 
 def _condense_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -15,8 +15,8 @@ from scorekit.operators.ordering import OrderedGroups
 from scorekit.operators.profiling import column_profile, columns_with_more_values, value_counts
 from scorekit.operators.reshape import melt, name_slots, stack_tables, to_long, with_expressions
 
-# Every level becomes a column. Beyond this many, the input is an id rather than a category.
-MAX_LEVELS = 10_000
+# Session setting: the most levels that become columns. Far more suggest an id, not a category.
+MAX_LEVELS_SETTING = "spark.scorekit.maxLevels"
 
 Level = str | int | float
 
@@ -29,13 +29,14 @@ def level_text(level: Level) -> str:
 def observed_levels(frame: DataFrame, columns: Sequence[str]) -> dict[str, list[Level]]:
     """The non-null values of each column, ascending (text by code point), from a single scan.
 
-    It fails rather than drop any if there are more than ``MAX_LEVELS`` in all.
+    It fails rather than drop any if there are more in all than ``MAX_LEVELS_SETTING`` allows.
     """
     if not columns:
         return {}
-    found = value_counts(frame, columns).select("column_name", "level").take(MAX_LEVELS + 1)
-    if len(found) > MAX_LEVELS:
-        raise ValueError(f"over {MAX_LEVELS} levels in {list(columns)}: too many to become columns")
+    limit = int(frame.sparkSession.conf.get(MAX_LEVELS_SETTING, "10000"))
+    found = value_counts(frame, columns).select("column_name", "level").take(limit + 1)
+    if len(found) > limit:
+        raise ValueError(f"{list(columns)} have too many levels; raise {MAX_LEVELS_SETTING} from {limit}")
     texts = {name: [] for name in columns}
     for name, text in found:
         texts[name].append(text)

@@ -2,11 +2,10 @@ from math import nan
 
 import pytest
 
-from scorekit.operators import encoding
 from scorekit.operators.cleaning import Sentinel, exclude_keys, fill_constant, map_flags
-from scorekit.operators.encoding import OneHot, categorize, low_cardinality_columns
+from scorekit.operators.encoding import MAX_LEVELS_SETTING, OneHot, categorize, low_cardinality_columns
 from scorekit.operators.reshape import align_columns, column_difference, stack_tables, unstack_table
-from tests.support import column, frame_of
+from tests.support import column, frame_of, session_settings
 
 
 def test_null_baseline_and_unseen_levels_all_give_zeros(spark):
@@ -23,10 +22,12 @@ def test_levels_that_differ_only_in_case_stay_apart(spark):
     assert sorted(encoder.transform(frame).collect()) == [(0, 7, 1, 0, 0), (1, 8, 0, 1, 0), (2, 9, 0, 0, 1)]
 
 
-def test_too_many_levels_are_refused_rather_than_cut_off(spark, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_LEVELS", 3)
-    with pytest.raises(ValueError, match="too many"):
-        OneHot.fit(frame_of(spark, x="abcd"), ["x"])
+def test_too_many_levels_are_refused_until_the_limit_is_raised(spark):
+    frame = frame_of(spark, x="abcd")
+    with session_settings(spark, {MAX_LEVELS_SETTING: "3"}), pytest.raises(ValueError, match="too many"):
+        OneHot.fit(frame, ["x"])
+    with session_settings(spark, {MAX_LEVELS_SETTING: "4"}):
+        assert OneHot.fit(frame, ["x"]).levels == {"x": list("abcd")}
 
 
 def test_numbers_are_spelled_as_plain_decimals(spark):

@@ -46,6 +46,25 @@ def test_a_condensed_table_too_large_to_collect_gives_the_same_fills(spark, monk
     assert_same_rows(IterativeImputer.fit(frame, NAMES, max_sweeps=2).transform(frame), expected)
 
 
+def test_scans_of_a_wide_table_replay_at_most_one_sweep(spark, monkeypatch):
+    random, names = np.random.default_rng(1), [f"x{i}" for i in range(12)]
+    whole = random.normal(size=(300, 1)) + 0.5 * random.normal(size=(300, 12))
+    gappy = np.where(random.random(whole.shape) < 0.2, nan, whole)
+    frame = frame_of(spark, id=range(300), **dict(zip(names, gappy.T))).repartition(2)
+    expected = IterativeImputer.fit(frame, names, max_sweeps=3).transform(frame)
+    replayed, moments = [], imputation._StoredChain.moments
+
+    def watched(chain, steps, position):
+        result = moments(chain, steps, position)
+        replayed.append(len(steps) - chain._n_stored)
+        return result
+
+    monkeypatch.setattr(imputation, "_MAX_COLLECTED_CELLS", 0)
+    monkeypatch.setattr(imputation._StoredChain, "moments", watched)
+    assert_same_rows(IterativeImputer.fit(frame, names, max_sweeps=3).transform(frame), expected)
+    assert replayed == list(range(12)) * 3
+
+
 def test_new_rows_are_filled_far_better_than_by_the_mean(spark):
     whole, gappy = correlated(900)
     gappy[800:, 3] = nan
