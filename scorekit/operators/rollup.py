@@ -28,6 +28,7 @@ class Rollup:
         distinct: Feature names, each with a column whose different non-null values it counts.
         sums: Feature names, each with a column to sum.
         ratios: Feature names, each with two columns; it divides the first's sum by the second's.
+        lists_all_levels: Whether ``shares`` has every level of its columns that the rows can hold.
     """
 
     prefix: str = ""
@@ -37,6 +38,7 @@ class Rollup:
     distinct: Mapping[str, str] = field(default_factory=dict)
     sums: Mapping[str, str] = field(default_factory=dict)
     ratios: Mapping[str, tuple[str, str]] = field(default_factory=dict)
+    lists_all_levels: bool = True
 
     @property
     def _summed(self) -> list[str]:
@@ -47,6 +49,9 @@ class Rollup:
     def _indicators(self) -> list[Indicator]:
         return OneHot(self.shares).indicators
 
+    def _is_listed(self, column: str) -> bool:
+        return self.lists_all_levels and column in self.shares
+
     def totals(self, rows: DataFrame, key: str) -> DataFrame:
         """One row of totals per key. It also runs on a stream."""
         totals = {"total_rows": "count(1)"}
@@ -59,7 +64,7 @@ class Rollup:
         # Streams have no distinct aggregate; there a key's state holds the codes that it has met.
         count_distinct = "bigint(size(collect_set({})))" if rows.isStreaming else "count(DISTINCT {})"
         for i, name in enumerate(self.distinct.values()):
-            if name not in self.shares:
+            if not self._is_listed(name):
                 totals[f"distinct_{i}"] = count_distinct.format(quote(name))
         return rows.groupBy(quote(key)).agg(*(F.expr(f"{v} AS {k}") for k, v in totals.items()))
 
@@ -89,7 +94,7 @@ class Rollup:
         for i, indicator in enumerate(self._indicators):
             formulas.append((self.prefix + indicator.label, f"total_level_{i} / total_rows"))
         for i, (label, name) in enumerate(self.distinct.items()):
-            formulas.append((label, self._levels_met(name) if name in self.shares else f"distinct_{i}"))
+            formulas.append((label, self._levels_met(name) if self._is_listed(name) else f"distinct_{i}"))
         for label, name in self.sums.items():
             formulas.append((label, f"coalesce({total[name]}, 0D)"))
         for label, (numerator, divisor) in self.ratios.items():

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import replace
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,10 +27,10 @@ from scorekit.plans.lending import (
     TEST,
     TRAIN,
     Applications,
+    load_extract,
     numeric_features,
 )
 from scorekit.runtime.parallel import map_concurrently
-from scorekit.runtime.workspace import checkpoint
 from scorekit.sources.outputs import Outputs
 from scorekit.sources.tables import load_table, load_tables
 
@@ -92,6 +93,11 @@ def fit_history_rollups(tables: Mapping[str, DataFrame]) -> dict[str, Rollup]:
     return dict(zip(APPLICANT_HISTORY, rollups))
 
 
+def restore_rollups(stored: Mapping[str, Mapping[str, Any]]) -> dict[str, Rollup]:
+    """Stored roll-ups, for tables that may have gained levels since."""
+    return {name: replace(Rollup(**fields), lists_all_levels=False) for name, fields in stored.items()}
+
+
 def add_all_features(
     applicants: DataFrame, tables: Mapping[str, DataFrame], rollups: Mapping[str, Rollup] | None = None
 ) -> tuple[DataFrame, dict[str, str]]:
@@ -109,15 +115,16 @@ def add_all_features(
 def feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add the form ratios and the roll-ups of five history tables to every applicant.
 
-    Writes both application tables with their features, and ``debt_segment_labels``. Returns the
-    added features, one row per applicant and feature.
+    Writes ``applications`` with their features, partitioned by origin, and ``debt_segment_labels``.
+    Returns the added features, one row per applicant and feature.
     """
     outputs = Outputs(spark, out_dir, "feature_table")
-    tables = load_tables(spark, data_dir, [TRAIN, TEST, *APPLICANT_HISTORY])
+    tables = load_extract(spark, data_dir, [TRAIN, TEST, *APPLICANT_HISTORY])
     enriched, labels = add_all_features(Applications.among(tables).stacked(), tables)
-    written = Applications.unstack(checkpoint(enriched)).write(outputs)
-    outputs.table("debt_segment_labels", label_mix(written.train.where(_INDEBTED), LABEL))
-    return to_long(written.stacked(), [ORIGIN, APPLICANT], labels)
+    written = outputs.table("applications", enriched, partition_by=ORIGIN)
+    indebted = Applications.unstack(written).train.where(_INDEBTED)
+    outputs.table("debt_segment_labels", label_mix(indebted, LABEL))
+    return to_long(written, [ORIGIN, APPLICANT], labels)
 
 
 def application_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +134,7 @@ def application_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _rolled_up(spark: SparkSession, data_dir: str, table: str) -> tuple[DataFrame, dict[str, str]]:
-    tables = load_tables(spark, data_dir, [TRAIN, TEST, table])
+    tables = load_extract(spark, data_dir, [TRAIN, TEST, table])
     applicants = Applications.among(tables).stacked().select(ORIGIN, APPLICANT)
     return add_rollups(applicants, [(full_rollup(table, tables[table]), tables[table])], APPLICANT)
 

@@ -1,6 +1,7 @@
 """Jobs that take in delivered files and check what arrived."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructType
@@ -16,6 +17,7 @@ from scorekit.plans.lending import (
     CARDS,
     HISTORY_TABLES,
     INTAKE,
+    KNOWN_TYPES,
     LABEL,
     LOAN,
     OUTSIDE_CREDIT,
@@ -27,10 +29,11 @@ from scorekit.plans.lending import (
     Applications,
     per_table,
 )
-from scorekit.runtime.workspace import checkpoint
+from scorekit.runtime.workspace import Checkpoint
 from scorekit.sources.csv_lines import RecordLayout, infer_columns
 from scorekit.sources.outputs import Outputs
 from scorekit.sources.tables import load_table, load_tables
+from scorekit.sources.text_files import numbered_lines, read_lines
 
 # The fields of a delivered application, in the order of the files' header.
 INTAKE_LAYOUT = RecordLayout(
@@ -48,6 +51,7 @@ INTAKE_LAYOUT = RecordLayout(
     .add("amt_req_credit_bureau_year", DoubleType()),
     required=[APPLICANT],
 )
+INTAKE_FILE_LAYOUT = replace(INTAKE_LAYOUT, line_key=("file_name", "line_no"))
 
 
 def table_inventory(
@@ -62,7 +66,7 @@ def table_inventory(
     Given an ``out_dir``, the tables are also written there as Parquet, so that later jobs need not
     parse CSV again for each of their scans.
     """
-    tables = load_tables(spark, data_dir, [TRAIN, TEST, *HISTORY_TABLES], schemas)
+    tables = load_tables(spark, data_dir, [TRAIN, TEST, *HISTORY_TABLES], schemas, KNOWN_TYPES)
     if out_dir:
         tables = dict(zip(tables, Outputs(spark, out_dir, "table_inventory").tables(tables)))
     return per_table(tables, content_report)
@@ -73,13 +77,35 @@ def csv_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 
     Writes ``applications`` and ``quarantine``, and returns the former.
     """
-    parsed = checkpoint(INTAKE_LAYOUT.parse(load_table(spark, data_dir, INTAKE)))
-    accepted, _ = Outputs(spark, out_dir, "csv_ingest").tables(
-        {"applications": INTAKE_LAYOUT.accepted(parsed), "quarantine": INTAKE_LAYOUT.rejected(parsed)}
-    )
+    outputs = Outputs(spark, out_dir, "csv_ingest")
+    accepted, _ = _ingest(load_table(spark, data_dir, INTAKE), INTAKE_LAYOUT, outputs)
     return accepted
 
 
+def csv_files_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Parse a folder of delivered CSV files into a typed table, and set bad lines aside.
+
+    Writes ``applications`` and ``quarantine``, and returns their :func:`line_ledger`.
+    """
+    outputs = Outputs(spark, out_dir, "csv_files_ingest")
+    with numbered_lines(read_lines(spark.read, data_dir)) as lines:
+        return line_ledger(*_ingest(lines, INTAKE_FILE_LAYOUT, outputs))
+
+
+def _ingest(lines: DataFrame, layout: RecordLayout, outputs: Outputs) -> list[DataFrame]:
+    parsed = Checkpoint(layout.parse(lines))
+    views = {"applications": layout.accepted(parsed.rows), "quarantine": layout.rejected(parsed.rows)}
+    written = outputs.tables(views)
+    parsed.drop()
+    return written
+
+
+def line_ledger(applications: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """Every record by file and line, with its ``status`` and either its ``raw_text`` or its fields."""
+    rejected = quarantine.selectExpr("file_name", "line_no", "fault AS status", "line_text AS raw_text")
+    return union_all([rejected, applications.selectExpr("*", "'accepted' AS status")])
+
+
 def csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the type of each delivered CSV column, and count the values that stand in its way."""
     return infer_columns(load_table(spark, data_dir, INTAKE), width=len(INTAKE_LAYOUT.schema))

@@ -43,6 +43,16 @@ WHERE line_no != 1 AND len(f) = 11 AND sk_id_curr IS NOT NULL
   AND {" AND ".join(f"({f} IS NULL OR {c} IS NOT NULL)" for c, f in _INTAKE_FIELDS.items())}
 """
 
+LINE_LEDGER_SQL = f"""
+SELECT file_name, line_no,
+       CASE WHEN raw IS NULL THEN 'bad_quote' WHEN len(raw) != 11 THEN 'field_count'
+            WHEN f[1] IS NULL THEN 'missing_key' WHEN sk_id_curr IS NULL THEN 'bad_number'
+            ELSE 'accepted' END AS status,
+       if(sk_id_curr IS NULL, line_text, NULL) AS raw_text, {", ".join(INTAKE_TYPES)}
+FROM {_SPLIT_LINES} LEFT JOIN ({CSV_INGEST_SQL}) USING (line_id)
+WHERE line_no != 1 AND line_text != ''
+"""
+
 CSV_INFER_SCHEMA_SQL = f"""
 WITH lines AS {_SPLIT_LINES},
 fields AS (SELECT unnest(range(1, 12)) AS position, unnest(f) AS v

@@ -1,6 +1,6 @@
 """The lender's data model: table names, keys, and the pair of application tables."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from scorekit.functions.schema import numeric_columns
 from scorekit.operators.reshape import align_columns, stack_tables, unstack_table, with_expressions
 from scorekit.operators.sampling import holdout_split
+from scorekit.runtime.parallel import map_concurrently
+from scorekit.runtime.workspace import ScratchTable
 from scorekit.sources.outputs import Outputs
-from scorekit.sources.tables import load_tables
+from scorekit.sources.tables import load_tables, locate_tables
 
 TRAIN = "application_train"
 TEST = "application_test"
+LATER = "application_later"
 BUREAU = "bureau"
 BUREAU_BALANCE = "bureau_balance"
 PREVIOUS = "previous_application"
@@ -43,12 +46,39 @@ CATEGORY_LIMIT = 30
 # A column with more values than this is a measurement, in which outliers are sought.
 MEASUREMENT_LIMIT = 1000
 
+# The columns that hold codes or words, even in a delivery where they are empty or all digits.
+TEXT_COLUMNS = """
+    name_contract_type flag_own_car flag_own_realty income_source schooling household_status
+    housing_kind occupation employer_sector apply_weekday wall_material emergencystate_mode
+    credit_status credit_currency credit_type status decision decline_reason goods_category
+    sales_channel contract_status""".split()
+KNOWN_TYPES = {
+    **dict.fromkeys(TEXT_COLUMNS, "string"),
+    **dict.fromkeys(IDS, "bigint"),
+    "booked_at": "timestamp_ntz",
+}
+
 HOLDOUT_SHARE = 0.2
 HOLDOUT_SEED = 1
 VALIDATION_SEED = 10
 N_FOLDS = 3
 
 
+def load_extract(
+    spark: SparkSession, data_dir: str, names: Sequence[str], types: Mapping[str, str] = KNOWN_TYPES
+) -> dict[str, DataFrame]:
+    """Tables for a job that scans them often. Those in CSV are parsed once, into scratch Parquet."""
+    tables, paths = load_tables(spark, data_dir, names, None, types), locate_tables(spark, data_dir, names)
+
+    def scannable(name: str) -> DataFrame:
+        table = tables[name]
+        if not paths[name].lower().endswith(".csv"):
+            return table
+        return ScratchTable(with_expressions(table, {LABEL: f"int({LABEL})"} if name == TRAIN else {})).rows
+
+    return dict(zip(names, map_concurrently(spark, scannable, names)))
+
+
 def numeric_features(frame: DataFrame) -> list[str]:
     """The numeric columns that are neither an id nor the label."""
     return numeric_columns(frame, exclude=[*IDS, LABEL])
@@ -74,7 +104,7 @@ class Applications:
 
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str) -> "Applications":
-        return cls.among(load_tables(spark, data_dir, [TRAIN, TEST]))
+        return cls.among(load_extract(spark, data_dir, [TRAIN, TEST]))
 
     @classmethod
     def among(cls, tables: Mapping[str, DataFrame]) -> "Applications":

@@ -1,8 +1,9 @@
 """Strict parsing of delivered CSV lines that accounts for every line.
 
-The input has one row per line: ``line_id``, ``file_name``, ``line_no`` (1 is a file's header) and
-``line_text``. Spark's own CSV reader repairs stray quotes and pads short records, so it cannot
-tell good lines from bad ones. These expressions do, in the JVM, on batches and streams alike.
+The input has one row per line: ``file_name``, ``line_no`` (1 is a file's header) and ``line_text``;
+:mod:`scorekit.sources.text_files` makes it from files. Spark's own CSV reader repairs stray quotes
+and pads short records, so it cannot tell good lines from bad ones. These expressions do, in the JVM,
+on batches and streams alike.
 """
 
 from collections.abc import Sequence
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from scorekit.functions.sql import literal, quote, quoted
+from scorekit.functions.sql import array, literal, quote, quoted
 from scorekit.sources.fields import count_field_kinds, is_missing, parse_field
 
 # A field is quoted as a whole or holds no quote. The possessive quantifiers keep the match free of
@@ -32,16 +33,20 @@ def split_fields(line: str) -> str:
 
 @dataclass(frozen=True)
 class RecordLayout:
-    """The typed fields of a line, in order, and those among them that may not be missing."""
+    """The typed fields of a line, in order, and those among them that may not be missing.
+
+    ``line_key`` names the columns by which an accepted record can be traced to its line.
+    """
 
     schema: StructType
     required: Sequence[str] = ()
+    line_key: Sequence[str] = ("line_id",)
 
     def parse(self, lines: DataFrame) -> DataFrame:
-        """Add the typed fields, the ``outcome`` of each line and the ``reason`` for a rejection.
+        """Add the typed fields, the ``outcome`` of each line, and a rejected one's first fault.
 
         Headers and empty lines are 'skipped'. Every other line is 'rejected' or 'accepted'. An
-        accepted line sheds its raw text.
+        accepted line sheds its raw text. ``fault`` is the kind of fault, and ``reason`` spells it out.
         """
         values = (
             f"{parse_field(f'get(fields, {i})', field.dataType)} AS {quote(field.name)}"
@@ -52,35 +57,35 @@ class RecordLayout:
         return (
             lines.selectExpr("*", f"{split_fields('line_text')} AS fields")
             .selectExpr("*", *values)
-            .selectExpr("*", f"{self._first_fault()} AS reason")
+            .selectExpr("*", f"{self._first_fault()} AS first_fault")
+            .selectExpr("*", "first_fault[0] AS fault", "first_fault[1] AS reason")
             .selectExpr(
-                "* EXCEPT (fields, line_text)",
+                "* EXCEPT (fields, first_fault, line_text)",
                 f"{outcome} AS outcome",
                 "nvl2(reason, line_text, NULL) AS line_text",
             )
         )
 
     def _first_fault(self) -> str:
-        faults = {
-            "stray or unclosed quote": "fields IS NULL",
-            "wrong number of fields": f"size(fields) != {len(self.schema)}",
-        }
-        for i, field in enumerate(self.schema):
-            if not isinstance(field.dataType, StringType):
-                present = f"NOT {is_missing(f'get(fields, {i})')}"
-                faults[f"invalid {field.name}"] = f"{quote(field.name)} IS NULL AND {present}"
-        faults |= {f"missing {name}": f"{quote(name)} IS NULL" for name in self.required}
-        branches = (f"WHEN {test} THEN {literal(reason)}" for reason, test in faults.items())
+        is_gap = {name: is_missing(f"get(fields, {i})") for i, name in enumerate(self.schema.names)}
+        typed = [field.name for field in self.schema if not isinstance(field.dataType, StringType)]
+        faults = [
+            ("bad_quote", "stray or unclosed quote", "fields IS NULL"),
+            ("field_count", "wrong number of fields", f"size(fields) != {len(self.schema)}"),
+            *(("missing_key", f"missing {name}", is_gap[name]) for name in self.required),
+            *(("bad_number", f"invalid {c}", f"{quote(c)} IS NULL AND NOT {is_gap[c]}") for c in typed),
+        ]
+        branches = (f"WHEN {test} THEN {array(map(literal, names))}" for *names, test in faults)
         return f"CASE {' '.join(branches)} END"
 
     def accepted(self, parsed: DataFrame) -> DataFrame:
-        """The typed table: ``line_id`` and the fields of every accepted line."""
-        return parsed.where("outcome = 'accepted'").select("line_id", *quoted(self.schema.names))
+        """The typed table: the ``line_key`` and the fields of every accepted line."""
+        return parsed.where("outcome = 'accepted'").select(*self.line_key, *quoted(self.schema.names))
 
     def rejected(self, parsed: DataFrame) -> DataFrame:
         """The quarantine: where each rejected line came from, its raw text and its first fault."""
-        lines = parsed.where("outcome = 'rejected'")
-        return lines.select("line_id", "file_name", "line_no", "line_text", "reason")
+        origin = dict.fromkeys([*self.line_key, "file_name", "line_no"])
+        return parsed.where("outcome = 'rejected'").select(*origin, "line_text", "fault", "reason")
 
     def account(self, parsed: DataFrame) -> DataFrame:
         """Per file, the lines of each outcome and the missing fields of the accepted ones."""

@@ -1,5 +1,7 @@
 """CSV files with a header, read and written without losing spaces, quotes or precision."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -16,6 +18,10 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Whole fields, and then one that opens a quote and does not close it. A quote inside a field is text.
+_IN_QUOTES = r'"[^"]*+(?:""[^"]*+)*+'
+_OPEN_RECORD = rf'^(?:(?:{_IN_QUOTES}"|(?!"))[^,]*+,)*+{_IN_QUOTES}\z'
+
 
 def write_csv(frame: DataFrame, path: str) -> None:
     """Write a new folder of CSV files, each with the header. Nulls become empty fields."""
@@ -33,20 +39,37 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     from all rows. A record with the wrong number of fields fails the job; files that may hold
     such records belong in :mod:`scorekit.sources.csv_lines`, which sets them aside.
     """
+    text = read_fields(spark, path, schema)
+    if schema is None:
+        return cast_fields(text, infer_types(text))
+    return cast_fields(text, {field.name: field.dataType.simpleString() for field in schema})
+
+
+def read_fields(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """The records of a CSV file or folder, with every field as text."""
     reader = spark.read.options(
         **_DIALECT, mode="FAILFAST", enforceSchema=False, multiLine=_spans_lines(spark, path)
     )
-    if schema is None:
-        text = reader.csv(path)
-        types = _infer_types(text)
-    else:
-        all_text = StructType([StructField(name, StringType()) for name in schema.names])
-        text = reader.schema(all_text).csv(path)
-        types = [field.dataType.simpleString() for field in schema]
+    if schema is not None:
+        reader = reader.schema(StructType([StructField(name, StringType()) for name in schema.names]))
+    return reader.csv(path)
+
+
+def infer_types(text: DataFrame) -> dict[str, str | None]:
+    """The narrowest type that takes every value of each column; None for a column without values."""
+    kinds = count_field_kinds(text, array(quoted(text.columns)), len(text.columns))
+    sql_type = """CASE WHEN n_integer + n_decimal + n_text > 0 THEN data_type
+                       WHEN n_timestamp > 0 THEN 'timestamp_ntz' END"""
+    found = sorted(kinds.selectExpr("position", sql_type).collect())
+    return {name: sql_type for name, (_, sql_type) in zip(text.columns, found)}
+
+
+def cast_fields(text: DataFrame, types: Mapping[str, str | None]) -> DataFrame:
+    """Fields as values of their column's type, or of double if it has none. Missing ones are null."""
     return text.selectExpr(
         *(
-            f"CAST(if({is_missing(name)}, NULL, {name}) AS {sql_type}) AS {name}"
-            for name, sql_type in zip(quoted(text.columns), types)
+            f"CAST(if({is_missing(field)}, NULL, {field}) AS {types[name] or 'double'}) AS {field}"
+            for name, field in zip(text.columns, quoted(text.columns))
         )
     )
 
@@ -54,17 +77,10 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
 def _spans_lines(spark: SparkSession, path: str) -> bool:
     """Whether a record may continue on the next line, in which case Spark cannot split a file.
 
-    Unless the session says, a parallel scan looks for a line that leaves a quote open.
+    Unless the session says, a parallel scan looks for a line that leaves a quoted field open.
     """
     setting = spark.conf.get(MULTILINE_SETTING, None)
     if setting is not None:
         return setting.lower() == "true"
-    open_quote = """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1"""
-    return not spark.read.text(path).where(open_quote).isEmpty()
-
-
-def _infer_types(text: DataFrame) -> list[str]:
-    kinds = count_field_kinds(text, array(quoted(text.columns)), len(text.columns))
-    only_timestamps = "n_timestamp > 0 AND n_integer + n_decimal + n_text = 0"
-    types = kinds.selectExpr("position", f"if({only_timestamps}, 'timestamp_ntz', data_type)")
-    return [sql_type for _, sql_type in sorted(types.collect())]
+    lines = spark.read.text(path)
+    return not lines.where(lines["value"].contains('"') & lines["value"].rlike(_OPEN_RECORD)).isEmpty()

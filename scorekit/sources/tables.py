@@ -5,14 +5,15 @@ Column names are lower-cased, so jobs work on extracts with upper-case headers t
 """
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from scorekit.runtime.files import SharedPath, join_path
 from scorekit.runtime.parallel import map_concurrently
-from scorekit.sources.csv_tables import read_csv
+from scorekit.sources.csv_tables import cast_fields, infer_types, read_csv, read_fields
 
 # Session setting: the most input that one micro-batch of a stream takes, such as "64g".
 BATCH_BYTES_SETTING = "spark.scorekit.stream.maxBytesPerTrigger"
@@ -41,17 +42,39 @@ def load_tables(
     folder: str,
     names: Sequence[str],
     schemas: Mapping[str, StructType] | None = None,
+    expected_types: Mapping[str, str] | None = None,
 ) -> dict[str, DataFrame]:
-    """Open tables by name. A CSV table with no entry in ``schemas`` has its types inferred."""
+    """Open tables by name. A CSV table with no entry in ``schemas`` has its types inferred.
+
+    A small delivery can hide a column's type, by holding no value in it or only digits. So inference
+    also hears ``expected_types``, by lower-case column name, and the other tables of the same layout.
+    """
     paths = locate_tables(spark, folder, names)
+    inferred = {}
 
     def load(name: str) -> DataFrame:
-        pattern = _escape_glob(paths[name])
-        if pattern.lower().endswith(".csv"):
-            return _lower_names(read_csv(spark, pattern, (schemas or {}).get(name)))
-        return _lower_names(spark.read.parquet(pattern))
-
-    return dict(zip(names, map_concurrently(spark, load, names)))
+        pattern = escape_glob(paths[name])
+        if not pattern.lower().endswith(".csv"):
+            return _lower_names(spark.read.parquet(pattern))
+        if schemas and name in schemas:
+            return _lower_names(read_csv(spark, pattern, schemas[name]))
+        text = _lower_names(read_fields(spark, pattern))
+        inferred[name] = infer_types(text)
+        return text
+
+    tables = dict(zip(names, map_concurrently(spark, load, names)))
+    layouts = [inferred.get(name) or dict(table.dtypes) for name, table in tables.items()] if inferred else []
+    for name, own in inferred.items():
+        alike = [other for other in layouts if own.keys() <= other.keys() or other.keys() <= own.keys()]
+        opinions = [own, expected_types or {}, *alike]
+        tables[name] = cast_fields(tables[name], {c: _agreed(types.get(c) for types in opinions) for c in own})
+    return tables
+
+
+def _agreed(opinions: Iterable[str | None]) -> str | None:
+    """Text if anyone says so, else the first type that is named."""
+    named = list(filter(None, opinions))
+    return "string" if "string" in named else next(iter(named), None)
 
 
 def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -60,7 +83,7 @@ def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def table_version(spark: SparkSession, folder: str, name: str) -> str:
     """A fingerprint of the names, sizes and dates of a table's files. Their content is not read."""
-    pattern = _escape_glob(locate_tables(spark, folder, [name])[name])
+    pattern = escape_glob(locate_tables(spark, folder, [name])[name])
     files = spark.read.format("binaryFile").load(pattern, recursiveFileLookup=True)
     fingerprint = "bit_xor(xxhash64(path, length, modificationTime))"
     return files.selectExpr(f"hex(coalesce({fingerprint}, 0))").first()[0]
@@ -68,21 +91,26 @@ def table_version(spark: SparkSession, folder: str, name: str) -> str:
 
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A Parquet table as a stream. If it is a folder, files added later arrive as new rows."""
-    pattern = _escape_glob(locate_tables(spark, folder, [name], ["parquet"])[name])
-    reader = spark.readStream.schema(spark.read.parquet(pattern).schema).options(
+    pattern = escape_glob(locate_tables(spark, folder, [name], ["parquet"])[name])
+    reader = stream_reader(spark).schema(spark.read.parquet(pattern).schema)
+    # A file stream accepts a single file only through a pattern.
+    return _lower_names(reader.parquet(f"{pattern[:-1]}[{pattern[-1]}]"))
+
+
+def stream_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader of arriving files that takes them in batches of a bounded size, however old they are."""
+    return spark.readStream.options(
         maxBytesPerTrigger=_byte_count(spark, spark.conf.get(BATCH_BYTES_SETTING, "256g")),
         # By default Spark ignores a file that is dated a week before the newest one it has seen.
         maxFileAge="36500d",
     )
-    # A file stream accepts a single file only through a pattern.
-    return _lower_names(reader.parquet(f"{pattern[:-1]}[{pattern[-1]}]"))
 
 
 def _byte_count(spark: SparkSession, size: str) -> int:
     return getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes(size)
 
 
-def _escape_glob(path: str) -> str:
+def escape_glob(path: str) -> str:
     return re.sub(r"([\[\]{}*?\\])", r"\\\1", path)
 
 

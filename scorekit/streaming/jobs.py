@@ -5,6 +5,7 @@ Run it again with the same ``out_dir`` to take in later files. No job sets a wat
 however late it is.
 """
 
+from collections.abc import Callable, Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from scorekit.operators.evidence import discrete_bins, weigh
 from scorekit.operators.profiling import missing_counts
 from scorekit.operators.rollup import Rollup, left_enrich
 from scorekit.plans.features import HISTORY_ROLLUPS, add_form_features, mean_rollup
-from scorekit.plans.ingestion import INTAKE_LAYOUT
+from scorekit.plans.ingestion import INTAKE_FILE_LAYOUT, INTAKE_LAYOUT, line_ledger
 from scorekit.plans.lending import (
     APPLICANT,
     BUREAU,
@@ -32,7 +33,8 @@ from scorekit.plans.lending import (
 from scorekit.plans.scoring import MODEL, fit_logistic_scorer, prediction_table, stored_scorer
 from scorekit.runtime.parallel import map_concurrently
 from scorekit.sources.outputs import Outputs
-from scorekit.sources.tables import load_table, stream_table, table_version
+from scorekit.sources.tables import load_table, stream_reader, stream_table, table_version
+from scorekit.sources.text_files import numbered_lines, read_lines
 from scorekit.streaming.increments import merge_rollup, merge_shares
 from scorekit.streaming.sinks import append_rows, for_each_batch, keep_current, keep_report
 from scorekit.streaming.store import StoredTable
@@ -47,29 +49,51 @@ _LOOKED_UP = (
 )
 
 
+def _route(batch: str, parsed: DataFrame, views: Mapping[StoredTable, Callable[[DataFrame], DataFrame]]) -> None:
+    """Append each view of a batch to its table, parsing the batch only once."""
+    parsed.persist()
+    try:
+        map_concurrently(parsed.sparkSession, lambda table: table.apply(batch, views[table](parsed)), views)
+    finally:
+        parsed.unpersist()
+
+
 def stream_csv_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse application lines as they arrive, and account for every line of every file.
 
     Appends to the stored tables ``applications``, ``quarantine`` and ``line_counts``.
     """
     outputs = Outputs(spark, out_dir, "stream_csv_ingest", reopen=True)
-    views = {
-        "applications": INTAKE_LAYOUT.accepted,
-        "quarantine": INTAKE_LAYOUT.rejected,
-        "line_counts": INTAKE_LAYOUT.account,
-    }
-    tables = {name: StoredTable(spark, outputs.path(name)) for name in views}
+    applications, quarantine, line_counts = (
+        StoredTable(spark, outputs.path(name)) for name in ("applications", "quarantine", "line_counts")
+    )
+    layout = INTAKE_LAYOUT
+    views = {applications: layout.accepted, quarantine: layout.rejected, line_counts: layout.account}
+    arriving = stream_table(spark, data_dir, INTAKE)
+    for_each_batch(arriving, outputs, lambda batch, lines: _route(batch, layout.parse(lines), views))
+    counts = line_counts.read()
+    return counts.groupBy("file_name").agg(*(F.expr(f"sum({n}) AS {n}") for n in counts.columns[1:]))
 
-    def route(batch: str, lines: DataFrame) -> None:
-        parsed = INTAKE_LAYOUT.parse(lines).persist()
-        try:
-            map_concurrently(spark, lambda name: tables[name].apply(batch, views[name](parsed)), views)
-        finally:
-            parsed.unpersist()
 
-    for_each_batch(stream_table(spark, data_dir, INTAKE), outputs, route)
-    counts = tables["line_counts"].read()
-    return counts.groupBy("file_name").agg(*(F.expr(f"sum({n}) AS {n}") for n in counts.columns[1:]))
+def stream_csv_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Parse the CSV files of applications that arrive in a folder, and set bad lines aside.
+
+    Appends to the stored tables ``applications`` and ``quarantine``, and returns the ledger of all
+    lines so far. A file must appear whole, such as by being renamed into the folder.
+    """
+    outputs = Outputs(spark, out_dir, "stream_csv_files", reopen=True)
+    applications, quarantine = (StoredTable(spark, outputs.path(name)) for name in ("applications", "quarantine"))
+    views = {applications: INTAKE_FILE_LAYOUT.accepted, quarantine: INTAKE_FILE_LAYOUT.rejected}
+
+    def ingest(batch: str, arrived: DataFrame) -> None:
+        with numbered_lines(arrived) as lines:
+            _route(batch, INTAKE_FILE_LAYOUT.parse(lines), views)
+
+    arriving = read_lines(stream_reader(spark), data_dir)
+    for_each_batch(arriving, outputs, ingest)
+    if applications.is_new() or quarantine.is_new():
+        ingest("no files yet", spark.createDataFrame([], arriving.schema))
+    return line_ledger(applications.read(), quarantine.read())
 
 
 def _payment_rollup(payments: DataFrame) -> Rollup:

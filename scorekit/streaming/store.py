@@ -12,26 +12,29 @@ from scorekit.functions.sql import quoted
 from scorekit.operators.reshape import union_all
 from scorekit.runtime.files import SharedPath, join_path
 
-# After this many upserts, the table is rewritten whole, which keeps reads cheap.
+# After this many upserts they are merged, which keeps reads cheap. The whole table is rewritten only
+# once they amount to the given share of it, so that small changes to a large table stay cheap.
 MAX_PENDING_UPSERTS = 8
+REWRITE_SHARE = 0.5
 
 
 @dataclass(frozen=True)
 class _Commit:
+    """``extent`` is 'whole' for all rows, 'merged' for all changes since then, and 'part' for one."""
+
     number: int
-    is_whole: bool
+    extent: str
     folder: str
     change: str
 
     @classmethod
     def from_marker(cls, name: str) -> "_Commit":
         number, extent, folder, change = name.split("_", 3)
-        return cls(int(number), extent == "whole", folder, unquote(change))
+        return cls(int(number), extent, folder, unquote(change))
 
     @property
     def marker(self) -> str:
-        extent = "whole" if self.is_whole else "part"
-        return f"{self.number:012}_{extent}_{self.folder}_{quote_for_path(self.change, safe='')}"
+        return f"{self.number:012}_{self.extent}_{self.folder}_{quote_for_path(self.change, safe='')}"
 
 
 class StoredTable:
@@ -60,46 +63,68 @@ class StoredTable:
         live = _live(self._commits())
         if not live:
             raise FileNotFoundError(f"no table in {self._folder}")
-        reader = self._spark.read.schema(schema or self._spark.read.parquet(self._data(live[0])).schema)
+        schema = schema or self._spark.read.parquet(self._data(live[0])).schema
         if not self._key or len(live) == 1:
-            return reader.parquet(*map(self._data, live))
-        oldest, *upserts = (reader.parquet(self._data(commit)) for commit in live)
-        key = ", ".join(quoted(self._key))
-        changed = (
-            union_all(rows.selectExpr("*", f"{i} AS upsert_no") for i, rows in enumerate(upserts))
-            .selectExpr("*", f"row_number() OVER (PARTITION BY {key} ORDER BY upsert_no DESC) AS age")
-            .where("age = 1")
-            .drop("upsert_no", "age")
-        )
-        row_key = f"struct({key}) AS row_key"
-        untouched = oldest.selectExpr("*", row_key).join(changed.selectExpr(row_key), "row_key", "anti")
-        return untouched.drop("row_key").unionByName(changed)
+            return self._rows(live, schema)
+        changed = self._latest_upserts(live[1:], schema)
+        row_key = f"struct({', '.join(quoted(self._key))}) AS row_key"
+        oldest = self._rows(live[:1], schema).selectExpr("*", row_key)
+        return oldest.join(changed.selectExpr(row_key), "row_key", "anti").drop("row_key").unionByName(changed)
 
     def apply(self, change: str, rows: DataFrame) -> bool:
         """Upsert ``rows``, or append them if the table has no key. False if it was done before."""
         commits = self._commits()
-        is_applied = self._commit(commits, change, rows, is_whole=not commits)
-        if is_applied and self._key and len(_live(commits)) >= MAX_PENDING_UPSERTS:
-            self.replace(f"{change} compacted", self.read(rows.schema))
-        return is_applied
-
-    def replace(self, change: str, rows: DataFrame) -> bool:
-        """Make ``rows`` the whole table. False if that change was made before."""
-        return self._commit(self._commits(), change, rows, is_whole=True)
-
-    def _commit(self, commits: list[_Commit], change: str, rows: DataFrame, is_whole: bool) -> bool:
         if any(commit.change == change for commit in commits):
             return False
-        commit = _Commit(len(commits), is_whole, uuid4().hex, change)
+        commits.append(self._commit(commits, change, rows, "part" if commits else "whole"))
+        if self._key and len(_live(commits)) > MAX_PENDING_UPSERTS:
+            self._compact(commits, f"{change} compacted", rows.schema)
+        return True
+
+    def replace(self, version: str, rows: DataFrame) -> bool:
+        """Make ``rows`` the whole table. False if it is at that version now; an earlier one may return."""
+        commits = self._commits()
+        if commits and commits[-1].change == version:
+            return False
+        self._commit(commits, version, rows, "whole")
+        return True
+
+    def superseded_folders(self) -> list[str]:
+        """The folders of earlier runs that neither this version nor the one before it reads.
+
+        A run removes only what it wrote itself, so these are left to the owner's retention policy.
+        """
+        present = set(SharedPath(self._spark, join_path(self._folder, "data")).children())
+        return [self._data(commit) for commit in _superseded(self._commits()[:-1]) if commit.folder in present]
+
+    def _rows(self, commits: list[_Commit], schema: StructType) -> DataFrame:
+        return self._spark.read.schema(schema).parquet(*map(self._data, commits))
+
+    def _latest_upserts(self, upserts: list[_Commit], schema: StructType) -> DataFrame:
+        numbered = (self._rows([c], schema).selectExpr("*", f"{c.number} AS upsert_no") for c in upserts)
+        by_age = f"PARTITION BY {', '.join(quoted(self._key))} ORDER BY upsert_no DESC"
+        aged = union_all(numbered).selectExpr("*", f"row_number() OVER ({by_age}) AS age")
+        return aged.where("age = 1").drop("upsert_no", "age")
+
+    def _compact(self, commits: list[_Commit], change: str, schema: StructType) -> None:
+        live = _live(commits)
+        whole, *pending = (SharedPath(self._spark, self._data(commit)).size() for commit in live)
+        if sum(pending) >= REWRITE_SHARE * whole:
+            self._commit(commits, change, self.read(schema), "whole")
+        else:
+            self._commit(commits, change, self._latest_upserts(live[1:], schema), "merged")
+
+    def _commit(self, earlier: list[_Commit], change: str, rows: DataFrame, extent: str) -> _Commit:
+        commit = _Commit(len(earlier), extent, uuid4().hex, change)
         rows.write.parquet(self._data(commit))
         SharedPath(self._spark, join_path(self._folder, "commits", commit.marker)).touch()
-        self._release(commits)
+        self._release(earlier)
         self._own_folders.add(commit.folder)
-        return True
+        return commit
 
     def _release(self, earlier: list[_Commit]) -> None:
         """Remove superseded folders that this object wrote. The previous version stays readable."""
-        for commit in earlier[: len(earlier) - len(_live(earlier))]:
+        for commit in _superseded(earlier):
             if commit.folder in self._own_folders:
                 self._own_folders.remove(commit.folder)
                 superseded = SharedPath(self._spark, self._data(commit))
@@ -114,5 +139,14 @@ class StoredTable:
 
 
 def _live(commits: list[_Commit]) -> list[_Commit]:
-    """The commits from the last one that holds the whole table."""
-    return commits[max((i for i, c in enumerate(commits) if c.is_whole), default=0) :]
+    """The commits that make up the table after the last of ``commits``."""
+    live = []
+    for commit in commits:
+        del live[{"whole": 0, "merged": 1, "part": len(live)}[commit.extent] :]
+        live.append(commit)
+    return live
+
+
+def _superseded(commits: list[_Commit]) -> list[_Commit]:
+    live = set(_live(commits))
+    return [commit for commit in commits if commit not in live]

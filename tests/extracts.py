@@ -6,9 +6,9 @@ from random import Random
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from scorekit.plans.lending import APPLICANT, HISTORY_TABLES, IDS, INTAKE, LABEL, TEST, TRAIN
+from scorekit.plans.lending import APPLICANT, HISTORY_TABLES, IDS, INTAKE, LABEL, LATER, TEST, TRAIN
 
-TABLES = (TRAIN, TEST, *HISTORY_TABLES, INTAKE)
+TABLES = (TRAIN, TEST, LATER, *HISTORY_TABLES, INTAKE)
 
 # Made up for the tests: levels that trip up quoting, escaping, case folding and sorting.
 ODD_LEVELS = ("", " ", "a.b", "A.B", "it's", "tick`", "back\\slash", "${x}", "10000", "～", "😀", "a\nb")
@@ -64,7 +64,7 @@ def write_awkward(source: str, folder: Path) -> str:
             _spoil_forms(rows)
         elif name == TEST:
             rows[0][APPLICANT] = 100001
-        elif APPLICANT in table.schema.names:
+        elif name in HISTORY_TABLES and APPLICANT in table.schema.names:
             for row in rows[::3]:
                 row[APPLICANT] = 100001
         pq.write_table(pa.Table.from_pylist(rows, table.schema), folder / f"{name}.parquet")

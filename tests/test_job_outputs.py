@@ -21,10 +21,11 @@ def test_a_csv_extract_converts_to_the_same_features(spark, tiny_dir, tmp_path):
 
 def test_feature_table_keeps_each_applicants_own_columns(spark, tiny_dir, tmp_path):
     names = features.feature_table(spark, tiny_dir, tmp_path).select("feature").distinct().count()
-    for table in (TRAIN, TEST):
-        original, written = (by_applicant(read_pandas(folder, table)) for folder in (tiny_dir, tmp_path))
+    for origin, table in (("train", TRAIN), ("test", TEST)):
+        original = by_applicant(read_pandas(tiny_dir, table))
+        written = by_applicant(pq.read_table(tmp_path / f"applications.parquet/origin={origin}").to_pandas())
         pd.testing.assert_frame_equal(written[original.columns], original)
-        assert written.shape[1] == original.shape[1] + names
+        assert written.shape[1] == len({LABEL, *original}) + names
     segment = load_table(spark, tmp_path, "debt_segment_labels")
     assert_same_rows(segment, features.debt_segment_labels(spark, tiny_dir))
 

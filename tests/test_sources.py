@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 from scorekit.sources.csv_lines import RecordLayout, infer_columns
 from scorekit.sources.outputs import Outputs
 from scorekit.sources.tables import load_table, load_tables
+from scorekit.sources.text_files import numbered_lines, read_lines
 from tests.support import assert_same_rows, column, frame_of, session_settings
 
 # Made up for the tests: text that a careless CSV writer or reader would alter.
@@ -37,14 +38,37 @@ def test_foreign_csv_files_load_by_name_with_missing_tokens_as_null(spark, tmp_p
     assert column(table, "kind") == [None, None, "None"]
 
 
-def test_a_csv_file_without_line_breaks_in_fields_is_read_in_parallel(spark, tmp_path):
-    (tmp_path / "big.csv").write_text("id,text\n" + "".join(f'{i},"a,b"\n' for i in range(1000)))
+def test_a_column_takes_its_type_from_a_table_of_the_same_layout(spark, tmp_path):
+    files = {"old": "id,code,kind,n\n1,x,a,2", "new": "code,kind,n\n007,,", "other": "code,size\n7,1"}
+    for name, content in files.items():
+        (tmp_path / f"{name}.csv").write_text(content)
+    tables = load_tables(spark, tmp_path, list(files))
+    assert tables["new"].dtypes == [("code", "string"), ("kind", "string"), ("n", "bigint")]
+    assert tables["new"].first().code == "007" and tables["other"].first().code == 7
+
+
+@pytest.mark.parametrize("field", ['"a,b"', '5" pipe', '"say ""hi"", twice"'])
+def test_a_csv_file_without_line_breaks_in_fields_is_read_in_parallel(spark, tmp_path, field):
+    (tmp_path / "big.csv").write_text("id,text\n" + "".join(f"{i},{field}\n" for i in range(1000)))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         table = load_table(spark, tmp_path, "big")
         assert table.rdd.getNumPartitions() > 1
         assert column(table, "id") == list(range(1000))
 
 
+def test_lines_are_numbered_across_the_splits_of_each_file(spark, tmp_path):
+    lines = ["" if number % 7 == 0 else f"zeile ä\r{number}" for number in range(1, 501)]
+    line_ends = {"a+b 100%.csv": "\n", "工房.txt": "\r\n"}
+    for name, line_end in line_ends.items():
+        (tmp_path / name).write_bytes(line_end.join(lines).encode())
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        read = read_lines(spark.read, tmp_path)
+        assert read.rdd.getNumPartitions() > 10
+        with numbered_lines(read) as numbered:
+            found = sorted(numbered.collect())
+    assert found == [(name, *line) for name in line_ends for line in enumerate(lines, start=1)]
+
+
 def test_absent_tables_are_named(spark, tmp_path):
     (tmp_path / "here.csv").write_text("id\n1\n")
     with pytest.raises(FileNotFoundError, match="gone, lost"):
@@ -74,7 +98,7 @@ def test_each_line_is_skipped_accepted_or_rejected_with_its_first_fault(spark):
         "1,a": "wrong number of fields",
         "1.0,a,2": "invalid id",
         "1,a,120k": "invalid x",
-        "NA,a,2": "missing id",
+        "NA,a,2k": "missing id",
     }
     parsed = layout.parse(delivered(spark, ["id,name,x", "", None, '7," a,""b""",N/A', *faults]))
     assert layout.accepted(parsed).collect() == [(4, 7, ' a,"b"', None)]

@@ -8,13 +8,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from scorekit.plans import ingestion, scoring
-from scorekit.plans.lending import BUREAU, CARDS, INTAKE, PAYMENTS, POS, TEST, TRAIN
+from scorekit.plans.ingestion_sql import LINE_LEDGER_SQL
+from scorekit.plans.lending import APPLICANT, BUREAU, CARDS, INTAKE, PAYMENTS, POS, TEST, TRAIN
 from scorekit.runtime.files import SharedPath
 from scorekit.sources.tables import BATCH_BYTES_SETTING, load_table, table_version
 from scorekit.streaming import jobs, jobs_sql, store
 from scorekit.streaming.store import StoredTable
 from tests.extracts import TABLES
-from tests.support import assert_same_rows, frame_of, run_sql, session_settings
+from tests.support import assert_same_rows, frame_of, read_pandas, run_sql, session_settings
 
 
 class Feed:
@@ -34,6 +35,9 @@ class Feed:
         for number in numbers:
             pq.write_table(self._parts[number], self._stream / f"part-{number}.parquet")
 
+    def withdraw(self, number: int) -> None:
+        (self._stream / f"part-{number}.parquet").unlink()
+
 
 def stop_at_commit(monkeypatch, committed: bool) -> None:
     """Make the next change to a stored table fail, just before or just after it takes effect."""
@@ -87,6 +91,38 @@ def test_streamed_lines_end_up_where_the_batch_job_puts_them(spark, awkward_dir,
         assert_same_rows(streamed, load_table(spark, tmp_path / "batch", name))
 
 
+def test_real_files_give_one_ledger_at_rest_and_across_stops_of_the_stream(
+    spark, small_dir, tmp_path, monkeypatch
+):
+    inbox, out_dir = tmp_path / "inbox", tmp_path / "out"
+    inbox.mkdir()
+    assert jobs.stream_csv_files(spark, inbox, out_dir).isEmpty()
+    files = list(read_pandas(small_dir, INTAKE).sort_values("line_id").groupby("file_name")["line_text"])
+    for committed in (False, True):
+        for name, lines in files[committed::2]:
+            (inbox / name).write_bytes("\n".join(lines.fillna("")).encode())
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+            stop_at_commit(patch, committed)
+            jobs.stream_csv_files(spark, inbox, out_dir)
+    expected = run_sql(LINE_LEDGER_SQL, small_dir)
+    assert_same_rows(jobs.stream_csv_files(spark, inbox, out_dir), expected)
+    assert_same_rows(ingestion.csv_files_ingest(spark, inbox), expected)
+
+
+def test_applicants_get_the_current_history_even_if_an_earlier_one_returns(spark, tiny_dir, tmp_path):
+    history = Feed(tiny_dir, tmp_path / "history", BUREAU)
+    arrivals = Feed(history.folder, tmp_path / "in", TEST)
+    seen = set()
+    for number, (change, part) in enumerate([(history.deliver, 0), (history.deliver, 1), (history.withdraw, 1)]):
+        change(part)
+        arrivals.deliver(number)
+        stored = jobs.stream_applicant_features(spark, arrivals.folder, tmp_path / "out").collect()
+        loans = read_pandas(history.folder, BUREAU)[APPLICANT].value_counts()
+        new = {row[APPLICANT]: row.bureau_loan_count for row in stored if row[APPLICANT] not in seen}
+        assert new and new == {applicant: loans.get(applicant, 0) for applicant in new}
+        seen.update(new)
+
+
 def test_each_application_is_enriched_once(spark, awkward_dir, tmp_path):
     feed = Feed(awkward_dir, tmp_path / "in", TEST)
     for numbers in ([0], [1, 2], []):
@@ -143,3 +179,15 @@ def test_upserts_are_compacted_and_only_the_writers_own_folders_go(spark, tmp_pa
         assert sorted(table.read().collect(), key=str) == sorted(expected.items(), key=str)
     assert not table.apply("change_0", frame_of(spark, id=[1], n=[99]))
     assert inherited.exists() and len(list((tmp_path / "data").iterdir())) <= 5
+    assert table.superseded_folders() == [str(inherited)]
+
+
+def test_small_upserts_are_merged_without_rewriting_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "MAX_PENDING_UPSERTS", 2)
+    table = StoredTable(spark, tmp_path, ("id",))
+    table.apply("load", spark.range(50_000).selectExpr("id", "-1L AS n"))
+    for n in range(4):
+        table.apply(f"change_{n}", frame_of(spark, id=[0, n + 1], n=[n, n]))
+    assert len(list(tmp_path.glob("commits/[0-9]*_whole_*"))) == 1
+    assert table.read().count() == 50_000
+    assert sorted(table.read().where("n >= 0").collect()) == [(0, 3), (1, 0), (2, 1), (3, 2), (4, 3)]
