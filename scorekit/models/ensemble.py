@@ -4,6 +4,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, fields
 
 import numpy as np
+from numpy.typing import ArrayLike
 
 # A node with this threshold sends every row left, which is how a branch ends early.
 _NO_SPLIT = np.finfo(float).max
@@ -44,7 +45,7 @@ class TreeEnsemble:
     def first(self, n_trees: int) -> "TreeEnsemble":
         return TreeEnsemble(self.feature[:n_trees], self.threshold[:n_trees], self.value[:n_trees])
 
-    def set_split(self, tree: int, node: int, feature: int, threshold: float) -> None:
+    def set_split(self, tree: int, node: ArrayLike, feature: ArrayLike, threshold: ArrayLike) -> None:
         self.feature[tree, node], self.threshold[tree, node] = feature, threshold
 
     def set_leaf(self, tree: int, node: int, value: float) -> None:

@@ -1,22 +1,23 @@
 """The class-balanced random forest, on MLlib."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scorekit.functions.scalar import stable_uniform
 from scorekit.functions.sql import quote
-from scorekit.models.training import TrainingSet
+from scorekit.models.training import TrainingSet, partitions_for, require_both_classes
 from scorekit.operators.sampling import balanced_class_weights
+from scorekit.runtime.parallel import map_concurrently
 
 # The deepest trees that MLlib grows.
 MAX_DEPTH = 30
-# A leaf holds at least this share of the weight. It does not bind on a small table, and on a large
-# one it keeps the model, which goes to every executor, from growing with the rows.
-MIN_LEAF_SHARE = 1e-5
+MAX_TRAINING_ROWS = 1_000_000
+_FORESTS_AT_ONCE = 4
 
 
 @dataclass(frozen=True)
@@ -29,13 +30,26 @@ class ForestModel:
         return voted.withColumn("probability", vector_to_array("votes")[1]).drop("vector", "votes")
 
 
-def train_forest(examples: TrainingSet, n_trees: int = 10, seed: int = 0) -> ForestModel:
-    """Fit deep Gini trees on bootstrap samples, trying the square root of the columns per split."""
-    weight = examples.class_weight(*balanced_class_weights(examples.class_counts()))
-    rows = examples.rows.select(
+def train_forest(
+    examples: TrainingSet, n_trees: int = 10, seed: int = 0, max_rows: int = MAX_TRAINING_ROWS
+) -> ForestModel:
+    """Fit unpruned Gini trees on bootstrap samples, trying the square root of the columns per split.
+
+    Such trees grow with their rows, and every executor gets a copy. So of more than ``max_rows``
+    labelled rows about that many are drawn, by key hash. The rows are then laid out by key, which
+    makes the model the same for any input order and any cluster.
+    """
+    (counts,) = examples.class_counts(["true"])
+    require_both_classes(counts)
+    if sum(counts) > max_rows:
+        examples = _drawn(examples, counts, max_rows, seed)
+        (counts,) = examples.class_counts(["true"])
+    key, n_partitions = quote(examples.key), partitions_for(sum(counts) * len(examples.feature_names))
+    laid_out = examples.rows.repartition(n_partitions, key).sortWithinPartitions(key)
+    rows = laid_out.select(
         array_to_vector("features").alias("vector"),
         F.expr(f"{quote(examples.label)} AS label"),
-        F.expr(f"{weight} AS weight"),
+        F.expr(f"{examples.class_weight(*balanced_class_weights(counts))} AS weight"),
     )
     learner = RandomForestClassifier(
         featuresCol="vector",
@@ -43,10 +57,22 @@ def train_forest(examples: TrainingSet, n_trees: int = 10, seed: int = 0) -> For
         probabilityCol="votes",
         numTrees=n_trees,
         maxDepth=MAX_DEPTH,
-        minWeightFractionPerNode=MIN_LEAF_SHARE,
         featureSubsetStrategy="sqrt",
         cacheNodeIds=True,
         seed=seed,
     )
     forest = learner.fit(rows).setPredictionCol("").setRawPredictionCol("")
     return ForestModel(examples.feature_names, forest)
+
+
+def train_forest_subsets(examples: TrainingSet, subsets: Sequence[str]) -> list[ForestModel]:
+    """:func:`train_forest` on the rows that meet each SQL test, a few at a time."""
+    spark = examples.rows.sparkSession
+    return map_concurrently(spark, train_forest, map(examples.where, subsets), _FORESTS_AT_ONCE)
+
+
+def _drawn(examples: TrainingSet, counts: tuple[int, int], max_rows: int, seed: int) -> TrainingSet:
+    """The classes will weigh the same, so each gets half of the rows, or what the other cannot fill."""
+    shares = [max(max_rows / 2, max_rows - other) / own for own, other in zip(counts, reversed(counts))]
+    draw = stable_uniform(quote(examples.key), seed=seed, purpose="forest")
+    return replace(examples, rows=examples.rows.where(draw < F.expr(examples.class_weight(*shares))))

@@ -53,6 +53,11 @@ def train_logistic(examples: TrainingSet, penalty: float = 1.0) -> LogisticModel
     return model
 
 
+def train_logistic_subsets(examples: TrainingSet, subsets: Sequence[str]) -> list[LogisticModel]:
+    """:func:`train_logistic` on the rows that meet each SQL test, all in the same scans."""
+    return train_logistic_variants(examples, [Variant(examples.feature_names, subset) for subset in subsets])
+
+
 def train_logistic_variants(
     examples: TrainingSet, variants: Sequence[Variant], penalty: float = 1.0
 ) -> list[LogisticModel]:

@@ -2,26 +2,38 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from math import ceil
+from itertools import batched
+from math import ceil, isqrt
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 
 from scorekit.functions.sql import array, quote, quoted, vector
 from scorekit.operators.reshape import with_expressions
-from scorekit.operators.sampling import class_counts
 from scorekit.runtime.workspace import checkpoint
 
-# Training makes many passes, so partitions are sized by their cells: not so small that starting a
-# task outweighs its work, and not so large that a learner's copy of one strains memory.
-_MIN_PARTITION_CELLS = 80_000
+_TASK_START_CELLS = 40_000
 _MAX_PARTITION_CELLS = 16_000_000
 
 
+def partitions_for(n_cells: int) -> int:
+    """How many partitions training rows get. It follows from their size alone, not the cluster's.
+
+    Training makes many passes. The square root balances the cost of starting tasks against the
+    work in each, until a learner's copy of a partition would strain memory.
+    """
+    return max(isqrt(n_cells // _TASK_START_CELLS), ceil(n_cells / _MAX_PARTITION_CELLS), 1)
+
+
 class SingleClassError(ValueError):
     """The training rows do not hold both classes."""
 
 
+def require_both_classes(counts: tuple[int, int]) -> None:
+    if not all(counts):
+        raise SingleClassError(f"training needs both classes, but the label counts {counts}")
+
+
 @dataclass(frozen=True)
 class TrainingSet:
     """Labelled rows in the form that learners scan again and again.
@@ -35,23 +47,23 @@ class TrainingSet:
     label: str
 
     @classmethod
-    def of(
+    def view(
         cls, frame: DataFrame, key: str, features: Sequence[str], label: str, carry: Sequence[str] = ()
     ) -> "TrainingSet":
-        """Pack and store the rows, whose ``features`` must have no gaps.
-
-        They are laid out by key, so seeded sampling gives the same model for any input order.
-        """
+        """Pack the rows, whose ``features`` must have no gaps. For learners that keep their own copy."""
         if not features:
             raise ValueError("there are no features to train on")
         packed = frame.selectExpr(*quoted([key, label, *carry]), f"{vector(frame, features)} AS features")
-        n_cells = frame.count() * len(features)
-        n_cores = frame.sparkSession.sparkContext.defaultParallelism
-        n_partitions = max(
-            min(n_cores, n_cells // _MIN_PARTITION_CELLS), ceil(n_cells / _MAX_PARTITION_CELLS), 1
-        )
-        laid_out = packed.repartition(n_partitions, quote(key)).sortWithinPartitions(quote(key))
-        return cls(checkpoint(laid_out), key, list(features), label)
+        return cls(packed, key, list(features), label)
+
+    @classmethod
+    def of(
+        cls, frame: DataFrame, key: str, features: Sequence[str], label: str, carry: Sequence[str] = ()
+    ) -> "TrainingSet":
+        """A :meth:`view` that is stored, in even partitions."""
+        packed = cls.view(frame, key, features, label, carry)
+        n_partitions = partitions_for(frame.count() * len(features))
+        return replace(packed, rows=checkpoint(packed.rows.repartition(n_partitions, quote(key))))
 
     def where(self, condition: str) -> "TrainingSet":
         return replace(self, rows=self.rows.where(condition))
@@ -62,12 +74,16 @@ class TrainingSet:
         rows = with_expressions(self.rows, {"features": picked})
         return replace(self, rows=rows, feature_names=list(names))
 
-    def class_counts(self) -> tuple[int, int]:
-        """The number of zeros and of ones, neither of which may be 0."""
-        counts = class_counts(self.rows, self.label)
-        if not all(counts):
-            raise SingleClassError(f"training needs both classes, but {self.label} counts {counts}")
-        return counts
+    def class_counts(self, subsets: Sequence[str]) -> list[tuple[int, int]]:
+        """The number of zeros and of ones among the rows that meet each SQL test, from one scan."""
+        label = quote(self.label)
+        n_others, *counts = self.rows.selectExpr(
+            f"count_if({label} IS NULL OR {label} NOT IN (0, 1))",
+            *(f"count_if(({subset}) AND {label} = {value})" for subset in subsets for value in (0, 1)),
+        ).first()
+        if n_others:
+            raise ValueError(f"{self.label} must be 0 or 1, but {n_others} rows differ")
+        return list(batched(counts, 2))
 
     def class_weight(self, zero: float, one: float) -> str:
         return f"if({quote(self.label)} = 1, {one!r}D, {zero!r}D)"
@@ -84,6 +100,9 @@ class Classifier(Protocol):
 
 Trainer = Callable[[TrainingSet], Classifier]
 
+# Fits a model on each subset of the rows, given as SQL tests, sharing what work it can.
+SubsetTrainer = Callable[[TrainingSet, Sequence[str]], Sequence[Classifier]]
+
 
 def score(model: Classifier, frame: DataFrame) -> DataFrame:
     """Add ``probability`` and ``predicted`` to a table with the model's feature columns."""

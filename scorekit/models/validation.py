@@ -1,4 +1,4 @@
-"""Predicting rows with models that never saw them."""
+"""Fitting models on parts of a table, so that they can be judged on rows that they never saw."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -6,10 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from scorekit.functions.sql import literal
-from scorekit.models.training import Classifier, SingleClassError, Trainer, TrainingSet, score_packed
-from scorekit.operators.reshape import union_all
-from scorekit.operators.sampling import class_counts
-from scorekit.runtime.parallel import map_concurrently
+from scorekit.models.training import Classifier, SubsetTrainer, TrainingSet
 
 
 @dataclass(frozen=True)
@@ -21,23 +18,13 @@ class ConstantModel:
         return packed.selectExpr("*", f"{literal(self.probability)} AS probability")
 
 
-def predict_unseen(trainer: Trainer, fitted_on: TrainingSet, unseen: TrainingSet) -> DataFrame:
-    """The ``unseen`` rows with ``probability`` and ``predicted`` from a model of the other set.
+def fit_subsets(trainer: SubsetTrainer, examples: TrainingSet, subsets: Sequence[str]) -> list[Classifier]:
+    """A model of the rows that meet each SQL test, such as all folds but one.
 
-    A small set may be left with a single class; that class is then the prediction.
+    A small subset may be left with a single class; that class is then the prediction.
     """
-    try:
-        model: Classifier = trainer(fitted_on)
-    except SingleClassError:
-        _, ones = class_counts(fitted_on.rows, fitted_on.label)
-        model = ConstantModel(fitted_on.feature_names, float(ones > 0))
-    return score_packed(model, unseen.rows)
-
-
-def out_of_fold_predict(trainer: Trainer, examples: TrainingSet, n_folds: int) -> DataFrame:
-    """:func:`predict_unseen` for each ``fold`` from all others. The models are fitted side by side."""
-
-    def predict(fold: int) -> DataFrame:
-        return predict_unseen(trainer, examples.where(f"fold != {fold}"), examples.where(f"fold = {fold}"))
-
-    return union_all(map_concurrently(examples.rows.sparkSession, predict, range(n_folds)))
+    counts = dict(zip(subsets, examples.class_counts(subsets)))
+    models = {subset: ConstantModel(examples.feature_names, float(n[1] > 0)) for subset, n in counts.items()}
+    if mixed := [subset for subset in counts if all(counts[subset])]:
+        models.update(zip(mixed, trainer(examples, mixed)))
+    return [models[subset] for subset in subsets]

@@ -48,7 +48,7 @@ def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fit_and_score(trainer: Trainer, train: DataFrame) -> DataFrame:
     features = numeric_features(train)
-    examples = TrainingSet.of(_split_and_filled(train, features), APPLICANT, features, LABEL, ["subset"])
+    examples = TrainingSet.view(_split_and_filled(train, features), APPLICANT, features, LABEL, ["subset"])
     return score_packed(trainer(examples.where(_IN_TRAIN)), examples.rows)
 
 

@@ -1,27 +1,27 @@
 """The main job: from the raw tables to a comparison of three class-weighted classifiers."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
-from itertools import product
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from scorekit.functions.sql import literal, quoted
-from scorekit.models.boosting import train_boosted
-from scorekit.models.forest import train_forest
+from scorekit.functions.sql import literal
+from scorekit.models.boosting import train_boosted_subsets
+from scorekit.models.forest import train_forest_subsets
 from scorekit.models.imputation import IterativeImputer
-from scorekit.models.logistic import train_logistic
-from scorekit.models.training import Trainer, TrainingSet
-from scorekit.models.validation import out_of_fold_predict, predict_unseen
-from scorekit.operators.cleaning import Sentinel, map_flags
+from scorekit.models.logistic import train_logistic_subsets
+from scorekit.models.training import Classifier, SubsetTrainer, TrainingSet, score_packed
+from scorekit.models.validation import fit_subsets
+from scorekit.operators.cleaning import Sentinel
 from scorekit.operators.evidence import IV_THRESHOLD, select_by_iv
 from scorekit.operators.metrics import accuracy
 from scorekit.operators.reshape import stack_tables, to_long, union_all
 from scorekit.operators.sampling import stratified_folds
 from scorekit.plans.cleaning import EMPLOYMENT, kept_rows, mark_unusual_applicants
-from scorekit.plans.encoding import FLAG_CODES, fit_baseline_encoder
-from scorekit.plans.features import add_all_features
+from scorekit.plans.encoding import fit_baseline_encoder
+from scorekit.plans.features import fit_history_rollups
+from scorekit.plans.fitted import FeatureRecipe, FittedPipeline, FittedPreparation, store_models
 from scorekit.plans.lending import (
     APPLICANT,
     APPLICANT_HISTORY,
@@ -29,24 +29,28 @@ from scorekit.plans.lending import (
     HOLDOUT_SHARE,
     LABEL,
     N_FOLDS,
+    ORIGIN,
     TEST,
     TRAIN,
     Applications,
     assign_subsets,
+    load_extract,
     numeric_features,
 )
+from scorekit.plans.scoring import load_as_fitted, prediction_table, store_input_types, write_predictions
 from scorekit.plans.screening import round_features
 from scorekit.runtime.parallel import map_concurrently
-from scorekit.runtime.workspace import ScratchTable
+from scorekit.runtime.workspace import ScratchTable, checkpoint
 from scorekit.sources.outputs import Outputs
-from scorekit.sources.tables import load_tables
 
-TRAINERS: Mapping[str, Trainer] = {
-    "boosted": train_boosted,
-    "forest": train_forest,
-    "logistic": train_logistic,
+TRAINERS: Mapping[str, SubsetTrainer] = {
+    "boosted": train_boosted_subsets,
+    "forest": train_forest_subsets,
+    "logistic": train_logistic_subsets,
 }
 
+_TABLES = (TRAIN, TEST, *APPLICANT_HISTORY)
+
 
 @dataclass(frozen=True)
 class Preparation:
@@ -67,42 +71,39 @@ class ModelInputs:
     labels: Mapping[str, str]
 
 
-def _cleaned(applications: Applications, choices: Preparation) -> Applications:
-    """Outliers leave the labelled table only: everyone else still has to be scored."""
-    if choices.remove_outliers:
-        usual = kept_rows(mark_unusual_applicants(applications.train))
-        applications = Applications(usual, applications.test)
-    if choices.null_employment_sentinel:
-        applications = applications.map(Sentinel.largest(applications.train, EMPLOYMENT).transform)
-    return applications
-
-
 def prepare_inputs(
     tables: Mapping[str, DataFrame], outputs: Outputs, choices: Preparation = Preparation()
 ) -> ModelInputs:
     """Clean, encode, enrich, split, screen and impute, and write the three matrices.
 
     Screening and imputation learn from the train subset alone and apply to all three alike. What
-    they learned is written as ``preparation.json``.
+    every step learned is written as ``preparation.json``, beside ``input_types.json``.
     """
     applications = Applications.among(tables).aligned()
-    enriched, added_labels = add_all_features(_cleaned(applications, choices).stacked(), tables)
-    split = assign_subsets(enriched, choices.holdout_share, choices.seed, held_out="holdout")
+    # Outliers leave the labelled table only: everyone else still has to be scored.
+    usual = applications.train
+    if choices.remove_outliers:
+        usual = kept_rows(mark_unusual_applicants(usual))
+    recipe = FeatureRecipe(
+        Sentinel.largest(usual, EMPLOYMENT) if choices.null_employment_sentinel else None,
+        fit_history_rollups(tables),
+        fit_baseline_encoder(applications.train),
+    )
+    enriched, added_labels = recipe.enrich(Applications(usual, applications.test).stacked(), tables)
     # Text is stored as it is and encoded on reading, which is far narrower than its indicators.
-    stored = ScratchTable(map_flags(split, FLAG_CODES))
-    encoder = fit_baseline_encoder(applications.train)
-    candidates = encoder.transform(stored.rows)
-    labels = encoder.labels(stored.rows) | added_labels
+    stored = ScratchTable(assign_subsets(enriched, choices.holdout_share, choices.seed, held_out="holdout"))
+    candidates = recipe.encoder.transform(stored.rows)
+    labels = recipe.encoder.labels(stored.rows) | added_labels
 
     train = candidates.where("subset = 'train'")
     rounded = round_features(train, added_labels)
     selected = select_by_iv(rounded, numeric_features(train), LABEL, choices.iv_threshold)
-    imputer = IterativeImputer.fit(train, list(selected))
-    outputs.write_json("preparation", {"information_value": selected, "imputer": asdict(imputer)})
+    fitted = FittedPreparation(recipe, selected, IterativeImputer.fit(train, list(selected)))
+    fitted.store(outputs)
+    store_input_types(outputs, *tables.values())
 
     def matrix(subset: str, identity: Sequence[str]) -> DataFrame:
-        rows = candidates.where(f"subset = {literal(subset)}")
-        return imputer.transform(rows.select(*quoted([*identity, *selected])))
+        return fitted.complete(candidates.where(f"subset = {literal(subset)}"), identity)
 
     matrices = {
         "train": matrix("train", [APPLICANT, LABEL]),
@@ -114,37 +115,44 @@ def prepare_inputs(
     return ModelInputs(written, {name: labels[name] for name in selected})
 
 
-def compare_models(inputs: ModelInputs, trainers: Mapping[str, Trainer] = TRAINERS) -> DataFrame:
-    """Each model's accuracy by ``dataset`` and ``fold``.
-
-    'train' and 'holdout' are each cross-validated within themselves. 'final' is the model of all
-    of train, tested on holdout. The fits are independent, so they run side by side.
-    """
-    spark = inputs.matrices["train"].sparkSession
-
-    def folded(dataset: str) -> TrainingSet:
-        rows = stratified_folds(inputs.matrices[dataset], APPLICANT, LABEL, N_FOLDS)
-        return TrainingSet.of(rows, APPLICANT, list(inputs.labels), LABEL, ["fold"])
-
-    datasets = ("train", "holdout")
-    examples = dict(zip(datasets, map_concurrently(spark, folded, datasets)))
-
-    def predictions(trial: tuple[str, str]) -> DataFrame:
-        model, dataset = trial
-        if dataset == "final":
-            final = predict_unseen(trainers[model], examples["train"], examples["holdout"])
-            predicted = final.withColumn("fold", F.lit(0))
-        else:
-            predicted = out_of_fold_predict(trainers[model], examples[dataset], N_FOLDS)
-        return predicted.withColumns({"model": F.lit(model), "dataset": F.lit(dataset)})
+def _fit_all(
+    trainers: Mapping[str, SubsetTrainer], examples: TrainingSet, subsets: Sequence[str]
+) -> dict[str, list[Classifier]]:
+    """Each trainer's model of every subset. The trainers are independent, so they run side by side."""
+    fit = partial(fit_subsets, examples=examples, subsets=subsets)
+    return dict(zip(trainers, map_concurrently(examples.rows.sparkSession, fit, trainers.values())))
 
-    trials = product(trainers, [*datasets, "final"])
-    unseen = union_all(map_concurrently(spark, predictions, trials))
-    return accuracy(unseen, "predicted", LABEL, by=["model", "dataset", "fold"]).drop("n_correct")
 
+def compare_models(
+    inputs: ModelInputs, trainers: Mapping[str, SubsetTrainer] = TRAINERS
+) -> tuple[DataFrame, dict[str, Classifier]]:
+    """Each model's accuracy by ``dataset`` and ``fold``, and the final models.
 
-def _load(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return load_tables(spark, data_dir, [TRAIN, TEST, *APPLICANT_HISTORY])
+    'train' and 'holdout' are each cross-validated within themselves. 'final' is the model of all
+    of train, tested on holdout. All seven fits of a kind read one table, and share what they can.
+    """
+    folded = {
+        dataset: stratified_folds(inputs.matrices[dataset], APPLICANT, LABEL, N_FOLDS)
+        for dataset in ("train", "holdout")
+    }
+    rows = stack_tables(folded, "dataset")
+    examples = TrainingSet.of(rows, APPLICANT, list(inputs.labels), LABEL, ["dataset", "fold"])
+    # For each dataset and fold, the rows that are fitted and those that are judged.
+    trials = {("final", 0): ("dataset = 'train'", "dataset = 'holdout'")} | {
+        (dataset, fold): tuple(f"dataset = '{dataset}' AND fold {test} {fold}" for test in ("!=", "="))
+        for dataset in folded
+        for fold in range(N_FOLDS)
+    }
+    models = _fit_all(trainers, examples, [fitted for fitted, _ in trials.values()])
+    unseen = union_all(
+        score_packed(model, examples.rows.where(judged)).selectExpr(
+            f"{literal(name)} AS model", f"{literal(dataset)} AS dataset", f"{fold} AS fold", LABEL, "predicted"
+        )
+        for name in trainers
+        for model, ((dataset, fold), (_, judged)) in zip(models[name], trials.items())
+    )
+    report = accuracy(unseen, "predicted", LABEL, by=["model", "dataset", "fold"]).drop("n_correct")
+    return report, {name: final for name, (final, *_) in models.items()}
 
 
 def model_inputs(
@@ -157,7 +165,8 @@ def model_inputs(
 
     Writes them wide, and returns one row per applicant and feature.
     """
-    inputs = prepare_inputs(_load(spark, data_dir), Outputs(spark, out_dir, "model_inputs"), choices)
+    outputs = Outputs(spark, out_dir, "model_inputs")
+    inputs = prepare_inputs(load_extract(spark, data_dir, _TABLES), outputs, choices)
     stacked = stack_tables(inputs.matrices, "dataset")
     return to_long(stacked, ["dataset", APPLICANT, LABEL], inputs.labels)
 
@@ -170,8 +179,58 @@ def model_comparison(
 ) -> DataFrame:
     """Prepare the inputs, and compare logistic, forest and boosted models by their accuracy.
 
-    Writes the three matrices and ``accuracy``, and returns the latter.
+    Writes the three matrices and ``accuracy``, and returns the latter. The preparation and the final
+    models are stored too, for :func:`score_with_pipeline`.
     """
     outputs = Outputs(spark, out_dir, "model_comparison")
-    inputs = prepare_inputs(_load(spark, data_dir), outputs, choices)
-    return outputs.table("accuracy", compare_models(inputs))
+    report, models = compare_models(prepare_inputs(load_extract(spark, data_dir, _TABLES), outputs, choices))
+    store_models(outputs, models)
+    return outputs.table("accuracy", report)
+
+
+def main_job_scoring(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    choices: Preparation = Preparation(),
+) -> DataFrame:
+    """Fit and store the preparation and three models, and score all raw applicants from that copy.
+
+    Writes the three matrices, and ``predictions_<model>.csv`` for the unlabelled applicants. In the
+    result, ``subset`` is 'train', 'holdout', 'outlier' or 'scoring'.
+    """
+    outputs = Outputs(spark, out_dir, "main_job_scoring")
+    tables = load_extract(spark, data_dir, _TABLES)
+    inputs = prepare_inputs(tables, outputs, choices)
+    examples = TrainingSet.of(inputs.matrices["train"], APPLICANT, list(inputs.labels), LABEL)
+    store_models(outputs, {name: model for name, (model,) in _fit_all(TRAINERS, examples, ["true"]).items()})
+
+    everyone = Applications.among(tables).aligned().stacked()
+    scores = checkpoint(FittedPipeline.load(outputs).score(everyone, tables, [ORIGIN, APPLICANT, LABEL]))
+    _write_predictions_by_model(outputs, scores.where(f"{ORIGIN} = 'test'"))
+    fitted = stack_tables({name: inputs.matrices[name].select(APPLICANT) for name in ("train", "holdout")}, "subset")
+    subset = f"if({ORIGIN} = 'test', 'scoring', coalesce(subset, 'outlier')) AS subset"
+    return scores.join(fitted, APPLICANT, "left").selectExpr(
+        "model", ORIGIN, APPLICANT, subset, LABEL, "probability", "predicted"
+    )
+
+
+def score_with_pipeline(
+    spark: SparkSession, data_dir: str, model_dir: str, out_dir: str | None = None, table: str = TEST
+) -> DataFrame:
+    """Score raw applicants and their history with all that the main job left in ``model_dir``.
+
+    Writes ``predictions_<model>.csv``, and returns one row per model and applicant.
+    """
+    outputs = Outputs(spark, out_dir, "score_with_pipeline")
+    stored = Outputs(spark, model_dir, "pipeline", reopen=True)
+    tables = load_as_fitted(stored, data_dir, [table, *APPLICANT_HISTORY])
+    scores = checkpoint(FittedPipeline.load(stored).score(tables[table], tables, [APPLICANT]))
+    _write_predictions_by_model(outputs, scores)
+    return scores
+
+
+def _write_predictions_by_model(outputs: Outputs, scores: DataFrame) -> None:
+    for name in TRAINERS:
+        own = scores.where(f"model = {literal(name)}")
+        write_predictions(outputs, prediction_table(own), f"predictions_{name}")

@@ -1,48 +1,50 @@
 """Jobs that store a fitted model and give every unlabelled applicant a default probability."""
 
-from collections.abc import Sequence
-from dataclasses import asdict
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from scorekit.functions.schema import columns_between, text_columns
-from scorekit.models.boosting import (
-    BoostedModel,
-    BoostingSettings,
-    LearningCurve,
-    train_boosted_early_stop,
-)
+from scorekit.functions.sql import literal
+from scorekit.models.boosting import BoostingRun, BoostingSettings, boost_together, train_boosted_early_stop
 from scorekit.models.imputation import MeanImputer
 from scorekit.models.logistic import train_logistic
 from scorekit.models.scorer import Scorer
 from scorekit.models.training import TrainingSet, score_packed
 from scorekit.operators.cleaning import fill_constant
 from scorekit.operators.profiling import column_profile
-from scorekit.operators.rollup import Rollup
+from scorekit.operators.reshape import stack_tables
 from scorekit.operators.sampling import holdout_split
 from scorekit.plans.encoding import fill_forms, fit_tree_encoder, profile_encoded_forms
-from scorekit.plans.features import add_all_features, fit_history_rollups
+from scorekit.plans.features import add_all_features, fit_history_rollups, restore_rollups
 from scorekit.plans.lending import (
     APPLICANT,
     APPLICANT_HISTORY,
     FORM_RANGE,
     GAP_CODE,
     HOLDOUT_SHARE,
+    KNOWN_TYPES,
     LABEL,
+    LATER,
     ORIGIN,
     TEST,
     TRAIN,
     VALIDATION_SEED,
     Applications,
     assign_subsets,
+    load_extract,
     numeric_features,
 )
+from scorekit.runtime.parallel import map_concurrently
 from scorekit.runtime.workspace import checkpoint
 from scorekit.sources.outputs import Outputs
-from scorekit.sources.tables import load_table, load_tables
 
 MODEL = "model"
 ROLLUPS = "rollups"
+INPUT_TYPES = "input_types"
+
+_IS_VALIDATION = "subset = 'valid'"
 
 
 def fit_logistic_scorer(train: DataFrame) -> Scorer:
@@ -57,19 +59,34 @@ def stored_scorer(outputs: Outputs) -> Scorer:
     return Scorer.from_dict(outputs.read_json(MODEL))
 
 
+def store_input_types(outputs: Outputs, *tables: DataFrame) -> None:
+    """Keep the type of every input column, so that a later CSV delivery is read in the same way."""
+    outputs.write_json(INPUT_TYPES, dict(column for table in tables for column in table.dtypes))
+
+
+def load_as_fitted(stored: Outputs, data_dir: str, names: Sequence[str]) -> dict[str, DataFrame]:
+    types = stored.read_json(INPUT_TYPES) if stored.has_json(INPUT_TYPES) else KNOWN_TYPES
+    return load_extract(stored.spark, data_dir, names, types)
+
+
+def _store(outputs: Outputs, scorer: Scorer, *inputs: DataFrame) -> None:
+    store_input_types(outputs, *inputs)
+    outputs.write_json(MODEL, scorer.to_dict())
+
+
 def prediction_table(scored: DataFrame) -> DataFrame:
     """The applicant's key, and the default probability under the label's name."""
     return scored.selectExpr(APPLICANT, f"probability AS {LABEL}")
 
 
-def _write_predictions(outputs: Outputs, predictions: DataFrame) -> None:
-    outputs.csv("predictions", predictions.toDF("SK_ID_CURR", "TARGET"))
+def write_predictions(outputs: Outputs, predictions: DataFrame, name: str = "predictions") -> None:
+    outputs.csv(name, predictions.toDF("SK_ID_CURR", "TARGET"))
 
 
 def _deliver(outputs: Outputs, scorer: Scorer, applicants: DataFrame) -> DataFrame:
     """Score once, write ``predictions.csv``, and return the same rows."""
     predictions = checkpoint(prediction_table(scorer.score(applicants)))
-    _write_predictions(outputs, predictions)
+    write_predictions(outputs, predictions)
     return predictions
 
 
@@ -80,32 +97,29 @@ def score_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """
     outputs = Outputs(spark, out_dir, "score_batch")
     applications = Applications.load(spark, data_dir)
-    outputs.write_json(MODEL, fit_logistic_scorer(applications.train).to_dict())
+    _store(outputs, fit_logistic_scorer(applications.train), applications.train)
     return _deliver(outputs, stored_scorer(outputs), applications.test)
 
 
 def score_with_model(
-    spark: SparkSession, data_dir: str, model_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, model_dir: str, out_dir: str | None = None, table: str = TEST
 ) -> DataFrame:
-    """Score the unlabelled applicants with the model that an earlier job left in ``model_dir``.
+    """Score a table of applicants with the model that an earlier job left in ``model_dir``.
 
     Writes ``predictions.csv``. History features are built as they were for fitting, if it had any.
     """
     outputs = Outputs(spark, out_dir, "score_with_model")
     stored = Outputs(spark, model_dir, "model", reopen=True)
-    scorer, applicants = stored_scorer(stored), load_table(spark, data_dir, TEST)
-    if stored.has_json(ROLLUPS):
-        rollups = {name: Rollup(**fields) for name, fields in stored.read_json(ROLLUPS).items()}
-        applicants, _ = add_all_features(applicants, load_tables(spark, data_dir, list(rollups)), rollups)
-    return _deliver(outputs, scorer, applicants)
+    rollups = restore_rollups(stored.read_json(ROLLUPS)) if stored.has_json(ROLLUPS) else {}
+    tables = load_as_fitted(stored, data_dir, [table, *rollups])
+    applicants = add_all_features(tables[table], tables, rollups)[0] if rollups else tables[table]
+    return _deliver(outputs, stored_scorer(stored), applicants)
 
 
-def _boost(
-    labelled: DataFrame, features: Sequence[str], settings: BoostingSettings
-) -> tuple[BoostedModel, LearningCurve]:
+def _validation_split(labelled: DataFrame) -> TrainingSet:
+    """All numeric columns as features, with a ``subset`` that is 'train' or 'valid'."""
     split = holdout_split(labelled, APPLICANT, HOLDOUT_SHARE, VALIDATION_SEED, held_out="valid")
-    examples = TrainingSet.of(split, APPLICANT, features, LABEL, ["subset"])
-    return train_boosted_early_stop(examples, "subset = 'valid'", settings)
+    return TrainingSet.view(split, APPLICANT, numeric_features(labelled), LABEL, ["subset"])
 
 
 def _gap_codes(frame: DataFrame, columns: Sequence[str]) -> dict[str, str | float]:
@@ -124,11 +138,11 @@ def boosted_early_stop(
     Writes ``model.json``: the trees up to the best validation AUC.
     """
     outputs = Outputs(spark, out_dir, "boosted_early_stop")
-    train = load_table(spark, data_dir, TRAIN)
+    train = load_extract(spark, data_dir, [TRAIN])[TRAIN]
     features = numeric_features(train)
-    model, curve = _boost(fill_constant(train, features, GAP_CODE), features, settings)
-    scorer = Scorer(_gap_codes(train, features), model)
-    outputs.write_json(MODEL, scorer.to_dict())
+    examples = _validation_split(fill_constant(train, features, GAP_CODE))
+    model, curve = train_boosted_early_stop(examples, _IS_VALIDATION, settings)
+    _store(outputs, Scorer(_gap_codes(train, features), model), train)
     return curve.to_frame(spark)
 
 
@@ -148,21 +162,89 @@ def boosted_scoring(
     form = columns_between(applications.train, *FORM_RANGE)
     filled = fill_forms(applications)
     encoder = fit_tree_encoder(filled)
-    encoded = encoder.transform(filled.train)
 
-    outputs.tables(
-        {
-            "profile_before": column_profile(applications.stacked(), form, digits=0),
-            "profile_after": profile_encoded_forms(filled, encoder),
-        }
-    )
-    model, curve = _boost(encoded, numeric_features(encoded), settings)
-    outputs.table("learning_curve", curve.to_frame(spark))
-    scorer = Scorer(_gap_codes(applications.train, form), model, encoder)
-    outputs.write_json(MODEL, scorer.to_dict())
+    def profile() -> None:
+        before = column_profile(applications.stacked(), form, digits=0)
+        outputs.tables({"profile_before": before, "profile_after": profile_encoded_forms(filled, encoder)})
+
+    def boost() -> Scorer:
+        examples = _validation_split(encoder.transform(filled.train))
+        model, curve = train_boosted_early_stop(examples, _IS_VALIDATION, settings)
+        outputs.table("learning_curve", curve.to_frame(spark))
+        return Scorer(_gap_codes(applications.train, form), model, encoder)
+
+    _, scorer = map_concurrently(spark, lambda step: step(), [profile, boost])
+    _store(outputs, scorer, applications.train)
     return _deliver(outputs, scorer, applications.test)
 
 
+def later_delivery_scoring(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: BoostingSettings = BoostingSettings(),
+) -> DataFrame:
+    """Fit and store the boosted model, and then score ``application_later`` from the stored copy.
+
+    Writes the outputs of :func:`boosted_scoring` to ``model``, and the later predictions to ``later``.
+    Returns the probabilities of both sets of applicants, told apart by ``origin``.
+    """
+    outputs = Outputs(spark, out_dir, "later_delivery_scoring")
+    at_fitting = boosted_scoring(spark, data_dir, outputs.path("model"), settings)
+    later = score_with_model(spark, data_dir, outputs.path("model"), outputs.path("later"), LATER)
+    return stack_tables({"test": at_fitting, "later": later}, ORIGIN)
+
+
+def tuning_candidates(base: BoostingSettings) -> Mapping[str, BoostingSettings]:
+    """The base settings, and three that each change one of them."""
+    return {
+        "base": base,
+        "step": replace(base, step=0.3),
+        "weighted": replace(base, balance_classes=True),
+        "l1": replace(base, tree=replace(base.tree, leaf_l1_penalty=10.0)),
+    }
+
+
+def booster_tuning(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: BoostingSettings = BoostingSettings(),
+    candidates: Mapping[str, BoostingSettings] | None = None,
+) -> DataFrame:
+    """Boost several candidates on one split of the encoded form, and keep the best by validation AUC.
+
+    By default they are the :func:`tuning_candidates` of ``settings``; all share their scans. Writes
+    ``candidates.json``, ``learning_curves`` and the chosen ``model.json``. Returns each candidate's
+    probability for every labelled applicant.
+    """
+    outputs = Outputs(spark, out_dir, "booster_tuning")
+    candidates = dict(sorted((candidates or tuning_candidates(settings)).items()))
+    applications = Applications.load(spark, data_dir)
+    filled = fill_forms(applications)
+    encoder = fit_tree_encoder(filled)
+    examples = _validation_split(encoder.transform(filled.train))
+    runs = [BoostingRun(own, f"NOT {_IS_VALIDATION}", _IS_VALIDATION) for own in candidates.values()]
+    models, curves = (dict(zip(candidates, parts)) for parts in zip(*boost_together(examples, runs)))
+    chosen = max(curves, key=lambda name: curves[name].best_auc or 0)
+
+    outputs.write_json("candidates", {name: asdict(own) for name, own in candidates.items()})
+    by_round = {name: curve.to_frame(spark) for name, curve in curves.items()}
+    outputs.table("learning_curves", stack_tables(by_round, "candidate"))
+    fills = _gap_codes(applications.train, columns_between(applications.train, *FORM_RANGE))
+    _store(outputs, Scorer(fills, models[chosen], encoder), applications.train)
+
+    def report(name: str) -> DataFrame:
+        return score_packed(models[name], examples.rows).selectExpr(
+            "* EXCEPT (predicted)",
+            f"{curves[name].best} AS best_round",
+            f"double({literal(curves[name].best_auc)}) AS valid_auc",
+            f"{literal(name == chosen)} AS chosen",
+        )
+
+    return stack_tables({name: report(name) for name in candidates}, "candidate")
+
+
 def history_boosted_scoring(
     spark: SparkSession,
     data_dir: str,
@@ -174,7 +256,7 @@ def history_boosted_scoring(
     Writes ``model.json``, ``rollups.json``, and ``predictions.csv`` for the unlabelled applicants.
     """
     outputs = Outputs(spark, out_dir, "history_boosted_scoring")
-    tables = load_tables(spark, data_dir, [TRAIN, TEST, *APPLICANT_HISTORY])
+    tables = load_extract(spark, data_dir, [TRAIN, TEST, *APPLICANT_HISTORY])
     rollups = fit_history_rollups(tables)
     enriched, _ = add_all_features(Applications.among(tables).stacked(), tables, rollups)
     features = numeric_features(enriched)
@@ -182,11 +264,11 @@ def history_boosted_scoring(
     everyone = assign_subsets(filled, HOLDOUT_SHARE, VALIDATION_SEED, held_out="valid")
     examples = TrainingSet.of(everyone, APPLICANT, features, LABEL, [ORIGIN, "subset"])
     model, _ = train_boosted_early_stop(
-        examples.where("subset != 'scoring'"), "subset = 'valid'", settings, watch_train=False
+        examples.where("subset != 'scoring'"), _IS_VALIDATION, settings, watch_train=False
     )
     scored = checkpoint(score_packed(model, examples.rows))
 
     outputs.write_json(ROLLUPS, {name: asdict(rollup) for name, rollup in rollups.items()})
-    outputs.write_json(MODEL, Scorer(_gap_codes(enriched, features), model).to_dict())
-    _write_predictions(outputs, prediction_table(scored.where("subset = 'scoring'")))
+    _store(outputs, Scorer(_gap_codes(enriched, features), model), *tables.values())
+    write_predictions(outputs, prediction_table(scored.where("subset = 'scoring'")))
     return scored.select(ORIGIN, APPLICANT, LABEL, "subset", "probability")

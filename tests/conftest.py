@@ -38,6 +38,11 @@ def small_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def medium_dir(data_root) -> str:
+    return str(data_root / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tiny_dir, tmp_path_factory) -> str:
     return extracts.write_awkward(tiny_dir, tmp_path_factory.mktemp("awkward"))

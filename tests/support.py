@@ -33,6 +33,13 @@ def by_applicant(table: DataFrame | pd.DataFrame) -> pd.DataFrame:
     return rows.set_index(APPLICANT, verify_integrity=True).sort_index()
 
 
+def read_predictions(folder: Path, name: str = "predictions") -> pd.DataFrame:
+    parts = (pd.read_csv(f, float_precision="round_trip") for f in folder.glob(f"{name}.csv/*.csv"))
+    predictions = pd.concat([part for part in parts if len(part)])
+    assert list(predictions.columns) == ["SK_ID_CURR", "TARGET"]
+    return by_applicant(predictions.rename(columns=str.lower))
+
+
 def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from scorekit.models.boosting import BoostingSettings
-from scorekit.models.logistic import train_logistic
+from scorekit.models.logistic import train_logistic_subsets
 from scorekit.operators.sampling import stratified_folds
 from scorekit.plans import classifiers, cleaning, comparison, evaluation, scoring
 from scorekit.plans.lending import APPLICANT, APPLICANT_HISTORY, LABEL, TEST, TRAIN
@@ -16,19 +16,12 @@ from scorekit.plans.lending_sql import FORM_NUMBERS, numbers
 from scorekit.sources.outputs import Outputs
 from scorekit.sources.tables import load_tables
 from tests.brute_force import balanced_logistic, pairwise_auc
-from tests.support import assert_same_rows, by_applicant, frame_of, read_pandas
+from tests.support import assert_same_rows, by_applicant, frame_of, read_pandas, read_predictions
 
 # The same algorithm as the default settings, in far fewer trees.
 QUICK_BOOSTING = replace(BoostingSettings(), step=0.08, patience=10)
 
 
-def read_predictions(folder) -> pd.DataFrame:
-    parts = (pd.read_csv(f, float_precision="round_trip") for f in folder.glob("predictions.csv/*.csv"))
-    predictions = pd.concat([part for part in parts if len(part)])
-    assert list(predictions.columns) == ["SK_ID_CURR", "TARGET"]
-    return by_applicant(predictions.rename(columns=str.lower))
-
-
 def auc_of(scored: pd.DataFrame) -> float:
     return pairwise_auc(scored["probability"], scored[LABEL])
 
@@ -264,5 +257,5 @@ def test_compared_accuracies_are_those_of_models_that_never_saw_the_rows(spark):
             expected[dataset, fold] = accuracy(folds.index[folds != fold], folds.index[folds == fold])
 
     inputs = comparison.ModelInputs(matrices, {"a": "a", "b": "b"})
-    report = comparison.compare_models(inputs, {"logistic": train_logistic}).collect()
-    assert {(row.dataset, row.fold): row.accuracy for row in report} == pytest.approx(expected)
+    report, _ = comparison.compare_models(inputs, {"logistic": train_logistic_subsets})
+    assert {(row.dataset, row.fold): row.accuracy for row in report.collect()} == pytest.approx(expected)
