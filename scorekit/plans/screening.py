@@ -73,10 +73,14 @@ def fallback_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     return binning.fallback_bins(_form_histogram(spark, data_dir))
 
 
+def form_bins(train: DataFrame) -> DataFrame:
+    """The bin table of every column of the labelled applications but the key and the label."""
+    return evidence.woe_table(train, _attributes(train), LABEL)
+
+
 def woe_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the bins, counts, weight of evidence and information value of every applicant column."""
-    train = load_table(spark, data_dir, TRAIN)
-    return evidence.woe_table(train, _attributes(train), LABEL)
+    return form_bins(load_table(spark, data_dir, TRAIN))
 
 
 def iv_summary(spark: SparkSession, data_dir: str) -> DataFrame:

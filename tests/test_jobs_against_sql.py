@@ -15,6 +15,8 @@ from scorekit.plans import (
     ingestion_sql,
     profiles,
     profiles_sql,
+    scorecard,
+    scorecard_sql,
     screening,
     screening_sql,
 )
@@ -67,6 +69,7 @@ EXPECTED = {
     screening.feature_iv_screen: screening_sql.FEATURE_IV_SCREEN_SQL,
     screening.woe_discrete: screening_sql.WOE_DISCRETE_SQL,
     screening.history_count_iv: screening_sql.HISTORY_COUNT_IV_SQL,
+    scorecard.delivery_drift: scorecard_sql.DELIVERY_DRIFT_SQL,
     cleaning.null_employment_sentinel: cleaning_sql.NULL_EMPLOYMENT_SENTINEL_SQL,
     cleaning.exclude_listed_applicants: cleaning_sql.EXCLUDE_LISTED_APPLICANTS_SQL,
     cleaning.mean_impute: cleaning_sql.MEAN_IMPUTE_SQL,
