@@ -1,9 +1,12 @@
-"""Run one of the lender's jobs on a folder of tables."""
+"""Run a job on a folder of tables."""
 
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import is_dataclass, replace
+from types import ModuleType
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +19,7 @@ from scorekit.plans import (
     features,
     ingestion,
     profiles,
+    scorecard,
     scoring,
     screening,
 )
@@ -32,6 +36,7 @@ _JOB_MODULES = (
     classifiers,
     comparison,
     scoring,
+    scorecard,
     streams,
 )
 
@@ -40,35 +45,71 @@ _OPTIONS = {
     "data_dir": ("--data", "the folder that holds the tables, as Parquet or CSV"),
     "model_dir": ("--model", "the output folder of the job that stored the model"),
     "delivery": ("--delivery", "a name that identifies this delivery"),
+    "table": ("--table", "the name of the table of delivered applicants"),
+    "tokenizer_dir": ("--tokenizers", "the folder of tokenizer files"),
     "out_dir": ("--out", "the folder for the job's outputs"),
 }
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
+def find_jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the job modules that starts with ``(spark, data_dir)``."""
     return {
         name: function
-        for module in _JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
+        and function.__module__ == module.__name__
         and not name.startswith("_")
         and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def _add_settings(command: argparse.ArgumentParser, settings: Any) -> None:
+    """An option for every field of a settings object, and of those within it."""
+    group = command.add_argument_group(type(settings).__name__, inspect.getdoc(settings))
+    for name, value in vars(settings).items():
+        if is_dataclass(value):
+            _add_settings(command, value)
+        else:
+            kind = {"action": argparse.BooleanOptionalAction} if isinstance(value, bool) else {"type": type(value)}
+            group.add_argument(f"--{name.replace('_', '-')}", default=value, help=f"default: {value}", **kind)
+
+
+def _settings_from(defaults: Any, options: Mapping[str, Any]) -> Any:
+    chosen = {
+        name: _settings_from(value, options) if is_dataclass(value) else options[name]
+        for name, value in vars(defaults).items()
+    }
+    return replace(defaults, **chosen)
+
+
+def job_arguments(options: Mapping[str, Any]) -> dict[str, Any]:
+    """The arguments for the chosen job, from the parsed command line."""
+    arguments = {}
+    for name, parameter in inspect.signature(options["job"]).parameters.items():
+        if is_dataclass(parameter.default):
+            arguments[name] = _settings_from(parameter.default, options)
+        elif options.get(name) is not None:
+            arguments[name] = options[name]
+    return arguments
+
+
+def build_parser(modules: Sequence[ModuleType] = _JOB_MODULES) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="scorekit", description=__doc__)
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in find_jobs().items():
+    for name, job in find_jobs(modules).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
+        command.formatter_class = argparse.RawDescriptionHelpFormatter
         command.set_defaults(job=job)
         for parameter in inspect.signature(job).parameters.values():
             if parameter.name in _OPTIONS:
                 flag, text = _OPTIONS[parameter.name]
                 required = parameter.default is parameter.empty
                 command.add_argument(flag, dest=parameter.name, required=required, help=text)
+            elif is_dataclass(parameter.default):
+                _add_settings(command, parameter.default)
         command.add_argument("--result", help="write the returned rows to this new Parquet folder")
         command.add_argument("--show", type=int, default=50, help="else print this many of them")
     return parser
@@ -83,9 +124,10 @@ def _session(name: str) -> SparkSession:
     return spark
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(build_parser().parse_args(argv))
-    job, result_dir, n_shown = (arguments.pop(name) for name in ("job", "result", "show"))
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES) -> None:
+    options = vars(build_parser(modules).parse_args(argv))
+    job, result_dir, n_shown = (options[name] for name in ("job", "result", "show"))
+    arguments = job_arguments(options)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("scorekit").setLevel(logging.INFO)
     result = job(_session(f"scorekit {job.__name__}"), **arguments)

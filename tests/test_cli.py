@@ -4,6 +4,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from scorekit import cli
+from scorekit.models.boosting import BoostingSettings
+from scorekit.models.splits import TreeSettings
+from scorekit.plans.comparison import Preparation
 
 
 def test_a_job_writes_its_outputs_and_its_result(spark, tiny_dir, tmp_path):
@@ -25,6 +28,17 @@ def test_a_report_is_printed(spark, tiny_dir, capsys):
     assert "imbalance_ratio" in capsys.readouterr().out
 
 
+def test_every_setting_of_a_job_is_an_option():
+    def arguments(command: str) -> dict:
+        return cli.job_arguments(vars(cli.build_parser().parse_args(command.split())))
+
+    tuned = BoostingSettings(positive_weight=2.5, balance_classes=True, tree=TreeSettings(leaf_l1_penalty=3))
+    command = "booster_tuning --data here --positive-weight 2.5 --balance-classes --leaf-l1-penalty 3"
+    assert arguments(command) == {"data_dir": "here", "settings": tuned}
+    choices = arguments("main_job_scoring --data here --iv-threshold 0.1 --no-remove-outliers")["choices"]
+    assert choices == Preparation(iv_threshold=0.1, remove_outliers=False)
+
+
 def test_a_job_asks_for_what_it_needs(capsys):
     with pytest.raises(SystemExit):
         cli.main(["score_with_model", "--data", "somewhere"])
