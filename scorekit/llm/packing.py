@@ -8,7 +8,6 @@ rest is the seed of the next sequence, so only the last sequence of a shard has
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import batched, pairwise
 from math import ceil
 
 import numpy as np
@@ -16,15 +15,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from scorekit.llm import ragged
 from scorekit.llm.bm25 import Bm25Index
+from scorekit.llm.encoder import ID_TYPE, TextEncoder
 from scorekit.llm.tasks import Shared, identified
 from scorekit.llm.texts import AT_WHITESPACE_KEEPING_CASE, Texts
-from scorekit.llm.tokens import WordMemo, read_tokenizer
-
-ID_TYPE = np.dtype("<u4")
+from scorekit.llm.tokens import read_tokenizer
 
 _PIECE_FIELDS = ("doc_id", "start", "length", "doc_tokens", "offset")
 _SEQUENCE_FIELDS = (
@@ -33,7 +30,6 @@ _SEQUENCE_FIELDS = (
 
 # What a document takes in its shard besides its text, in bytes.
 _DOCUMENT_OVERHEAD = 256
-_WORDS_PER_CALL = 4096
 
 
 @dataclass(frozen=True)
@@ -50,46 +46,6 @@ class PackingSettings:
     shard_bytes: int = 6 << 20
 
 
-class _Encoder:
-    """A tokenizer that, if it ignores white space, encodes each distinct word only once."""
-
-    def __init__(self, tokenizer_json: str):
-        self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        probe = f"It's one, 2{string.whitespace}of the  three."
-        self._by_word = self._encode_text(probe) == b"".join(self._encode_words(probe.split()))
-        self._memo = WordMemo()
-
-    def _encode_text(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes()
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        encoded = []
-        for group in batched(words, _WORDS_PER_CALL):
-            encoding = self._tokenizer.encode(group, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, ID_TYPE).tobytes()
-            bounds = ID_TYPE.itemsize * np.searchsorted(encoding.word_ids, np.arange(len(group) + 1))
-            encoded += [ids[start:stop] for start, stop in pairwise(bounds.tolist())]
-        return encoded
-
-    def encode(
-        self, texts: Texts, vocabulary: pa.Array, words: np.ndarray, word_offsets: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts and their offsets. ``words`` are the texts as places in ``vocabulary``."""
-        if not self._by_word:
-            return _flatten([self._encode_text(text) for text in texts.to_arrow().to_pylist()])
-        distinct = vocabulary.to_numpy(zero_copy_only=False).tolist()
-        ids, offsets = _flatten(self._memo.look_up(distinct, self._encode_words))
-        lengths = np.diff(offsets)[words]
-        return ids[ragged.ranges(offsets[words], lengths)], ragged.offsets_of(lengths)[word_offsets]
-
-
-def _flatten(encoded: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // ID_TYPE.itemsize
-    return np.frombuffer(b"".join(encoded), ID_TYPE), ragged.offsets_of(lengths)
-
-
 def pack_sequences(docs: DataFrame, tokenizer_path: str, settings: PackingSettings) -> DataFrame:
     """One row per sequence: a unique ``sequence_id``, its padded ``ids``, and the ``pieces`` in them.
 
@@ -101,7 +57,7 @@ def pack_sequences(docs: DataFrame, tokenizer_path: str, settings: PackingSettin
     texts = identified(docs)
     weight = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _DOCUMENT_OVERHEAD)).first()[0]
     n_shards = ceil((weight or 1) / settings.shard_bytes)
-    encoder = Shared(docs.sparkSession, _Encoder(read_tokenizer(docs.sparkSession, tokenizer_path)))
+    encoder = Shared(docs.sparkSession, TextEncoder(read_tokenizer(docs.sparkSession, tokenizer_path)))
 
     def pack(shard: pa.Table) -> pa.Table:
         return _pack_shard(shard, encoder.value, settings)
@@ -117,7 +73,7 @@ def pieces_of(sequences: DataFrame) -> DataFrame:
     return sequences.select("sequence_id", "ids", F.inline("pieces")).withColumn("ids", own_ids)
 
 
-def _pack_shard(shard: pa.Table, encoder: _Encoder, settings: PackingSettings) -> pa.Table:
+def _pack_shard(shard: pa.Table, encoder: TextEncoder, settings: PackingSettings) -> pa.Table:
     shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
     texts = Texts.of(shard["text"])
     words = texts.words(AT_WHITESPACE_KEEPING_CASE)

@@ -25,6 +25,12 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return positions
 
 
+def take(values: np.ndarray, offsets: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The values and offsets of the sequences ``rows``, in that order."""
+    lengths = np.diff(offsets)[rows]
+    return values[ranges(offsets[rows], lengths)], offsets_of(lengths)
+
+
 def sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The total of each sequence; 0 for an empty one."""
     totals = np.zeros((len(offsets) - 1, *values.shape[1:]), values.dtype)

@@ -7,9 +7,10 @@ rank and merges it, in all of them at once. What survives when no pair has a ran
 import json
 import os
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
@@ -19,7 +20,8 @@ from scorekit.llm.tasks import Shared, per_text
 from scorekit.llm.texts import NEWLINE, SPACE, Texts
 from scorekit.runtime.files import SharedPath
 
-_NO_RANK = np.iinfo(np.int32).max
+_NO_RANK = np.iinfo(np.uint32).max
+_SYMBOLS_AT_ONCE = 1 << 16
 
 
 def read_tokenizer(spark: SparkSession, path: str) -> str:
@@ -51,42 +53,46 @@ class WordMemo:
 class MergeTable:
     """The ranked merges of a BPE vocabulary."""
 
-    def __init__(self, vocabulary: dict[str, int], merges: Sequence[Sequence[str]]):
-        pairs = np.array([vocabulary[left] << 32 | vocabulary[right] for left, right in merges], np.int64)
-        order = np.argsort(pairs)
-        # The last entry lies above every pair, so a search never runs off the end.
-        self._pairs = np.append(pairs[order], np.iinfo(np.int64).max)
-        self._ranks = np.append(order, _NO_RANK).astype(np.int32)
-        self._products = np.array([vocabulary[left + right] for left, right in merges], np.int64)
+    def __init__(self, vocabulary: dict[str, int], merges: Sequence[str | Sequence[str]]):
+        pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in merges]
+        self._pairs = pd.Index([vocabulary[left] << 32 | vocabulary[right] for left, right in pairs])
+        self._products = np.array([vocabulary[left + right] for left, right in pairs], np.int32)
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        pairs = left << 32 | right
-        found = np.searchsorted(self._pairs, pairs)
-        return np.where(self._pairs[found] == pairs, self._ranks[found], _NO_RANK)
-
-    def count_survivors(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """How many symbols are left of each non-empty sequence after all its merges."""
-        survivors, active = np.zeros(len(lengths), np.int64), np.arange(len(lengths))
-        symbols = symbols.astype(np.int64)
+        """A pair that is not found is at -1, which is ``_NO_RANK`` once unsigned."""
+        return self._pairs.get_indexer(left.astype(np.int64) << 32 | right).astype(np.uint32)
+
+    def merge(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The symbols that are left of each non-empty sequence after all merges, and their offsets."""
+        nothing = np.zeros(0, np.int32)
+        finished = [(nothing, nothing, nothing)]
+        for rows in ragged.slices(offsets, _SYMBOLS_AT_ONCE):
+            own = symbols[offsets[rows.start] : offsets[rows.stop]].astype(np.int32)
+            lengths = np.diff(offsets[rows.start : rows.stop + 1])
+            finished += self._rounds(np.arange(rows.start, rows.stop), lengths, own)
+        numbers, lengths, survivors = map(np.concatenate, zip(*finished))
+        return ragged.take(survivors, ragged.offsets_of(lengths), np.argsort(numbers))
+
+    def _rounds(self, numbers: np.ndarray, lengths: np.ndarray, symbols: np.ndarray) -> Iterator[tuple]:
+        """After each round, the numbers, lengths and symbols of the sequences that are done."""
         ranks = self._rank(symbols, np.roll(symbols, -1))
-        while len(active):
+        while len(numbers):
             offsets = ragged.offsets_of(lengths)
             ranks[offsets[1:] - 1] = _NO_RANK
             lowest = np.minimum.reduceat(ranks, offsets[:-1])
-            merging = lowest != _NO_RANK
-            survivors[active[~merging]] = lengths[~merging]
+            merging, own_lowest = lowest != _NO_RANK, np.repeat(lowest, lengths)
+            kept = own_lowest != _NO_RANK
+            yield numbers[~merging], lengths[~merging], symbols[~kept]
 
-            kept = np.repeat(merging, lengths)
-            lefts = _without_overlaps(np.flatnonzero(kept & (ranks == np.repeat(lowest, lengths))))
+            lefts = _without_overlaps(np.flatnonzero(kept & (ranks == own_lowest)))
             symbols[lefts] = self._products[ranks[lefts]]
             kept[lefts + 1] = False
             places = ragged.offsets_of(kept)
             symbols, ranks = symbols[kept], ranks[kept]
-            active, lengths = active[merging], np.diff(places[offsets])[merging]
+            numbers, lengths = numbers[merging], np.diff(places[offsets])[merging]
 
             changed = np.concatenate([places[lefts] - 1, places[lefts]])
             ranks[changed] = self._rank(symbols[changed], symbols.take(changed + 1, mode="wrap"))
-        return survivors
 
 
 def _without_overlaps(lefts: np.ndarray) -> np.ndarray:
@@ -118,8 +124,8 @@ class TokenCounter:
     def __init__(self, tokenizer_json: str):
         definition = json.loads(tokenizer_json)
         _require_plain_byte_level(definition)
-        vocabulary, merges = definition["model"]["vocab"], definition["model"]["merges"]
-        self._merges = MergeTable(vocabulary, [m.split(" ") if isinstance(m, str) else m for m in merges])
+        vocabulary = definition["model"]["vocab"]
+        self._merges = MergeTable(vocabulary, definition["model"]["merges"])
         alphabet = ByteLevel.alphabet()
         self._byte_symbols = np.zeros(ord(max(alphabet)) + 1, np.int32)
         self._byte_symbols[list(map(ord, alphabet))] = [vocabulary[letter] for letter in alphabet]
@@ -143,8 +149,8 @@ class TokenCounter:
             n_added.append(len(parts) - 1)
         letters = np.frombuffer("".join(pre_tokens).encode("utf-16-le"), "<u2")
         lengths = np.fromiter(map(len, pre_tokens), np.int64, len(pre_tokens))
-        survivors = self._merges.count_survivors(self._byte_symbols[letters], lengths)
-        return (ragged.sums(survivors, np.array(offsets)) + n_added).tolist()
+        _, survivors_before = self._merges.merge(self._byte_symbols[letters], ragged.offsets_of(lengths))
+        return (np.diff(survivors_before[offsets]) + n_added).tolist()
 
 
 def _require_plain_byte_level(definition: dict) -> None:

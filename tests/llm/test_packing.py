@@ -2,20 +2,46 @@ import random
 from collections import Counter, defaultdict
 from dataclasses import replace
 from math import log
+from pathlib import Path
 
 import numpy as np
 import pytest
+from hypothesis import example, given, settings
+from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from scorekit.llm import ragged
 from scorekit.llm.bm25 import Bm25Index
+from scorekit.llm.encoder import ID_TYPE, TextEncoder
 from scorekit.llm.jobs import COUNTING_TOKENIZER, PACKING_TOKENIZER, tokenizer_path
-from scorekit.llm.packing import ID_TYPE, PackingSettings, pack_sequences, pieces_of
+from scorekit.llm.packing import PackingSettings, pack_sequences, pieces_of
+from scorekit.llm.texts import AT_WHITESPACE_KEEPING_CASE, Texts
 from tests.llm.corpora import ODD_TEXTS, by_id, corpus, prose, with_clashing_columns
 
 SMALL = PackingSettings(end_id=1, pad_id=7, window=128, shard_bytes=30_000)
 
 
+@pytest.fixture(scope="module")
+def tokenizer_json() -> str:
+    return Path(tokenizer_path(PACKING_TOKENIZER)).read_text()
+
+
+def test_the_encoders_shortcuts_give_the_ids_of_the_library(tokenizer_json):
+    encoder, tokenizer = TextEncoder(tokenizer_json), Tokenizer.from_str(tokenizer_json)
+    fragments = st.sampled_from([*"aeEÉßÿ×1.=' \n\u0301\u0338\u00a0", "'s", "the", "<|endoftext|>"])
+
+    @given(st.lists(st.text() | st.lists(fragments, max_size=20).map("".join), min_size=1, max_size=5))
+    @example([f"{chr(code)} a{chr(code)} a{chr(code)}b" for code in range(0x250)])
+    @settings(deadline=None, max_examples=300)
+    def check(strings):
+        texts = Texts.of(strings)
+        words = texts.words(AT_WHITESPACE_KEEPING_CASE)
+        found = ragged.to_lists(*encoder.encode(texts, *words.distinct(), words.offsets))
+        assert found.to_pylist() == [tokenizer.encode(text, add_special_tokens=False).ids for text in strings]
+
+    check()
+
+
 @pytest.mark.parametrize("tokenizer_name", [PACKING_TOKENIZER, COUNTING_TOKENIZER])
 def test_the_pieces_give_back_every_documents_ids(spark, tokenizer_name):
     path = tokenizer_path(tokenizer_name)
