@@ -20,7 +20,7 @@ from scorekit.llm.texts import Texts
 _PADDING = 256
 
 # So many chunks are convolved at once, which keeps their activations in the processor's cache.
-_CHUNKS_AT_ONCE = 24
+_CHUNKS_AT_ONCE = 48
 
 Parameters = dict[str, np.ndarray]
 
@@ -128,8 +128,8 @@ class QualityClassifier:
         filters = self.parameters["filters"]
         embedded = self.parameters["embeddings"].take(chunks, axis=0).reshape(len(chunks), -1)
         windows = sliding_window_view(embedded, len(filters), axis=1)[:, :: self.settings.dimensions]
-        stacked = np.ascontiguousarray(windows.transpose(1, 0, 2)).reshape(-1, len(filters))
-        return (stacked @ filters).reshape(-1, len(chunks), self.settings.filters)
+        # One small product per position needs no copy, and stays too small for BLAS to start threads.
+        return windows.transpose(1, 0, 2) @ filters
 
     def _head(self, pooled: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The description of each chunk, their summary for each text, and its probability."""
