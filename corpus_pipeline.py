@@ -1,7 +1,8 @@
 """From a raw corpus to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)``: the documents that its predecessor kept, and the folder
-of input tables. All but the last return the columns that they were given.
+of input tables. All but the last return the columns that they were given, whatever those are called.
+Every stage reads whole texts, and turns an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,20 +19,28 @@ from scorekit.sources.tables import load_table
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose language is rejected. If none has a ``lang`` to learn from, all stay."""
+    """Drop the documents whose language is rejected, as that of a null text or one without letters is.
+
+    Each row is judged by its text alone, so repeated rows fare alike. If no row has a ``lang`` to
+    learn from, all stay.
+    """
     model = LanguageIdentifier.fit(docs)
     return docs.where(model.prediction(spark)["accepted"]) if model.languages else docs
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group that is linked by 80% of its five-word shingles."""
+    """Keep the smallest id of each group that is linked by 80% of its five-word shingles.
+
+    Null and empty texts and rows without an id all stay. Of rows that share an id, one does.
+    """
     return drop_near_duplicates(docs, width=5, threshold=0.8)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out lines and passages that stand earlier, and drop a document that nothing is left of.
 
-    ``n_chars``, if there is such a column, is brought up to date where the text has changed.
+    ``n_chars``, if there is such a column, is brought up to date where the text has changed. Null and
+    empty texts and rows without an id stay as they are, and repeated rows fare alike.
     """
     cuts = "removed" + "_" * max(map(len, docs.columns))
     was_cut = F.size(cuts) > 0
@@ -43,12 +52,19 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the table ``benchmark``."""
+    """Drop the documents that contain an item of the table ``benchmark``.
+
+    All rows with such a document's id go. Null and empty texts and rows without an id stay.
+    """
     return drop_contaminated(docs, load_table(spark, sf_dir, "benchmark"))
 
 
 def pack_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every document, as pieces with their places in sequences of 2048."""
+    """The token ids of every document, as pieces with their places in sequences of 2048.
+
+    A null or empty text is just its end id. A repeated row is packed each time, and a row without an
+    id is left out.
+    """
     pieces = pieces_of(pack_sequences(docs, tokenizer_path(PACKING_TOKENIZER), PACKING))
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
