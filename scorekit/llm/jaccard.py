@@ -169,7 +169,8 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
 def _with_leaders(rows: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` another document has too, with the smallest such id as ``leader``."""
     ids = rows.groupBy(key).agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
-    return rows.join(broadcast_if_small(ids.where("leader < last").drop("last")), key)
+    # Shared keys grow with the corpus, so they are never broadcast. Once stored, a hot one can be split.
+    return rows.join(checkpoint(ids.where("leader < last").drop("last")).hint("merge"), key)
 
 
 def _cells(sets: DataFrame) -> DataFrame:
