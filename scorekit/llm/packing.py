@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from scorekit.llm import ragged
 from scorekit.llm.bm25 import Bm25Index
 from scorekit.llm.encoder import ID_TYPE, TextEncoder
-from scorekit.llm.tasks import Shared, identified
+from scorekit.llm.tasks import Shared, identified, release_memory
 from scorekit.llm.texts import AT_WHITESPACE_KEEPING_CASE, Texts
 from scorekit.llm.tokens import read_tokenizer
 
@@ -60,7 +60,9 @@ def pack_sequences(docs: DataFrame, tokenizer_path: str, settings: PackingSettin
     encoder = Shared(docs.sparkSession, TextEncoder(read_tokenizer(docs.sparkSession, tokenizer_path)))
 
     def pack(shard: pa.Table) -> pa.Table:
-        return _pack_shard(shard, encoder.value, settings)
+        sequences = _pack_shard(shard, encoder.value, settings)
+        release_memory()
+        return sequences
 
     shards = texts.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(n_shards))).groupBy("shard")
     return shards.applyInArrow(pack, _SEQUENCE_FIELDS)

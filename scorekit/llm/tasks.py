@@ -1,5 +1,6 @@
 """Running array code over a column of texts inside Spark tasks, a bounded batch at a time."""
 
+import gc
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from typing import Any
@@ -18,6 +19,9 @@ from scorekit.llm.texts import Texts
 # The text that array code sees at once. Its temporary arrays take up to 30 times as much.
 BATCH_BYTES = 2 << 20
 
+TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_TRANSFER_BYTES = 7 << 20
+
 Columns = Mapping[str, Any]
 
 
@@ -31,10 +35,26 @@ class Shared[Value]:
     def value(self) -> Value:
         cell = self._broadcast.value
         if "value" not in cell:
+            # The models of earlier jobs linger in the worker until their cycles are collected.
+            gc.collect()
             cell["value"] = pickle.loads(cell.pop("packed"))
         return cell["value"]
 
 
+def limit_transfers(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python a few megabytes at a time, unless the session has chosen.
+
+    Its default of 64 MB is held several times over, on both sides and outside the executor's heap.
+    """
+    if spark.conf.get(TRANSFER_SETTING, None) is None:
+        spark.conf.set(TRANSFER_SETTING, _TRANSFER_BYTES)
+
+
+def release_memory() -> None:
+    """Return what Arrow has freed to the system. A worker outlives its task, and would hoard it."""
+    pa.default_memory_pool().release_unused()
+
+
 def valid_text(text: str | Column = "text") -> Column:
     return F.make_valid_utf8((F.col(text) if isinstance(text, str) else text).cast("string"))
 
@@ -51,12 +71,14 @@ def arrow_schema(ddl: str) -> pa.Schema:
 
 def per_text(function: Callable[[Texts], Columns], fields: str, text: str | Column = "text") -> Column:
     """A struct of ``fields``, which ``function`` gives for every text of a batch."""
+    limit_transfers(SparkSession.active())
     schema = arrow_schema(fields)
 
     def on_column(column: pa.Array) -> pa.Array:
         texts = Texts.of(column)
         parts = (function(texts[rows]) for rows in ragged.slices(texts.offsets, BATCH_BYTES))
         structs = [pa.record_batch(part, schema=schema).to_struct_array() for part in parts]
+        release_memory()
         return pa.chunked_array(structs, pa.struct(schema)).combine_chunks()
 
     return F.arrow_udf(on_column, StructType.fromDDL(fields))(valid_text(text))
@@ -66,6 +88,7 @@ def scan_texts(
     docs: DataFrame, function: Callable[[Iterator[tuple[np.ndarray, Texts]]], Iterable[Columns]], fields: str
 ) -> DataFrame:
     """The rows that ``function`` yields from one task's batches of ids and texts."""
+    limit_transfers(docs.sparkSession)
     schema = arrow_schema(fields)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, Texts]]:
@@ -77,6 +100,7 @@ def scan_texts(
     def on_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in function(cut(batches)):
             yield pa.record_batch(columns, schema=schema)
+        release_memory()
 
     return identified(docs).mapInArrow(on_batches, fields)
 

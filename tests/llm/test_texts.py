@@ -4,9 +4,10 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from scorekit.llm import ragged
-from scorekit.llm.tasks import BATCH_BYTES, per_text
+from scorekit.llm.tasks import BATCH_BYTES, TRANSFER_SETTING, limit_transfers, per_text
 from scorekit.llm.texts import Texts
 from tests.llm.corpora import ODD_TEXTS, by_id, corpus, words_of
+from tests.support import session_settings
 
 any_texts = st.lists(st.none() | st.text("aAb é\n\t\x00", max_size=40), max_size=8)
 
@@ -51,6 +52,13 @@ def test_texts_longer_than_a_batch_arrive_whole_and_in_order(spark):
     assert [row["n"] for row in by_id(docs.select("doc_id", measured["n"].alias("n")))] == lengths
 
 
+def test_a_sessions_own_transfer_size_is_respected(spark):
+    with session_settings(spark, {TRANSFER_SETTING: "123456"}):
+        chosen = spark.conf.get(TRANSFER_SETTING)
+        limit_transfers(spark)
+        assert spark.conf.get(TRANSFER_SETTING) == chosen
+
+
 def test_invalid_utf8_reads_as_the_replacement_character(spark):
     # The byte FF is put in on purpose.
     docs = spark.sql("SELECT CAST(X'61FF62' AS STRING) AS text")
