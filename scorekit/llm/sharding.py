@@ -4,10 +4,12 @@ A key's shard follows from the key and the number of shards, with no table to lo
 shards are appended, a row either stays where it is or moves to one of the new shards.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scorekit.functions.sql import quote
+from scorekit.functions.sql import quote, quoted
 from scorekit.llm.rows import packed_row, unpack_row
 from scorekit.runtime.workspace import broadcast_if_small
 
@@ -52,15 +54,18 @@ def shard_of(key: Column, n_shards: int) -> Column:
     return jump_hash(F.xxhash64(key.cast("string")), n_shards)
 
 
-def assign_shards(rows: DataFrame, n_shards: int, key: str = "doc_id", section_bits: int = 10) -> DataFrame:
+def assign_shards(
+    rows: DataFrame, n_shards: int, key: str = "doc_id", salt: Sequence[str] = (), section_bits: int = 10
+) -> DataFrame:
     """Add each row's ``shard`` and its ``slot`` there, counted from 0 without gaps.
 
     Slots follow a second hash of the key, which shuffles the shard. They are numbered in
     ``2 ** section_bits`` sections per shard, so no task sorts a whole shard; the slots are the same
     for any number of sections. Rows with equal keys, null included, take adjacent slots of one shard.
+    Where a key has very many rows, name columns that tell them apart as ``salt`` to spread their slots.
     """
     key_column = F.col(quote(key))
-    position = F.xxhash64(key_column.cast("string"), F.lit("slot"))
+    position = F.xxhash64(key_column.cast("string"), F.lit("slot"), *quoted(salt))
     section = F.shiftright(position, 64 - section_bits)
     placed = packed_row(rows, shard=shard_of(key_column, n_shards), section=section, position=position)
     earlier = Window.partitionBy("shard").orderBy("section")
@@ -75,7 +80,7 @@ def assign_shards(rows: DataFrame, n_shards: int, key: str = "doc_id", section_b
     return unpack_row(located, shard=F.col("shard"), slot=slot)
 
 
-def write_shards(rows: DataFrame, path: str, n_shards: int, key: str = "doc_id") -> None:
+def write_shards(rows: DataFrame, path: str, n_shards: int, key: str = "doc_id", salt: Sequence[str] = ()) -> None:
     """Write the rows and their slots as Parquet, into a new folder with a subfolder for each shard."""
-    assigned = assign_shards(rows, n_shards, key).repartitionByRange("shard", "slot")
+    assigned = assign_shards(rows, n_shards, key, salt).repartitionByRange("shard", "slot")
     assigned.sortWithinPartitions("shard", "slot").write.parquet(path, partitionBy="shard")

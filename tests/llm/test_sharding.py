@@ -40,6 +40,13 @@ def test_slots_have_no_gaps_and_depend_on_the_keys_alone(spark):
     assert not any(word in physical_plan(assigned) for word in ("Python", "Arrow", "SinglePartition"))
 
 
+def test_salt_spreads_a_heavy_key_over_its_shard_and_no_further(spark):
+    rows = spark.range(3000).selectExpr("id", "if(id % 3 = 0, -1, id) AS source")
+    heavy = assign_shards(rows, 2, key="source", salt=["id"]).where("source = -1").toPandas()
+    assert heavy["shard"].nunique() == 1 and heavy["slot"].is_unique
+    assert heavy["slot"].max() - heavy["slot"].min() > 1.5 * len(heavy)
+
+
 def test_null_and_repeated_keys_are_written_with_their_other_columns(spark, tmp_path):
     ids = [None, None, 4, 4, 4, *range(10, 5 + len(ODD_TEXTS))]
     docs = with_clashing_columns(corpus(spark, ODD_TEXTS, ids))
