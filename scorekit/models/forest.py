@@ -39,16 +39,34 @@ def train_forest(
     labelled rows about that many are drawn, by key hash. The rows are then laid out by key, which
     makes the model the same for any input order and any cluster.
     """
-    (counts,) = examples.class_counts(["true"])
-    require_both_classes(counts)
-    if sum(counts) > max_rows:
-        examples = _drawn(examples, counts, max_rows, seed)
-        (counts,) = examples.class_counts(["true"])
-    key, n_partitions = quote(examples.key), partitions_for(sum(counts) * len(examples.feature_names))
-    laid_out = examples.rows.repartition(n_partitions, key).sortWithinPartitions(key)
+    (model,) = train_forest_subsets(examples, ["true"], n_trees, seed, max_rows)
+    return model
+
+
+def train_forest_subsets(
+    examples: TrainingSet, subsets: Sequence[str], n_trees: int = 10, seed: int = 0, max_rows: int = MAX_TRAINING_ROWS
+) -> list[ForestModel]:
+    """:func:`train_forest` on the rows that meet each SQL test, a few at a time."""
+    counted = dict(zip(subsets, examples.class_counts(subsets)))
+
+    def fit(subset: str) -> ForestModel:
+        own, counts = examples.where(subset), counted[subset]
+        require_both_classes(counts)
+        if sum(counts) > max_rows:
+            own = _drawn(own, counts, max_rows, seed)
+            (counts,) = own.class_counts(["true"])
+        return _fit(own, counts, n_trees, seed)
+
+    return map_concurrently(examples.rows.sparkSession, fit, subsets, _FORESTS_AT_ONCE)
+
+
+def _fit(examples: TrainingSet, counts: tuple[int, int], n_trees: int, seed: int) -> ForestModel:
+    key, n_features = quote(examples.key), len(examples.feature_names)
+    laid_out = examples.rows.repartition(partitions_for(sum(counts) * n_features), key).sortWithinPartitions(key)
+    # Without this metadata MLlib runs jobs to find the numbers of features and classes.
     rows = laid_out.select(
-        array_to_vector("features").alias("vector"),
-        F.expr(f"{quote(examples.label)} AS label"),
+        array_to_vector("features").alias("vector", metadata={"ml_attr": {"num_attrs": n_features}}),
+        F.col(quote(examples.label)).alias("label", metadata={"ml_attr": {"type": "binary"}}),
         F.expr(f"{examples.class_weight(*balanced_class_weights(counts))} AS weight"),
     )
     learner = RandomForestClassifier(
@@ -65,12 +83,6 @@ def train_forest(
     return ForestModel(examples.feature_names, forest)
 
 
-def train_forest_subsets(examples: TrainingSet, subsets: Sequence[str]) -> list[ForestModel]:
-    """:func:`train_forest` on the rows that meet each SQL test, a few at a time."""
-    spark = examples.rows.sparkSession
-    return map_concurrently(spark, train_forest, map(examples.where, subsets), _FORESTS_AT_ONCE)
-
-
 def _drawn(examples: TrainingSet, counts: tuple[int, int], max_rows: int, seed: int) -> TrainingSet:
     """The classes will weigh the same, so each gets half of the rows, or what the other cannot fill."""
     shares = [max(max_rows / 2, max_rows - other) / own for own, other in zip(counts, reversed(counts))]
