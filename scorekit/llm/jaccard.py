@@ -174,11 +174,15 @@ def _with_leaders(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _cells(sets: DataFrame) -> DataFrame:
-    """The ``leader`` of each cell that a set is in. One with too few shared keys is in none."""
+    """The ``leader`` of each cell that a set is in. One with too few shared keys is in none.
+
+    The remaining sets elect their leaders anew, which drops cells of one and merges others.
+    """
     shared = _with_leaders(sets.select("doc_id", F.explode("prefix").alias("key")), "key")
     found = shared.groupBy("doc_id").agg(F.count("*").alias("n_keys"), F.collect_set("leader").alias("leaders"))
     plausible = sets.join(found, "doc_id").where("n_keys >= keys_needed")
-    return plausible.select("doc_id", "n_shingles", F.explode("leaders").alias("leader"))
+    members = checkpoint(plausible.select("doc_id", "n_shingles", F.explode("leaders").alias("cell")))
+    return _with_leaders(members, "cell").drop("cell").distinct()
 
 
 def _labelled(rows: DataFrame, roots: DataFrame) -> DataFrame:
