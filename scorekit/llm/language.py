@@ -24,6 +24,7 @@ UNDETERMINED = "und"
 _SUBWORD_BYTES = (2, 3, 4, 6)
 _N_BYTE_PAIRS = 1 << 16
 _HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_HASHED_AT_ONCE = 1 << 16
 _LONGEST_PASSAGE = 64
 _CALIBRATION_PASSAGES = 4096
 
@@ -51,6 +52,21 @@ class LanguageSettings:
             raise ValueError("bucket_bits must be 16 or more")
 
 
+def _buckets(words: Texts, bucket_bits: int) -> np.ndarray:
+    """A subword starts at each byte of a word, or at the space before it, and stops at its end."""
+    spaced = np.insert(words.data, words.offsets, SPACE)
+    offsets = words.offsets + np.arange(len(words) + 1)
+    room = np.repeat(offsets[1:] + 1, np.diff(offsets)) - np.arange(offsets[-1])
+    following = eight_bytes_from(spaced)[:-1].copy()
+    buckets = np.empty((len(room), len(_SUBWORD_BYTES)), np.int32)
+    buckets[:, 0] = following % _N_BYTE_PAIRS
+    for column, n_bytes in enumerate(_SUBWORD_BYTES[1:], start=1):
+        unused_bits = (64 - 8 * np.minimum(room, n_bytes)).view(np.uint64)
+        subwords = following << unused_bits >> unused_bits
+        buckets[:, column] = subwords * _HASH_MULTIPLIER >> (64 - bucket_bits)
+    return buckets.ravel()
+
+
 @dataclass(frozen=True)
 class _Subwords:
     """The words of some texts, as places in a vocabulary whose entries are lists of buckets."""
@@ -62,21 +78,14 @@ class _Subwords:
 
     @classmethod
     def of(cls, texts: Texts, bucket_bits: int) -> "_Subwords":
-        """A subword starts at each byte of a word, or at the space before it, and stops at its end."""
         words = texts.lower().words(AT_NON_LETTERS)
         distinct, places = words.distinct()
         vocabulary = Texts.of(distinct)
-        spaced = np.insert(vocabulary.data, vocabulary.offsets, SPACE)
-        offsets = vocabulary.offsets + np.arange(len(vocabulary) + 1)
-        room = np.repeat(offsets[1:] + 1, np.diff(offsets)) - np.arange(offsets[-1])
-        following = eight_bytes_from(spaced)[:-1].copy()
-        buckets = np.empty((len(room), len(_SUBWORD_BYTES)), np.int32)
-        buckets[:, 0] = following % _N_BYTE_PAIRS
-        for column, n_bytes in enumerate(_SUBWORD_BYTES[1:], start=1):
-            unused_bits = (64 - 8 * np.minimum(room, n_bytes)).view(np.uint64)
-            subwords = following << unused_bits >> unused_bits
-            buckets[:, column] = subwords * _HASH_MULTIPLIER >> (64 - bucket_bits)
-        return cls(places, words.offsets, buckets.ravel(), offsets * len(_SUBWORD_BYTES))
+        offsets = len(_SUBWORD_BYTES) * (vocabulary.offsets + np.arange(len(vocabulary) + 1))
+        buckets = np.empty(offsets[-1], np.int32)
+        for rows in ragged.slices(vocabulary.offsets, _HASHED_AT_ONCE):
+            buckets[offsets[rows.start] : offsets[rows.stop]] = _buckets(vocabulary[rows], bucket_bits)
+        return cls(places, words.offsets, buckets, offsets)
 
     def byte_pairs(self) -> "_Subwords":
         step = len(_SUBWORD_BYTES)
