@@ -25,6 +25,7 @@ from scorekit.runtime.workspace import ScratchTable
 
 _BATCHES_PER_COUNT = 8
 _EVENTS_AT_ONCE = 2048
+_LOOKUPS_AT_ONCE = 1 << 16
 _CACHE_BITS = 21
 _CACHE_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -69,7 +70,8 @@ class ContextMixingModel:
 
     def predict(self, texts: Texts) -> Columns:
         events, offsets = events_of(texts)
-        bits = ragged.sums(self._cached_costs(events).astype(float), offsets)
+        parts = np.array_split(events, len(events) // _LOOKUPS_AT_ONCE + 1)
+        bits = ragged.sums(np.concatenate(list(map(self._cached_costs, parts)), dtype=float), offsets)
         return {"score": -bits * log10(2), "bits_per_byte": bits / np.diff(offsets)}
 
     def costs(self, events: np.ndarray) -> np.ndarray:
