@@ -6,6 +6,7 @@ other catches a passage pasted into the middle of a line: runs of words picked b
 """
 
 import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import batched
 
@@ -17,7 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from scorekit.llm import ragged
 from scorekit.llm.rows import packed_row, unpack_row
-from scorekit.llm.tasks import Columns, map_texts, valid_text
+from scorekit.llm.tasks import Columns, scan_texts, valid_text
 from scorekit.llm.texts import NEWLINE, Shingles, Texts, Words, scramble
 
 _UNIT_FIELDS = "digest long, doc_id long, checksum long, place int, span long, repeated boolean"
@@ -25,6 +26,10 @@ _CUT_TYPE = pa.struct(
     {"text": pa.string(), "removed": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))}
 )
 
+# A task settles the repeats among so many units, those of about 15 MB of text, before the shuffle.
+_POOLED_UNITS = 1 << 19
+_UNITS_PER_TRANSFER = 1 << 16
+
 
 @dataclass(frozen=True)
 class RepeatSettings:
@@ -54,7 +59,7 @@ def remove_repeats(
     0, with the white space that went with it. A text may end up empty. Null texts and rows without an
     id are left as they are, and a row that is repeated whole fares the same in each copy.
     """
-    units = map_texts(docs, lambda ids, texts: _units(ids, texts, settings), _UNIT_FIELDS)
+    units = scan_texts(docs, lambda batches: marked_units(batches, settings), _UNIT_FIELDS)
     occurrences = Window.partitionBy("digest").orderBy("doc_id", "checksum", "place")
     repeats = units.withColumn("rank", F.rank().over(occurrences)).where("repeated OR rank > 1")
     spans = repeats.groupBy("doc_id", "checksum").agg(F.collect_set("span").alias("spans"))
@@ -67,12 +72,53 @@ def remove_repeats(
     return unpack_row(rows, text=F.coalesce("cut.text", text), **{cuts_column: F.col("cut.removed")})
 
 
-def _units(ids: np.ndarray, texts: Texts, settings: RepeatSettings) -> Columns:
-    """The units of a batch, each with its span of word numbers packed into one long.
+def marked_units(batches: Iterator[tuple[np.ndarray, Texts]], settings: RepeatSettings) -> Iterator[Columns]:
+    """The units of a task's batches of ids and texts.
 
-    A unit that the batch already shows to be a repeat is marked and gets a digest of its own, so a
-    line that a third of all documents share reaches its group only once per batch.
+    A unit that its pool already shows to be ``repeated`` gets a digest of its own. So a line that a
+    third of all documents share reaches its group once per pool, and its copies spread evenly.
     """
+    for pool in _pools(_units(ids, texts, settings) for ids, texts in batches):
+        repeated, is_copy = _rank_pool(pool)
+        for first in range(0, pool.shape[1], _UNITS_PER_TRANSFER):
+            sent = first + np.flatnonzero(~is_copy[first : first + _UNITS_PER_TRANSFER])
+            digests, ids, checksums, places, spans = pool[:, sent]
+            own_digests = scramble(scramble(ids.view(np.uint64)) + (spans ^ checksums).view(np.uint64))
+            yield {
+                "digest": np.where(repeated[sent], own_digests.view(np.int64), digests),
+                "doc_id": ids,
+                "checksum": checksums,
+                "place": places.astype(np.int32),
+                "span": spans,
+                "repeated": repeated[sent],
+            }
+
+
+def _pools(batches: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+    for first in batches:
+        parts = [first]
+        while sum(part.shape[1] for part in parts) < _POOLED_UNITS and (more := next(batches, None)) is not None:
+            parts.append(more)
+        yield np.hstack(parts)
+
+
+def _rank_pool(pool: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether an equal unit ranks before each one, and whether it only doubles that of a repeated row."""
+    by_digest = np.argsort(pool[0])
+    follows = ~ragged.run_starts(pool[0, by_digest])
+    rivals = by_digest[follows | np.roll(follows, -1)]
+    rivals = rivals[np.lexsort(pool[::-1, rivals])]
+    digests, *ranks, spans = pool[:, rivals]
+    new_digest = ragged.run_starts(digests)
+    new_rank = new_digest | np.any(list(map(ragged.run_starts, ranks)), axis=0)
+    repeated, is_copy = np.zeros((2, pool.shape[1]), bool)
+    repeated[rivals] = ~new_digest[new_rank][np.cumsum(new_rank) - 1]
+    is_copy[rivals] = ~(new_rank | ragged.run_starts(spans))
+    return repeated, is_copy
+
+
+def _units(ids: np.ndarray, texts: Texts, settings: RepeatSettings) -> np.ndarray:
+    """A column for each unit of a batch: its digest, its rank in three parts, and its span of words."""
     lowered = texts.lower()
     words = lowered.words()
     hashed = words.hashed()
@@ -91,20 +137,8 @@ def _units(ids: np.ndarray, texts: Texts, settings: RepeatSettings) -> Columns:
 
     checksums = np.array([zlib.crc32(text) for text in np.split(texts.data, texts.offsets[1:-1])])
     # Runs overlap, so they are ranked by their document alone.
-    ranks = np.column_stack([ids[row], checksums[row], np.where(is_line, firsts, 0)])
-    order = np.lexsort([*ranks.T[::-1], digests])
-    digests, ranks, spans = digests[order], ranks[order], (firsts << 32 | stops)[order]
-    leads = ragged.run_starts(digests)
-    repeated = (ranks != ranks[leads][np.cumsum(leads) - 1]).any(axis=1)
-    digests[repeated] += scramble(scramble(ranks[repeated, 0].view(np.uint64)) + spans[repeated].view(np.uint64))
-    return {
-        "digest": digests.view(np.int64),
-        "doc_id": ranks[:, 0],
-        "checksum": ranks[:, 1],
-        "place": ranks[:, 2].astype(np.int32),
-        "span": spans,
-        "repeated": repeated,
-    }
+    places = np.where(is_line, firsts, 0)
+    return np.stack([digests.view(np.int64), ids[row], checksums[row], places, firsts << 32 | stops])
 
 
 def _line_starts(texts: Texts, words: Words) -> np.ndarray:

@@ -1,6 +1,8 @@
+import numpy as np
 import pytest
 
-from scorekit.llm.repeats import RepeatSettings, remove_repeats
+from scorekit.llm.repeats import RepeatSettings, marked_units, remove_repeats
+from scorekit.llm.texts import Texts
 from tests.llm.corpora import ODD_TEXTS, by_id, corpus, prose, shingles_of, with_clashing_columns, words_of
 
 SLACK = RepeatSettings.passage_words - RepeatSettings.run_words
@@ -77,3 +79,16 @@ def test_repeated_rows_fare_alike_and_rows_without_an_id_are_left_alone(spark):
     found = [(row["doc_id"] or 9, row["text"], row["spans"]) for row in by_id(result)]
     expected = [(1, long), (1, long), (2, ""), (2, ""), (2, other), (9, long)]
     assert sorted(found) == [(*row, "spans") for row in expected]
+
+
+@pytest.mark.parametrize(("pooled_units", "earliest"), [(1000, [0]), (40, [40, 20, 0])])
+def test_a_common_line_reaches_its_group_once_per_pool(monkeypatch, pooled_units, earliest):
+    monkeypatch.setattr("scorekit.llm.repeats._POOLED_UNITS", pooled_units)
+    monkeypatch.setattr("scorekit.llm.repeats._UNITS_PER_TRANSFER", 7)
+    each_twice = np.arange(60)[::-1].repeat(2)
+    batches = ((ids, Texts.of([prose(20, 0)] * len(ids))) for ids in np.split(each_twice, 6))
+    parts = list(marked_units(batches, RepeatSettings()))
+    digests, ids, repeated = (np.hstack([part[name] for part in parts]) for name in ("digest", "doc_id", "repeated"))
+    assert sorted(ids) == list(range(60))
+    assert ids[~repeated].tolist() == earliest
+    assert len(set(digests[~repeated])) == 1 and len(set(digests)) == 1 + repeated.sum()
