@@ -16,11 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorekit.functions.sql import quoted
 from scorekit.llm import ragged
+from scorekit.llm.id_lists import IdList
 from scorekit.llm.tasks import Columns, Shared, identified, map_texts, valid_text
 from scorekit.llm.texts import AT_PUNCTUATION, Shingles, Texts, scramble, sorted_sets
-from scorekit.runtime.workspace import broadcast_if_small, checkpoint
+from scorekit.runtime.workspace import checkpoint
 
 _MATCH_FIELDS = "doc_id long, item_id long, shared_shingles long, containment double"
 _FILTER_MASK = (1 << 22) - 1
@@ -201,5 +201,4 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, settings: ContainmentSettings = ContainmentSettings()
 ) -> DataFrame:
     """The rows whose id :func:`find_contamination` does not report. Rows without an id stay."""
-    flagged = broadcast_if_small(find_contamination(docs, benchmark, settings).select("doc_id").distinct())
-    return docs.join(flagged, "doc_id", "left_anti").select(*quoted(docs.columns))
+    return IdList(find_contamination(docs, benchmark, settings).select("doc_id").distinct()).exclude(docs)

@@ -21,9 +21,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorekit.functions.sql import quoted
 from scorekit.llm import ragged
 from scorekit.llm.components import connected_components
+from scorekit.llm.id_lists import IdList
 from scorekit.llm.set_trie import SetTrie
 from scorekit.llm.tasks import Columns, Shared, identified, map_texts, per_text, scan_texts
 from scorekit.llm.texts import Texts, scramble, sorted_sets
@@ -156,14 +156,14 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     Of several rows with the same id only one stays: that with the least text.
     """
     groups = jaccard_components(docs, width, threshold).groupBy("doc_id", "component_id").count()
-    crowded = broadcast_if_small(groups.where("doc_id > component_id OR count > 1"))
-    kept = docs.join(crowded, "doc_id", "left_anti")
-    repeated_ids = crowded.where("doc_id = component_id")
+    crowded = IdList(groups.where("doc_id > component_id OR count > 1"))
+    kept = crowded.exclude(docs)
+    repeated_ids = crowded.rows.where("doc_id = component_id")
     if not repeated_ids.isEmpty():
-        repeated = docs.join(repeated_ids, "doc_id", "left_semi").groupBy("doc_id")
+        repeated = IdList(repeated_ids).keep(docs).groupBy("doc_id")
         least = F.min_by(F.struct("*"), F.struct("text", F.xxhash64(F.to_json(F.struct("*")))))
         kept = kept.unionByName(repeated.agg(least.alias("row")).select("row.*"))
-    return kept.select(*quoted(docs.columns))
+    return kept
 
 
 def _with_leaders(rows: DataFrame, key: str) -> DataFrame:
@@ -258,10 +258,10 @@ class _Join:
             linked = SetTrie(np.frombuffer(b"".join(sets), np.uint64), offsets).link(labels, threshold)
             return pa.table({"label": labels[linked != labels], "linked": linked[linked != labels]})
 
-        tasks = broadcast_if_small(tasks)
-        needed = self.texts.join(tasks, "doc_id", "left_semi")
-        sets = needed.select("doc_id", per_text(to_sets, "tokens binary")["tokens"].alias("tokens"))
-        blocks = sets.join(tasks, "doc_id").drop("doc_id").groupBy("task")
+        members = IdList(tasks)
+        tokens = per_text(to_sets, "tokens binary")["tokens"].alias("tokens")
+        sets = members.keep(self.texts).select("doc_id", tokens)
+        blocks = sets.join(members.rows, "doc_id").drop("doc_id").groupBy("task")
         return blocks.applyInArrow(join_block, "label long, linked long")
 
 

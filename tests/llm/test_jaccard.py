@@ -99,9 +99,12 @@ def test_a_similarity_exactly_at_the_threshold_links(spark):
     assert [row["component_id"] for row in found] == [0, 0, 2, 3]
 
 
-def test_one_row_of_each_group_stays_with_all_its_columns(spark):
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_one_row_of_each_group_stays_with_all_its_columns(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr("scorekit.llm.id_lists.MAX_BROADCAST_ROWS", broadcast_rows)
     a, b = prose(40, 0), prose(40, 1)
-    docs = with_clashing_columns(corpus(spark, [a, a, a, b, b, None, None, a], [5, 3, 3, 8, 8, 1, 2, None]))
+    texts = [a, a, a, b, b, None, None, a, edited(b, [39], "x")]
+    docs = with_clashing_columns(corpus(spark, texts, [5, 3, 3, 8, 8, 1, 2, None, 9]))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     expected = [(1, None), (2, None), (3, a), (8, b), (None, a)]
