@@ -13,6 +13,9 @@ from scorekit.runtime.workspace import broadcast_if_small
 # So many times the wanted rows are considered, since some will be repeats or lack a text.
 _SURPLUS = 4
 
+# A text that would take more than this share of the bytes gets only the room that the others leave.
+_FAIR_SHARE = 1 / 32
+
 
 @dataclass(frozen=True)
 class LabelledSample:
@@ -43,7 +46,7 @@ class LabelledSample:
             .withColumn("place_in_label", F.col("chance") * F.col("label_rows"))
             .where((F.col("size") <= max_bytes) & (F.col("place_in_label") <= _SURPLUS * max_rows))
             .distinct()
-            .orderBy("place_in_label", "digest")
+            .orderBy(F.col("size") > _FAIR_SHARE * max_bytes, "place_in_label", "digest")
             .limit(max_rows)
             .toArrow()
         )
