@@ -64,7 +64,8 @@ def pack_sequences(docs: DataFrame, tokenizer_path: str, settings: PackingSettin
         release_memory()
         return sequences
 
-    shards = texts.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(n_shards))).groupBy("shard")
+    # The text counts too, so that different documents under one id do not overfill a shard.
+    shards = texts.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_shards))).groupBy("shard")
     return shards.applyInArrow(pack, _SEQUENCE_FIELDS)
 
 

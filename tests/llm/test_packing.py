@@ -89,6 +89,13 @@ def test_a_repeated_row_is_packed_each_time_and_one_without_an_id_is_not(spark):
     assert sorted(map(tuple, pieces.select("doc_id", "offset", "length").collect())) == [(4, 0, 3), (4, 3, 3)]
 
 
+def test_documents_that_share_an_id_spread_over_the_shards(spark):
+    docs = corpus(spark, (prose(50, seed) for seed in range(200)), [0] * 200)
+    sequences = pack_sequences(docs, tokenizer_path(PACKING_TOKENIZER), replace(SMALL, shard_bytes=16_000))
+    by_shard = Counter(row.sequence_id >> 32 for row in sequences.collect())
+    assert max(by_shard.values()) < by_shard.total() / 4
+
+
 def test_neighbours_are_the_unused_documents_in_the_order_of_their_bm25_scores():
     draw = random.Random(1)
     docs = [draw.choices(range(60), k=length) for length in draw.sample(range(40), 40)]
