@@ -35,12 +35,12 @@ _UNITS_PER_TRANSFER = 1 << 16
 class RepeatSettings:
     """What counts as a repeat.
 
-    A line needs ``line_words`` words, so that headings and stock phrases stay; 1 takes every line. A
+    Every line that is not blank counts, unless ``line_words`` is raised to spare the shorter ones. A
     passage of ``passage_words`` that an earlier document has is always found. It is matched in runs
     of ``run_words``, so up to the difference may remain of it at either end.
     """
 
-    line_words: int = 20
+    line_words: int = 1
     passage_words: int = 50
     run_words: int = 42
 

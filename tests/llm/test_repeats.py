@@ -19,10 +19,18 @@ def test_the_earliest_of_equal_lines_stays_whatever_their_case_and_spacing(spark
     assert cleaned(docs, RepeatSettings(line_words=1)) == ["été chaud\nb\nc", "x\ny", "z", "", "été chaud !"]
 
 
-def test_short_lines_and_short_quotations_stay_by_default(spark):
+def test_a_repeated_line_goes_however_short_or_rare_it_is(spark):
+    footer, own = prose(9, 0), [prose(30, seed) for seed in range(1, 31)]
+    texts = [f"{text}\n{footer}" for text in own] + ["Menu\nfirst", "second\nmenu"]
+    assert cleaned(corpus(spark, texts).repartition(3)) == [texts[0], *own[1:], "Menu\nfirst", "second"]
+
+
+def test_short_quotations_stay_and_short_lines_only_on_request(spark):
     heading, quotation, line = prose(19, 1), prose(41, 2), prose(20, 3)
     texts = [f"{heading}\n{prose(9, seed)} {quotation} {prose(9, seed + 1)}" for seed in (10, 20)]
-    assert cleaned(corpus(spark, [f"{text}\n{line}" for text in texts])) == [f"{texts[0]}\n{line}", texts[1]]
+    docs = corpus(spark, [f"{text}\n{line}" for text in texts])
+    assert cleaned(docs) == [f"{texts[0]}\n{line}", texts[1].removeprefix(f"{heading}\n")]
+    assert cleaned(docs, RepeatSettings(line_words=20)) == [f"{texts[0]}\n{line}", texts[1]]
 
 
 def test_a_passage_inside_a_line_goes_from_all_but_the_first_document(spark):
@@ -42,7 +50,7 @@ def test_cuts_match_brute_force_on_a_sample_corpus(spark, small_dir):
     for original, row in zip(by_id(docs), by_id(remove_repeats(docs.repartition(3))), strict=True):
         words, repeated, n_read = words_of(original["text"].lower()), set(), 0
         for line in map(tuple, map(words_of, original["text"].lower().split("\n"))):
-            if len(line) >= 20 and line in earlier_lines:
+            if line in earlier_lines:
                 repeated.update(range(n_read, n_read + len(line)))
             earlier_lines.add(line)
             n_read += len(line)
