@@ -1,5 +1,7 @@
 """The BM25 inverted index of one shard, from which documents are taken one by one."""
 
+from dataclasses import dataclass
+
 import numpy as np
 
 from scorekit.llm import ragged
@@ -9,18 +11,38 @@ _K1 = 1.2
 _B = 0.75
 
 
+def rarity(frequency: np.ndarray, n_documents: int) -> np.ndarray:
+    return np.log1p((n_documents - frequency + 0.5) / (frequency + 0.5))
+
+
+def saturation(repeats: np.ndarray, lengths: np.ndarray, mean_length: float) -> np.ndarray:
+    return repeats * (_K1 + 1) / (repeats + _K1 * (1 - _B + _B * lengths / (mean_length or 1)))
+
+
+@dataclass(frozen=True)
+class CorpusStatistics:
+    """The whole corpus as a shard needs it, with the document ``frequency`` of each of the shard's terms."""
+
+    n_documents: int
+    mean_length: float
+    frequency: np.ndarray
+
+
 class Bm25Index:
-    """Postings of the documents ``terms[offsets[i]:offsets[i + 1]]``, whose terms are numbered from 0."""
+    """Postings of the documents ``terms[offsets[i]:offsets[i + 1]]``, whose terms are numbered from 0.
+
+    They are weighted by the statistics of their ``corpus``. Without those, they are the corpus.
+    """
 
-    def __init__(self, terms: np.ndarray, offsets: np.ndarray):
+    def __init__(self, terms: np.ndarray, offsets: np.ndarray, corpus: CorpusStatistics | None = None):
         lengths = np.diff(offsets)
         pairs, repeats = np.unique(terms.astype(np.int64) << 32 | ragged.owners(offsets), return_counts=True)
         term, self._documents = pairs >> 32, pairs & 0xFFFFFFFF
         self._frequency = np.bincount(term)
         self._first_posting = ragged.offsets_of(self._frequency)
-        rarity = np.log1p((len(lengths) - self._frequency + 0.5) / (self._frequency + 0.5))
-        damping = _K1 * (1 - _B + _B * lengths / (lengths.mean() or 1))
-        self._weights = rarity[term] * repeats * (_K1 + 1) / (repeats + damping[self._documents])
+        corpus = corpus or CorpusStatistics(len(lengths), lengths.mean(), self._frequency)
+        saturations = saturation(repeats, lengths[self._documents], corpus.mean_length)
+        self._weights = rarity(corpus.frequency, corpus.n_documents)[term] * saturations
 
         shared = np.flatnonzero(self._frequency[term] > 1)
         by_document = np.sort(self._documents[shared] << 32 | shared)

@@ -1,25 +1,25 @@
 """Packing documents into training sequences beside their lexical neighbours.
 
-Documents are dealt into shards of a bounded size, each with a BM25 index of its own. A seed opens
-a sequence, and its best unused neighbours fill it. The document that overflows is cut, and its
-rest is the seed of the next sequence, so only the last sequence of a shard has padding.
+Related documents are routed to the same shard of a bounded size, whose BM25 index is weighted by the
+statistics of the whole corpus. A seed opens a sequence, and its best unused neighbours in the shard
+fill it. The document that overflows is cut, and its rest is the seed of the next sequence, so only
+the last sequence of a shard has padding.
 """
 
-import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorekit.llm import ragged
-from scorekit.llm.bm25 import Bm25Index
+from scorekit.llm.bm25 import Bm25Index, CorpusStatistics
 from scorekit.llm.encoder import ID_TYPE, TextEncoder
+from scorekit.llm.routing import route
 from scorekit.llm.tasks import Shared, identified, release_memory
+from scorekit.llm.terms import TermCounts, look_up, terms_of
 from scorekit.llm.texts import AT_WHITESPACE_KEEPING_CASE, Texts
 from scorekit.llm.tokens import read_tokenizer
 
@@ -37,6 +37,7 @@ class PackingSettings:
     """Sequences have ``window`` ids. ``end_id`` closes every document and ``pad_id`` fills the rest.
 
     A seed searches with ``query_terms`` of its words, in a shard of about ``shard_bytes`` of text.
+    The frequencies of ``common_terms`` terms are broadcast, and those of all others joined.
     """
 
     end_id: int
@@ -44,6 +45,7 @@ class PackingSettings:
     window: int = 2048
     query_terms: int = 32
     shard_bytes: int = 6 << 20
+    common_terms: int = 1 << 21
 
 
 def pack_sequences(docs: DataFrame, tokenizer_path: str, settings: PackingSettings) -> DataFrame:
@@ -54,19 +56,31 @@ def pack_sequences(docs: DataFrame, tokenizer_path: str, settings: PackingSettin
     just the end id. Rows without an id are left out, and a repeated row is packed each time. The
     result depends on the rows alone, not on their order or partitioning.
     """
-    texts = identified(docs)
-    weight = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _DOCUMENT_OVERHEAD)).first()[0]
-    n_shards = ceil((weight or 1) / settings.shard_bytes)
-    encoder = Shared(docs.sparkSession, TextEncoder(read_tokenizer(docs.sparkSession, tokenizer_path)))
-
-    def pack(shard: pa.Table) -> pa.Table:
-        sequences = _pack_shard(shard, encoder.value, settings)
+    spark = docs.sparkSession
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + _DOCUMENT_OVERHEAD
+    # The text counts too, so that different documents under one id do not overfill a shard.
+    texts = identified(docs).withColumns({"key": F.xxhash64("doc_id", "text"), "size": size})
+    n_documents = texts.count()
+    if not n_documents:
+        return spark.createDataFrame([], _SEQUENCE_FIELDS)
+    counts = TermCounts(texts, n_documents, settings.common_terms)
+    routes, rare_by_shard = route(texts, counts, settings.query_terms, settings.shard_bytes)
+    counts.drop()
+    common, mean_length = counts.common, counts.mean_length
+    encoder = Shared(spark, TextEncoder(read_tokenizer(spark, tokenizer_path)))
+
+    def pack(shard: pa.Table, rare: pa.Table) -> pa.Table:
+        def statistics(terms: np.ndarray) -> CorpusStatistics:
+            frequency = look_up(terms, common.value) + look_up(terms, rare.sort_by("term"))
+            return CorpusStatistics(n_documents, mean_length, np.maximum(frequency, 1))
+
+        sequences = _pack_shard(shard, encoder.value, statistics, settings)
         release_memory()
         return sequences
 
-    # The text counts too, so that different documents under one id do not overfill a shard.
-    shards = texts.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_shards))).groupBy("shard")
-    return shards.applyInArrow(pack, _SEQUENCE_FIELDS)
+    shards = texts.join(routes, "key").select("shard", "doc_id", "text").groupBy("shard")
+    frequencies = rare_by_shard.withColumnRenamed("shard", "wanted_by").groupBy("wanted_by")
+    return shards.cogroup(frequencies).applyInArrow(pack, _SEQUENCE_FIELDS)
 
 
 def pieces_of(sequences: DataFrame) -> DataFrame:
@@ -76,14 +90,19 @@ def pieces_of(sequences: DataFrame) -> DataFrame:
     return sequences.select("sequence_id", "ids", F.inline("pieces")).withColumn("ids", own_ids)
 
 
-def _pack_shard(shard: pa.Table, encoder: TextEncoder, settings: PackingSettings) -> pa.Table:
+def _pack_shard(
+    shard: pa.Table,
+    encoder: TextEncoder,
+    statistics: Callable[[np.ndarray], CorpusStatistics],
+    settings: PackingSettings,
+) -> pa.Table:
     shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
     texts = Texts.of(shard["text"])
     words = texts.words(AT_WHITESPACE_KEEPING_CASE)
     vocabulary, places = words.distinct()
     ids, offsets = encoder.encode(texts, vocabulary, places, words.offsets)
-    terms = pc.utf8_lower(pc.ascii_trim(vocabulary, string.punctuation)).dictionary_encode()
-    index = Bm25Index(terms.indices.to_numpy()[places], words.offsets)
+    terms, numbers = terms_of(vocabulary)
+    index = Bm25Index(numbers[places], words.offsets, statistics(terms))
 
     lengths = np.diff(offsets) + 1
     order = np.fromiter(_packing_order(index, lengths.tolist(), settings), np.int64)

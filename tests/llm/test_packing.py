@@ -16,7 +16,7 @@ from scorekit.llm.encoder import ID_TYPE, TextEncoder
 from scorekit.llm.jobs import COUNTING_TOKENIZER, PACKING_TOKENIZER, tokenizer_path
 from scorekit.llm.packing import PackingSettings, pack_sequences, pieces_of
 from scorekit.llm.texts import AT_WHITESPACE_KEEPING_CASE, Texts
-from tests.llm.corpora import ODD_TEXTS, by_id, corpus, prose, with_clashing_columns
+from tests.llm.corpora import ODD_TEXTS, by_id, corpus, edited, prose, with_clashing_columns
 
 SMALL = PackingSettings(end_id=1, pad_id=7, window=128, shard_bytes=30_000)
 
@@ -83,6 +83,43 @@ def test_documents_on_one_topic_share_their_sequences(spark):
     assert np.mean(np.array(n_topics) == 1) > 0.85
 
 
+def test_near_copies_meet_however_many_shards_there_are(spark):
+    originals = [prose(40, seed) for seed in range(150)]
+    docs = corpus(spark, [*originals, *(edited(text, [3, 30], "x") for text in originals)])
+    sequences = pack_sequences(docs, tokenizer_path(PACKING_TOKENIZER), replace(SMALL, shard_bytes=16_000))
+    shards = {piece.doc_id: piece.sequence_id >> 32 for piece in pieces_of(sequences).collect()}
+    n_shards = len(set(shards.values()))
+    assert n_shards >= 10
+    assert sum(shards[i] != shards[i + 150] for i in range(150)) < n_shards
+
+
+def test_a_shard_ranks_by_the_whole_corpus_however_many_terms_are_broadcast(spark):
+    draw, vocabulary = random.Random(2), sorted(set(prose(400, 0).split()))
+    docs = [draw.choices(vocabulary, k=length) for length in draw.sample(range(5, 125), 120)]
+    holders, mean_length = Counter(term for doc in docs for term in set(doc)), np.mean(list(map(len, docs)))
+
+    def score(seed: list[str], doc: list[str]) -> float:
+        damping = 1.2 * (0.25 + 0.75 * len(doc) / mean_length)
+        rarity = {term: log(1 + (len(docs) - holders[term] + 0.5) / (holders[term] + 0.5)) for term in seed}
+        return sum(rarity[term] * 2.2 * doc.count(term) / (doc.count(term) + damping) for term in rarity)
+
+    frame, path = corpus(spark, map(" ".join, docs)), tokenizer_path(PACKING_TOKENIZER)
+    one_per_shard = replace(SMALL, window=1 << 15, query_terms=200, shard_bytes=16_000)
+    broadcast, joined = (
+        by_id(pack_sequences(frame, path, replace(one_per_shard, common_terms=n)), "sequence_id") for n in (1000, 50)
+    )
+    assert broadcast == joined and len(joined) > 3
+    for sequence in joined:
+        seed, *others = (docs[piece["doc_id"]] for piece in sequence["pieces"])
+        scores = [score(seed, doc) for doc in others]
+        assert scores == pytest.approx(sorted(scores, reverse=True))
+
+
+def test_texts_without_any_word_are_packed(spark):
+    pieces = pieces_of(pack_sequences(corpus(spark, [None, ""]), tokenizer_path(PACKING_TOKENIZER), SMALL))
+    assert [(piece["doc_id"], piece["length"]) for piece in by_id(pieces)] == [(0, 1), (1, 1)]
+
+
 def test_a_repeated_row_is_packed_each_time_and_one_without_an_id_is_not(spark):
     docs = corpus(spark, ["a b", "a b", "c"], [4, 4, None])
     pieces = pieces_of(pack_sequences(docs, tokenizer_path(PACKING_TOKENIZER), SMALL))
