@@ -36,8 +36,8 @@ class RepeatSettings:
     """What counts as a repeat.
 
     Every line that is not blank counts, unless ``line_words`` is raised to spare the shorter ones. A
-    passage of ``passage_words`` that an earlier document has is always found. It is matched in runs
-    of ``run_words``, so up to the difference may remain of it at either end.
+    passage of ``passage_words`` that stands earlier, in its own document or another, is always found. It
+    is matched in runs of ``run_words``, so up to the difference may remain of it at either end.
     """
 
     line_words: int = 1
@@ -54,7 +54,7 @@ def remove_repeats(
 ) -> DataFrame:
     """Every row with its repeats cut out of ``text``, and listed in ``cuts_column``.
 
-    Of equal units the one with the smallest ``doc_id`` stays, and of equal lines there the first.
+    Of equal units the one with the smallest ``doc_id`` stays, and of several there the first.
     The list has the ``start`` and ``end`` of each cut, in characters of the original text from
     0, with the white space that went with it. A text may end up empty. Null texts and rows without an
     id are left as they are, and a row that is repeated whole fares the same in each copy.
@@ -136,11 +136,19 @@ def _units(ids: np.ndarray, texts: Texts, settings: RepeatSettings) -> np.ndarra
     firsts, stops = firsts - words.offsets[row], stops - words.offsets[row]
 
     checksums = np.array([zlib.crc32(text) for text in np.split(texts.data, texts.offsets[1:-1])])
-    # Runs overlap, so they are ranked by their document alone.
-    places = np.where(is_line, firsts, 0)
+    places = _places(digests, row, firsts, stops)
     return np.stack([digests.view(np.int64), ids[row], checksums[row], places, firsts << 32 | stops])
 
 
+def _places(digests: np.ndarray, rows: np.ndarray, firsts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """Where each unit starts. One that overlaps the first equal unit of its text ties with it, to spare that."""
+    order = np.argsort(digests, kind="stable")
+    opens = ragged.run_starts(digests[order]) | ragged.run_starts(rows[order])
+    earliest = np.empty_like(order)
+    earliest[order] = order[opens][np.cumsum(opens) - 1]
+    return np.where(firsts < stops[earliest], firsts[earliest], firsts)
+
+
 def _line_starts(texts: Texts, words: Words) -> np.ndarray:
     """The numbers of the words that follow a line break."""
     return np.searchsorted(words.starts, np.flatnonzero(texts.data == NEWLINE))

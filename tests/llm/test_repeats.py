@@ -44,6 +44,15 @@ def test_a_passage_inside_a_line_goes_from_all_but_the_first_document(spark):
         assert text.split() in ([*before.split(), *rest, *after.split()] for rest in remnants)
 
 
+def test_a_passage_that_repeats_inside_one_document_stays_only_the_first_time(spark):
+    passage, end = prose(80, 0), prose(5, 1)
+    start = f"{prose(5, 2)} {passage} {prose(5, 3)}"
+    twice, stutter = cleaned(corpus(spark, [f"{start} {passage} {end}", "again " * 300]))
+    assert twice.startswith(start) and twice.endswith(end)
+    assert len(twice.split()) <= len(f"{start} {end}".split()) + 2 * SLACK
+    assert stutter.split() == ["again"] * RepeatSettings.run_words
+
+
 def test_cuts_match_brute_force_on_a_sample_corpus(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     earlier_runs, earlier_passages, earlier_lines = set(), set(), set()
@@ -57,10 +66,12 @@ def test_cuts_match_brute_force_on_a_sample_corpus(spark, small_dir):
         spans = ([len(words_of(original["text"][:end])) for end in cut.values()] for cut in row["removed"])
         removed = {place for span in spans for place in range(*span)}
         assert repeated <= removed
+        first_starts = {}
         for start in range(len(words)):
-            if tuple(words[start : start + 42]) in earlier_runs:
+            run, passage = tuple(words[start : start + 42]), tuple(words[start : start + 50])
+            if run in earlier_runs or first_starts.setdefault((42, run), start) <= start - 42:
                 repeated.update(range(start, start + 42))
-            if tuple(words[start : start + 50]) in earlier_passages:
+            if passage in earlier_passages or first_starts.setdefault((50, passage), start) <= start - 50:
                 assert removed.issuperset(range(start + SLACK, start + 50 - SLACK))
         assert removed <= repeated
         if len(words) >= 50:
