@@ -4,6 +4,7 @@ MinHash estimates Jaccard similarity, which is tiny between a sentence and a boo
 partitioned by size (Zhu et al., 2016), and each partition meets overlapping windows of a document
 that are twice as long as its largest item. Containment then implies a least similarity, which sets
 how many hashes must agree. Every candidate is verified against all shingles of its document.
+An item that is shorter than a shingle is looked up among a document's runs of its own width.
 """
 
 from collections.abc import Iterator
@@ -18,8 +19,8 @@ from pyspark.sql import functions as F
 
 from scorekit.llm import ragged
 from scorekit.llm.id_lists import IdList
-from scorekit.llm.tasks import Columns, Shared, identified, map_texts, valid_text
-from scorekit.llm.texts import AT_PUNCTUATION, Shingles, Texts, scramble, sorted_sets
+from scorekit.llm.tasks import Columns, Shared, identified, scan_texts, valid_text
+from scorekit.llm.texts import AT_PUNCTUATION, Shingles, Texts, Words, scramble, sorted_sets
 from scorekit.runtime.workspace import checkpoint
 
 _MATCH_FIELDS = "doc_id long, item_id long, shared_shingles long, containment double"
@@ -45,7 +46,7 @@ class ContainmentSettings:
     slice_bytes: int = 32 << 20
 
     def shingles(self, texts: Texts) -> Shingles:
-        return texts.lower().words(AT_PUNCTUATION).hashed().shingles(self.width)
+        return _bare_words(texts).hashed().shingles(self.width)
 
     def agreements_needed(self, item_size: int, window: int) -> int:
         """The most agreeing hashes that can be asked of a contained item within the ``miss_rate``."""
@@ -55,6 +56,33 @@ class ContainmentSettings:
         return max(int(np.searchsorted(np.cumsum(chances), self.miss_rate)), 1)
 
 
+def _bare_words(texts: Texts) -> Words:
+    return texts.lower().words(AT_PUNCTUATION)
+
+
+class ShortItemIndex:
+    """The hashes of some items of exactly ``width`` words, which a document contains only by quoting them."""
+
+    def __init__(self, items: pa.Table, width: int):
+        hashes = _bare_words(Texts.of(items["text"])).hashed().shingles(width).hashes
+        self._width, self._hashes = width, np.sort(hashes)
+        self._ids = items["item_id"].combine_chunks().take(np.argsort(hashes))
+
+    def search(self, ids: np.ndarray, texts: Texts) -> Columns:
+        """The matches in a batch of documents."""
+        shingles = _bare_words(texts).hashed().shingles(self._width)
+        places = np.searchsorted(self._hashes, shingles.hashes)
+        hits = self._hashes.take(places, mode="clip") == shingles.hashes
+        rows, first = np.divmod(np.unique(ragged.owners(shingles.offsets)[hits] << 32 | places[hits]), 1 << 32)
+        n_items = np.searchsorted(self._hashes, self._hashes[first], "right") - first
+        return {
+            "doc_id": np.repeat(ids[rows], n_items),
+            "item_id": self._ids.take(ragged.ranges(first, n_items)),
+            "shared_shingles": np.ones(n_items.sum(), np.int64),
+            "containment": np.ones(n_items.sum()),
+        }
+
+
 class ItemIndex:
     """The shingle sets and MinHash values of some items. Level ``p`` holds sizes up to ``2 ** p``."""
 
@@ -156,13 +184,20 @@ class _Windows:
         return np.concatenate(found)
 
 
+def _indexes(items: pa.Table, settings: ContainmentSettings) -> list[ItemIndex | ShortItemIndex]:
+    """An index of the items that fill a shingle, and one for each smaller number of words that occurs."""
+    n_words = _bare_words(Texts.of(items["text"])).counts
+    short = (ShortItemIndex(items.filter(n_words == n), n) for n in range(1, settings.width) if n in n_words)
+    return [ItemIndex(items.filter(n_words >= settings.width), settings), *short]
+
+
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, settings: ContainmentSettings = ContainmentSettings()
 ) -> DataFrame:
     """``doc_id``, ``item_id``, ``shared_shingles`` and ``containment`` for each item that a row contains.
 
     ``benchmark`` has ``item_id`` and ``text``. Letter case and ASCII punctuation are ignored. An item
-    with fewer words than a shingle matches only a document of just those words, and a text that is
+    with fewer words than a shingle matches every document that has them in a row, and a text that is
     null or has no word matches nothing. Documents without an id are left out. A repeated item counts
     once, and a repeated document matches once per row.
     """
@@ -173,8 +208,12 @@ def find_contamination(
 
     def search_slice(number: int) -> DataFrame:
         chosen = items.where(F.col("text").isNotNull() & (slice_of_item == number))
-        index = Shared(docs.sparkSession, ItemIndex(chosen.toArrow(), settings))
-        return checkpoint(map_texts(docs, lambda ids, texts: index.value.search(ids, texts), _MATCH_FIELDS))
+        indexes = Shared(docs.sparkSession, _indexes(chosen.toArrow(), settings))
+
+        def search(batches: Iterator[tuple[np.ndarray, Texts]]) -> Iterator[Columns]:
+            return (index.search(ids, texts) for ids, texts in batches for index in indexes.value)
+
+        return checkpoint(scan_texts(docs, search, _MATCH_FIELDS))
 
     return reduce(DataFrame.union, map(search_slice, range(n_slices)))
 

@@ -7,10 +7,10 @@ _WORDS = rf"regexp_extract_all({_FOLDED}, '[^\x20\x09-\x0D]+')"
 _BARE_WORDS = r"regexp_extract_all(lower(coalesce(text, '')), '[^\x20\x09-\x0D[:punct:]]+')"
 
 
-def _shingles(table: str, key: str, words: str, width: int) -> str:
+def _shingles(table: str, key: str, words: str, width: int | str) -> str:
     """A row for each distinct shingle of each text, with the ``size`` of that text's set."""
     starts = f"range(1, greatest(len(words) - {width}, 0) + 2)"
-    runs = f"[array_to_string(words[i:i + {width - 1}], ' ') FOR i IN {starts}]"
+    runs = f"[array_to_string(words[i:i + {width} - 1], ' ') FOR i IN {starts}]"
     return f"""
     SELECT *, count(*) OVER (PARTITION BY {key}) AS size
     FROM (SELECT DISTINCT {key}, unnest({runs}) AS shingle
@@ -34,9 +34,13 @@ GROUP BY doc_id
 """
 
 CONTAINED_ITEMS_SQL = f"""
-WITH contained AS (
+WITH widths AS (SELECT DISTINCT least(len({_BARE_WORDS}), 5) AS width FROM benchmark),
+quotable AS (
+    SELECT DISTINCT doc_id, shingle
+    FROM ({_shingles("documents JOIN widths ON width > 0", "doc_id, width", _BARE_WORDS, "width")})),
+contained AS (
     SELECT doc_id, item_id, count(*) / items.size AS containment
-    FROM ({_shingles("documents", "doc_id", _BARE_WORDS, 5)})
+    FROM quotable
     JOIN ({_shingles("benchmark", "item_id", _BARE_WORDS, 5)}) items USING (shingle)
     GROUP BY doc_id, item_id, items.size
     HAVING containment >= 0.8)

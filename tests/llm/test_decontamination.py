@@ -17,9 +17,13 @@ def benchmark_of(spark, texts, ids=None):
     return corpus(spark, texts, ids).withColumnRenamed("doc_id", "item_id")
 
 
-def bare_shingles(text: str | None) -> set:
+def bare_shingles(text: str | None, width: int = 5) -> set:
     separators = re.escape(string.whitespace + string.punctuation)
-    return shingles_of(re.findall(f"[^{separators}]+", (text or "").lower()), 5)
+    return shingles_of(re.findall(f"[^{separators}]+", (text or "").lower()), width)
+
+
+def quotable(text: str | None) -> set:
+    return set().union(*(bare_shingles(text, width) for width in range(1, 6)))
 
 
 @pytest.mark.parametrize("slice_bytes", [16_000, 1 << 20])
@@ -37,7 +41,7 @@ def test_matches_equal_brute_force_for_items_of_every_size(spark, slice_bytes):
     wanted = list(map(bare_shingles, items))
     expected = [
         (doc_id, item_id, len(item & present), len(item & present) / len(item))
-        for doc_id, present in enumerate(map(bare_shingles, texts))
+        for doc_id, present in enumerate(map(quotable, texts))
         for item_id, item in enumerate(wanted)
         if item and 5 * len(item & present) >= 4 * len(item)
     ]
@@ -47,6 +51,14 @@ def test_matches_equal_brute_force_for_items_of_every_size(spark, slice_bytes):
     assert sum(containment < 1 for *_, containment in expected) > 20
 
 
+def test_an_item_shorter_than_a_shingle_is_found_inside_a_document(spark):
+    items = [prose(n_words, 100 + n_words) for n_words in (1, 2, 3, 4)]
+    texts = [f"{prose(20, 1)} ({item.upper()}), {prose(20, 2)} {item}" for item in items]
+    docs = corpus(spark, [*texts, f"{prose(20, 3)} {edited(items[3], [2], 'x')}"])
+    found = find_contamination(docs, benchmark_of(spark, items))
+    assert sorted(map(tuple, found.collect())) == [(i, i, 1, 1.0) for i in range(4)]
+
+
 def test_contaminated_rows_go_and_all_others_stay_as_they_are(spark):
     item, clean = prose(40, 0), prose(90, 1)
     leak = f"{clean} {item}"
