@@ -5,6 +5,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorekit.functions.sql import lookup
+from scorekit.llm.clustering import Clusters, ClusterSettings
 from scorekit.llm.decontamination import contamination_report
 from scorekit.llm.jaccard import jaccard_components
 from scorekit.llm.language import LanguageIdentifier
@@ -12,12 +14,14 @@ from scorekit.llm.language_model import ContextMixingModel
 from scorekit.llm.neighbours import VectorIndex
 from scorekit.llm.packing import PackingSettings, pack_sequences, pieces_of
 from scorekit.llm.quality import QualityClassifier
+from scorekit.llm.ranked_search import IndexSettings, LexicalIndex
 from scorekit.llm.repeats import remove_repeats
 from scorekit.llm.sharding import assign_shards, shard_of
 from scorekit.llm.tokens import count_tokens
+from scorekit.llm.toxicity import ToxicityModel, ToxicitySettings
 from scorekit.llm.unigram import UnigramModel
 from scorekit.runtime.files import join_path
-from scorekit.runtime.workspace import broadcast_if_small
+from scorekit.runtime.workspace import ScratchTable, broadcast_if_small
 from scorekit.sources.tables import load_table
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
@@ -28,6 +32,8 @@ PACKING = PackingSettings(end_id=1, window=2048)
 N_SHARDS = 40
 ROW_OVERHEAD_BYTES = 16
 QUALITY_CUTOFF = 0.3
+N_SEARCH_RESULTS = 50
+TOXICITY_CUTOFF = 0.7
 
 
 def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
@@ -119,3 +125,26 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = QualityClassifier.fit(docs.join(broadcast_if_small(labels), "doc_id"))
     predicted = (F.col("score") >= QUALITY_CUTOFF).cast("int")
     return model.transform(docs).select("doc_id", "held_out", "score", predicted.alias("predicted"))
+
+
+def centroid_clusters(spark: SparkSession, data_dir: str, settings: ClusterSettings = ClusterSettings()) -> DataFrame:
+    """Cluster all embeddings, and give each its cluster, its distance, the inertia and its centroid's digest."""
+    vectors = load_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    clusters = Clusters.fit(vectors, settings)
+    assigned = ScratchTable(clusters.transform(vectors).drop("embedding")).rows
+    digest = lookup(clusters.digests, "string", "cluster")
+    return clusters.with_inertia(assigned).selectExpr("*", f"{digest} AS centroid_sha256")
+
+
+def ranked_search(spark: SparkSession, data_dir: str, settings: IndexSettings = IndexSettings()) -> DataFrame:
+    """Index all documents, and rank the 50 that best match each item of the table ``benchmark``."""
+    docs, benchmark = (load_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return LexicalIndex.build(docs, settings).search(benchmark, N_SEARCH_RESULTS)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str, settings: ToxicitySettings = ToxicitySettings()) -> DataFrame:
+    """Score the toxicity of every document, learning from two thirds of the table ``labels``."""
+    docs = load_table(spark, data_dir, "documents").select("doc_id", "text", _in_fold(3, 1).alias("held_out"))
+    model = ToxicityModel.fit(docs, load_table(spark, data_dir, "labels").where(~_in_fold(3, 1)), settings)
+    predicted = (F.col("score") >= TOXICITY_CUTOFF).cast("int")
+    return model.transform(docs).select("doc_id", "held_out", "score", predicted.alias("predicted"))

@@ -51,3 +51,55 @@ SELECT doc_id,
 FROM documents LEFT JOIN contained USING (doc_id)
 GROUP BY doc_id
 """
+
+_TERMS = rf"regexp_extract_all({_FOLDED}, '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')"
+
+BEST_DOCUMENTS_SQL = f"""
+WITH postings AS MATERIALIZED (
+    SELECT doc_id, term, count(*) AS tf, (sum(count(*)) OVER (PARTITION BY doc_id))::BIGINT AS n
+    FROM (SELECT doc_id, unnest({_TERMS}) AS term FROM documents) GROUP BY doc_id, term),
+corpus AS (SELECT count(DISTINCT doc_id) AS n_documents, sum(tf)::BIGINT AS n_terms FROM postings),
+weights AS (
+    SELECT term, floor(1000 * ln((2 * n_documents + 2) / (2 * count(*) + 1)))::BIGINT AS weight
+    FROM postings, corpus GROUP BY term, n_documents),
+scores AS (
+    SELECT item_id, doc_id,
+           sum(weight * (1000000000 * tf // (1000 * tf + 20 * (50 + 50 * n * n_documents // n_terms))))::BIGINT AS score
+    FROM (SELECT DISTINCT item_id, unnest({_TERMS}) AS term FROM benchmark)
+    JOIN weights USING (term) JOIN postings USING (term), corpus
+    GROUP BY item_id, doc_id)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 50
+"""
+
+
+def _lloyd_pass(number: int) -> str:
+    """The vectors as assigned to the centroids of one pass, and the centroids of the next."""
+    return f"""
+assigned_{number} AS MATERIALIZED (
+    SELECT vec_id, cluster, sum((x - c) * (x - c))::BIGINT AS distance
+    FROM cells JOIN centroids_{number} USING (i) GROUP BY vec_id, cluster
+    QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY distance, cluster) = 1),
+centroids_{number + 1} AS MATERIALIZED (
+    SELECT cluster, i, coalesce((total - (total % n + n) % n) // n, c)::BIGINT AS c
+    FROM centroids_{number} LEFT JOIN (
+        SELECT cluster, i, sum(x) AS total, count(*) AS n
+        FROM cells JOIN assigned_{number} USING (vec_id) GROUP BY cluster, i) USING (cluster, i))"""
+
+
+CLUSTER_ASSIGNMENTS_SQL = f"""
+WITH kept AS (
+    SELECT vec_id, embedding, (row_number() OVER (ORDER BY sha256('3:' || vec_id)) - 1)::INT AS draw
+    FROM embeddings WHERE len(embedding) = 64 AND len([x FOR x IN embedding IF isfinite(x)]) = 64),
+cells AS MATERIALIZED (
+    SELECT vec_id, draw, unnest(range(64)) AS i, floor(1024 * unnest(embedding)::DOUBLE)::BIGINT AS x FROM kept),
+centroids_0 AS MATERIALIZED (SELECT draw AS cluster, i, x AS c FROM cells WHERE draw < 8),
+{",".join(map(_lloyd_pass, range(11)))}
+SELECT vec_id, cluster, distance,
+       (sum(distance) OVER (PARTITION BY cluster))::BIGINT AS cluster_inertia,
+       (sum(distance) OVER ())::BIGINT AS inertia,
+       centroid_sha256
+FROM assigned_10
+JOIN (SELECT cluster, sha256(string_agg(c, ',' ORDER BY i)) AS centroid_sha256 FROM centroids_10 GROUP BY cluster)
+USING (cluster)
+"""

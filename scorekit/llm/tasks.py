@@ -40,6 +40,10 @@ class Shared[Value]:
             cell["value"] = pickle.loads(cell.pop("packed"))
         return cell["value"]
 
+    def release(self) -> None:
+        """Free the executors' copies. A task that still needs the model fetches it again."""
+        self._broadcast.unpersist()
+
 
 def limit_transfers(spark: SparkSession) -> None:
     """Have Spark hand texts to Python a few megabytes at a time, unless the session has chosen.

@@ -31,6 +31,7 @@ AT_WHITESPACE = _folding(string.whitespace)
 AT_WHITESPACE_KEEPING_CASE = bytes.maketrans(string.whitespace.encode(), b" " * len(string.whitespace))
 AT_PUNCTUATION = _folding(string.whitespace + string.punctuation)
 AT_NON_LETTERS = _folding(string.whitespace + string.punctuation + string.digits)
+AT_NON_ALPHANUMERICS = _folding("".join(chr(code) for code in range(128) if not chr(code).isalnum()))
 
 
 def scramble(values: np.ndarray) -> np.ndarray:

@@ -33,6 +33,11 @@ COLUMNS = {
         "doc_id:bigint,size:bigint,text_crc32:bigint,law:string,shard:int,slot:bigint,grown_shard:int"
     ),
     jobs.quality_scores: "doc_id:bigint,held_out:boolean,score:double,predicted:int",
+    jobs.centroid_clusters: (
+        "vec_id:bigint,cluster:int,distance:bigint,cluster_inertia:bigint,inertia:bigint,centroid_sha256:string"
+    ),
+    jobs.ranked_search: "item_id:bigint,rank:int,doc_id:bigint,score:bigint",
+    jobs.toxicity_scores: "doc_id:bigint,held_out:boolean,score:double,predicted:int",
 }
 
 
@@ -61,11 +66,14 @@ def test_empty_tables_give_no_rows_and_the_usual_columns(spark, tiny_dir, tmp_pa
     [
         (jobs.jaccard_join, jobs_sql.JACCARD_COMPONENTS_SQL),
         (jobs.benchmark_contamination, jobs_sql.CONTAINED_ITEMS_SQL),
+        (jobs.centroid_clusters, jobs_sql.CLUSTER_ASSIGNMENTS_SQL),
+        (jobs.ranked_search, jobs_sql.BEST_DOCUMENTS_SQL),
     ],
-    ids=["jaccard_join", "benchmark_contamination"],
+    ids=["jaccard_join", "benchmark_contamination", "centroid_clusters", "ranked_search"],
 )
 def test_the_job_equals_its_sql(spark, small_dir, job, sql):
-    assert by_id(job(spark, small_dir)) == run_sql(sql, small_dir).sort_by("doc_id").to_pylist()
+    actual, expected = job(spark, small_dir).toArrow(), run_sql(sql, small_dir)
+    assert sorted(actual.to_pylist(), key=str) == sorted(expected.to_pylist(), key=str)
 
 
 def test_held_out_languages_are_recognised(spark, small_dir):
@@ -83,6 +91,32 @@ def test_held_out_quality_is_recognised(spark, small_dir):
     assert (held_out["predicted"] == held_out["quality"]).groupby(held_out["quality"]).mean().min() > 0.8
 
 
+def test_held_out_toxicity_is_recognised(spark, medium_dir):
+    rows = beside_documents(jobs.toxicity_scores, spark, medium_dir)
+    assert rows["held_out"].equals(remainders(rows, 3) == 1)
+    assert (rows["predicted"] == (rows["score"] >= 0.7)).all()
+    held_out = rows[rows["held_out"]].merge(read_pandas(medium_dir, "labels"))
+    clean, toxic = (held_out["predicted"] == held_out["toxic"]).groupby(held_out["toxic"]).mean()
+    assert clean > 0.99 and toxic > 0.9
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "label", "fold"),
+    [
+        (jobs.language_id, "documents", "lang", (5, 0)),
+        (jobs.quality_scores, "labels", "quality", (5, 0)),
+        (jobs.toxicity_scores, "labels", "toxic", (3, 1)),
+    ],
+)
+def test_held_out_labels_change_no_prediction(spark, tiny_dir, tmp_path, job, table, label, fold):
+    tables = {name: read_pandas(tiny_dir, name) for name in ("documents", "labels")}
+    held_out = remainders(tables[table], fold[0]) == fold[1]
+    tables[table].loc[held_out, label] = "xx" if label == "lang" else 1 - tables[table][label]
+    for name, rows in tables.items():
+        rows.to_parquet(tmp_path / f"{name}.parquet")
+    assert by_id(job(spark, str(tmp_path))) == by_id(job(spark, tiny_dir))
+
+
 def test_token_counts_equal_the_librarys(spark, tiny_dir):
     rows = beside_documents(jobs.token_counts, spark, tiny_dir)
     tokenizer = Tokenizer.from_file(jobs.tokenizer_path("byte_bpe_50k.json"))
