@@ -31,8 +31,9 @@ from scorekit.plans.lending import (
 )
 from scorekit.runtime.workspace import Checkpoint
 from scorekit.sources.csv_lines import RecordLayout, infer_columns
+from scorekit.sources.csv_tables import read_traced_csv
 from scorekit.sources.outputs import Outputs
-from scorekit.sources.tables import load_table, load_tables
+from scorekit.sources.tables import escape_glob, load_table, load_tables
 from scorekit.sources.text_files import numbered_lines, read_lines
 
 # The fields of a delivered application, in the order of the files' header.
@@ -92,6 +93,17 @@ def csv_files_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = N
         return line_ledger(*_ingest(lines, INTAKE_FILE_LAYOUT, outputs))
 
 
+def csv_records_ingest(spark: SparkSession, data_dir: str, schema: StructType | str, out_dir: str | None = None) -> DataFrame:
+    """Load a CSV file, or a folder of them, whose quoted fields may hold line breaks. Many tasks share each file.
+
+    Writes and returns the typed table ``records``, in which ``file_name``, ``record_no``, ``first_line`` and
+    ``n_lines`` trace every row to its lines. A record that does not fit the ``schema`` fails the job.
+    """
+    outputs = Outputs(spark, out_dir, "csv_records_ingest")
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return outputs.table("records", read_traced_csv(spark, escape_glob(str(data_dir)), fields))
+
+
 def _ingest(lines: DataFrame, layout: RecordLayout, outputs: Outputs) -> list[DataFrame]:
     parsed = Checkpoint(layout.parse(lines))
     views = {"applications": layout.accepted(parsed.rows), "quarantine": layout.rejected(parsed.rows)}

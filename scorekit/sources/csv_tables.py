@@ -1,11 +1,14 @@
 """CSV files with a header, read and written without losing spaces, quotes or precision."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from scorekit.functions.sql import array, quoted
+from scorekit.sources.csv_records import OPEN_RECORD, read_records
 from scorekit.sources.fields import count_field_kinds, is_missing
 
 # Session setting: "true" if quoted fields may hold line breaks, "false" if they never do.
@@ -18,9 +21,12 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# Whole fields, and then one that opens a quote and does not close it. A quote inside a field is text.
-_IN_QUOTES = r'"[^"]*+(?:""[^"]*+)*+'
-_OPEN_RECORD = rf'^(?:(?:{_IN_QUOTES}"|(?!"))[^,]*+,)*+{_IN_QUOTES}\z'
+# Spark's parser can drop U+0000, and takes U+FFFF for the end of a record. The few records that hold either
+# go through it with these stand-ins.
+_MASKS = [(r"\uFFFE", r"\uFFFE0"), (r"\uFFFF", r"\uFFFE1"), (r"\u0000", r"\uFFFE2")]
+
+# The columns that say where a record stands in its file.
+TRACE = ("file_name", "record_no", "first_line", "n_lines")
 
 
 def write_csv(frame: DataFrame, path: str) -> None:
@@ -40,19 +46,53 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     such records belong in :mod:`scorekit.sources.csv_lines`, which sets them aside.
     """
     text = read_fields(spark, path, schema)
-    if schema is None:
-        return cast_fields(text, infer_types(text))
-    return cast_fields(text, {field.name: field.dataType.simpleString() for field in schema})
+    return cast_fields(text, infer_types(text) if schema is None else _types_of(schema))
+
+
+def read_traced_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """:func:`read_csv`, with the columns ``TRACE`` in front. A file's first record after the header is number 1."""
+    if taken := [name for name in schema.names if name.lower() in TRACE]:
+        raise ValueError(f"the columns {taken} are named like those that trace a record")
+    return _parse_records(spark, path, schema.names).select(*TRACE, "fields.*").selectExpr(*TRACE, *_casts(_types_of(schema)))
 
 
 def read_fields(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """The records of a CSV file or folder, with every field as text."""
-    reader = spark.read.options(
-        **_DIALECT, mode="FAILFAST", enforceSchema=False, multiLine=_spans_lines(spark, path)
-    )
-    if schema is not None:
-        reader = reader.schema(StructType([StructField(name, StringType()) for name in schema.names]))
-    return reader.csv(path)
+    reader = spark.read.options(**_DIALECT, mode="FAILFAST", enforceSchema=False)
+    if not _spans_lines(spark, path):
+        return reader.csv(path, schema and _all_text(schema.names))
+    names = schema.names if schema else reader.csv(path, multiLine=True).columns
+    return _parse_records(spark, path, names).select("fields.*")
+
+
+def _parse_records(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
+    """``TRACE`` and a struct of text ``fields`` for each record. Every file's header must hold the ``names``."""
+    options = {name: str(value) for name, value in _DIALECT.items() if name != "header"} | {"mode": "FAILFAST"}
+    is_masked = " OR ".join(f"contains(record, '{character}')" for character, _ in _MASKS[1:])
+    records = read_records(spark, path).selectExpr("*", f"{is_masked} AS is_masked")
+    parsed = F.from_csv(F.expr(_replaced_if_masked("record", _MASKS)), _all_text(names).toDDL(), options)
+
+    header = F.struct(*(F.lit(name).alias(name) for name in names))
+    complaint = F.raise_error(F.concat(F.lit(f"the header does not name {list(names)} in "), "file_name"))
+    check_header = F.when(F.lower(F.to_json(parsed)) != F.lower(F.to_json(header)), complaint.cast("boolean"))
+    data = records.where(F.when(F.col("record_no") > 0, True).otherwise(check_header))
+
+    unmasks = [pair[::-1] for pair in reversed(_MASKS)]
+    fields = (f"{_replaced_if_masked(f'parsed.{name}', unmasks)} AS {name}" for name in quoted(names))
+    return data.withColumn("parsed", parsed).selectExpr(*TRACE, f"struct({', '.join(fields)}) AS fields")
+
+
+def _replaced_if_masked(text: str, replacements: Sequence[tuple[str, str]]) -> str:
+    replaced = reduce(lambda inner, pair: f"replace({inner}, '{pair[0]}', '{pair[1]}')", replacements, text)
+    return f"if(is_masked, {replaced}, {text})"
+
+
+def _all_text(names: Sequence[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])
+
+
+def _types_of(schema: StructType) -> dict[str, str]:
+    return {field.name: field.dataType.simpleString() for field in schema}
 
 
 def infer_types(text: DataFrame) -> dict[str, str | None]:
@@ -66,16 +106,18 @@ def infer_types(text: DataFrame) -> dict[str, str | None]:
 
 def cast_fields(text: DataFrame, types: Mapping[str, str | None]) -> DataFrame:
     """Fields as values of their column's type, or of double if it has none. Missing ones are null."""
-    return text.selectExpr(
-        *(
-            f"CAST(if({is_missing(field)}, NULL, {field}) AS {types[name] or 'double'}) AS {field}"
-            for name, field in zip(text.columns, quoted(text.columns))
-        )
-    )
+    return text.selectExpr(*_casts({name: types[name] for name in text.columns}))
+
+
+def _casts(types: Mapping[str, str | None]) -> list[str]:
+    return [
+        f"CAST(if({is_missing(field)}, NULL, {field}) AS {sql_type or 'double'}) AS {field}"
+        for field, sql_type in zip(quoted(types), types.values())
+    ]
 
 
 def _spans_lines(spark: SparkSession, path: str) -> bool:
-    """Whether a record may continue on the next line, in which case Spark cannot split a file.
+    """Whether a record may continue on the next line, in which case its bounds must be sought.
 
     Unless the session says, a parallel scan looks for a line that leaves a quoted field open.
     """
@@ -83,4 +125,4 @@ def _spans_lines(spark: SparkSession, path: str) -> bool:
     if setting is not None:
         return setting.lower() == "true"
     lines = spark.read.text(path)
-    return not lines.where(lines["value"].contains('"') & lines["value"].rlike(_OPEN_RECORD)).isEmpty()
+    return not lines.where(lines["value"].contains('"') & lines["value"].rlike(OPEN_RECORD)).isEmpty()
