@@ -1,39 +1,29 @@
 """Filling gaps in numeric columns: by column means, or by chained regressions.
 
 Chained regressions (van Buuren and Groothuis-Oudshoorn, 2011) fit every column on all others, up
-to ten times over. A scan for each of those fits would mean hundreds of scans. But among rows with
-the same gaps, every fill is the same linear function of the observed cells, so such rows can be
-replaced by the triangular factor of their QR decomposition: a few rows with the same moments under
-any fill. Spark condenses the table in that way once, and all regressions run on the result.
+to ten times over. A scan for each of those fits would mean hundreds of scans. But a regression needs
+only a matrix of moments, and :mod:`scorekit.models.moments` gets many of those from one.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass
-from itertools import batched
-from math import ceil
+from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorekit.functions.sql import array, as_double, literal
+from scorekit.models.moments import ChainMoments, Step, replay
 from scorekit.models.ridge import bayesian_ridge
 from scorekit.operators.reshape import melt_numbers, with_expressions
-from scorekit.runtime.matrices import apply_to_rows, arrays_of, map_partitions, summarise, to_arrow, to_numpy
+from scorekit.runtime.matrices import apply_to_rows, summarise
 from scorekit.runtime.parallel import map_concurrently
-from scorekit.runtime.workspace import Checkpoint
 
-# The most cells of condensed rows that are collected, and that a task holds.
-_MAX_COLLECTED_CELLS = 16_000_000
-_MAX_TASK_CELLS = 4_000_000
-# The most tasks whose condensed rows for one pattern of gaps meet in a single task.
-_MERGE_FAN_IN = 1024
-
-# A regression: the position of the column that it fills, and a weight for every position.
-Step = tuple[int, Sequence[float]]
-Moments = Callable[[Sequence[Step], int], np.ndarray]
+# Only the rows themselves show whether the fills have settled. They are asked after so many sweeps, which
+# is often enough, and otherwise once more after the last.
+_EARLY_SWEEPS = 3
 
 
 @dataclass(frozen=True)
@@ -96,7 +86,7 @@ class IterativeImputer:
     def fit(
         cls, frame: DataFrame, columns: Sequence[str], max_sweeps: int = 10, tolerance: float = 1e-3
     ) -> "IterativeImputer":
-        """Fit in three scans of ``frame``, whatever the number of columns.
+        """Fit in four scans at most of ``frame``, whatever the number of columns.
 
         A sweep visits the columns from fewest to most gaps. Each gets a Bayesian ridge regression
         on the others, fitted where it is observed. The last sweep is the first in which no row's
@@ -108,22 +98,23 @@ class IterativeImputer:
             return cls(means, [])
         rows = frame.selectExpr(f"{_centred(frame, means)} AS cells")
         n_gaps = {i: statistics.n_gaps for i, statistics in enumerate(found.values(), start=1)}
-        with _moments_of(_condense(rows), len(means)) as moments:
-            sweeps = _fit_sweeps(moments, n_gaps, max_sweeps)
-
-        moves = summarise(rows, lambda cells: _largest_moves(cells, sweeps), np.maximum)
-        settled = np.flatnonzero(moves < tolerance * max(s.magnitude for s in found.values()))
-        n_sweeps = settled[0] + 1 if len(settled) else max_sweeps
-        return cls(means, [step for sweep in sweeps[:n_sweeps] for step in sweep])
+        order = sorted(n_gaps, key=n_gaps.get)
+        least_move, sweeps = tolerance * max(s.magnitude for s in found.values()), []
+        with closing(ChainMoments(rows, len(means) + 1, [i for i in order if n_gaps[i]])) as moments:
+            for n_sweeps in range(1, max_sweeps + 1):
+                sweeps.append(list(_sweep(moments, order)))
+                if n_sweeps in (_EARLY_SWEEPS, max_sweeps):
+                    settled = summarise(rows, partial(_largest_moves, sweeps), np.maximum) < least_move
+                    if settled.any():
+                        del sweeps[settled.argmax() + 1 :]
+                        break
+        return cls(means, [step for sweep in sweeps for step in sweep])
 
     def transform(self, frame: DataFrame) -> DataFrame:
         """Fill the gaps row by row, without a shuffle. The columns become doubles."""
         if not self.steps:
             return MeanImputer(self.means).transform(frame)
-        steps = self.steps
-        fills = apply_to_rows(
-            lambda cells: _Chain(cells).advance(steps), "array<double>", _centred(frame, self.means)
-        )
+        fills = apply_to_rows(partial(replay, self.steps), "array<double>", _centred(frame, self.means))
         filled = {
             name: f"coalesce({as_double(frame, name)}, chain_fills[{i}] + {literal(mean)})"
             for i, (name, mean) in enumerate(self.means.items(), start=1)
@@ -146,133 +137,18 @@ def _centred(frame: DataFrame, means: Mapping[str, float]) -> str:
     return array(["1D", *(f"{as_double(frame, c)} - {literal(mean)}" for c, mean in means.items())])
 
 
-class _Chain:
-    """A block of centred rows, with NaN for gaps, as the steps of a chain fill it."""
-
-    def __init__(self, cells: np.ndarray, fills: np.ndarray | float = 0.0):
-        self.gaps = np.isnan(cells)
-        self.filled = cells.copy()
-        self.filled[self.gaps] = fills
-        self._gap_rows = [np.flatnonzero(column) for column in self.gaps.T]
-        self._n_done = 0
-
-    def advance(self, steps: Sequence[Step]) -> np.ndarray:
-        """Apply those of the chain's ``steps`` that are still to do."""
-        for position, weights in steps[self._n_done :]:
-            rows = self._gap_rows[position]
-            # A matrix product could round equal rows differently, depending on their place.
-            self.filled[rows, position] = (self.filled[rows] * weights).sum(axis=1)
-        self._n_done = len(steps)
-        return self.filled
-
-    def moments(self, steps: Sequence[Step], position: int) -> np.ndarray:
-        """X'X after ``steps``, over the rows in which the column at ``position`` is observed."""
-        rows = self.advance(steps)[~self.gaps[:, position]]
-        return rows.T @ rows
-
+def _sweep(moments: ChainMoments, order: Sequence[int]) -> Iterator[Step]:
+    for position in order:
+        weights = bayesian_ridge(moments.observed(position), position).tolist()
+        moments.fill(position, weights)
+        yield position, weights
 
-def _fit_sweeps(moments: Moments, n_gaps: Mapping[int, int], n_sweeps: int) -> list[list[Step]]:
-    """Columns without gaps come first and change no cell, so they share one matrix of moments."""
-    order = sorted(n_gaps, key=n_gaps.get)
-    steps = []
-    for position in order * n_sweeps:
-        if position == order[0] or n_gaps[position]:
-            current = moments(steps, position)
-        steps.append((position, bayesian_ridge(current, position).tolist()))
-    return [list(sweep) for sweep in batched(steps, len(order))]
 
-
-def _largest_moves(cells: np.ndarray, sweeps: Sequence[Sequence[Step]]) -> np.ndarray:
+def _largest_moves(sweeps: Sequence[Sequence[Step]], cells: np.ndarray) -> np.ndarray:
     """For each sweep, the most that it moves the cells of any one row, in sum."""
-    chain = _Chain(cells[np.isnan(cells).any(axis=1)])
-    steps, moves = [], []
+    cells = cells[np.isnan(cells).any(axis=1)]
+    gaps, filled, moves = np.isnan(cells), replay([], cells), []
     for sweep in sweeps:
-        before = chain.filled.copy()
-        steps += sweep
-        moves.append(np.abs(chain.advance(steps) - before).sum(axis=1).max(initial=0))
+        before, filled = filled, replay(sweep, filled, gaps)
+        moves.append(np.abs(filled - before).sum(axis=1).max(initial=0))
     return np.array(moves)
-
-
-class _StoredChain:
-    """A :class:`_Chain` over a table too large for memory, with a scan for each matrix of moments.
-
-    The fills are stored after every sweep, so that no scan replays more than one sweep's steps.
-    """
-
-    def __init__(self, condensed: DataFrame, sweep_length: int):
-        self.stored = Checkpoint(condensed)
-        self._sweep_length, self._n_stored = sweep_length, 0
-
-    def moments(self, steps: Sequence[Step], position: int) -> np.ndarray:
-        if len(steps) - self._n_stored >= self._sweep_length:
-            self._store(steps[self._n_stored :])
-        pending = steps[self._n_stored :]
-        return summarise(self.stored.rows, lambda *block: _Chain(*block).moments(pending, position))
-
-    def _store(self, steps: Sequence[Step]) -> None:
-        def advanced(blocks: Iterator[list]) -> Iterator[tuple]:
-            for cells, *fills in blocks:
-                chain = _Chain(cells, *fills)
-                yield cells, chain.advance(steps)[chain.gaps]
-
-        previous = self.stored
-        self.stored = Checkpoint(map_partitions(previous.rows, advanced, "cells binary, fills binary"))
-        self._n_stored += len(steps)
-        previous.drop()
-
-
-@contextmanager
-def _moments_of(condensed: DataFrame, n_columns: int) -> Iterator[Moments]:
-    """:meth:`_Chain.moments` of a condensed table: in memory if it is small, else by a scan each."""
-    chain = _StoredChain(condensed, sweep_length=n_columns)
-    try:
-        is_small = chain.stored.rows.count() * (n_columns + 1) <= _MAX_COLLECTED_CELLS
-        yield _Chain(to_numpy(chain.stored.rows.toArrow()["cells"])).moments if is_small else chain.moments
-    finally:
-        chain.stored.drop()
-
-
-def _condense(rows: DataFrame) -> DataFrame:
-    """Condense within each task, and then across tasks by pattern of gaps.
-
-    The merge goes in levels, because one pattern, often the one without gaps, is in every task.
-    """
-    schema = "cells array<double>"
-    pattern = F.expr("hash(transform(cells, cell -> isnan(cell)))")
-    condensed = rows.mapInArrow(_condense_batches, schema)
-    n_sources = rows.rdd.getNumPartitions()
-    while n_sources > 1:
-        n_sources = ceil(n_sources / _MERGE_FAN_IN)
-        # A task's rows for a pattern stay together: if it is retried, it may factor them differently.
-        salted = condensed.selectExpr("cells", f"spark_partition_id() % {n_sources} AS salt")
-        condensed = salted.repartition(pattern, "salt").select("cells").mapInArrow(_condense_batches, schema)
-    return condensed
-
-
-def _condense_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows are condensed whenever they have doubled, and passed on when too many are left."""
-    held = []
-    for (cells,) in arrays_of(batches):
-        held.append(cells)
-        if len(held) == 1 or sum(map(len, held)) >= 2 * len(held[0]):
-            held = [_condense_block(np.vstack(held))]
-        if held[0].size > _MAX_TASK_CELLS:
-            yield pa.record_batch({"cells": to_arrow(held.pop(0))})
-    if held:
-        yield pa.record_batch({"cells": to_arrow(_condense_block(np.vstack(held)))})
-
-
-def _condense_block(cells: np.ndarray) -> np.ndarray:
-    """Replace the rows of each pattern of gaps by at most one row per observed column."""
-    patterns = np.packbits(np.isnan(cells), axis=1)
-    order = np.lexsort(patterns.T)
-    starts = np.flatnonzero((patterns[order][1:] != patterns[order][:-1]).any(axis=1)) + 1
-    blocks = []
-    for block in np.split(cells[order], starts):
-        seen = ~np.isnan(block[0])
-        if len(block) > seen.sum():
-            factor = np.linalg.qr(block[:, seen], mode="r")
-            block = block[: len(factor)]
-            block[:, seen] = factor
-        blocks.append(block)
-    return np.vstack(blocks)

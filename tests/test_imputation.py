@@ -3,10 +3,10 @@ from math import nan
 import numpy as np
 import pytest
 
-from scorekit.models import imputation
+from scorekit.models import moments
 from scorekit.models.imputation import IterativeImputer, MeanImputer, impute_blocks
 from tests.brute_force import chained_impute
-from tests.support import assert_same_rows, column, frame_of, session_settings
+from tests.support import assert_same_rows, column, frame_of, physical_plan, session_settings
 
 NAMES = ["a", "b", "c", "d"]
 
@@ -37,32 +37,41 @@ def test_fills_equal_regressions_on_the_rows_themselves(spark, scales):
     np.testing.assert_allclose(as_table(imputer.transform(frame)), expected, rtol=1e-5)
 
 
-def test_a_condensed_table_too_large_to_collect_gives_the_same_fills(spark, monkeypatch):
+def test_the_smallest_scans_and_blocks_give_the_same_fills(spark, monkeypatch):
     frame = as_frame(spark, correlated(200)[1]).repartition(5)
     expected = IterativeImputer.fit(frame, NAMES, max_sweeps=2).transform(frame)
-    monkeypatch.setattr(imputation, "_MAX_COLLECTED_CELLS", 20)
-    monkeypatch.setattr(imputation, "_MAX_TASK_CELLS", 20)
-    monkeypatch.setattr(imputation, "_MERGE_FAN_IN", 2)
+    monkeypatch.setattr(moments, "_MAX_MOMENT_CELLS", 20)
+    monkeypatch.setattr(moments, "_MAX_TASK_CELLS", 20)
+    monkeypatch.setattr(moments, "_MERGE_FAN_IN", 2)
     assert_same_rows(IterativeImputer.fit(frame, NAMES, max_sweeps=2).transform(frame), expected)
 
 
-def test_scans_of_a_wide_table_replay_at_most_one_sweep(spark, monkeypatch):
+def test_a_scan_of_a_wide_table_reads_only_the_rows_that_change_and_replays_under_a_sweep(spark, monkeypatch):
     random, names = np.random.default_rng(1), [f"x{i}" for i in range(12)]
     whole = random.normal(size=(300, 1)) + 0.5 * random.normal(size=(300, 12))
     gappy = np.where(random.random(whole.shape) < 0.2, nan, whole)
     frame = frame_of(spark, id=range(300), **dict(zip(names, gappy.T))).repartition(2)
-    expected = IterativeImputer.fit(frame, names, max_sweeps=3).transform(frame)
-    replayed, moments = [], imputation._StoredChain.moments
+    scans, scan = [], moments.ChainMoments._scan
 
-    def watched(chain, steps, position):
-        result = moments(chain, steps, position)
-        replayed.append(len(steps) - chain._n_stored)
-        return result
+    def watched(chain, columns, rows):
+        scans.append((rows.count(), len(chain._unstored), physical_plan(rows)))
+        scan(chain, columns, rows)
 
-    monkeypatch.setattr(imputation, "_MAX_COLLECTED_CELLS", 0)
-    monkeypatch.setattr(imputation._StoredChain, "moments", watched)
+    monkeypatch.setattr(moments.ChainMoments, "_scan", watched)
+    expected = IterativeImputer.fit(frame, names, max_sweeps=3).transform(frame)
+    assert len(scans) == 1
+    monkeypatch.setattr(moments, "_MAX_MOMENT_CELLS", 2**3 * 13**2)
     assert_same_rows(IterativeImputer.fit(frame, names, max_sweeps=3).transform(frame), expected)
-    assert replayed == list(range(12)) * 3
+    n_read, n_replayed, plans = zip(*scans[1:])
+    assert n_replayed == (0, 3, 6, 9) * 3
+    assert max(n_read[1:]) < 0.65 * n_read[0]
+    assert all("PushedFilters: [Or(Or(EqualTo(gap_" in plan for plan in plans[1:])
+
+
+def test_a_table_without_gaps_still_teaches_how_to_fill_them(spark):
+    whole, gappy = correlated(400)
+    completed = as_table(IterativeImputer.fit(as_frame(spark, whole), NAMES).transform(as_frame(spark, gappy)))
+    assert np.mean((completed - whole)[np.isnan(gappy)] ** 2) < 0.5
 
 
 def test_new_rows_are_filled_far_better_than_by_the_mean(spark):
