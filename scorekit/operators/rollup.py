@@ -1,14 +1,16 @@
 """Summarising a table with many rows per key as one row of features per key."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorekit.functions.schema import storable_names
 from scorekit.functions.sql import array, as_double, quote, quoted, ratio_or_zero
 from scorekit.operators.encoding import Indicator, Level, OneHot
+from scorekit.operators.reshape import union_all
 from scorekit.runtime.workspace import broadcast_if_small
 
 
@@ -61,11 +63,14 @@ class Rollup:
             totals[f"total_values_{i}"] = f"count({as_double(rows, name)})"
         for i, indicator in enumerate(self._indicators):
             totals[f"total_level_{i}"] = f"sum(CAST({indicator.test} AS INT))"
-        # Streams have no distinct aggregate; there a key's state holds the codes that it has met.
-        count_distinct = "bigint(size(collect_set({})))" if rows.isStreaming else "count(DISTINCT {})"
-        for i, name in enumerate(self.distinct.values()):
-            if not self._is_listed(name):
-                totals[f"distinct_{i}"] = count_distinct.format(quote(name))
+        unlisted = {f"distinct_{i}": c for i, c in enumerate(self.distinct.values()) if not self._is_listed(c)}
+        if rows.isStreaming and unlisted:
+            # Streams have no distinct aggregate. There a value's first row for a key is an event, and is counted.
+            firsts = (_first_sightings(rows, key, column, name) for name, column in unlisted.items())
+            rows = union_all([rows.selectExpr("*", "true AS total_rows"), *firsts])
+            totals |= {name: f"count({name})" for name in ("total_rows", *unlisted)}
+        else:
+            totals |= {name: f"count(DISTINCT {quote(column)})" for name, column in unlisted.items()}
         return rows.groupBy(quote(key)).agg(*(F.expr(f"{v} AS {k}") for k, v in totals.items()))
 
     def totals_through(self, rows: DataFrame, links: DataFrame, via: str, key: str) -> DataFrame:
@@ -126,6 +131,22 @@ class Rollup:
         return dict(zip(storable_names(labels, taken), labels))
 
 
+def _first_sightings(stream: DataFrame, key: str, column: str, marker: str) -> DataFrame:
+    """A row of ``key`` and ``marker`` whenever a key meets a value for the first time.
+
+    The state has a row of a fixed size for each pair, so the values of one key spread over all tasks. Spark
+    would shuffle every repeat of a pair to that row, so each task drops the repeats that it sees itself.
+    """
+
+    def without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    pairs = stream.selectExpr(f"{quote(key)} AS key", f"{quote(column)} AS value").where("value IS NOT NULL")
+    firsts = pairs.mapInArrow(without_repeats, pairs.schema).dropDuplicates()
+    return firsts.selectExpr(f"key AS {quote(key)}", f"true AS {marker}")
+
+
 def left_enrich(parent: DataFrame, features: Sequence[DataFrame], key: str) -> DataFrame:
     """Join tables of numeric features, with one row per key, to ``parent``.
 
@@ -150,9 +171,16 @@ def add_rollups(
     parent: DataFrame, children: Sequence[tuple[Rollup, DataFrame]], key: str
 ) -> tuple[DataFrame, dict[str, str]]:
     """``parent`` with the features of each child table, and the new columns' exact names."""
+    return add_features(parent, [(rollup, rollup.totals(rows, key)) for rollup, rows in children], key)
+
+
+def add_features(
+    parent: DataFrame, children: Sequence[tuple[Rollup, DataFrame]], key: str
+) -> tuple[DataFrame, dict[str, str]]:
+    """:func:`add_rollups` for child tables that are given by their totals."""
     labels, tables = {}, []
-    for rollup, rows in children:
+    for rollup, totals in children:
         added = rollup.labels([*parent.columns, *labels])
-        tables.append(rollup.features(rollup.totals(rows, key), [key], list(added)))
+        tables.append(rollup.features(totals, [key], list(added)))
         labels |= added
     return left_enrich(parent, tables, key), labels

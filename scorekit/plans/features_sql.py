@@ -100,13 +100,19 @@ _FORM_FEATURES = (
     "credit_as_percent_income",
 )
 
-FEATURE_TABLE_SQL = union(
+HISTORY_FEATURES_SQL = union(
     [
         BUREAU_FEATURES_SQL,
         PREVIOUS_FEATURES_SQL,
         POS_FEATURES_SQL,
         CARD_FEATURES_SQL,
         _per_applicant("installments_payments", "insta_"),
+    ]
+)
+
+FEATURE_TABLE_SQL = union(
+    [
+        HISTORY_FEATURES_SQL,
         "FROM " + cells(f"({APPLICATION_FEATURES_SQL})", _FORM_FEATURES, "DOUBLE", "origin, sk_id_curr"),
     ]
 )

@@ -27,6 +27,10 @@ INTAKE = "intake_lines"
 HISTORY_TABLES = (BUREAU, BUREAU_BALANCE, PREVIOUS, POS, PAYMENTS, CARDS)
 # The history tables whose rows name their applicant.
 APPLICANT_HISTORY = (BUREAU, PREVIOUS, POS, PAYMENTS, CARDS)
+# The table that brings each one's further rows with a later delivery.
+LATER_HISTORY = {name: f"{name}_later" for name in APPLICANT_HISTORY}
+# The three tables of applicants, by their origin.
+APPLICATION_TABLES = {"train": TRAIN, "test": TEST, "later": LATER}
 
 APPLICANT = "sk_id_curr"
 LOAN = "sk_id_prev"
@@ -89,6 +93,11 @@ def per_table(tables: Mapping[str, DataFrame], report: Callable[[DataFrame], Dat
     return stack_tables({name: report(table) for name, table in tables.items()}, "table_name")
 
 
+def all_applicants(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The three tables of applicants as one, with ``origin``."""
+    return stack_tables({origin: tables[name] for origin, name in APPLICATION_TABLES.items()}, ORIGIN)
+
+
 def assign_subsets(stacked: DataFrame, share: float, seed: int, held_out: str) -> DataFrame:
     """Add ``subset``: 'train' or the name ``held_out`` for labelled applicants, else 'scoring'."""
     split = holdout_split(stacked, APPLICANT, share, seed, held_out)

@@ -1,9 +1,13 @@
 """Small-file access through the session's Hadoop file systems, so any URI Spark reads will do."""
 
+from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# Starts the name of what is still being written. Spark reads no file or folder that starts with an underscore.
+DRAFT_PREFIX = "_draft-"
+
 
 def join_path(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
@@ -33,13 +37,9 @@ class SharedPath:
         listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
         return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
-    def touch(self) -> None:
-        """Create this file, empty. It fails if the file exists."""
-        self.file_system.create(self.path, False).close()
-
-    def size(self) -> int:
-        """The bytes in this file, or in all files under this folder."""
-        return self.file_system.getContentSummary(self.path).getLength()
+    def qualified(self) -> str:
+        """The full path, with its scheme."""
+        return self.file_system.makeQualified(self.path).toString()
 
     def read_text(self) -> str:
         stream = self.file_system.open(self.path)
@@ -50,13 +50,26 @@ class SharedPath:
 
     def write_text(self, text: str) -> None:
         """Create this file so that it appears whole or not at all. It fails if the file exists."""
-        if self.exists():
+
+        def write(draft: str) -> None:
+            stream = self.file_system.create(SharedPath(self._spark, draft).path, False)
+            try:
+                stream.write(text.encode())
+            finally:
+                stream.close()
+
+        if not self.create_once(write):
             raise FileExistsError(self.path.toString())
-        draft = self.path.suffix(f".{uuid4().hex}.draft")
-        stream = self.file_system.create(draft, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        if not self.file_system.rename(draft, self.path):
+
+    def create_once(self, write: Callable[[str], object]) -> bool:
+        """Make this file or folder appear whole or not at all, unless it exists. Says whether it was made.
+
+        ``write`` fills a draft beside it, which readers ignore, and which then takes this name.
+        """
+        if self.exists():
+            return False
+        draft = self._java("org.apache.hadoop.fs.Path")(self.path.getParent(), DRAFT_PREFIX + uuid4().hex)
+        write(draft.toString())
+        if self.exists() or not self.file_system.rename(draft, self.path):
             raise OSError(f"could not create {self.path.toString()}")
+        return True

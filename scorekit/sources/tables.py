@@ -81,10 +81,10 @@ def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return load_tables(spark, folder, [name])[name]
 
 
-def table_version(spark: SparkSession, folder: str, name: str) -> str:
-    """A fingerprint of the names, sizes and dates of a table's files. Their content is not read."""
-    pattern = escape_glob(locate_tables(spark, folder, [name])[name])
-    files = spark.read.format("binaryFile").load(pattern, recursiveFileLookup=True)
+def table_version(spark: SparkSession, folder: str, *names: str) -> str:
+    """A fingerprint of the names, sizes and dates of some tables' files. Their content is not read."""
+    patterns = list(map(escape_glob, locate_tables(spark, folder, names).values()))
+    files = spark.read.format("binaryFile").load(patterns, recursiveFileLookup=True)
     fingerprint = "bit_xor(xxhash64(path, length, modificationTime))"
     return files.selectExpr(f"hex(coalesce({fingerprint}, 0))").first()[0]
 

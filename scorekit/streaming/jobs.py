@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorekit.functions.schema import text_columns
-from scorekit.functions.sql import literal, quoted
+from scorekit.functions.sql import literal
 from scorekit.operators.evidence import discrete_bins, weigh
+from scorekit.operators.key_filter import KeyFilter
 from scorekit.operators.profiling import missing_counts
-from scorekit.operators.rollup import Rollup, left_enrich
+from scorekit.operators.rollup import Rollup
+from scorekit.operators.rollup_store import RollupStore
 from scorekit.plans.features import HISTORY_ROLLUPS, add_form_features, mean_rollup
 from scorekit.plans.ingestion import INTAKE_FILE_LAYOUT, INTAKE_LAYOUT, line_ledger
 from scorekit.plans.lending import (
@@ -32,12 +34,11 @@ from scorekit.plans.lending import (
 )
 from scorekit.plans.scoring import MODEL, fit_logistic_scorer, prediction_table, stored_scorer
 from scorekit.runtime.parallel import map_concurrently
+from scorekit.sources.deliveries import DELIVERY, Deliveries
 from scorekit.sources.outputs import Outputs
 from scorekit.sources.tables import load_table, stream_reader, stream_table, table_version
 from scorekit.sources.text_files import numbered_lines, read_lines
-from scorekit.streaming.increments import merge_rollup, merge_shares
 from scorekit.streaming.sinks import append_rows, for_each_batch, keep_current, keep_report
-from scorekit.streaming.store import StoredTable
 
 # The history features that an arriving application is given.
 _LOOKED_UP = (
@@ -49,11 +50,11 @@ _LOOKED_UP = (
 )
 
 
-def _route(batch: str, parsed: DataFrame, views: Mapping[StoredTable, Callable[[DataFrame], DataFrame]]) -> None:
+def _route(batch: str, parsed: DataFrame, views: Mapping[Deliveries, Callable[[DataFrame], DataFrame]]) -> None:
     """Append each view of a batch to its table, parsing the batch only once."""
     parsed.persist()
     try:
-        map_concurrently(parsed.sparkSession, lambda table: table.apply(batch, views[table](parsed)), views)
+        map_concurrently(parsed.sparkSession, lambda table: table.add(batch, views[table](parsed)), views)
     finally:
         parsed.unpersist()
 
@@ -65,13 +66,13 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     outputs = Outputs(spark, out_dir, "stream_csv_ingest", reopen=True)
     applications, quarantine, line_counts = (
-        StoredTable(spark, outputs.path(name)) for name in ("applications", "quarantine", "line_counts")
+        Deliveries(spark, outputs.path(name)) for name in ("applications", "quarantine", "line_counts")
     )
     layout = INTAKE_LAYOUT
     views = {applications: layout.accepted, quarantine: layout.rejected, line_counts: layout.account}
     arriving = stream_table(spark, data_dir, INTAKE)
     for_each_batch(arriving, outputs, lambda batch, lines: _route(batch, layout.parse(lines), views))
-    counts = line_counts.read()
+    counts = line_counts.read().drop(DELIVERY)
     return counts.groupBy("file_name").agg(*(F.expr(f"sum({n}) AS {n}") for n in counts.columns[1:]))
 
 
@@ -82,7 +83,7 @@ def stream_csv_files(spark: SparkSession, data_dir: str, out_dir: str | None = N
     lines so far. A file must appear whole, such as by being renamed into the folder.
     """
     outputs = Outputs(spark, out_dir, "stream_csv_files", reopen=True)
-    applications, quarantine = (StoredTable(spark, outputs.path(name)) for name in ("applications", "quarantine"))
+    applications, quarantine = (Deliveries(spark, outputs.path(name)) for name in ("applications", "quarantine"))
     views = {applications: INTAKE_FILE_LAYOUT.accepted, quarantine: INTAKE_FILE_LAYOUT.rejected}
 
     def ingest(batch: str, arrived: DataFrame) -> None:
@@ -91,9 +92,9 @@ def stream_csv_files(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
     arriving = read_lines(stream_reader(spark), data_dir)
     for_each_batch(arriving, outputs, ingest)
-    if applications.is_new() or quarantine.is_new():
+    if not applications.names() or not quarantine.names():
         ingest("no files yet", spark.createDataFrame([], arriving.schema))
-    return line_ledger(applications.read(), quarantine.read())
+    return line_ledger(applications.read().drop(DELIVERY), quarantine.read())
 
 
 def _payment_rollup(payments: DataFrame) -> Rollup:
@@ -107,26 +108,24 @@ def stream_installment_means(
     payments = stream_table(spark, data_dir, PAYMENTS)
     means = _payment_rollup(payments).apply(payments, APPLICANT)
     outputs = Outputs(spark, out_dir, "stream_installment_means", reopen=True)
-    return keep_current(means, outputs, "means", APPLICANT)
+    return keep_current(means, outputs, "means", [APPLICANT])
 
 
 def stream_bureau_ratios(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep each borrower's outside loan counts and debt ratios current in the table ``ratios``."""
     ratios = HISTORY_ROLLUPS[BUREAU].apply(stream_table(spark, data_dir, BUREAU), APPLICANT)
     outputs = Outputs(spark, out_dir, "stream_bureau_ratios", reopen=True)
-    return keep_current(ratios, outputs, "ratios", APPLICANT)
+    return keep_current(ratios, outputs, "ratios", [APPLICANT])
 
 
 def stream_status_shares(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep each borrower's share of months per contract status current in the table ``shares``."""
     outputs = Outputs(spark, out_dir, "stream_status_shares", reopen=True)
-    shares = StoredTable(spark, outputs.path("shares"), (APPLICANT, "level"))
-    for_each_batch(
-        stream_table(spark, data_dir, POS).select(APPLICANT, "contract_status"),
-        outputs,
-        lambda batch, months: merge_shares(shares, batch, months, APPLICANT, "contract_status"),
-    )
-    return shares.read().where("level IS NOT NULL")
+    months = stream_table(spark, data_dir, POS).selectExpr(APPLICANT, "contract_status AS level")
+    counts = months.groupBy(APPLICANT, "level").agg(F.count("*").alias("n_rows"))
+    current = keep_current(counts, outputs, "shares", [APPLICANT, "level"])
+    share = f"n_rows / sum(n_rows) OVER (PARTITION BY {APPLICANT}) AS share"
+    return current.selectExpr("*", share).where("level IS NOT NULL")
 
 
 def stream_missing_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -147,32 +146,35 @@ def stream_woe_discrete(spark: SparkSession, data_dir: str, out_dir: str | None
 def stream_applicant_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append each arriving application to ``features``, with counts and ratios from its history.
 
-    The history is rolled up once and stored, and again only if its files change. A batch takes its
-    own applicants' rows from those roll-ups before it joins them.
+    Each history table is rolled up once and stored in buckets, and again only if its files change. A batch
+    takes its own applicants' rows from those roll-ups, which are never shuffled.
     """
     outputs = Outputs(spark, out_dir, "stream_applicant_features", reopen=True)
     rollups = {
-        BUREAU: HISTORY_ROLLUPS[BUREAU],
+        BUREAU: replace(HISTORY_ROLLUPS[BUREAU], shares={"credit_type": []}),
         PREVIOUS: HISTORY_ROLLUPS[PREVIOUS],
         PAYMENTS: replace(HISTORY_ROLLUPS[PAYMENTS], means=["amt_paid"]),
     }
 
-    def rolled_up(name: str) -> DataFrame:
-        rows = rollups[name].apply(load_table(spark, data_dir, name), APPLICANT)
-        stored = StoredTable(spark, outputs.path(f"history/{name}"))
-        stored.replace(table_version(spark, data_dir, name), rows)
-        return stored.read(rows.schema)
+    def rolled_up(name: str) -> tuple[RollupStore, str]:
+        rows, version = load_table(spark, data_dir, name), table_version(spark, data_dir, name)
+        store = RollupStore.create(outputs.path(f"history/{name}"), {name: (rollups[name], rows)}, APPLICANT)
+        store.add(version, {name: rows})
+        return store, version
 
     history = map_concurrently(spark, rolled_up, rollups)
-    features = StoredTable(spark, outputs.path("features"))
+    features = Deliveries(spark, outputs.path("features"))
 
     def enrich(batch: str, arrivals: DataFrame) -> None:
-        theirs = [rows.join(arrivals, APPLICANT, "left_semi") for rows in history]
-        features.apply(batch, left_enrich(arrivals, theirs, APPLICANT).select(*arrivals.columns, *_LOOKED_UP))
+        enriched, theirs = arrivals, KeyFilter(arrivals, APPLICANT)
+        for store, version in history:
+            enriched, _ = store.enrich(enriched, [version], only=theirs)
+        features.add(batch, enriched.select(*arrivals.columns, *_LOOKED_UP))
+        theirs.drop()
 
     applications = add_form_features(stream_table(spark, data_dir, TEST))
     for_each_batch(applications.select(APPLICANT, "credit_as_percent_income"), outputs, enrich)
-    return features.read()
+    return features.read().drop(DELIVERY)
 
 
 def stream_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -190,17 +192,17 @@ def stream_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def refresh_installment_features(payments: DataFrame, delivery: str, store_dir: str) -> DataFrame:
     """Merge the named ``delivery`` of payments into the borrowers' means stored in ``store_dir``.
 
-    Returns the store, with what this delivery did to each borrower as ``change_kind``. The first
-    delivery creates the store, and one that was merged before changes nothing.
+    A delivery is stored as its own sums and counts per borrower, and one that was merged before changes
+    nothing. Returns the means over all deliveries. A borrower's ``change_kind`` is 'inserted' if only this
+    one has rows of theirs, 'unchanged' if it has none, and otherwise 'updated'.
     """
-    rollup = _payment_rollup(payments)
-    store = StoredTable(payments.sparkSession, store_dir, (APPLICANT,))
-    merge_rollup(store, delivery, payments, rollup, APPLICANT)
-    change = f"""CASE {literal(delivery)} WHEN first_delivery THEN 'inserted'
-                 WHEN last_delivery THEN 'updated' ELSE 'unchanged' END"""
-    return store.read().selectExpr(
-        APPLICANT, f"{change} AS change_kind", *quoted(rollup.labels([APPLICANT]))
-    )
+    rollup, store = _payment_rollup(payments), Deliveries(payments.sparkSession, store_dir)
+    arrived = rollup.totals(payments, APPLICANT)
+    store.add(delivery, arrived)
+    change = f"""CASE count_if({DELIVERY} = {literal(delivery)}) WHEN 0 THEN 'unchanged'
+                 WHEN count(1) THEN 'inserted' ELSE 'updated' END AS change_kind"""
+    totals = rollup.add_totals(store.read(arrived.schema), APPLICANT, change)
+    return rollup.features(totals, [APPLICANT, "change_kind"])
 
 
 def merge_payment_delivery(spark: SparkSession, data_dir: str, delivery: str, out_dir: str) -> DataFrame:

@@ -5,14 +5,18 @@ job's output folder, so running it again on that folder, on a schedule or after
 where it left off.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from scorekit.functions.schema import other_columns
+from scorekit.functions.sql import quoted
+from scorekit.sources.deliveries import DELIVERY, Deliveries
 from scorekit.sources.outputs import Outputs
-from scorekit.streaming.store import StoredTable
+from scorekit.sources.tables import escape_glob
 
 # There is state for every borrower, far more than fits on the heap, so it goes to RocksDB.
 _STATE_DEFAULTS = {
@@ -49,9 +53,9 @@ def _drain(writer: DataStreamWriter, outputs: Outputs) -> None:
 def for_each_batch(
     stream: DataFrame, outputs: Outputs, handle: Callable[[str, DataFrame], object], mode: str = "append"
 ) -> None:
-    """Call ``handle`` with the name and the rows of each batch. A retried batch keeps its name."""
+    """Call ``handle`` with the name and the rows of each batch. Names ascend, and a retried batch keeps its own."""
     writer = stream.writeStream.outputMode(mode)
-    _drain(writer.foreachBatch(lambda rows, number: handle(f"batch-{number}", rows)), outputs)
+    _drain(writer.foreachBatch(lambda rows, number: handle(f"batch-{number:012}", rows)), outputs)
 
 
 def append_rows(stream: DataFrame, outputs: Outputs, name: str) -> DataFrame:
@@ -61,16 +65,13 @@ def append_rows(stream: DataFrame, outputs: Outputs, name: str) -> DataFrame:
     return outputs.spark.read.schema(stream.schema).parquet(path)
 
 
-def keep_current(aggregate: DataFrame, outputs: Outputs, name: str, key: str) -> DataFrame:
-    """Upsert a streaming aggregate's changed rows into the table ``name``, and return that table."""
-    table = StoredTable(outputs.spark, outputs.path(name), (key,))
-
-    def upsert(batch: str, rows: DataFrame) -> None:
-        if not table.apply(batch, rows):
-            _advance_state(rows)
-
-    for_each_batch(aggregate, outputs, upsert, mode="update")
-    return table.read(aggregate.schema)
+def keep_current(aggregate: DataFrame, outputs: Outputs, name: str, key: Sequence[str]) -> DataFrame:
+    """Store the rows of a streaming aggregate that each batch changes, and return each ``key``'s current one."""
+    changes = _store_batches(aggregate, outputs, name, "update")
+    stored = changes.read(aggregate.schema)
+    latest = F.max_by(F.struct(*quoted(other_columns(aggregate, key))), DELIVERY)
+    current = stored.groupBy(*quoted(key)).agg(latest.alias("latest")).select(*quoted(key), "latest.*")
+    return current.select(*quoted(aggregate.columns))
 
 
 def keep_report(
@@ -80,18 +81,23 @@ def keep_report(
     finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """Store ``finish`` of a whole streaming aggregate after each batch, and return the latest."""
-    table = StoredTable(outputs.spark, outputs.path(name))
+    reports = _store_batches(aggregate, outputs, name, "complete", finish)
+    return outputs.spark.read.parquet(escape_glob(reports.path(reports.names()[-1])))
 
-    def refresh(batch: str, rows: DataFrame) -> None:
-        if table.has(batch):
-            _advance_state(rows)
-        else:
-            table.replace(batch, finish(rows))
 
-    for_each_batch(aggregate, outputs, refresh, mode="complete")
-    return table.read()
+def _store_batches(
+    aggregate: DataFrame,
+    outputs: Outputs,
+    name: str,
+    mode: str,
+    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> Deliveries:
+    table = Deliveries(outputs.spark, outputs.path(name))
 
+    def store(batch: str, rows: DataFrame) -> None:
+        if not table.create(batch, lambda folder: finish(rows).write.parquet(folder)):
+            # A retried batch that is stored already must still be computed: Spark saves state as rows are read.
+            rows.write.format("noop").mode("append").save()
 
-def _advance_state(rows: DataFrame) -> None:
-    """Compute a retried batch that is stored already: Spark saves state only as rows are read."""
-    rows.write.format("noop").mode("append").save()
+    for_each_batch(aggregate, outputs, store, mode)
+    return table

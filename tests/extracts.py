@@ -6,9 +6,9 @@ from random import Random
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from scorekit.plans.lending import APPLICANT, HISTORY_TABLES, IDS, INTAKE, LABEL, LATER, TEST, TRAIN
+from scorekit.plans.lending import APPLICANT, HISTORY_TABLES, IDS, INTAKE, LABEL, LATER, LATER_HISTORY, TEST, TRAIN
 
-TABLES = (TRAIN, TEST, LATER, *HISTORY_TABLES, INTAKE)
+TABLES = (TRAIN, TEST, LATER, *HISTORY_TABLES, INTAKE, *LATER_HISTORY.values())
 
 # Made up for the tests: levels that trip up quoting, escaping, case folding and sorting.
 ODD_LEVELS = ("", " ", "a.b", "A.B", "it's", "tick`", "back\\slash", "${x}", "10000", "～", "😀", "a\nb")

@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from scorekit.plans.lending import APPLICANT
+from scorekit.runtime.files import SharedPath
 
 
 def frame_of(spark: SparkSession, **columns: Iterable) -> DataFrame:
@@ -56,6 +57,25 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]):
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+def stop_at_commit(monkeypatch, committed: bool) -> None:
+    """Make the next new delivery fail once it is written, just before or just after it takes effect."""
+    create_once = SharedPath.create_once
+
+    def failing(path: SharedPath, write) -> bool:
+        if path.exists() or not path.path.getName().startswith("delivery="):
+            return create_once(path, write)
+
+        def write_and_stop(draft: str) -> None:
+            write(draft)
+            if not committed:
+                raise InterruptedError("stopped by the test")
+
+        create_once(path, write_and_stop)
+        raise InterruptedError("stopped by the test")
+
+    monkeypatch.setattr(SharedPath, "create_once", failing)
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """A DuckDB statement's result over the Parquet tables of a folder."""
     connection = duckdb.connect()

@@ -10,12 +10,11 @@ from pyspark.errors import StreamingQueryException
 from scorekit.plans import ingestion, scoring
 from scorekit.plans.ingestion_sql import LINE_LEDGER_SQL
 from scorekit.plans.lending import APPLICANT, BUREAU, CARDS, INTAKE, PAYMENTS, POS, TEST, TRAIN
-from scorekit.runtime.files import SharedPath
+from scorekit.sources.deliveries import DELIVERY, Deliveries
 from scorekit.sources.tables import BATCH_BYTES_SETTING, load_table, table_version
-from scorekit.streaming import jobs, jobs_sql, store
-from scorekit.streaming.store import StoredTable
+from scorekit.streaming import jobs, jobs_sql
 from tests.extracts import TABLES
-from tests.support import assert_same_rows, frame_of, read_pandas, run_sql, session_settings
+from tests.support import assert_same_rows, frame_of, read_pandas, run_sql, session_settings, stop_at_commit
 
 
 class Feed:
@@ -39,18 +38,6 @@ class Feed:
         (self._stream / f"part-{number}.parquet").unlink()
 
 
-def stop_at_commit(monkeypatch, committed: bool) -> None:
-    """Make the next change to a stored table fail, just before or just after it takes effect."""
-    touch = SharedPath.touch
-
-    def failing(path: SharedPath) -> None:
-        if committed:
-            touch(path)
-        raise InterruptedError("stopped by the test")
-
-    monkeypatch.setattr(SharedPath, "touch", failing)
-
-
 @pytest.mark.parametrize(
     ("job", "table", "expected"),
     [
@@ -66,7 +53,6 @@ def stop_at_commit(monkeypatch, committed: bool) -> None:
 def test_stops_and_restarts_neither_lose_nor_double_rows(
     spark, awkward_dir, tmp_path, monkeypatch, job, table, expected
 ):
-    monkeypatch.setattr(store, "MAX_PENDING_UPSERTS", 2)
     feed, out_dir = Feed(awkward_dir, tmp_path / "in", table), tmp_path / "out"
     with session_settings(spark, {BATCH_BYTES_SETTING: "1", "spark.sql.shuffle.partitions": "2"}):
         feed.deliver(0)
@@ -87,7 +73,7 @@ def test_streamed_lines_end_up_where_the_batch_job_puts_them(spark, awkward_dir,
         jobs.stream_csv_ingest(spark, feed.folder, tmp_path / "stream")
     ingestion.csv_ingest(spark, awkward_dir, tmp_path / "batch")
     for name in ("applications", "quarantine"):
-        streamed = StoredTable(spark, tmp_path / "stream" / name).read()
+        streamed = spark.read.parquet(f"{tmp_path}/stream/{name}").drop(DELIVERY)
         assert_same_rows(streamed, load_table(spark, tmp_path / "batch", name))
 
 
@@ -129,7 +115,7 @@ def test_each_application_is_enriched_once(spark, awkward_dir, tmp_path):
         feed.deliver(*numbers)
         stored = jobs.stream_applicant_features(spark, feed.folder, tmp_path / "out")
     assert_same_rows(stored, run_sql(jobs_sql.APPLICANT_FEATURES_SQL, awkward_dir))
-    assert len(list(tmp_path.glob("out/history/bureau/data/*"))) == 1
+    assert len(list(tmp_path.glob("out/history/bureau/delivery=*"))) == 1
 
 
 def test_a_tables_version_changes_with_its_files(spark, awkward_dir, tmp_path):
@@ -168,26 +154,25 @@ def test_merged_deliveries_equal_a_rebuild_and_count_once(spark, awkward_dir, tm
     assert all(row.sk_id_curr in kinds[row.change_kind] for row in merged.collect())
 
 
-def test_upserts_are_compacted_and_only_the_writers_own_folders_go(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store, "MAX_PENDING_UPSERTS", 2)
-    StoredTable(spark, tmp_path, ("id",)).apply("first", frame_of(spark, id=[None, 0], n=[-1, -1]))
-    (inherited,) = (tmp_path / "data").iterdir()
-    table, expected = StoredTable(spark, tmp_path, ("id",)), {0: -1}
-    for n in range(8):
-        assert table.apply(f"change_{n}", frame_of(spark, id=[None, n % 3 + 1], n=[n, n]))
-        expected |= {None: n, n % 3 + 1: n}
-        assert sorted(table.read().collect(), key=str) == sorted(expected.items(), key=str)
-    assert not table.apply("change_0", frame_of(spark, id=[1], n=[99]))
-    assert inherited.exists() and len(list((tmp_path / "data").iterdir())) <= 5
-    assert table.superseded_folders() == [str(inherited)]
-
-
-def test_small_upserts_are_merged_without_rewriting_a_large_table(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store, "MAX_PENDING_UPSERTS", 2)
-    table = StoredTable(spark, tmp_path, ("id",))
-    table.apply("load", spark.range(50_000).selectExpr("id", "-1L AS n"))
-    for n in range(4):
-        table.apply(f"change_{n}", frame_of(spark, id=[0, n + 1], n=[n, n]))
-    assert len(list(tmp_path.glob("commits/[0-9]*_whole_*"))) == 1
-    assert table.read().count() == 50_000
-    assert sorted(table.read().where("n >= 0").collect()) == [(0, 3), (1, 0), (2, 1), (3, 2), (4, 3)]
+def test_a_key_with_very_many_values_is_counted_exactly_in_state_rows_of_a_fixed_size(spark, tmp_path):
+    for first, stop in ((0, 70_000), (40_000, 100_000)):
+        reports = spark.range(2 * first, 2 * stop).selectExpr(
+            f"7L AS {APPLICANT}",
+            "if(id % 2 = 0, string(id div 2), nullif('0', string(id % 3))) AS credit_type",
+            *(f"1D AS amt_credit_sum{part}" for part in ("", "_debt", "_overdue")),
+        )
+        reports.write.parquet(f"{tmp_path}/{BUREAU}.parquet", mode="append")
+        with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+            stored = jobs.stream_bureau_ratios(spark, tmp_path, tmp_path / "out")
+    assert stored.collect() == [(7, 260_000, 100_000, 1, 1)]
+
+    states = [spark.read.load(f"{tmp_path}/out/checkpoint", "statestore", operatorId=number) for number in (0, 1)]
+    assert not any(kind in state.schema["value"].simpleString() for state in states for kind in ("array", "binary"))
+    rows_by_task = sorted(row["count"] for state in states for row in state.groupBy("partition_id").count().collect())
+    assert rows_by_task == pytest.approx([1, 50_000, 50_000], rel=0.05)
+
+
+def test_a_delivery_keeps_its_name_and_counts_once(spark, tmp_path):
+    table, names = Deliveries(spark, tmp_path / "table[1]"), ["007", "2025/06 = 100%", "_工房", "a+b"]
+    assert [table.add(name, frame_of(spark, n=[number])) for number, name in enumerate(names * 2)] == [True] * 4 + [False] * 4
+    assert table.names() == names and sorted(table.read().collect()) == list(enumerate(names))
