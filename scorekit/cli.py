@@ -14,14 +14,17 @@ from scorekit.plans import (
     classifiers,
     cleaning,
     comparison,
+    decisions,
     encoding,
     evaluation,
     features,
+    history_store,
     ingestion,
     profiles,
     scorecard,
     scoring,
     screening,
+    stored_stages,
 )
 from scorekit.streaming import jobs as streams
 
@@ -31,12 +34,15 @@ _JOB_MODULES = (
     cleaning,
     encoding,
     features,
+    history_store,
     screening,
     evaluation,
     classifiers,
     comparison,
     scoring,
     scorecard,
+    stored_stages,
+    decisions,
     streams,
 )
 
@@ -44,6 +50,8 @@ _JOB_MODULES = (
 _OPTIONS = {
     "data_dir": ("--data", "the folder that holds the tables, as Parquet or CSV"),
     "model_dir": ("--model", "the output folder of the job that stored the model"),
+    "store_dir": ("--store", "the folder of the feature store"),
+    "schema": ("--schema", "the columns and their types, such as 'id bigint, note string'"),
     "delivery": ("--delivery", "a name that identifies this delivery"),
     "table": ("--table", "the name of the table of delivered applicants"),
     "tokenizer_dir": ("--tokenizers", "the folder of tokenizer files"),

@@ -4,9 +4,10 @@ Random splits isolate an unusual row sooner than an ordinary one. Each tree sees
 design, so the forest has a fixed size; the work that grows is scoring, which needs no shuffle.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
 from math import log
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -126,6 +127,73 @@ def flag_lowest(
     return name_slots(flagged, scores, "score_name")
 
 
+@dataclass(frozen=True)
+class OutlierRule:
+    """All that it takes to judge new rows as the fitted ones were judged.
+
+    The gaps of ``columns`` are filled by ``imputer``, the ``forest`` scores the result, and a score strictly
+    below ``threshold`` is an outlier. Without columns there is no forest, and no row is one.
+    """
+
+    columns: Sequence[str]
+    imputer: IterativeImputer | None = None
+    forest: IsolationForest | None = None
+    threshold: float | None = None
+
+    @classmethod
+    def fit(
+        cls, frame: DataFrame, key: str, columns: Sequence[str], share: float = CONTAMINATION, seed: int = 0
+    ) -> "OutlierRule":
+        """The threshold is the exact ``share`` quantile of the scores of ``frame``."""
+        rule = cls.without_threshold(frame, key, columns, seed)
+        return rule.cut_at(rule.score(frame), share)
+
+    @classmethod
+    def without_threshold(cls, frame: DataFrame, key: str, columns: Sequence[str], seed: int) -> "OutlierRule":
+        rule = cls(list(columns))
+        if not columns:
+            return rule
+        copied = rule._with_copies(frame)
+        imputer = IterativeImputer.fit(copied, rule._copies)
+        forest = IsolationForest.fit(imputer.transform(copied), key, rule._copies, seed=seed)
+        return replace(rule, imputer=imputer, forest=forest)
+
+    def cut_at(self, scored: DataFrame, share: float) -> "OutlierRule":
+        return replace(self, threshold=Histogram.of(scored, ["score"]).quantile(share)[0])
+
+    def score(self, frame: DataFrame) -> DataFrame:
+        """Add ``score``, row by row. Gaps are filled in copies of the columns, so the rows keep their own."""
+        if not self.columns:
+            return frame.selectExpr("*", "CAST(NULL AS DOUBLE) AS score")
+        return self.forest.transform(self.imputer.transform(self._with_copies(frame))).drop("mean_path", *self._copies)
+
+    def flag(self, frame: DataFrame) -> DataFrame:
+        """Add ``score``, ``threshold``, their difference ``decision``, and ``anomaly``: -1 for an outlier, else 1."""
+        scored = self.score(frame).selectExpr("*", f"double({literal(self.threshold)}) AS threshold")
+        return scored.selectExpr("*", "score - threshold AS decision", "if(score < threshold, -1, 1) AS anomaly")
+
+    def to_dict(self) -> dict[str, Any]:
+        """Plain lists and numbers, which JSON keeps exactly."""
+        if not self.columns:
+            return asdict(self)
+        forest = vars(self.forest) | {"trees": self.forest.trees.to_dict()}
+        return vars(self) | {"imputer": asdict(self.imputer), "forest": forest}
+
+    @classmethod
+    def from_dict(cls, stored: Mapping[str, Any]) -> "OutlierRule":
+        if not stored["columns"]:
+            return cls(**stored)
+        forest = IsolationForest(**stored["forest"] | {"trees": TreeEnsemble.from_dict(stored["forest"]["trees"])})
+        return cls(stored["columns"], IterativeImputer(**stored["imputer"]), forest, stored["threshold"])
+
+    @property
+    def _copies(self) -> list[str]:
+        return [f"isolation_input_{i}" for i in range(len(self.columns))]
+
+    def _with_copies(self, frame: DataFrame) -> DataFrame:
+        return frame.selectExpr("*", *(f"{quote(name)} AS {copy}" for name, copy in zip(self.columns, self._copies)))
+
+
 def mark_outliers(
     frame: DataFrame, key: str, columns: Sequence[str], share: float = CONTAMINATION, seed: int = 0
 ) -> DataFrame:
@@ -134,12 +202,8 @@ def mark_outliers(
     Gaps are imputed for scoring only; the rows keep their own values. Without columns, the score
     is null and every row is kept. The rows carry their score along, so they are never shuffled.
     """
+    rule = OutlierRule.without_threshold(frame, key, columns, seed)
     if not columns:
-        return frame.selectExpr("*", "CAST(NULL AS DOUBLE) AS score", "true AS kept")
-    inputs = [f"isolation_input_{i}" for i in range(len(columns))]
-    copied = frame.selectExpr("*", *(f"{quote(c)} AS {copy}" for c, copy in zip(columns, inputs)))
-    completed = IterativeImputer.fit(copied, inputs).transform(copied)
-    forest = IsolationForest.fit(completed, key, inputs, seed=seed)
-    scored = ScratchTable(forest.transform(completed).drop("mean_path", *inputs)).rows
-    (threshold,) = Histogram.of(scored, ["score"]).quantile(share)
-    return scored.selectExpr("*", f"score >= {literal(threshold)} AS kept")
+        return rule.score(frame).selectExpr("*", "true AS kept")
+    scored = ScratchTable(rule.score(frame)).rows
+    return scored.selectExpr("*", f"score >= {literal(rule.cut_at(scored, share).threshold)} AS kept")

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scorekit.functions.sql import literal
 from scorekit.models.boosting import train_boosted_subsets
@@ -15,19 +16,22 @@ from scorekit.models.training import Classifier, SubsetTrainer, TrainingSet, sco
 from scorekit.models.validation import fit_subsets
 from scorekit.operators.cleaning import Sentinel
 from scorekit.operators.evidence import IV_THRESHOLD, select_by_iv
+from scorekit.operators.key_filter import KeyFilter
 from scorekit.operators.metrics import accuracy
 from scorekit.operators.reshape import stack_tables, to_long, union_all
 from scorekit.operators.sampling import stratified_folds
 from scorekit.plans.cleaning import EMPLOYMENT, kept_rows, mark_unusual_applicants
 from scorekit.plans.encoding import fit_baseline_encoder
 from scorekit.plans.features import fit_history_rollups
-from scorekit.plans.fitted import FeatureRecipe, FittedPipeline, FittedPreparation, store_models
+from scorekit.plans.fitted import MODELS, FeatureRecipe, FittedPipeline, FittedPreparation, store_models
 from scorekit.plans.lending import (
     APPLICANT,
     APPLICANT_HISTORY,
     HOLDOUT_SEED,
     HOLDOUT_SHARE,
     LABEL,
+    LATER,
+    LATER_HISTORY,
     N_FOLDS,
     ORIGIN,
     TEST,
@@ -41,7 +45,7 @@ from scorekit.plans.scoring import load_as_fitted, prediction_table, store_input
 from scorekit.plans.screening import round_features
 from scorekit.runtime.parallel import map_concurrently
 from scorekit.runtime.workspace import ScratchTable, checkpoint
-from scorekit.sources.outputs import Outputs
+from scorekit.sources.outputs import Outputs, ResumableOutputs
 
 TRAINERS: Mapping[str, SubsetTrainer] = {
     "boosted": train_boosted_subsets,
@@ -50,6 +54,7 @@ TRAINERS: Mapping[str, SubsetTrainer] = {
 }
 
 _TABLES = (TRAIN, TEST, *APPLICANT_HISTORY)
+_FEATURE_NAMES = "feature_names"
 
 
 @dataclass(frozen=True)
@@ -77,8 +82,12 @@ def prepare_inputs(
     """Clean, encode, enrich, split, screen and impute, and write the three matrices.
 
     Screening and imputation learn from the train subset alone and apply to all three alike. What
-    every step learned is written as ``preparation.json``, beside ``input_types.json``.
+    every step learned is written as ``preparation.json``, beside ``input_types.json``. If an earlier start
+    of the job got as far as ``feature_names.json``, which comes last, its matrices are returned.
     """
+    if outputs.has_json(_FEATURE_NAMES):
+        written = {name: outputs.read_table(name) for name in ("train", "holdout", "scoring")}
+        return ModelInputs(written, outputs.read_json(_FEATURE_NAMES))
     applications = Applications.among(tables).aligned()
     # Outliers leave the labelled table only: everyone else still has to be scored.
     usual = applications.train
@@ -112,7 +121,9 @@ def prepare_inputs(
     }
     written = dict(zip(matrices, outputs.tables(matrices)))
     stored.drop()
-    return ModelInputs(written, {name: labels[name] for name in selected})
+    inputs = ModelInputs(written, {name: labels[name] for name in selected})
+    outputs.write_json(_FEATURE_NAMES, inputs.labels)
+    return inputs
 
 
 def _fit_all(
@@ -123,6 +134,20 @@ def _fit_all(
     return dict(zip(trainers, map_concurrently(examples.rows.sparkSession, fit, trainers.values())))
 
 
+def _stored_pipeline(outputs: Outputs, inputs: ModelInputs) -> FittedPipeline:
+    """The stored copy of the preparation and of the final models, which are fitted unless they are there."""
+    if not outputs.has_json(MODELS):
+        examples = TrainingSet.of(inputs.matrices["train"], APPLICANT, list(inputs.labels), LABEL)
+        store_models(outputs, {name: model for name, (model,) in _fit_all(TRAINERS, examples, ["true"]).items()})
+    return FittedPipeline.load(outputs)
+
+
+def _history_of(applicants: DataFrame, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The history tables, cut down at their scans to hardly more than the rows of some applicants."""
+    theirs = KeyFilter(applicants, APPLICANT)
+    return {name: theirs.apply(tables[name]) for name in APPLICANT_HISTORY}
+
+
 def compare_models(
     inputs: ModelInputs, trainers: Mapping[str, SubsetTrainer] = TRAINERS
 ) -> tuple[DataFrame, dict[str, Classifier]]:
@@ -165,7 +190,7 @@ def model_inputs(
 
     Writes them wide, and returns one row per applicant and feature.
     """
-    outputs = Outputs(spark, out_dir, "model_inputs")
+    outputs = ResumableOutputs(spark, out_dir, "model_inputs", data_dir, _TABLES, choices)
     inputs = prepare_inputs(load_extract(spark, data_dir, _TABLES), outputs, choices)
     stacked = stack_tables(inputs.matrices, "dataset")
     return to_long(stacked, ["dataset", APPLICANT, LABEL], inputs.labels)
@@ -182,7 +207,9 @@ def model_comparison(
     Writes the three matrices and ``accuracy``, and returns the latter. The preparation and the final
     models are stored too, for :func:`score_with_pipeline`.
     """
-    outputs = Outputs(spark, out_dir, "model_comparison")
+    outputs = ResumableOutputs(spark, out_dir, "model_comparison", data_dir, _TABLES, choices)
+    if outputs.has("accuracy.parquet"):
+        return outputs.read_table("accuracy")
     report, models = compare_models(prepare_inputs(load_extract(spark, data_dir, _TABLES), outputs, choices))
     store_models(outputs, models)
     return outputs.table("accuracy", report)
@@ -199,14 +226,12 @@ def main_job_scoring(
     Writes the three matrices, and ``predictions_<model>.csv`` for the unlabelled applicants. In the
     result, ``subset`` is 'train', 'holdout', 'outlier' or 'scoring'.
     """
-    outputs = Outputs(spark, out_dir, "main_job_scoring")
+    outputs = ResumableOutputs(spark, out_dir, "main_job_scoring", data_dir, _TABLES, choices)
     tables = load_extract(spark, data_dir, _TABLES)
     inputs = prepare_inputs(tables, outputs, choices)
-    examples = TrainingSet.of(inputs.matrices["train"], APPLICANT, list(inputs.labels), LABEL)
-    store_models(outputs, {name: model for name, (model,) in _fit_all(TRAINERS, examples, ["true"]).items()})
-
-    everyone = Applications.among(tables).aligned().stacked()
-    scores = checkpoint(FittedPipeline.load(outputs).score(everyone, tables, [ORIGIN, APPLICANT, LABEL]))
+    pipeline = _stored_pipeline(outputs, inputs)
+    everyone = pipeline.enrich(Applications.among(tables).aligned().stacked(), tables)
+    scores = checkpoint(pipeline.score(everyone, [ORIGIN, APPLICANT, LABEL]))
     _write_predictions_by_model(outputs, scores.where(f"{ORIGIN} = 'test'"))
     fitted = stack_tables({name: inputs.matrices[name].select(APPLICANT) for name in ("train", "holdout")}, "subset")
     subset = f"if({ORIGIN} = 'test', 'scoring', coalesce(subset, 'outlier')) AS subset"
@@ -220,12 +245,41 @@ def score_with_pipeline(
 ) -> DataFrame:
     """Score raw applicants and their history with all that the main job left in ``model_dir``.
 
-    Writes ``predictions_<model>.csv``, and returns one row per model and applicant.
+    Only these applicants' history is rolled up. Writes ``predictions_<model>.csv``, and returns one row per
+    model and applicant.
     """
     outputs = Outputs(spark, out_dir, "score_with_pipeline")
     stored = Outputs(spark, model_dir, "pipeline", reopen=True)
     tables = load_as_fitted(stored, data_dir, [table, *APPLICANT_HISTORY])
-    scores = checkpoint(FittedPipeline.load(stored).score(tables[table], tables, [APPLICANT]))
+    pipeline = FittedPipeline.load(stored)
+    scores = checkpoint(pipeline.score(pipeline.enrich(tables[table], _history_of(tables[table], tables)), [APPLICANT]))
+    _write_predictions_by_model(outputs, scores)
+    return scores
+
+
+def score_later_with_history(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    choices: Preparation = Preparation(),
+) -> DataFrame:
+    """Fit and store the main job, and score the later applicants and all their history from that copy.
+
+    No later table has a part in the fit. A level that only the later history has gets no feature, but its rows
+    count in all others. Writes ``predictions_<model>.csv`` and ``scores``, and returns the latter. A run that
+    was stopped carries on, without fitting again, when it is given the same ``out_dir``.
+    """
+    later = (LATER, *LATER_HISTORY.values())
+    outputs = ResumableOutputs(spark, out_dir, "score_later_with_history", data_dir, _TABLES + later, choices)
+    tables = load_extract(spark, data_dir, _TABLES)
+    pipeline = _stored_pipeline(outputs, prepare_inputs(tables, outputs, choices))
+
+    tables |= load_as_fitted(outputs, data_dir, later)
+    history = {name: union_all([tables[name], tables[twin]]) for name, twin in LATER_HISTORY.items()}
+    enriched = pipeline.enrich(tables[LATER], _history_of(tables[LATER], history))
+    summary = F.struct("history_rows", "bureau_loan_types", "debt_credit_ratio")
+    scored = pipeline.score(enriched.withColumn("history", summary), [APPLICANT, "history"])
+    scores = outputs.table("scores", scored.select("model", APPLICANT, "history.*", "probability", "predicted"))
     _write_predictions_by_model(outputs, scores)
     return scores
 

@@ -1,19 +1,15 @@
 """All that the main job learns, in a form that can be stored and applied to raw applicants."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
-from typing import Any
+from dataclasses import asdict, dataclass, replace
+from functools import partial
 
-from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame
 
 from scorekit.functions.sql import quoted, vector
-from scorekit.models.boosting import BoostedModel
-from scorekit.models.forest import ForestModel
 from scorekit.models.imputation import IterativeImputer
-from scorekit.models.logistic import LogisticModel
+from scorekit.models.storage import describe_classifier, restore_classifier
 from scorekit.models.training import Classifier
-from scorekit.models.validation import ConstantModel
 from scorekit.operators.cleaning import Sentinel, map_flags
 from scorekit.operators.encoding import OneHot
 from scorekit.operators.reshape import melt, name_slots
@@ -23,7 +19,7 @@ from scorekit.plans.features import add_all_features, restore_rollups
 from scorekit.sources.outputs import Outputs
 
 _PREPARATION = "preparation"
-_MODELS = "models"
+MODELS = "models"
 
 
 @dataclass(frozen=True)
@@ -70,17 +66,22 @@ class FittedPipeline:
 
     @classmethod
     def load(cls, outputs: Outputs) -> "FittedPipeline":
-        models = {name: _restore(outputs, name, **stored) for name, stored in outputs.read_json(_MODELS).items()}
+        models = {name: restore_classifier(own, outputs.path(name)) for name, own in outputs.read_json(MODELS).items()}
         return cls(FittedPreparation.load(outputs), models)
 
-    def score(self, applicants: DataFrame, history: Mapping[str, DataFrame], keep: Sequence[str]) -> DataFrame:
-        """``model``, ``keep``, ``probability`` and ``predicted`` for each model and raw applicant.
+    def enrich(self, applicants: DataFrame, history: Mapping[str, DataFrame]) -> DataFrame:
+        """Raw applicants with the features of the recipe, and with the number of their ``history_rows``."""
+        recipe = self.preparation.recipe
+        counting = {name: replace(own, row_count=own.row_count or f"{name}_rows") for name, own in recipe.rollups.items()}
+        enriched, _ = replace(recipe, rollups=counting).enrich(applicants, history)
+        return enriched.selectExpr("*", f"{' + '.join(own.row_count for own in counting.values())} AS history_rows")
+
+    def score(self, enriched: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """``model``, ``keep``, ``probability`` and ``predicted`` for each model and row of :meth:`enrich`.
 
-        Nothing is fitted, and every applicant is prepared once for all models.
+        Nothing is fitted, and every applicant is prepared once for all models. ``keep`` may name no feature.
         """
-        recipe = self.preparation.recipe
-        enriched, _ = recipe.enrich(applicants, history)
-        matrix = self.preparation.complete(recipe.encoder.transform(enriched), keep)
+        matrix = self.preparation.complete(self.preparation.recipe.encoder.transform(enriched), keep)
         rows = matrix.selectExpr(*quoted(keep), f"{vector(matrix, self.preparation.information_value)} AS features")
         columns = [f"probability_{number}" for number in range(len(self.models))]
         for column, model in zip(columns, self.models.values()):
@@ -91,20 +92,5 @@ class FittedPipeline:
 
 def store_models(outputs: Outputs, models: Mapping[str, Classifier]) -> None:
     """Write ``models.json``. A forest's trees go beside it, in a folder of MLlib's own format."""
-    stored = {}
-    for name, model in models.items():
-        if isinstance(model, ForestModel):
-            model.forest.save(outputs.path(name))
-            fields = {"feature_names": model.feature_names}
-        else:
-            fields = model.to_dict() if isinstance(model, BoostedModel) else asdict(model)
-        stored[name] = {"kind": type(model).__name__, "fields": fields}
-    outputs.write_json(_MODELS, stored)
-
-
-def _restore(outputs: Outputs, name: str, kind: str, fields: Mapping[str, Any]) -> Classifier:
-    if kind == ForestModel.__name__:
-        return ForestModel(**fields, forest=RandomForestClassificationModel.load(outputs.path(name)))
-    if kind == BoostedModel.__name__:
-        return BoostedModel.from_dict(fields)
-    return {plain.__name__: plain for plain in (LogisticModel, ConstantModel)}[kind](**fields)
+    described = {name: describe_classifier(model, partial(outputs.create, name)) for name, model in models.items()}
+    outputs.write_json(MODELS, described)

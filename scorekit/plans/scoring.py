@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scorekit.functions.schema import columns_between, text_columns
 from scorekit.functions.sql import literal
 from scorekit.models.boosting import BoostingRun, BoostingSettings, boost_together, train_boosted_early_stop
+from scorekit.models.explanations import count_leaf_rows
 from scorekit.models.imputation import MeanImputer
 from scorekit.models.logistic import train_logistic
 from scorekit.models.scorer import Scorer
@@ -38,11 +39,12 @@ from scorekit.plans.lending import (
 )
 from scorekit.runtime.parallel import map_concurrently
 from scorekit.runtime.workspace import checkpoint
-from scorekit.sources.outputs import Outputs
+from scorekit.sources.outputs import Outputs, ResumableOutputs
 
 MODEL = "model"
 ROLLUPS = "rollups"
 INPUT_TYPES = "input_types"
+LEAF_ROWS = "leaf_rows"
 
 _IS_VALIDATION = "subset = 'valid'"
 
@@ -69,7 +71,8 @@ def load_as_fitted(stored: Outputs, data_dir: str, names: Sequence[str]) -> dict
     return load_extract(stored.spark, data_dir, names, types)
 
 
-def _store(outputs: Outputs, scorer: Scorer, *inputs: DataFrame) -> None:
+def store_scorer(outputs: Outputs, scorer: Scorer, *inputs: DataFrame) -> None:
+    """Write ``model.json``. It is the last thing that fitting writes, so a job that finds it need not fit again."""
     store_input_types(outputs, *inputs)
     outputs.write_json(MODEL, scorer.to_dict())
 
@@ -95,9 +98,10 @@ def score_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
     Writes ``model.json`` and ``predictions.csv``.
     """
-    outputs = Outputs(spark, out_dir, "score_batch")
+    outputs = ResumableOutputs(spark, out_dir, "score_batch", data_dir, [TRAIN, TEST])
     applications = Applications.load(spark, data_dir)
-    _store(outputs, fit_logistic_scorer(applications.train), applications.train)
+    if not outputs.has_json(MODEL):
+        store_scorer(outputs, fit_logistic_scorer(applications.train), applications.train)
     return _deliver(outputs, stored_scorer(outputs), applications.test)
 
 
@@ -142,23 +146,11 @@ def boosted_early_stop(
     features = numeric_features(train)
     examples = _validation_split(fill_constant(train, features, GAP_CODE))
     model, curve = train_boosted_early_stop(examples, _IS_VALIDATION, settings)
-    _store(outputs, Scorer(_gap_codes(train, features), model), train)
+    store_scorer(outputs, Scorer(_gap_codes(train, features), model), train)
     return curve.to_frame(spark)
 
 
-def boosted_scoring(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    settings: BoostingSettings = BoostingSettings(),
-) -> DataFrame:
-    """Encode the whole form, boost with early stopping, and score every unlabelled applicant.
-
-    Writes ``profile_before`` and ``profile_after`` the encoding, ``learning_curve``,
-    ``model.json`` and ``predictions.csv``.
-    """
-    outputs = Outputs(spark, out_dir, "boosted_scoring")
-    applications = Applications.load(spark, data_dir)
+def _fit_form_booster(outputs: Outputs, applications: Applications, settings: BoostingSettings) -> Scorer:
     form = columns_between(applications.train, *FORM_RANGE)
     filled = fill_forms(applications)
     encoder = fit_tree_encoder(filled)
@@ -170,12 +162,31 @@ def boosted_scoring(
     def boost() -> Scorer:
         examples = _validation_split(encoder.transform(filled.train))
         model, curve = train_boosted_early_stop(examples, _IS_VALIDATION, settings)
-        outputs.table("learning_curve", curve.to_frame(spark))
+        outputs.table("learning_curve", curve.to_frame(outputs.spark))
+        outputs.write_json(LEAF_ROWS, count_leaf_rows(model, examples.rows.where(f"NOT {_IS_VALIDATION}")))
         return Scorer(_gap_codes(applications.train, form), model, encoder)
 
-    _, scorer = map_concurrently(spark, lambda step: step(), [profile, boost])
-    _store(outputs, scorer, applications.train)
-    return _deliver(outputs, scorer, applications.test)
+    _, scorer = map_concurrently(outputs.spark, lambda step: step(), [profile, boost])
+    return scorer
+
+
+def boosted_scoring(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: BoostingSettings = BoostingSettings(),
+) -> DataFrame:
+    """Encode the whole form, boost with early stopping, and score every unlabelled applicant.
+
+    Writes ``profile_before`` and ``profile_after`` the encoding, ``learning_curve``, ``leaf_rows.json`` for
+    explanations, ``model.json`` and ``predictions.csv``. A run that was stopped after fitting carries on from
+    there when it is given the same ``out_dir``.
+    """
+    outputs = ResumableOutputs(spark, out_dir, "boosted_scoring", data_dir, [TRAIN, TEST], settings)
+    applications = Applications.load(spark, data_dir)
+    if not outputs.has_json(MODEL):
+        store_scorer(outputs, _fit_form_booster(outputs, applications, settings), applications.train)
+    return _deliver(outputs, stored_scorer(outputs), applications.test)
 
 
 def later_delivery_scoring(
@@ -232,7 +243,7 @@ def booster_tuning(
     by_round = {name: curve.to_frame(spark) for name, curve in curves.items()}
     outputs.table("learning_curves", stack_tables(by_round, "candidate"))
     fills = _gap_codes(applications.train, columns_between(applications.train, *FORM_RANGE))
-    _store(outputs, Scorer(fills, models[chosen], encoder), applications.train)
+    store_scorer(outputs, Scorer(fills, models[chosen], encoder), applications.train)
 
     def report(name: str) -> DataFrame:
         return score_packed(models[name], examples.rows).selectExpr(
@@ -269,6 +280,6 @@ def history_boosted_scoring(
     scored = checkpoint(score_packed(model, examples.rows))
 
     outputs.write_json(ROLLUPS, {name: asdict(rollup) for name, rollup in rollups.items()})
-    _store(outputs, Scorer(_gap_codes(enriched, features), model), *tables.values())
+    store_scorer(outputs, Scorer(_gap_codes(enriched, features), model), *tables.values())
     write_predictions(outputs, prediction_table(scored.where("subset = 'scoring'")))
     return scored.select(ORIGIN, APPLICANT, LABEL, "subset", "probability")

@@ -136,6 +136,12 @@ FROM bins LEFT JOIN vals
 GROUP BY ALL
 """
 
+
+def numeric_iv(values: str) -> str:
+    """The ``iv`` of each ``var_name`` among ``values`` of (name, x, target), and whether it is ``kept``."""
+    return _summary(weighed(_numeric_bins(values, 2)))
+
+
 WOE_TABLE_SQL = weighed(
     f"({_numeric_bins(_FORM_VALUES, 2)}) UNION ALL ({level_bins('application_train', FORM_TEXTS)})"
 )

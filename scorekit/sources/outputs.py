@@ -2,15 +2,16 @@
 
 import json
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scorekit.runtime.files import SharedPath, join_path
+from scorekit.runtime.files import DRAFT_PREFIX, SharedPath, join_path
 from scorekit.runtime.parallel import map_concurrently
 from scorekit.runtime.workspace import new_folder
 from scorekit.sources.csv_tables import write_csv
+from scorekit.sources.tables import escape_glob, table_version
 
 logger = logging.getLogger(__name__)
 
@@ -32,31 +33,65 @@ class Outputs:
     def path(self, name: str) -> str:
         return join_path(self.folder, name)
 
+    def has(self, name: str) -> bool:
+        return SharedPath(self.spark, self.path(name)).exists()
+
+    def create(self, name: str, write: Callable[[str], object]) -> None:
+        """Have ``write`` make the file or folder ``name``, at the path that it is given."""
+        logger.info("writing %s", self.path(name))
+        write(self.path(name))
+
     def table(self, name: str, frame: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write ``name.parquet`` and return the written rows, so later steps need not redo them."""
-        path = self._announce(f"{name}.parquet")
-        frame.write.parquet(path, partitionBy=partition_by)
-        return self.spark.read.schema(frame.schema).parquet(path)
+        self.create(f"{name}.parquet", lambda path: frame.write.parquet(path, partitionBy=partition_by))
+        return self.spark.read.schema(frame.schema).parquet(escape_glob(self.path(f"{name}.parquet")))
+
+    def read_table(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(escape_glob(self.path(f"{name}.parquet")))
 
     def tables(self, frames: Mapping[str, DataFrame]) -> list[DataFrame]:
         """Write several tables at once and return the written rows, in order."""
         return map_concurrently(self.spark, lambda name: self.table(name, frames[name]), frames)
 
     def csv(self, name: str, frame: DataFrame) -> None:
-        write_csv(frame, self._announce(f"{name}.csv"))
+        self.create(f"{name}.csv", lambda path: write_csv(frame, path))
 
     def has_json(self, name: str) -> bool:
-        return self._json_file(name).exists()
+        return self.has(f"{name}.json")
 
     def write_json(self, name: str, content: Any) -> None:
-        SharedPath(self.spark, self._announce(f"{name}.json")).write_text(json.dumps(content))
+        self.create(f"{name}.json", lambda path: SharedPath(self.spark, path).write_text(json.dumps(content)))
 
     def read_json(self, name: str) -> Any:
-        return json.loads(self._json_file(name).read_text())
+        return json.loads(SharedPath(self.spark, self.path(f"{name}.json")).read_text())
 
-    def _announce(self, name: str) -> str:
-        logger.info("writing %s", self.path(name))
-        return self.path(name)
 
-    def _json_file(self, name: str) -> SharedPath:
-        return SharedPath(self.spark, self.path(f"{name}.json"))
+class ResumableOutputs(Outputs):
+    """The output folder of a long job, which carries on from there if it is started again.
+
+    ``run.json`` records the job, its ``settings`` and a fingerprint of the ``tables`` that it reads. A used
+    folder is accepted only if all three are the same, so outputs of different runs never mix. Every output
+    appears whole or not at all, and one that is there is kept instead of being computed again.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str | None,
+        job: str,
+        data_dir: str,
+        tables: Sequence[str],
+        settings: object = None,
+    ):
+        super().__init__(spark, folder, job, reopen=True)
+        run = {"job": job, "settings": repr(settings), "inputs": table_version(spark, data_dir, *tables)}
+        if all(name.startswith(DRAFT_PREFIX) for name in SharedPath(spark, self.folder).children()):
+            self.write_json("run", run)
+        earlier = self.read_json("run") if self.has_json("run") else {}
+        if differing := [part for part in run if earlier.get(part) != run[part]]:
+            reason = f"its run differs in: {', '.join(differing)}"
+            raise FileExistsError(f"{job} needs a new or empty output folder, not {self.folder}; {reason}")
+
+    def create(self, name: str, write: Callable[[str], object]) -> None:
+        made = SharedPath(self.spark, self.path(name)).create_once(write)
+        logger.info("wrote %s" if made else "kept %s from an earlier start", self.path(name))

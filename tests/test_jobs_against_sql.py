@@ -11,6 +11,8 @@ from scorekit.plans import (
     evaluation_sql,
     features,
     features_sql,
+    history_store,
+    history_store_sql,
     ingestion,
     ingestion_sql,
     profiles,
@@ -19,6 +21,8 @@ from scorekit.plans import (
     scorecard_sql,
     screening,
     screening_sql,
+    stored_stages,
+    stored_stages_sql,
 )
 from scorekit.streaming import jobs, jobs_sql
 from tests.support import assert_same_rows, physical_plan, run_sql
@@ -76,6 +80,8 @@ EXPECTED = {
     cleaning.flag_outliers: cleaning_sql.FLAG_OUTLIERS_SQL,
     evaluation.balanced_weights: evaluation_sql.BALANCED_WEIGHTS_SQL,
     evaluation.roc_auc: evaluation_sql.ROC_AUC_SQL,
+    history_store.feature_store: history_store_sql.REBUILT_HISTORY_FEATURES_SQL,
+    stored_stages.stored_preparation: stored_stages_sql.PREPARED_FEATURES_SQL,
     jobs.stream_csv_ingest: jobs_sql.LINE_ACCOUNTS_SQL,
     jobs.stream_installment_means: jobs_sql.INSTALLMENT_MEANS_SQL,
     jobs.stream_bureau_ratios: jobs_sql.BUREAU_RATIOS_SQL,
