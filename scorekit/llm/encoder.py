@@ -20,6 +20,9 @@ ID_TYPE = np.dtype("<u4")
 Ids = tuple[np.ndarray, np.ndarray]
 
 _WORDS_PER_CALL = 4096
+_WORDS_PER_COPY = 1 << 14
+# The bytes of the words whose ids a worker keeps for later batches. The ids take three times as much.
+_REMEMBERED_BYTES = 6 << 20
 
 # Latin-1 letters that end the word, or are followed by ASCII punctuation.
 _PLAIN_STEM = r"^(?P<stem>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<rest>(?:[[:punct:]].*)?)$"
@@ -31,8 +34,9 @@ _PROBE = f"It's one, 2{string.whitespace}of the  ÉTÉ three-part Straße qzxjkv
 class TextEncoder:
     """A tokenizer with two shortcuts, for those that drop white space.
 
-    Each distinct word of a batch is encoded once. And if the tokenizer is a lower-casing byte-level
-    BPE, plain stems are merged together as arrays, so that only the rest goes through the library.
+    A word is encoded once per batch, and not at all if it is among the first that the encoder met. And if
+    the tokenizer is a lower-casing byte-level BPE, plain stems are merged together as arrays, so that only the
+    rest goes through the library.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -44,14 +48,33 @@ class TextEncoder:
         self._stems = _StemMerger.of(json.loads(tokenizer_json)["model"]) if self._by_word else None
         if self._stems and not np.array_equal(self._encode_by_stem(words)[0], expected):
             self._stems = None
+        self._known, self._known_ids = pa.array([], pa.large_string()), self._encode_words(words[:0])
 
     def encode(self, texts: Texts, vocabulary: pa.Array, words: np.ndarray, word_offsets: np.ndarray) -> Ids:
         """The ids of ``texts``, whose words in their own case are ``vocabulary[words]``."""
         if not self._by_word:
             return self._encode_texts(texts.to_arrow().to_pylist())
-        distinct = self._encode_by_stem(vocabulary) if self._stems else self._encode_words(vocabulary)
-        ids, offsets = ragged.take(*distinct, words)
-        return ids, offsets[word_offsets]
+        known_ids, known_offsets, places = self._look_up(vocabulary)
+        ids, offsets = ragged.take(known_ids, known_offsets, places)
+        starts, lengths = offsets[words], np.diff(offsets)[words]
+        # In short runs, the positions to copy from stay in the processor's cache.
+        runs = (slice(first, first + _WORDS_PER_COPY) for first in range(0, len(words) + 1, _WORDS_PER_COPY))
+        copied = [ids.take(ragged.ranges(starts[run], lengths[run])) for run in runs]
+        return np.concatenate(copied), ragged.offsets_of(lengths)[word_offsets]
+
+    def _look_up(self, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids and offsets of the known words and of the new ones, and the place of each word among them."""
+        known, (ids, offsets) = self._known, self._known_ids
+        found = pc.index_in(known, vocabulary).fill_null(-1).to_numpy()
+        places = np.full(len(vocabulary), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+        new = vocabulary.filter(places < 0)
+        places[places < 0] = len(known) + np.arange(len(new))
+        new_ids, new_offsets = self._encode_by_stem(new) if self._stems else self._encode_words(new)
+        ids, offsets = np.concatenate([ids, new_ids]), np.concatenate([offsets, len(ids) + new_offsets[1:]])
+        if len(Texts.of(known).data) + len(Texts.of(new).data) <= _REMEMBERED_BYTES:
+            self._known, self._known_ids = pa.concat_arrays([known, new]), (ids, offsets)
+        return ids, offsets, places
 
     def _encode_texts(self, texts: list[str]) -> Ids:
         ids = [np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE) for text in texts]

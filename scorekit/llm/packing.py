@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,9 +20,10 @@ from scorekit.llm.bm25 import Bm25Index, CorpusStatistics
 from scorekit.llm.encoder import ID_TYPE, TextEncoder
 from scorekit.llm.routing import route
 from scorekit.llm.tasks import Shared, identified, release_memory
-from scorekit.llm.terms import TermCounts, look_up, terms_of
+from scorekit.llm.terms import CorpusTerms, look_up, terms_of
 from scorekit.llm.texts import AT_WHITESPACE_KEEPING_CASE, Texts
 from scorekit.llm.tokens import read_tokenizer
+from scorekit.runtime.workspace import broadcast_if_small
 
 _PIECE_FIELDS = ("doc_id", "start", "length", "doc_tokens", "offset")
 _SEQUENCE_FIELDS = (
@@ -57,16 +59,16 @@ def pack_sequences(docs: DataFrame, tokenizer_path: str, settings: PackingSettin
     result depends on the rows alone, not on their order or partitioning.
     """
     spark = docs.sparkSession
-    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + _DOCUMENT_OVERHEAD
     # The text counts too, so that different documents under one id do not overfill a shard.
-    texts = identified(docs).withColumns({"key": F.xxhash64("doc_id", "text"), "size": size})
-    n_documents = texts.count()
-    if not n_documents:
-        return spark.createDataFrame([], _SEQUENCE_FIELDS)
-    counts = TermCounts(texts, n_documents, settings.common_terms)
-    routes, rare_by_shard = route(texts, counts, settings.query_terms, settings.shard_bytes)
-    counts.drop()
-    common, mean_length = counts.common, counts.mean_length
+    texts = identified(docs).withColumn("key", F.xxhash64("doc_id", "text"))
+    corpus = CorpusTerms(texts, settings.common_terms)
+    try:
+        if not corpus.n_documents:
+            return spark.createDataFrame([], _SEQUENCE_FIELDS)
+        routes, rare_by_shard = route(corpus, settings.query_terms, settings.shard_bytes, _DOCUMENT_OVERHEAD)
+    finally:
+        corpus.drop()
+    common, n_documents, mean_length = corpus.common, corpus.n_documents, corpus.mean_length
     encoder = Shared(spark, TextEncoder(read_tokenizer(spark, tokenizer_path)))
 
     def pack(shard: pa.Table, rare: pa.Table) -> pa.Table:
@@ -78,11 +80,21 @@ def pack_sequences(docs: DataFrame, tokenizer_path: str, settings: PackingSettin
         release_memory()
         return sequences
 
-    shards = texts.join(routes, "key").select("shard", "doc_id", "text").groupBy("shard")
+    shards = _routed(texts, routes).select("shard", "doc_id", "text", "copies").groupBy("shard")
     frequencies = rare_by_shard.withColumnRenamed("shard", "wanted_by").groupBy("wanted_by")
     return shards.cogroup(frequencies).applyInArrow(pack, _SEQUENCE_FIELDS)
 
 
+def _routed(texts: DataFrame, routes: DataFrame) -> DataFrame:
+    """The texts with their shards. A repeated row travels once to each of its shards, and is copied there."""
+    single = broadcast_if_small(routes.where("NOT is_repeated").select("key", "shard"))
+    routed, repeated = texts.join(single, "key").withColumn("copies", F.lit(1)), routes.where("is_repeated")
+    if repeated.isEmpty():
+        return routed
+    originals = texts.join(broadcast_if_small(repeated.select("key").distinct()), "key", "left_semi").distinct()
+    return routed.unionByName(originals.join(repeated.drop("is_repeated"), "key"))
+
+
 def pieces_of(sequences: DataFrame) -> DataFrame:
     """One row per piece of :func:`pack_sequences`, with its ``sequence_id`` and its own ``ids``."""
     size = ID_TYPE.itemsize
@@ -96,7 +108,8 @@ def _pack_shard(
     statistics: Callable[[np.ndarray], CorpusStatistics],
     settings: PackingSettings,
 ) -> pa.Table:
-    shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+    by_id = pc.sort_indices(shard, [("doc_id", "ascending"), ("text", "ascending")]).to_numpy()
+    shard = shard.take(np.repeat(by_id, shard["copies"].to_numpy()[by_id]))
     texts = Texts.of(shard["text"])
     words = texts.words(AT_WHITESPACE_KEEPING_CASE)
     vocabulary, places = words.distinct()

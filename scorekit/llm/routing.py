@@ -4,18 +4,22 @@ Documents from all over the corpus meet under their weightiest terms, and each p
 scores best there. Partners link them into groups, which are laid end to end and cut into shards.
 """
 
-from itertools import accumulate
+from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import accumulate, starmap
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scorekit.llm import bm25
+from scorekit.llm import bm25, ragged
 from scorekit.llm.components import connected_components
-from scorekit.llm.tasks import Columns, map_texts
-from scorekit.llm.terms import Postings, TermCounts, look_up
-from scorekit.llm.texts import Texts
-from scorekit.runtime.workspace import ScratchTable, broadcast_if_small, checkpoint
+from scorekit.llm.exchange import BUNDLES, Exchange, pooled
+from scorekit.llm.tasks import Columns, Shared
+from scorekit.llm.terms import CorpusTerms, Postings, look_up
+from scorekit.runtime.matrices import arrays_of
+from scorekit.runtime.workspace import Checkpoint, ScratchTable, checkpoint
 
 # The holders of a more frequent term meet in several parts, so that no term overloads a task.
 _HOLDERS_PER_PART = 4096
@@ -23,76 +27,160 @@ _HOLDERS_PER_PART = 4096
 # Scores are summed in whole units, so that the order of the rows cannot change a sum.
 _SCORE_UNITS = 1 << 16
 
+_CANDIDATE = np.dtype([("key", "<i8"), ("term", "<i8"), ("saturation", "<f4"), ("frequency", "<i8")])
+_HOLDER = np.dtype([("meeting", "<i8"), ("key", "<i8"), ("saturation", "<f4"), ("rarity", "<f4")])
+_HIT = np.dtype([("key", "<i8"), ("partner", "<i8"), ("score", "<i4")])
 
-def route(docs: DataFrame, counts: TermCounts, query_terms: int, shard_bytes: int) -> tuple[DataFrame, DataFrame]:
-    """The ``shard`` of each ``key``, and for each ``shard`` the ``frequency`` of every rare ``term`` in it.
 
-    ``docs`` has a ``key``, a ``text`` and a ``size`` in bytes. Rows with one key must have one text.
+def route(terms: CorpusTerms, query_terms: int, shard_bytes: int, overhead: int) -> tuple[DataFrame, DataFrame]:
+    """How many ``copies`` of each ``key`` go to which ``shard``, and each shard's rare terms with their ``frequency``.
+
+    Rows with one key must have one text; ``is_repeated`` says that there are several. A row takes ``overhead``
+    bytes of its shard besides its text.
     """
-    candidates = ScratchTable(_candidate_terms(docs, counts, query_terms))
-    rare = ScratchTable(candidates.rows.where("frequency = 0").drop("frequency").join(counts.rare, "term"))
-    postings = candidates.rows.where("frequency > 0").unionByName(rare.rows)
-    partners = checkpoint(_partners(postings, counts.n_documents, query_terms))
-    candidates.drop()
-
-    sizes = docs.groupBy("key").agg(F.sum("size").alias("size"))
-    roots = connected_components(partners).withColumnRenamed("node", "key")
-    linked = sizes.join(partners, "key", "left").join(roots, "key", "left")
-    grouped = linked.select(F.coalesce("root", "key").alias("root"), "partner", "key", "size")
-    routes = broadcast_if_small(_cut_into_shards(checkpoint(grouped), ["root", "partner", "key"], shard_bytes))
+    search = _PartnerSearch(terms.common, terms.n_documents, terms.mean_length, query_terms)
+    rare = None if terms.rare.isEmpty() else ScratchTable(search.unlisted_terms(terms.postings).join(terms.rare, "term"))
+    partners = Checkpoint(search.partners(terms.postings, rare and rare.rows))
+
+    sizes = terms.sizes.groupBy("key").agg((F.max("n_bytes") + overhead).alias("size"), F.count("*").alias("copies"))
+    roots = connected_components(partners.rows).withColumnRenamed("node", "key")
+    linked = sizes.join(partners.rows, "key", "left").join(roots, "key", "left")
+    grouped = Checkpoint(linked.withColumn("root", F.coalesce("root", "key")))
+    routes = _cut_into_shards(grouped.rows, ["root", "partner", "key"], shard_bytes)
+    partners.drop()
+    grouped.drop()
+    if rare is None:
+        return routes, routes.sparkSession.range(0).selectExpr("id AS shard", "id AS term", "id AS frequency")
     frequencies = checkpoint(rare.rows.join(routes, "key").select("shard", "term", "frequency").distinct())
     rare.drop()
     return routes, frequencies
 
 
-def _candidate_terms(docs: DataFrame, counts: TermCounts, query_terms: int) -> DataFrame:
-    """Each document's weightiest common terms, and all its other terms, which get the ``frequency`` 0."""
-    common, n_documents, mean_length = counts.common, counts.n_documents, counts.mean_length
-    any_rare = not counts.rare.isEmpty()
-
-    def pick(keys: np.ndarray, texts: Texts) -> Columns:
-        postings = Postings.of(texts)
-        rows, frequency = postings.rows, look_up(postings.terms, common.value)[postings.places]
-        saturation = bm25.saturation(postings.repeats, postings.lengths[rows], mean_length).astype(np.float32)
-        weights = np.where(frequency > 0, bm25.rarity(frequency, n_documents) * saturation, 0)
-        picked = np.zeros(len(rows), bool)
-        bounds = np.searchsorted(rows, np.arange(len(texts) + 1)).tolist()
-        for first, stop in zip(bounds, bounds[1:]):
-            picked[first + np.argsort(-weights[first:stop], kind="stable")[:query_terms]] = True
-        picked[frequency == 0] = any_rare
-        return {
-            "key": keys[rows[picked]],
-            "term": postings.terms[postings.places[picked]],
-            "saturation": saturation[picked],
-            "frequency": frequency[picked],
-        }
-
-    keyed = docs.select(F.col("key").alias("doc_id"), "text")
-    return map_texts(keyed, pick, "key long, term long, saturation float, frequency long")
-
-
-def _partners(postings: DataFrame, n_documents: int, query_terms: int) -> DataFrame:
-    """The ``partner`` of each ``key``: of the best other holders of its weightiest terms, the best in sum."""
-    rarity = F.log1p((n_documents - F.col("frequency") + 0.5) / (F.col("frequency") + 0.5))
-    by_weight = Window.partitionBy("key").orderBy(F.desc(rarity * F.col("saturation")), "term")
-    ranked = postings.withColumns({"rank": F.dense_rank().over(by_weight), "before": F.lag("term").over(by_weight)})
-    queries = ranked.where((F.col("rank") <= query_terms) & ~F.col("term").eqNullSafe(F.col("before")))
-
-    part = F.pmod("key", F.ceil(F.col("frequency") / _HOLDERS_PER_PART))
-    holders = Window.partitionBy("term", "part").orderBy(F.desc("saturation"), "key")
-    holders = holders.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    best = {f"{name}{n}": F.nth_value(name, n).over(holders) for name in ("key", "saturation") for n in (1, 2)}
-    score = (rarity * F.expr("if(key = key1, saturation2, saturation1)") * _SCORE_UNITS).cast("long")
-    met = queries.withColumn("part", part).withColumns(best)
-    hits = met.select("key", F.expr("if(key = key1, key2, key1) AS partner"), score.alias("score"))
-    totals = hits.dropna().repartition("key").groupBy("key", "partner").agg(F.sum("score").alias("score"))
-    return totals.groupBy("key").agg(F.max(F.struct("score", "partner"))["partner"].alias("partner"))
+@dataclass(frozen=True)
+class _PartnerSearch:
+    common: Shared[pa.Table]
+    n_documents: int
+    mean_length: float
+    query_terms: int
+
+    def unlisted_terms(self, postings: DataFrame) -> DataFrame:
+        """``key``, ``term`` and ``saturation`` of the postings whose term is not among the common ones."""
+
+        def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for candidates in self._candidates(batches, listed=False):
+                yield pa.record_batch({name: candidates[name].copy() for name in _CANDIDATE.names[:-1]})
+
+        return postings.mapInArrow(pick, "key long, term long, saturation float").distinct()
+
+    def partners(self, postings: DataFrame, rare: DataFrame | None) -> DataFrame:
+        """The ``partner`` of each ``key``: of the best other holders of its weightiest terms, the best in sum."""
+        n_picked = self.n_documents * self.query_terms
+        holders, hits = Exchange(_HOLDER, n_picked), Exchange(_HIT, n_picked)
+
+        def to_meetings(candidates: np.ndarray) -> pa.RecordBatch:
+            part = candidates["key"] % -(-candidates["frequency"] // _HOLDERS_PER_PART)
+            rarity = bm25.rarity(candidates["frequency"], self.n_documents)
+            return holders.bundles(holders.records(candidates["term"] + part, candidates["key"], candidates["saturation"], rarity))
+
+        if rare is None:
+            met = postings.mapInArrow(lambda rows: map(to_meetings, pooled(self._candidates(rows))), BUNDLES)
+        else:
+            # A document's rare terms have to be weighed against its common ones first.
+            by_key = Exchange(_CANDIDATE, n_picked + rare.count())
+            listed = postings.mapInArrow(lambda rows: map(by_key.bundles, pooled(self._candidates(rows))), BUNDLES)
+            unlisted = rare.select(*_CANDIDATE.names).mapInArrow(
+                lambda rows: map(by_key.bundles, pooled(starmap(by_key.records, arrays_of(rows)))), BUNDLES
+            )
+            met = by_key.reduce(listed.union(unlisted), lambda own: to_meetings(self._weightiest(own)), BUNDLES)
+        offered = holders.reduce(met, lambda own: hits.bundles(hits.records(*_best_other_holders(own))), BUNDLES)
+        return hits.reduce(offered, _best_in_sum, "key long, partner long")
+
+    def _candidates(self, batches: Iterator[pa.RecordBatch], listed: bool = True) -> Iterator[np.ndarray]:
+        """Each document's weightiest common terms, or else all its others. A much repeated row speaks once."""
+        earlier_keys = np.zeros(0, np.int64)
+        for block in starmap(Postings, arrays_of(batches)):
+            speaks = np.zeros(len(block.keys), bool)
+            speaks[np.unique(block.keys, return_index=True)[1]] = True
+            speaks, earlier_keys = speaks & ~np.isin(block.keys, earlier_keys), block.keys
+
+            rows, frequency = ragged.owners(block.offsets), look_up(block.terms, self.common.value)
+            saturation = bm25.saturation(block.repeats, block.lengths[rows], self.mean_length).astype(np.float32)
+            losses = np.where(frequency > 0, -bm25.rarity(frequency, self.n_documents), 0).take(block.places) * saturation
+            picked = np.flatnonzero(speaks[rows] & (self._lowest(losses, block.offsets) if listed else losses == 0))
+            places = block.places[picked]
+            fields = block.keys[rows[picked]], block.terms[places], saturation[picked], frequency[places]
+            yield Exchange(_CANDIDATE, len(picked)).records(*fields)
+
+    def _lowest(self, losses: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Whether each loss is negative and among the ``query_terms`` lowest of its text. The first of equals win."""
+        last, counts = self.query_terms - 1, np.diff(offsets)
+        cutoffs = np.zeros(len(counts))
+        for row in np.flatnonzero(counts > last).tolist():
+            cutoffs[row] = np.partition(losses[offsets[row] : offsets[row + 1]], last)[last]
+        cutoffs = np.repeat(cutoffs, counts)
+        lowest, tied = losses < cutoffs, np.flatnonzero((losses == cutoffs) & (losses < 0))
+        rows = np.searchsorted(offsets, tied, "right") - 1
+        room = self.query_terms - np.diff(np.searchsorted(np.flatnonzero(lowest), offsets))
+        lowest[tied[_ranks(rows) < room[rows]]] = True
+        return lowest
+
+    def _weightiest(self, candidates: np.ndarray) -> np.ndarray:
+        weights = bm25.rarity(candidates["frequency"], self.n_documents) * candidates["saturation"]
+        ranked = _distinct(candidates.take(np.lexsort([candidates["term"], -weights, candidates["key"]])))
+        return ranked[_ranks(ranked["key"]) < self.query_terms]
+
+
+def _ranks(groups: np.ndarray) -> np.ndarray:
+    """Each entry's place, from 0, in its run of equal values."""
+    places = np.arange(len(groups))
+    return places - np.maximum.accumulate(places * ragged.run_starts(groups))
+
+
+def _is_new(records: np.ndarray) -> np.ndarray:
+    """Whether each record differs from the one before it in its first two fields."""
+    first, second = records.dtype.names[:2]
+    return ragged.run_starts(records[first]) | ragged.run_starts(records[second])
+
+
+def _distinct(records: np.ndarray) -> np.ndarray:
+    return records.take(np.flatnonzero(_is_new(records)))
+
+
+def _best_other_holders(holders: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each holder that is not alone in its meeting: its key, that of the best other one, and its score."""
+    holders = _distinct(holders.take(np.lexsort([holders["key"], -holders["saturation"], holders["meeting"]])))
+    places, ranks = np.arange(len(holders)), _ranks(holders["meeting"])
+    has_company = (ranks > 0) | np.append(ranks[1:] > 0, False)
+    best = holders.take(np.where(ranks > 0, places - ranks, places + 1)[has_company])
+    return holders["key"][has_company], best["key"], best["rarity"] * best["saturation"] * _SCORE_UNITS
+
+
+def _best_in_sum(hits: np.ndarray) -> Columns:
+    hits = hits.take(np.lexsort([hits["partner"], hits["key"]]))
+    starts = np.flatnonzero(_is_new(hits))
+    totals = np.add.reduceat(hits["score"].astype(np.int64), starts)
+    own_starts = np.flatnonzero(ragged.run_starts(hits["key"][starts]))
+    best = np.maximum.reduceat(totals * len(hits) + starts, own_starts) % len(hits)
+    return {"key": hits["key"][best], "partner": hits["partner"][best]}
 
 
 def _cut_into_shards(rows: DataFrame, order: list[str], shard_bytes: int) -> DataFrame:
-    """The ``shard`` of each ``key``, by the total ``size`` of the rows before it."""
-    ranges = checkpoint(rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id()))
-    numbers, totals = zip(*sorted(ranges.groupBy("range").sum("size").collect()))
+    """Lay all ``copies`` of each ``key`` end to end, and put each into the ``shard`` in which it starts."""
+    weighed = rows.repartitionByRange(*order).selectExpr("*", "size * copies AS weight", "spark_partition_id() AS range")
+    ranges = Checkpoint(weighed)
+    numbers, totals = zip(*sorted(ranges.rows.groupBy("range").sum("weight").collect()))
     starts = F.map_from_arrays(F.lit(list(numbers)), F.lit(list(accumulate(totals[:-1], initial=0))))
-    before = starts[F.col("range")] + F.sum("size").over(Window.partitionBy("range").orderBy(*order)) - F.col("size")
-    return ranges.withColumn("before", before).selectExpr("key", f"before DIV {shard_bytes} AS shard")
+    through = starts[F.col("range")] + F.sum("weight").over(Window.partitionBy("range").orderBy(*order))
+
+    def copies_before(shard: str) -> str:
+        return f"least(copies, greatest({shard} * {shard_bytes} - before + size - 1, 0) DIV size)"
+
+    shards = f"sequence(before DIV {shard_bytes}, (before + weight - size) DIV {shard_bytes})"
+    routes = checkpoint(
+        ranges.rows.withColumn("before", through - F.col("weight"))
+        .selectExpr("*", f"explode({shards}) AS shard", "copies > 1 AS is_repeated")
+        .selectExpr("key", "shard", f"{copies_before('(shard + 1)')} - {copies_before('shard')} AS copies", "is_repeated")
+        .where("copies > 0")
+    )
+    ranges.drop()
+    return routes

@@ -1,6 +1,7 @@
 """The search terms of texts, and how many documents of the whole corpus hold each of them."""
 
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,10 +11,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorekit.llm import ragged
+from scorekit.llm.exchange import BUNDLES, Exchange, pooled
 from scorekit.llm.tasks import Columns, Shared, map_texts
 from scorekit.llm.texts import AT_WHITESPACE_KEEPING_CASE, Texts, Words
+from scorekit.runtime.matrices import arrays_of, pack
 from scorekit.runtime.workspace import ScratchTable
 
+_PACKED = ("keys", "lengths", "offsets", "terms", "places", "repeats", "holders")
+_BLOCK_FIELDS = "rows array<struct<key: long, n_bytes: long>>, n_words long, n_terms long, " + ", ".join(
+    f"{name} binary" for name in _PACKED
+)
+# Spark buffers and reads many rows of a file at once, and a block is one large row.
+_BLOCKS_PER_FILE = 32
+
 
 def terms_of(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The ascending hashes of some words, without case and outer punctuation, and each word's place among them."""
@@ -25,21 +35,17 @@ def terms_of(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class Postings:
-    """Text ``rows[i]`` holds ``terms[places[i]]``, ``repeats[i]`` times. The texts have ``lengths`` words."""
+    """The text ``keys[i]`` has ``lengths[i]`` words, and the postings from ``offsets[i]`` up to the next.
+
+    A posting says that the text holds ``terms[places[j]]``, ``repeats[j]`` times.
+    """
 
+    keys: np.ndarray
+    lengths: np.ndarray
+    offsets: np.ndarray
     terms: np.ndarray
-    rows: np.ndarray
     places: np.ndarray
     repeats: np.ndarray
-    lengths: np.ndarray
-
-    @classmethod
-    def of(cls, texts: Texts) -> "Postings":
-        words = texts.words(AT_WHITESPACE_KEEPING_CASE)
-        vocabulary, places = words.distinct()
-        terms, numbers = terms_of(vocabulary)
-        pairs, repeats = np.unique(ragged.owners(words.offsets) << 32 | numbers[places], return_counts=True)
-        return cls(terms, pairs >> 32, pairs & 0xFFFFFFFF, repeats, words.counts)
 
 
 def look_up(terms: np.ndarray, table: pa.Table) -> np.ndarray:
@@ -51,30 +57,77 @@ def look_up(terms: np.ndarray, table: pa.Table) -> np.ndarray:
     return np.where(listed[places] == terms, table["frequency"].to_numpy()[places], 0)
 
 
-class TermCounts:
-    """The document ``frequency`` of every ``term`` that several documents hold.
+class CorpusTerms:
+    """The terms of a corpus of ``key`` and ``text``, which is split into words once and kept until :meth:`drop`.
 
-    The most frequent ones, ``common_terms`` at most, are broadcast as ``common``. The others stay in
-    the frame ``rare``, until :meth:`drop`.
+    Attributes:
+        postings: Rows of packed arrays, each of which makes a :class:`Postings`.
+        sizes: The ``key`` and ``n_bytes`` of every row.
+        common: The document ``frequency`` of each most frequent ``term``, ``common_terms`` at most, broadcast.
+        rare: That of every other term which several documents hold.
     """
 
-    def __init__(self, docs: DataFrame, n_documents: int, common_terms: int):
-        counted = map_texts(docs, _count_terms, "term long, frequency long, n long").groupBy("term")
-        self._table = ScratchTable(counted.agg(F.sum("frequency").alias("frequency"), F.sum("n").alias("n")))
-        spectrum = sorted(self._table.rows.groupBy("frequency").agg(F.count("*"), F.sum("n")).collect(), reverse=True)
-        frequencies, n_terms, n_words = np.array(spectrum, np.int64).reshape(-1, 3).T
-        self.n_documents, self.mean_length = n_documents, n_words.sum() / n_documents
-
-        is_common = F.col("frequency") > int(frequencies[np.cumsum(n_terms) > common_terms].max(initial=1))
-        shared = self._table.rows.where("frequency > 1").drop("n")
+    def __init__(self, docs: DataFrame, common_terms: int):
+        keyed = docs.select(F.col("key").alias("doc_id"), "text")
+        self._blocks = ScratchTable(map_texts(keyed, _block, _BLOCK_FIELDS), _BLOCKS_PER_FILE)
+        blocks = self._blocks.rows
+        self.postings, self.sizes = blocks.select(*_PACKED[:-1]), blocks.select(F.inline("rows"))
+        totals = blocks.agg(F.sum(F.size("rows")), F.sum("n_words"), F.sum("n_terms")).first()
+        self.n_documents, self.n_words, n_terms = (total or 0 for total in totals)
+
+        self._counts = ScratchTable(_shared_terms(blocks.select("terms", "holders"), n_terms))
+        shared = self._counts.rows
+        octaves = sorted(shared.groupBy(F.length(F.bin("frequency"))).count().collect(), reverse=True)
+        n_bits, n_in_octave = np.array(octaves, np.int64).reshape(-1, 2).T
+        is_common = F.col("frequency") >= 1 << int(n_bits[np.cumsum(n_in_octave) > common_terms].max(initial=0))
         self.common = Shared(docs.sparkSession, shared.where(is_common).toArrow().sort_by("term").combine_chunks())
         self.rare = shared.where(~is_common)
 
+    @property
+    def mean_length(self) -> float:
+        return self.n_words / self.n_documents
+
     def drop(self) -> None:
-        self._table.drop()
+        self._blocks.drop()
+        self._counts.drop()
+
+
+def _block(keys: np.ndarray, texts: Texts) -> Columns:
+    words = texts.words(AT_WHITESPACE_KEEPING_CASE)
+    vocabulary, spellings = words.distinct()
+    terms, numbers = terms_of(vocabulary)
+    first_cells = np.arange(len(texts) + 1) * len(terms)
+    cells = np.repeat(first_cells[:-1], words.counts) + numbers[spellings]
+    cells, repeats = np.unique(_narrow(cells), return_counts=True)
+    offsets = np.searchsorted(cells, first_cells)
+    places = cells - np.repeat(first_cells[:-1], np.diff(offsets))
+    arrays = keys, words.counts, offsets, terms, *map(_narrow, (places, repeats, np.bincount(places)))
+    rows = pa.StructArray.from_arrays([keys, np.diff(texts.offsets)], ["key", "n_bytes"])
+    counts = {"n_words": [len(spellings)], "n_terms": [len(terms)]}
+    packed = {name: [pack(values)] for name, values in zip(_PACKED, arrays)}
+    return {"rows": ragged.to_lists(rows, np.array([0, len(rows)])), **counts, **packed}
+
+
+def _narrow(numbers: np.ndarray) -> np.ndarray:
+    largest = numbers.max(initial=0)
+    return numbers.astype(np.min_scalar_type(largest)) if largest < 1 << 32 else numbers
+
+
+def _shared_terms(vocabularies: DataFrame, n_terms: int) -> DataFrame:
+    """The ``frequency`` of each ``term`` that several documents hold. A task adds up its own counts first."""
+    exchange = Exchange(np.dtype([("term", "<i8"), ("frequency", "<i8")]), n_terms)
+
+    def added(counts: np.ndarray) -> np.ndarray:
+        counts = counts.take(np.argsort(counts["term"]))
+        starts = np.flatnonzero(ragged.run_starts(counts["term"]))
+        return exchange.records(counts["term"][starts], np.add.reduceat(counts["frequency"], starts))
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for counts in pooled(exchange.records(*vocabulary) for vocabulary in arrays_of(batches)):
+            yield exchange.bundles(added(counts))
 
+    def shared(counts: np.ndarray) -> Columns:
+        totals = added(counts)
+        return {name: totals[name][totals["frequency"] > 1] for name in totals.dtype.names}
 
-def _count_terms(_: np.ndarray, texts: Texts) -> Columns:
-    postings = Postings.of(texts)
-    occurrences = np.bincount(postings.places, postings.repeats).astype(np.int64)
-    return {"term": postings.terms, "frequency": np.bincount(postings.places), "n": occurrences}
+    return exchange.reduce(vocabularies.mapInArrow(deal, BUNDLES), shared, "term long, frequency long")

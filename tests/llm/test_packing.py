@@ -133,6 +133,14 @@ def test_documents_that_share_an_id_spread_over_the_shards(spark):
     assert max(by_shard.values()) < by_shard.total() / 4
 
 
+def test_the_copies_of_a_much_repeated_row_spread_over_the_shards(spark):
+    texts, path = [prose(50, 1)] * 300 + [prose(50, seed) for seed in range(2, 40)], tokenizer_path(PACKING_TOKENIZER)
+    docs = corpus(spark, texts, [0] * 300 + list(range(1, 39))).repartition(3)
+    starts = pieces_of(pack_sequences(docs, path, replace(SMALL, shard_bytes=16_000))).where("start = 0").collect()
+    assert Counter(piece.doc_id for piece in starts) == {0: 300} | dict.fromkeys(range(1, 39), 1)
+    assert max(Counter(piece.sequence_id >> 32 for piece in starts).values()) <= 16_000 / len(texts[0])
+
+
 def test_neighbours_are_the_unused_documents_in_the_order_of_their_bm25_scores():
     draw = random.Random(1)
     docs = [draw.choices(range(60), k=length) for length in draw.sample(range(40), 40)]
