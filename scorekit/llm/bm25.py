@@ -28,6 +28,16 @@ class CorpusStatistics:
     frequency: np.ndarray
 
 
+def _postings(terms: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of a term and a document in ascending order, and how often each occurs."""
+    pairs = terms.astype(np.int64) << 32
+    pairs |= np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
+    pairs.sort()
+    starts = np.flatnonzero(ragged.run_starts(pairs))
+    pairs, repeats = pairs[starts], np.diff(starts, append=len(pairs)).astype(np.int32)
+    return (pairs >> 32).astype(np.int32), pairs.astype(np.int32), repeats
+
+
 class Bm25Index:
     """Postings of the documents ``terms[offsets[i]:offsets[i + 1]]``, whose terms are numbered from 0.
 
@@ -36,19 +46,19 @@ class Bm25Index:
 
     def __init__(self, terms: np.ndarray, offsets: np.ndarray, corpus: CorpusStatistics | None = None):
         lengths = np.diff(offsets)
-        pairs, repeats = np.unique(terms.astype(np.int64) << 32 | ragged.owners(offsets), return_counts=True)
-        term, self._documents = pairs >> 32, pairs & 0xFFFFFFFF
+        term, self._documents, repeats = _postings(terms, lengths)
         self._frequency = np.bincount(term)
         self._first_posting = ragged.offsets_of(self._frequency)
         corpus = corpus or CorpusStatistics(len(lengths), lengths.mean(), self._frequency)
-        saturations = saturation(repeats, lengths[self._documents], corpus.mean_length)
-        self._weights = rarity(corpus.frequency, corpus.n_documents)[term] * saturations
-
-        shared = np.flatnonzero(self._frequency[term] > 1)
-        by_document = np.sort(self._documents[shared] << 32 | shared)
-        self._own_offsets = np.searchsorted(by_document, np.arange(len(offsets)) << 32)
-        self._own_terms = term[by_document & 0xFFFFFFFF]
-        self._own_weights = self._weights[by_document & 0xFFFFFFFF]
+        self._weights = saturation(repeats, lengths[self._documents], corpus.mean_length)
+        self._weights *= rarity(corpus.frequency, corpus.n_documents)[term]
+
+        own = np.flatnonzero((self._frequency > 1)[term])
+        own |= self._documents[own].astype(np.int64) << 32
+        own.sort()
+        self._own_offsets = np.searchsorted(own, np.arange(len(offsets)) << 32)
+        own &= 0xFFFFFFFF
+        self._own_terms, self._own_weights = term[own], self._weights[own]
         self._unused_frequency = self._frequency.copy()
         self.unused = np.ones(len(lengths), bool)
 

@@ -21,8 +21,8 @@ Ids = tuple[np.ndarray, np.ndarray]
 
 _WORDS_PER_CALL = 4096
 _WORDS_PER_COPY = 1 << 14
-# The bytes of the words whose ids a worker keeps for later batches. The ids take three times as much.
-_REMEMBERED_BYTES = 6 << 20
+# The bytes of the words whose ids a worker keeps for later batches. With the ids they take four times as much.
+_REMEMBERED_BYTES = 4 << 20
 
 # Latin-1 letters that end the word, or are followed by ASCII punctuation.
 _PLAIN_STEM = r"^(?P<stem>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<rest>(?:[[:punct:]].*)?)$"
@@ -54,27 +54,24 @@ class TextEncoder:
         """The ids of ``texts``, whose words in their own case are ``vocabulary[words]``."""
         if not self._by_word:
             return self._encode_texts(texts.to_arrow().to_pylist())
-        known_ids, known_offsets, places = self._look_up(vocabulary)
-        ids, offsets = ragged.take(known_ids, known_offsets, places)
-        starts, lengths = offsets[words], np.diff(offsets)[words]
+        ids, starts, lengths = self._look_up(vocabulary)
         # In short runs, the positions to copy from stay in the processor's cache.
-        runs = (slice(first, first + _WORDS_PER_COPY) for first in range(0, len(words) + 1, _WORDS_PER_COPY))
-        copied = [ids.take(ragged.ranges(starts[run], lengths[run])) for run in runs]
-        return np.concatenate(copied), ragged.offsets_of(lengths)[word_offsets]
+        runs = np.split(words, range(_WORDS_PER_COPY, len(words), _WORDS_PER_COPY))
+        copied = np.concatenate([ids.take(ragged.ranges(starts[run], lengths[run])) for run in runs])
+        return copied, ragged.offsets_of(ragged.sums(lengths[words], word_offsets))
 
     def _look_up(self, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The ids and offsets of the known words and of the new ones, and the place of each word among them."""
-        known, (ids, offsets) = self._known, self._known_ids
-        found = pc.index_in(known, vocabulary).fill_null(-1).to_numpy()
-        places = np.full(len(vocabulary), -1)
-        places[found[found >= 0]] = np.flatnonzero(found >= 0)
-        new = vocabulary.filter(places < 0)
-        places[places < 0] = len(known) + np.arange(len(new))
-        new_ids, new_offsets = self._encode_by_stem(new) if self._stems else self._encode_words(new)
-        ids, offsets = np.concatenate([ids, new_ids]), np.concatenate([offsets, len(ids) + new_offsets[1:]])
-        if len(Texts.of(known).data) + len(Texts.of(new).data) <= _REMEMBERED_BYTES:
-            self._known, self._known_ids = pa.concat_arrays([known, new]), (ids, offsets)
-        return ids, offsets, places
+        """The ids of all words in some order, and where those of each word start and how many they are."""
+        found = pc.index_in(self._known, vocabulary).fill_null(-1).to_numpy()
+        is_new = np.ones(len(vocabulary), bool)
+        is_new[found[found >= 0]] = False
+        new = vocabulary.filter(is_new)
+        new_ids = self._encode_by_stem(new) if self._stems else self._encode_words(new)
+        ids, offsets = _joined(ragged.take(*self._known_ids, np.flatnonzero(found >= 0)), new_ids)
+        if len(Texts.of(self._known).data) + len(Texts.of(new).data) <= _REMEMBERED_BYTES:
+            self._known, self._known_ids = pa.concat_arrays([self._known, new]), _joined(self._known_ids, new_ids)
+        places = np.argsort(np.r_[found[found >= 0], np.flatnonzero(is_new)])
+        return ids, offsets[places], np.diff(offsets)[places].astype(np.int32)
 
     def _encode_texts(self, texts: list[str]) -> Ids:
         ids = [np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE) for text in texts]
@@ -102,6 +99,10 @@ class TextEncoder:
         return ids, offsets[::2]
 
 
+def _joined(first: Ids, second: Ids) -> Ids:
+    return np.concatenate([first[0], second[0]]), np.concatenate([first[1], len(first[0]) + second[1][1:]])
+
+
 class _StemMerger:
     """Encodes strings that are one pre-token each, whose last byte has a symbol of its own."""
 

@@ -20,8 +20,8 @@ from scorekit.llm.bm25 import Bm25Index, CorpusStatistics
 from scorekit.llm.encoder import ID_TYPE, TextEncoder
 from scorekit.llm.routing import route
 from scorekit.llm.tasks import Shared, identified, release_memory
-from scorekit.llm.terms import CorpusTerms, look_up, terms_of
-from scorekit.llm.texts import AT_WHITESPACE_KEEPING_CASE, Texts
+from scorekit.llm.terms import CorpusTerms, distinct_words, look_up, terms_of
+from scorekit.llm.texts import Texts
 from scorekit.llm.tokens import read_tokenizer
 from scorekit.runtime.workspace import broadcast_if_small
 
@@ -109,28 +109,35 @@ def _pack_shard(
     settings: PackingSettings,
 ) -> pa.Table:
     by_id = pc.sort_indices(shard, [("doc_id", "ascending"), ("text", "ascending")]).to_numpy()
-    shard = shard.take(np.repeat(by_id, shard["copies"].to_numpy()[by_id]))
-    texts = Texts.of(shard["text"])
-    words = texts.words(AT_WHITESPACE_KEEPING_CASE)
-    vocabulary, places = words.distinct()
-    ids, offsets = encoder.encode(texts, vocabulary, places, words.offsets)
-    terms, numbers = terms_of(vocabulary)
-    index = Bm25Index(numbers[places], words.offsets, statistics(terms))
-
+    rows = np.repeat(by_id, shard["copies"].to_numpy()[by_id])
+    ids, offsets, terms, words = _read(shard["text"].take(rows), encoder)
     lengths = np.diff(offsets) + 1
-    order = np.fromiter(_packing_order(index, lengths.tolist(), settings), np.int64)
+    order = np.fromiter(_packing_order(Bm25Index(*words, statistics(terms)), lengths.tolist(), settings), np.int64)
+
     end, padding = np.array([settings.end_id], ID_TYPE), -lengths.sum() % settings.window
     parts = [part for row in order for part in (ids[offsets[row] : offsets[row + 1]], end)]
-    sequences = np.concatenate([*parts, np.full(padding, settings.pad_id, ID_TYPE)]).reshape(-1, settings.window)
+    packed = np.concatenate([*parts, np.full(padding, settings.pad_id, ID_TYPE)])
+    bounds = np.arange(0, packed.nbytes + 1, settings.window * ID_TYPE.itemsize, np.int32)
     return pa.table(
         {
-            "sequence_id": (shard["shard"][0].as_py() << 32) + np.arange(len(sequences)),
-            "ids": pa.array([sequence.tobytes() for sequence in sequences], pa.binary()),
-            "pieces": _pieces(shard["doc_id"].to_numpy()[order], lengths[order], settings.window),
+            "sequence_id": (shard["shard"][0].as_py() << 32) + np.arange(len(bounds) - 1),
+            "ids": pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, *map(pa.py_buffer, (bounds, packed))]),
+            "pieces": _pieces(shard["doc_id"].to_numpy()[rows[order]], lengths[order], settings.window),
         }
     )
 
 
+def _read(column: pa.ChunkedArray, encoder: TextEncoder) -> tuple[np.ndarray, np.ndarray, np.ndarray, tuple]:
+    """The token ids of some texts and their offsets, their terms, and their words as places among those."""
+    texts = Texts.of(column)
+    vocabulary, places, word_offsets = distinct_words(texts)
+    release_memory()
+    terms, numbers = terms_of(vocabulary)
+    ids, offsets = encoder.encode(texts, vocabulary, places, word_offsets)
+    release_memory()
+    return ids, offsets, terms, (numbers.astype(np.int32)[places], word_offsets)
+
+
 def _packing_order(index: Bm25Index, lengths: list[int], settings: PackingSettings) -> Iterator[int]:
     """The documents in the order in which they fill the sequences.
 

@@ -68,7 +68,9 @@ def remove_repeats(
     rows = packed_row(docs, **keys).join(spans, list(keys), "left")
     text = F.col("row.text").cast("string")
     text_to_cut = F.when(F.col("spans").isNotNull(), valid_text(text))
-    rows = rows.withColumn("cut", F.arrow_udf(_cut, from_arrow_type(_CUT_TYPE))(text_to_cut, "spans"))
+    # Unless it is marked so, Spark runs the function a second time for any later filter on its result.
+    cut = F.arrow_udf(_cut, from_arrow_type(_CUT_TYPE)).asNondeterministic()
+    rows = rows.withColumn("cut", cut(text_to_cut, "spans"))
     return unpack_row(rows, text=F.coalesce("cut.text", text), **{cuts_column: F.col("cut.removed")})
 
 

@@ -1,5 +1,6 @@
 """Running array code over a column of texts inside Spark tasks, a bounded batch at a time."""
 
+import ctypes
 import gc
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -55,8 +56,10 @@ def limit_transfers(spark: SparkSession) -> None:
 
 
 def release_memory() -> None:
-    """Return what Arrow has freed to the system. A worker outlives its task, and would hoard it."""
+    """Return what Arrow and NumPy have freed to the system. A worker outlives its task, and would hoard it."""
     pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(0)
 
 
 def valid_text(text: str | Column = "text") -> Column:

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from scorekit.llm import ragged
 from scorekit.llm.exchange import BUNDLES, Exchange, pooled
-from scorekit.llm.tasks import Columns, Shared, map_texts
+from scorekit.llm.pieces import WHITESPACE, pieces
+from scorekit.llm.tasks import BATCH_BYTES, Columns, Shared, map_texts
 from scorekit.llm.texts import AT_WHITESPACE_KEEPING_CASE, Texts, Words
 from scorekit.runtime.matrices import arrays_of, pack
 from scorekit.runtime.workspace import ScratchTable
@@ -25,6 +26,25 @@ _BLOCK_FIELDS = "rows array<struct<key: long, n_bytes: long>>, n_words long, n_t
 _BLOCKS_PER_FILE = 32
 
 
+def distinct_words(texts: Texts) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct words of some texts, each word's place among them, and the offsets of each text's words.
+
+    The texts are split a batch at a time, and a very long one piece by piece.
+    """
+    vocabularies, places, counts = [], [], np.zeros(len(texts), np.int64)
+    for rows in ragged.slices(texts.offsets, BATCH_BYTES):
+        for piece in pieces(texts[rows], WHITESPACE):
+            words = piece.words(AT_WHITESPACE_KEEPING_CASE)
+            vocabulary, own = words.distinct()
+            places.append(own + sum(map(len, vocabularies)))
+            vocabularies.append(vocabulary)
+            counts[rows] += words.counts
+    if len(vocabularies) == 1:
+        return vocabularies[0], places[0], ragged.offsets_of(counts)
+    merged = pa.concat_arrays(vocabularies).dictionary_encode()
+    return merged.dictionary, merged.indices.to_numpy()[np.concatenate(places)], ragged.offsets_of(counts)
+
+
 def terms_of(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The ascending hashes of some words, without case and outer punctuation, and each word's place among them."""
     bare = Texts.of(pc.utf8_lower(pc.ascii_trim(vocabulary, string.punctuation)))
@@ -93,15 +113,14 @@ class CorpusTerms:
 
 
 def _block(keys: np.ndarray, texts: Texts) -> Columns:
-    words = texts.words(AT_WHITESPACE_KEEPING_CASE)
-    vocabulary, spellings = words.distinct()
+    vocabulary, spellings, word_offsets = distinct_words(texts)
     terms, numbers = terms_of(vocabulary)
-    first_cells = np.arange(len(texts) + 1) * len(terms)
-    cells = np.repeat(first_cells[:-1], words.counts) + numbers[spellings]
+    lengths, first_cells = np.diff(word_offsets), np.arange(len(texts) + 1) * len(terms)
+    cells = np.repeat(first_cells[:-1], lengths) + numbers[spellings]
     cells, repeats = np.unique(_narrow(cells), return_counts=True)
     offsets = np.searchsorted(cells, first_cells)
     places = cells - np.repeat(first_cells[:-1], np.diff(offsets))
-    arrays = keys, words.counts, offsets, terms, *map(_narrow, (places, repeats, np.bincount(places)))
+    arrays = keys, lengths, offsets, terms, *map(_narrow, (places, repeats, np.bincount(places)))
     rows = pa.StructArray.from_arrays([keys, np.diff(texts.offsets)], ["key", "n_bytes"])
     counts = {"n_words": [len(spellings)], "n_terms": [len(terms)]}
     packed = {name: [pack(values)] for name, values in zip(_PACKED, arrays)}
