@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from scorekit.llm import ragged
 from scorekit.llm.id_lists import IdList
+from scorekit.llm.punctuation import spaced_out, with_ascii_marks
 from scorekit.llm.tasks import Columns, Shared, identified, scan_texts, valid_text
 from scorekit.llm.texts import AT_PUNCTUATION, Shingles, Texts, Words, scramble, sorted_sets
 from scorekit.runtime.workspace import checkpoint
@@ -57,7 +58,7 @@ class ContainmentSettings:
 
 
 def _bare_words(texts: Texts) -> Words:
-    return texts.lower().words(AT_PUNCTUATION)
+    return spaced_out(with_ascii_marks(texts)).lower().words(AT_PUNCTUATION)
 
 
 class ShortItemIndex:
@@ -191,17 +192,22 @@ def _indexes(items: pa.Table, settings: ContainmentSettings) -> list[ItemIndex |
     return [ItemIndex(items.filter(n_words >= settings.width), settings), *short]
 
 
+def _distinct_items(benchmark: DataFrame) -> DataFrame:
+    return benchmark.select(F.col("item_id").cast("long"), valid_text().alias("text")).distinct()
+
+
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, settings: ContainmentSettings = ContainmentSettings()
 ) -> DataFrame:
     """``doc_id``, ``item_id``, ``shared_shingles`` and ``containment`` for each item that a row contains.
 
-    ``benchmark`` has ``item_id`` and ``text``. Letter case and ASCII punctuation are ignored. An item
+    ``benchmark`` has ``item_id`` and ``text``. Letter case is ignored, and words end at the punctuation, symbols
+    and spaces of every script. In scripts without spaces, such as Chinese, each character is a word. An item
     with fewer words than a shingle matches every document that has them in a row, and a text that is
     null or has no word matches nothing. Documents without an id are left out. A repeated item counts
     once, and a repeated document matches once per row.
     """
-    items = benchmark.select(F.col("item_id").cast("long"), valid_text().alias("text")).distinct()
+    items = _distinct_items(benchmark)
     weight = items.agg(F.sum(F.octet_length("text") + _ITEM_OVERHEAD)).first()[0] or 1
     n_slices = ceil(weight / settings.slice_bytes)
     slice_of_item = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_slices))
@@ -213,7 +219,9 @@ def find_contamination(
         def search(batches: Iterator[tuple[np.ndarray, Texts]]) -> Iterator[Columns]:
             return (index.search(ids, texts) for ids, texts in batches for index in indexes.value)
 
-        return checkpoint(scan_texts(docs, search, _MATCH_FIELDS))
+        matches = checkpoint(scan_texts(docs, search, _MATCH_FIELDS))
+        indexes.release()
+        return matches
 
     return reduce(DataFrame.union, map(search_slice, range(n_slices)))
 

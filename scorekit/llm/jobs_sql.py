@@ -2,9 +2,13 @@
 
 from string import ascii_lowercase, ascii_uppercase
 
+from scorekit.llm.punctuation import UNSPACED_SCRIPTS
+
 _FOLDED = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
 _WORDS = rf"regexp_extract_all({_FOLDED}, '[^\x20\x09-\x0D]+')"
-_BARE_WORDS = r"regexp_extract_all(lower(coalesce(text, '')), '[^\x20\x09-\x0D[:punct:]]+')"
+_UNSPACED = "".join(f"{chr(first)}-{chr(last)}" for first, last in UNSPACED_SCRIPTS)
+_SPACED_OUT = rf"regexp_replace(lower(coalesce(text, '')), '[{_UNSPACED}]', ' \0 ', 'g')"
+_BARE_WORDS = rf"regexp_extract_all({_SPACED_OUT}, '[\pL\pM\pN\x00-\x08\x0E-\x1F\x7F]+')"
 
 
 def _shingles(table: str, key: str, words: str, width: int | str) -> str:

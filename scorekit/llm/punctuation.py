@@ -1,4 +1,4 @@
-"""ASCII stand-ins for the punctuation, symbols and spaces of all scripts, so that byte tables can find words."""
+"""Marking with ASCII where the words of any script end, so that byte tables can find them."""
 
 import unicodedata
 from collections.abc import Callable
@@ -6,12 +6,24 @@ from collections.abc import Callable
 import numpy as np
 
 from scorekit.llm import ragged
-from scorekit.llm.texts import Texts
+from scorekit.llm.texts import SPACE, Texts
 
 # The marks outside ASCII that end a sentence, and those that serve as apostrophes.
 _FULL_STOPS = "…。！？；؟।"
 _APOSTROPHES = "‘’"
 
+# The first and last code points of the scripts that put no spaces between words: Thai and Lao, Myanmar, Khmer,
+# the two kana, and the three ranges of Han.
+UNSPACED_SCRIPTS = (
+    (0x0E00, 0x0EFF),
+    (0x1000, 0x109F),
+    (0x1780, 0x17FF),
+    (0x3040, 0x30FF),
+    (0x3400, 0x9FFF),
+    (0xF900, 0xFAFF),
+    (0x20000, 0x323AF),
+)
+
 
 def stand_in(character: str) -> str:
     """The ASCII mark that does the character's job, or the character itself if it belongs to a word."""
@@ -56,3 +68,14 @@ def with_ascii_marks(texts: Texts) -> Texts:
     data[starts[replaced]] = marks[replaced]
     dropped = ragged.ranges(starts[replaced] + 1, lengths[replaced] - 1)
     return Texts(np.delete(data, dropped), texts.offsets - np.searchsorted(dropped, texts.offsets))
+
+
+def spaced_out(texts: Texts) -> Texts:
+    """The texts with spaces around every character of ``UNSPACED_SCRIPTS``, which makes it a word."""
+    if texts.data.max(initial=0) < 0xE0:
+        return texts
+    starts, lengths, points = code_points(texts.data)
+    unspaced = np.any([(first <= points) & (points <= last) for first, last in UNSPACED_SCRIPTS], axis=0)
+    spaces = np.union1d(starts[unspaced], starts[unspaced] + lengths[unspaced])
+    spaces = spaces[spaces < len(texts.data)]
+    return Texts(np.insert(texts.data, spaces, SPACE), texts.offsets + np.searchsorted(spaces, texts.offsets))

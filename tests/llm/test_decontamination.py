@@ -1,8 +1,7 @@
 import random
-import re
-import string
 
 import pytest
+import regex
 
 from scorekit.llm.decontamination import (
     ContainmentSettings,
@@ -18,8 +17,8 @@ def benchmark_of(spark, texts, ids=None):
 
 
 def bare_shingles(text: str | None, width: int = 5) -> set:
-    separators = re.escape(string.whitespace + string.punctuation)
-    return shingles_of(re.findall(f"[^{separators}]+", (text or "").lower()), width)
+    spaced = regex.sub(r"[\p{Han}\p{Hiragana}\p{Katakana}]", r" \g<0> ", (text or "").lower())
+    return shingles_of(regex.findall(r"[\pL\pM\pN\x00-\x08\x0E-\x1F\x7F]+", spaced), width)
 
 
 def quotable(text: str | None) -> set:
@@ -59,6 +58,21 @@ def test_an_item_shorter_than_a_shingle_is_found_inside_a_document(spark):
     assert sorted(map(tuple, found.collect())) == [(i, i, 1, 1.0) for i in range(4)]
 
 
+def test_an_item_is_found_beside_the_punctuation_and_spaces_of_any_script(spark):
+    han = ["".join(map(chr, random.Random(seed).choices(range(0x4E00, 0x9000), k=60))) for seed in range(3)]
+    items = [prose(4, 1), prose(8, 2), prose(13, 3), han[0], han[1][:3]]
+    texts = [
+        f"then“{items[0]}”again",
+        f"so—«{items[1]}»…🙂",
+        items[2].replace(" ", "\N{NO-BREAK SPACE}"),
+        f"{han[2]}。{han[0]}。{han[2]}",
+        han[2] + han[1],
+        han[2],
+    ]
+    found = find_contamination(corpus(spark, texts), benchmark_of(spark, items)).drop("shared_shingles")
+    assert sorted(map(tuple, found.collect())) == [(i, i, 1.0) for i in range(5)]
+
+
 def test_contaminated_rows_go_and_all_others_stay_as_they_are(spark):
     item, clean = prose(40, 0), prose(90, 1)
     leak = f"{clean} {item}"
