@@ -54,9 +54,15 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that contain an item of the table ``benchmark``.
 
-    All rows with such a document's id go. Null and empty texts and rows without an id stay.
+    A document that has been cut also goes if the table ``documents`` shows that it contained an item, and it
+    still has five words of that in a row. All rows with such a document's id go. Null and empty texts and
+    rows without an id stay.
     """
-    return drop_contaminated(docs, load_table(spark, sf_dir, "benchmark"))
+    try:
+        originals = load_table(spark, sf_dir, "documents")
+    except FileNotFoundError:
+        originals = None
+    return drop_contaminated(docs, load_table(spark, sf_dir, "benchmark"), originals=originals)
 
 
 def pack_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

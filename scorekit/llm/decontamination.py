@@ -245,7 +245,31 @@ def contamination_report(
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, settings: ContainmentSettings = ContainmentSettings()
+    docs: DataFrame,
+    benchmark: DataFrame,
+    settings: ContainmentSettings = ContainmentSettings(),
+    originals: DataFrame | None = None,
 ) -> DataFrame:
-    """The rows whose id :func:`find_contamination` does not report. Rows without an id stay."""
-    return IdList(find_contamination(docs, benchmark, settings).select("doc_id").distinct()).exclude(docs)
+    """The rows whose id :func:`find_contamination` does not report. Rows without an id stay.
+
+    Cutting common lines out of a text can leave too little of an item to be found, though its question is
+    still there. Given the uncut ``originals``, a row also goes if the original of its id contained an item of
+    which it still has a shingle.
+    """
+    found = find_contamination(docs, benchmark, settings).select("doc_id")
+    if originals is not None:
+        found = found.union(_with_remnants(docs, find_contamination(originals, benchmark, settings), benchmark, settings))
+    return IdList(found.distinct()).exclude(docs)
+
+
+def _with_remnants(docs: DataFrame, matches: DataFrame, benchmark: DataFrame, settings: ContainmentSettings) -> DataFrame:
+    """The ``doc_id`` of those ``matches`` whose document in ``docs`` shares a shingle with the item."""
+
+    def share_a_shingle(texts: pa.Array, items: pa.Array) -> pa.Array:
+        pairs = (settings.shingles(Texts.of([text.as_py(), item.as_py()])) for text, item in zip(texts, items))
+        return pa.array([np.isin(*np.split(pair.hashes, pair.offsets[1:2])).any() for pair in pairs], pa.bool_())
+
+    items = _distinct_items(benchmark).toDF("id", "item")
+    suspects = IdList(matches.select("doc_id", "item_id").distinct())
+    pairs = suspects.keep(identified(docs)).join(suspects.rows, "doc_id").join(items, F.expr("item_id <=> id"))
+    return pairs.where(F.arrow_udf(share_a_shingle, "boolean")("text", "item")).select("doc_id")

@@ -3,6 +3,7 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.corpora import ODD_TEXTS, by_id, corpus, edited, prose, with_clashing_columns
+from tests.support import physical_plan
 
 # The letters of a made-up language, a test item in it, and a passage that several documents quote.
 LETTERS = "aeiklmnst"
@@ -49,6 +50,36 @@ def test_cutting_passages_updates_the_length_and_drops_only_what_it_empties(spar
     assert [(row["doc_id"], row["text"], row["n_chars"]) for row in rows] == expected
 
 
+def test_passages_are_cut_in_a_single_pass_through_python(spark, folder):
+    cut = corpus_pipeline.cut_repeated_passages(spark, documents(spark, [PASSAGE]), folder)
+    assert physical_plan(cut).count("ArrowEvalPython") == 1
+
+
+def test_an_item_whose_common_lines_were_cut_still_takes_its_document_away(spark, tmp_path):
+    answers = "\n".join(prose(6, seed, LETTERS) for seed in range(20, 24))
+    own, item = [prose(90, seed, LETTERS) for seed in range(30, 33)], f"{ITEM}\n{answers}"
+    docs = documents(spark, [f"{own[0]}\n{answers}", f"{own[1]}\n{item}", f"{own[2]}\n{item}"])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    corpus(spark, [item]).toDF("item_id", "text").write.parquet(f"{tmp_path}/benchmark.parquet")
+    cut = corpus_pipeline.cut_repeated_passages(spark, docs, tmp_path)
+    assert [row["text"] for row in by_id(cut)[1:]] == [f"{own[1]}\n{ITEM}", own[2]]
+    assert [row["doc_id"] for row in by_id(corpus_pipeline.drop_benchmark_leaks(spark, cut, tmp_path))] == [0, 2]
+
+
+@pytest.mark.parametrize(
+    ("stage", "kept"),
+    [
+        (corpus_pipeline.keep_identified_languages, [3, 3, 4, 5, None]),
+        (corpus_pipeline.keep_one_of_near_duplicates, [1, 2, 3, 5, None]),
+        (corpus_pipeline.cut_repeated_passages, [1, 2, 3, 3, 5, None]),
+        (corpus_pipeline.drop_benchmark_leaks, [1, 2, 5, None]),
+    ],
+)
+def test_nulls_ties_and_repeated_rows_fare_as_a_stage_promises(spark, folder, stage, kept):
+    docs = documents(spark, [None, "", ITEM, ITEM, ITEM, PASSAGE, ITEM], [1, 2, 3, 3, 4, 5, None])
+    assert [row["doc_id"] for row in by_id(stage(spark, docs, folder))] == kept
+
+
 def test_no_language_is_rejected_where_none_can_be_learned(spark, folder):
     docs = documents(spark, ODD_TEXTS, lang=None)
     assert corpus_pipeline.keep_identified_languages(spark, docs, folder).count() == len(ODD_TEXTS)
