@@ -9,6 +9,8 @@ on their order, so neither partitioning nor a retried task can change the result
 from collections.abc import Sequence
 from dataclasses import dataclass
 from hashlib import sha256
+from itertools import batched, starmap
+from math import isqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -84,7 +86,7 @@ class Clusters:
         """
         embedding = F.col("embedding")
         rows = packed_row(vectors.where(self.settings.accepts(embedding)), point=self.settings.quantised(embedding))
-        # Behind a generator, the point is computed once and not again for every centroid that reads it.
+        # Behind a generator, the nearest centroid is found once, and not again for each field that is read.
         placed = rows.select("row", F.inline(F.array(self._nearest())))
         return unpack_row(placed, cluster=F.col("cluster"), distance=F.col("distance"))
 
@@ -106,16 +108,13 @@ class Clusters:
 
     def _nearest(self) -> Column:
         """The ``distance`` and ``cluster`` of the centroid that is nearest to ``point``."""
-
-        def candidate(number: int, centroid: Sequence[int]) -> str:
-            square = "try_multiply(try_subtract(x, c), try_subtract(x, c))"
-            squares = f"zip_with(point, {array(f'{c}L' for c in centroid)}, (x, c) -> {square})"
-            total = f"aggregate({squares}, 0L, (total, square) -> try_add(total, square))"
-            return f"struct(coalesce({total}, {LARGEST_DISTANCE}L) AS distance, {number} AS cluster)"
-
-        candidates = [candidate(*numbered) for numbered in enumerate(self.centroids)]
-        nowhere = "struct(bigint(NULL) AS distance, int(NULL) AS cluster)"
-        return F.expr(f"array_min({array(candidates or [nowhere])})")
+        if not self.centroids:
+            return F.expr("struct(bigint(NULL) AS distance, int(NULL) AS cluster)")
+        checked, small = _nearest_checked(self.centroids), isqrt((2**31 - 1) // self.settings.dimensions)
+        if any(abs(c) > small for centroid in self.centroids for c in centroid):
+            return F.expr(checked)
+        is_small = f"array_min(point) >= -{small} AND array_max(point) <= {small}"
+        return F.expr(f"if({is_small}, {_nearest_in_pairs(self.centroids)}, {checked})")
 
     def _moved(self, points: DataFrame, sum_type: str) -> "Clusters":
         assigned = points.select("point", self._nearest()["cluster"].alias("cluster"))
@@ -126,6 +125,40 @@ class Clusters:
         return Clusters(centroids, self.settings)
 
 
+def _nearest_checked(centroids: Sequence[Sequence[int]]) -> str:
+    """The nearest centroid by sums of squared differences, with every step checked for overflow."""
+
+    def candidate(number: int, centroid: Sequence[int]) -> str:
+        square = "try_multiply(try_subtract(x, c), try_subtract(x, c))"
+        squares = f"zip_with(point, {array(f'{c}L' for c in centroid)}, (x, c) -> {square})"
+        total = f"aggregate({squares}, 0L, (total, square) -> try_add(total, square))"
+        return f"struct(coalesce({total}, {LARGEST_DISTANCE}L) AS distance, {number} AS cluster)"
+
+    return f"array_min({array(starmap(candidate, enumerate(centroids)))})"
+
+
+def _nearest_in_pairs(centroids: Sequence[Sequence[int]]) -> str:
+    """The same at half the work, where every inner product fits into 32 bits.
+
+    A distance is |x|² - 2 x·c + |c|². Two centroids share one literal array, in the low and the high half of
+    each number, so a single sum of products holds both inner products.
+    """
+
+    def nearer_of(pair: Sequence[tuple[int, Sequence[int]]]) -> str:
+        both = (sum(c << 32 * half for half, c in enumerate(cs)) for cs in zip(*(centroid for _, centroid in pair)))
+        products = f"zip_with(point, {array(f'{c}L' for c in both)}, (x, c) -> x * c)"
+        halves = "shiftright(shiftleft(total, 32), 32)", f"shiftright(total + {2**31}L, 32)"
+        candidates = (
+            f"struct({sum(c * c for c in centroid)}L - 2 * {product} AS distance, {number} AS cluster)"
+            for (number, centroid), product in zip(pair, halves)
+        )
+        return f"aggregate({products}, 0L, (total, x) -> total + x, total -> array_min({array(candidates)}))"
+
+    nearest = f"array_min({array(map(nearer_of, batched(enumerate(centroids), 2)))})"
+    distance = "aggregate(point, near.distance, (total, x) -> total + x * x)"
+    return f"transform(array({nearest}), near -> struct({distance} AS distance, near.cluster AS cluster))[0]"
+
+
 def _exact_sum_type(points: DataFrame) -> str:
     """The cheapest SQL type in which no sum of components can overflow."""
     n_points, low, high = points.selectExpr("count(1)", "min(array_min(point))", "max(array_max(point))").first()

@@ -65,6 +65,13 @@ def test_degenerate_tables_equal_plain_loops(spark, vectors):
     assert_equals_lloyd(spark, vectors, range(len(vectors)), SMALL)
 
 
+@pytest.mark.parametrize("largest", [32767, 40_000, 2**27])
+def test_distances_are_exact_up_to_and_beyond_products_of_32_bits(spark, largest):
+    corners = [[largest / 4, sign * largest / 4] for sign in (1, -1, 1)] + [[-largest / 4] * 2]
+    vectors = corners + (np.random.default_rng(0).integers(-largest, largest, (4, 2)) / 4).tolist()
+    assert_equals_lloyd(spark, vectors, range(8), ClusterSettings(n_clusters=7, dimensions=2, n_passes=1, scale=4))
+
+
 def test_huge_components_keep_exact_centroids_and_distances_stop_at_the_largest(spark):
     frame = embeddings(spark, [[2.0**60, 0.0]] * 3 + [[-(2.0**60), 1.0]])
     clusters = Clusters.fit(frame, ClusterSettings(n_clusters=1, dimensions=2, scale=4))
@@ -74,7 +81,8 @@ def test_huge_components_keep_exact_centroids_and_distances_stop_at_the_largest(
 
 
 def test_assignment_keeps_other_columns_and_needs_neither_python_nor_a_shuffle(spark):
-    frame = with_clashing_columns(embeddings(spark, [[0.0, 0.0], [2.0, 2.25]])).selectExpr("*", "1 AS point", "'x' AS cluster")
+    frame = with_clashing_columns(embeddings(spark, [[0.0, 0.0], [2.0, 2.25]]))
+    frame = frame.selectExpr("*", "1 AS point", "'x' AS cluster")
     clusters = Clusters([[0, 1], [8, 8]], SMALL)
     assigned = clusters.transform(frame)
     expected = [row | {"cluster": n, "distance": 1} for n, row in enumerate(by_id(frame, "vec_id"))]
