@@ -115,7 +115,7 @@ def jump_sharding(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("key").alias("law"),
     )
     grown_shard = shard_of(F.col("doc_id"), N_SHARDS + 1)
-    return assign_shards(manifest, N_SHARDS).withColumn("grown_shard", grown_shard)
+    return assign_shards(manifest, N_SHARDS, salt=["text_crc32"]).withColumn("grown_shard", grown_shard)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
