@@ -258,11 +258,14 @@ def drop_contaminated(
     """
     found = find_contamination(docs, benchmark, settings).select("doc_id")
     if originals is not None:
-        found = found.union(_with_remnants(docs, find_contamination(originals, benchmark, settings), benchmark, settings))
+        uncut = find_contamination(originals, benchmark, settings)
+        found = found.union(_with_remnants(docs, uncut, benchmark, settings))
     return IdList(found.distinct()).exclude(docs)
 
 
-def _with_remnants(docs: DataFrame, matches: DataFrame, benchmark: DataFrame, settings: ContainmentSettings) -> DataFrame:
+def _with_remnants(
+    docs: DataFrame, matches: DataFrame, benchmark: DataFrame, settings: ContainmentSettings
+) -> DataFrame:
     """The ``doc_id`` of those ``matches`` whose document in ``docs`` shares a shingle with the item."""
 
     def share_a_shingle(texts: pa.Array, items: pa.Array) -> pa.Array:

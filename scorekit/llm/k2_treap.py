@@ -131,7 +131,9 @@ class K2Treap:
         self._children = np.zeros(4 * len(self._codes), np.int32)
         self._children[np.concatenate(places_in_parents)[1:]] = np.arange(1, len(self._codes))
 
-    def search(self, queries: np.ndarray, rows: np.ndarray, weights: np.ndarray, ids: np.ndarray, hits: BestHits) -> int:
+    def search(
+        self, queries: np.ndarray, rows: np.ndarray, weights: np.ndarray, ids: np.ndarray, hits: BestHits
+    ) -> int:
         """Offer ``hits`` every column that it could keep, and return how many ranges were opened.
 
         Term ``i`` adds ``weights[i]`` times the values of row ``rows[i]`` to the scores of ``queries[i]``.

@@ -204,7 +204,8 @@ class LanguageIdentifier:
 
         The columns are ``lang_pred``, its probability ``score``, and whether that is high enough to
         be ``accepted``. A tie goes to the first language by name. A text that is null or has no
-        letter is ``und`` with score 0 and rejected, as is every text if no language is known.
+        letter is ``und`` with score 0 and rejected, as is every text if no language is known. A row is
+        judged by its text alone, so repeated rows fare alike.
         """
         prediction = self.prediction(docs.sparkSession)
         return docs.withColumns({name: prediction[name] for name in ("lang_pred", "score", "accepted")})

@@ -62,7 +62,7 @@ class ContextMixingModel:
         """Add to every row the log10 probability of its text as ``score``, and its ``bits_per_byte``.
 
         Letter case from A to Z and the kind and amount of white space do not count. A null or empty
-        text costs what its end does. Nothing is shuffled.
+        text costs what its end does, and repeated rows score alike. Nothing is shuffled.
         """
         model = Shared(docs.sparkSession, self)
         scored = per_text(lambda texts: model.value.predict(texts), "score double, bits_per_byte double")

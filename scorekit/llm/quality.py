@@ -88,7 +88,7 @@ class QualityClassifier:
     def transform(self, docs: DataFrame) -> DataFrame:
         """Add to every row the ``score`` of its whole text: the probability of label 1.
 
-        A null or empty text is scored as one chunk of padding. Nothing is shuffled.
+        A null or empty text is scored as one chunk of padding, and repeated rows alike. Nothing is shuffled.
         """
         model = Shared(docs.sparkSession, self)
         scored = per_text(lambda texts: {"score": model.value.predict(texts)}, "score double")

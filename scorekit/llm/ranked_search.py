@@ -173,7 +173,9 @@ class LexicalIndex:
         self.n_documents, self._tiers = sum(documents_by_tier.values()), sorted(documents_by_tier, reverse=True)
 
     @classmethod
-    def build(cls, docs: DataFrame, settings: IndexSettings = IndexSettings(), path: str | None = None) -> "LexicalIndex":
+    def build(
+        cls, docs: DataFrame, settings: IndexSettings = IndexSettings(), path: str | None = None
+    ) -> "LexicalIndex":
         """Index every term of every text, in two scans. With a ``path``, the index can be opened again.
 
         A term is a run of ASCII letters and digits and of characters outside ASCII, with A to Z in lower

@@ -39,7 +39,8 @@ def route(terms: CorpusTerms, query_terms: int, shard_bytes: int, overhead: int)
     bytes of its shard besides its text.
     """
     search = _PartnerSearch(terms.common, terms.n_documents, terms.mean_length, query_terms)
-    rare = None if terms.rare.isEmpty() else ScratchTable(search.unlisted_terms(terms.postings).join(terms.rare, "term"))
+    unlisted = search.unlisted_terms(terms.postings)
+    rare = None if terms.rare.isEmpty() else ScratchTable(unlisted.join(terms.rare, "term"))
     partners = Checkpoint(search.partners(terms.postings, rare and rare.rows))
 
     sizes = terms.sizes.groupBy("key").agg((F.max("n_bytes") + overhead).alias("size"), F.count("*").alias("copies"))
@@ -78,9 +79,10 @@ class _PartnerSearch:
         holders, hits = Exchange(_HOLDER, n_picked), Exchange(_HIT, n_picked)
 
         def to_meetings(candidates: np.ndarray) -> pa.RecordBatch:
-            part = candidates["key"] % -(-candidates["frequency"] // _HOLDERS_PER_PART)
-            rarity = bm25.rarity(candidates["frequency"], self.n_documents)
-            return holders.bundles(holders.records(candidates["term"] + part, candidates["key"], candidates["saturation"], rarity))
+            keys, terms, saturation, frequency = (candidates[name] for name in _CANDIDATE.names)
+            meetings = terms + keys % -(-frequency // _HOLDERS_PER_PART)
+            rarity = bm25.rarity(frequency, self.n_documents)
+            return holders.bundles(holders.records(meetings, keys, saturation, rarity))
 
         if rare is None:
             met = postings.mapInArrow(lambda rows: map(to_meetings, pooled(self._candidates(rows))), BUNDLES)
@@ -105,7 +107,8 @@ class _PartnerSearch:
 
             rows, frequency = ragged.owners(block.offsets), look_up(block.terms, self.common.value)
             saturation = bm25.saturation(block.repeats, block.lengths[rows], self.mean_length).astype(np.float32)
-            losses = np.where(frequency > 0, -bm25.rarity(frequency, self.n_documents), 0).take(block.places) * saturation
+            rarity = np.where(frequency > 0, bm25.rarity(frequency, self.n_documents), 0)
+            losses = (-rarity).take(block.places) * saturation
             picked = np.flatnonzero(speaks[rows] & (self._lowest(losses, block.offsets) if listed else losses == 0))
             places = block.places[picked]
             fields = block.keys[rows[picked]], block.terms[places], saturation[picked], frequency[places]
@@ -166,8 +169,8 @@ def _best_in_sum(hits: np.ndarray) -> Columns:
 
 def _cut_into_shards(rows: DataFrame, order: list[str], shard_bytes: int) -> DataFrame:
     """Lay all ``copies`` of each ``key`` end to end, and put each into the ``shard`` in which it starts."""
-    weighed = rows.repartitionByRange(*order).selectExpr("*", "size * copies AS weight", "spark_partition_id() AS range")
-    ranges = Checkpoint(weighed)
+    weighed = rows.selectExpr("*", "size * copies AS weight")
+    ranges = Checkpoint(weighed.repartitionByRange(*order).withColumn("range", F.spark_partition_id()))
     numbers, totals = zip(*sorted(ranges.rows.groupBy("range").sum("weight").collect()))
     starts = F.map_from_arrays(F.lit(list(numbers)), F.lit(list(accumulate(totals[:-1], initial=0))))
     through = starts[F.col("range")] + F.sum("weight").over(Window.partitionBy("range").orderBy(*order))
@@ -176,10 +179,11 @@ def _cut_into_shards(rows: DataFrame, order: list[str], shard_bytes: int) -> Dat
         return f"least(copies, greatest({shard} * {shard_bytes} - before + size - 1, 0) DIV size)"
 
     shards = f"sequence(before DIV {shard_bytes}, (before + weight - size) DIV {shard_bytes})"
+    own_copies = f"{copies_before('(shard + 1)')} - {copies_before('shard')}"
     routes = checkpoint(
         ranges.rows.withColumn("before", through - F.col("weight"))
         .selectExpr("*", f"explode({shards}) AS shard", "copies > 1 AS is_repeated")
-        .selectExpr("key", "shard", f"{copies_before('(shard + 1)')} - {copies_before('shard')} AS copies", "is_repeated")
+        .selectExpr("key", "shard", f"{own_copies} AS copies", "is_repeated")
         .where("copies > 0")
     )
     ranges.drop()

@@ -173,7 +173,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add ``n_bytes`` and ``n_tokens`` of the whole ``text`` to every row.
 
     A null text has 0 of both. A special token's string inside a text is one token, and no tokens
-    are added at either end. Nothing is shuffled.
+    are added at either end. A repeated row is counted each time. Nothing is shuffled.
     """
     counter = Shared(docs.sparkSession, TokenCounter(read_tokenizer(docs.sparkSession, tokenizer_path)))
     counted = per_text(lambda texts: {"n_tokens": counter.value.count(texts)}, "n_tokens long")

@@ -117,7 +117,8 @@ class ToxicityModel:
             for ids, texts in batches:
                 for found in model.value._match(texts):
                     clause = found.wording.to_arrow().cast(pa.string())
-                    yield {"doc_id": ids[found.rows], "clause": clause, "weight": found.weights, "is_threat": found.is_threat}
+                    judged = {"weight": found.weights, "is_threat": found.is_threat}
+                    yield {"doc_id": ids[found.rows], "clause": clause, **judged}
 
         return scan_texts(docs, explain, "doc_id long, clause string, weight double, is_threat boolean")
 
@@ -190,7 +191,8 @@ def _draw(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings) -> tup
     table_share = marked.agg(F.avg("toxic")).first()[0]
     draw = F.xxhash64("doc_id", F.lit("toxicity"), F.lit(settings.seed))
     by_label = (marked.where(f"toxic = {label}").distinct().orderBy(draw).limit(settings.max_rows) for label in (0, 1))
-    labelled = ScratchTable(docs.select("doc_id", "text").join(F.broadcast(reduce(DataFrame.union, by_label)), "doc_id"))
+    drawn = F.broadcast(reduce(DataFrame.union, by_label))
+    labelled = ScratchTable(docs.select("doc_id", "text").join(drawn, "doc_id"))
     sample = LabelledSample.draw(labelled.rows, "toxic", settings.max_rows, settings.max_bytes, settings.seed)
     labelled.drop()
     original = ~_is_copy(sample.texts)

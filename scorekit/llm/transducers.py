@@ -45,7 +45,8 @@ class Transducer:
         reached = np.zeros(1, np.int64)
         while len(wider := np.union1d(reached, self.next_state[reached])) > len(reached):
             reached = wider
-        return Transducer(np.searchsorted(reached, self.next_state[reached]), self.output[reached], self.weight[reached])
+        renumbered = np.searchsorted(reached, self.next_state[reached])
+        return Transducer(renumbered, self.output[reached], self.weight[reached])
 
     def run(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The output and the weight of the arc that each symbol takes."""

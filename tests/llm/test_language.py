@@ -1,6 +1,11 @@
+import re
+from dataclasses import replace
+
+import numpy as np
 import pyarrow as pa
 import pytest
 
+from scorekit.llm import language
 from scorekit.llm.language import LanguageIdentifier, LanguageSettings
 from scorekit.llm.samples import LabelledSample
 from scorekit.llm.texts import Texts
@@ -31,6 +36,24 @@ def test_unseen_texts_are_recognised_and_accepted(model):
     assert found["accepted"].all()
 
 
+def test_predictions_equal_plain_loops_and_a_tie_goes_to_the_first_language(model):
+    texts, _ = labelled(12, 3000, 2)
+    texts += ["Kim, 12 ÖL-mae!", "zzqq wwxx ae"]
+    found, bucket_bits = model.predict(Texts.of(texts)), QUICK.bucket_bits
+    for text, name, score in zip(texts, found["lang_pred"], found["score"]):
+        pairs, longer = [], []
+        for word in (f" {word} ".encode() for word in re.findall("[a-zö]+", text.lower())):
+            for start in range(len(word) - 1):
+                pair, *others = (int.from_bytes(word[start : start + n], "little") for n in language._SUBWORD_BYTES)
+                pairs.append(pair)
+                longer += [subword * int(language._HASH_MULTIPLIER) % 2**64 >> 64 - bucket_bits for subword in others]
+        trust = model.sharpness * len(pairs + longer) / (len(pairs + longer) + model.half_evidence)
+        odds = np.exp(trust * model.embeddings[pairs + longer].astype(float).mean(axis=0) @ model.weights)
+        assert name == model.languages[odds.argmax()]
+        assert score == pytest.approx(odds.max() / odds.sum() * min(2 * model.known_pairs[pairs].mean(), 1), abs=1e-5)
+    assert set(replace(model, weights=0 * model.weights).predict(Texts.of(texts))["lang_pred"]) == {"aa"}
+
+
 def test_single_words_get_honest_scores_and_the_doubtful_ones_are_rejected(model):
     texts, languages = labelled(3000, 2000, 1)
     found = model.predict(Texts.of(texts))

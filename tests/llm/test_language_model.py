@@ -76,6 +76,28 @@ def test_every_row_gets_the_summed_cost_of_all_its_bytes(spark, model):
         assert row["bits_per_byte"] == pytest.approx(bits / len(as_read(text)))
 
 
+def test_scores_equal_plain_loops_over_exact_counts(spark):
+    def bits_of(text: str):
+        padded = b"\t" * 5 + as_read(text)
+        for end in range(5, len(padded)):
+            for shift in range(7, -1, -1):
+                path, bit = divmod((256 + padded[end]) >> shift, 2)
+                yield [padded[end - n : end] for n in range(6)], path, bit
+
+    texts = ["to be or not to be " * 9, "Be  quick", None]
+    counts = Counter((context, path, bit) for text in texts for own, path, bit in bits_of(text) for context in own)
+    model = ContextMixingModel.fit(corpus(spark, texts))
+    for text in ["not to be quick", "bet", ""]:
+        expected = 0
+        for contexts, path, bit in bits_of(text):
+            zeros, ones = (np.array([counts[context, path, value] for context in contexts]) for value in (0, 1))
+            gate = np.digitize((zeros + ones)[3:], [0.5, 4, 32, 512], right=True) @ [25, 5, 1]
+            mixed = model.mixer.weights[:, gate] @ np.log((ones + 0.2) / (zeros + 0.2))
+            logit = mixed + np.interp(mixed, range(-12, 13), model.mixer.corrections.reshape(256, -1)[path, :25])
+            expected -= log10(1 + np.exp(-logit if bit else logit))
+        assert model.predict(Texts.of([text]))["score"] == pytest.approx([expected], rel=1e-4)
+
+
 def test_the_model_does_not_depend_on_partitioning(model, training):
     other = ContextMixingModel.fit(training.repartition(3), SMALL)
     np.testing.assert_array_equal(other.counters, model.counters)

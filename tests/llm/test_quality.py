@@ -24,6 +24,21 @@ def model(spark) -> QualityClassifier:
     return QualityClassifier.fit(with_clashing_columns(docs), settings=QUICK)
 
 
+def test_scores_equal_plain_loops(model):
+    weights, size, span = model.parameters, QUICK.chunk_bytes, QUICK.filter_bytes
+    texts = ["", "é", prose(9, 1), spoiled(prose(120, 2), 500), "a" * (size - 2 * span + 3)]
+    for text, score in zip(texts, model.predict(Texts.of(texts))):
+        padded, described = [256] * (span - 1) + list(text.encode()) + [256] * (span - 1), []
+        for start in range(0, len(padded) - span + 1, size - span + 1):
+            chunk = (padded[min(start, max(len(padded) - size, 0)) :] + [256] * size)[:size]
+            windows = [weights["embeddings"][chunk[i : i + span]].ravel() for i in range(size - span + 1)]
+            pooled = np.max([window @ weights["filters"] for window in windows], axis=0)
+            described.append(np.tanh(pooled @ weights["hidden"] + weights["hidden_bias"]))
+        summary = np.r_[np.mean(described, axis=0), np.max(described, axis=0)]
+        (logit,) = summary @ weights["output"] + weights["output_bias"]
+        assert score == pytest.approx(1 / (1 + np.exp(-logit)), abs=1e-5)
+
+
 def test_debris_is_found_at_any_place_of_an_unseen_text(model):
     text = prose(80, 1000)
     assert model.predict(Texts.of([prose(80, seed) for seed in range(1000, 1050)])).min() > 0.7

@@ -55,7 +55,9 @@ def skewed_texts(n_texts: int, longest: int, seed: int) -> list[str]:
     return [", ".join(draw.choices(words, chances, k=draw.randint(1, longest))).title() for _ in range(n_texts)]
 
 
-@pytest.mark.parametrize(("shape", "density", "largest"), [((1, 1), 1, 9), ((70, 3), 0.9, 2), ((5, 300), 0.5, 1), ((200, 130), 0.05, 10**6)])
+@pytest.mark.parametrize(
+    ("shape", "density", "largest"), [((1, 1), 1, 9), ((70, 3), 0.9, 2), ((5, 300), 0.5, 1), ((200, 130), 0.05, 10**6)]
+)
 def test_the_treap_finds_the_best_columns_of_any_grid(shape, density, largest):
     draw = np.random.default_rng(0)
     grid = draw.integers(1, largest + 1, shape) * (draw.random(shape) < density)
@@ -84,7 +86,8 @@ def test_ranks_equal_plain_loops_across_shards_tiers_and_blocks(spark, monkeypat
     monkeypatch.setattr(ranked_search, "_TIER_GROWTH", 2)
     texts = skewed_texts(300, 150, seed=1)
     docs = [*enumerate([*texts, *ODD_TEXTS, *[texts[0]] * 150], -20), (5, texts[1]), (5, texts[1]), (None, texts[2])]
-    items = [*enumerate([*skewed_texts(25, 30, seed=2), *ODD_TEXTS, *texts[:3]]), (0, "one"), (None, "two"), (None, "again")]
+    items = list(enumerate([*skewed_texts(25, 30, seed=2), *ODD_TEXTS, *texts[:3]]))
+    items += [(0, "one"), (None, "two"), (None, "again")]
     index = LexicalIndex.build(frame(spark, docs).repartition(5))
     assert index.shards.select("tier").distinct().count() == 3
     assert found(index, items, 7, block_bytes=6000) == best_documents(docs, items, 7)

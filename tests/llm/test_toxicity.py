@@ -46,7 +46,8 @@ def test_clauses_weigh_by_target_negation_and_reported_speech(spark):
     rows = UNTRAINED.matched_clauses(corpus(spark, CLAUSE_WEIGHTS).coalesce(1)).collect()
     for doc_id, (text, weights) in enumerate(CLAUSE_WEIGHTS.items()):
         assert [row.weight for row in rows if row.doc_id == doc_id] == pytest.approx(weights), text
-    assert [row.clause for row in rows if row.is_threat][:3] == ["i will kill you", "i'll hurt your dog;", " go hurt yourself"]
+    threats = [row.clause for row in rows if row.is_threat]
+    assert threats[:3] == ["i will kill you", "i'll hurt your dog;", " go hurt yourself"]
 
 
 def test_without_labels_only_aimed_insults_and_threats_are_toxic():
@@ -76,7 +77,8 @@ def score_by_loops(model: ToxicityModel, machines, text: str) -> float:
             symbol, weight = model.lexicon.words.get(word, (Symbol.WORD, 1))
             for number, machine in enumerate(machines):
                 arc = states[number], symbol
-                states[number], symbol, weight = machine.next_state[arc], machine.output[arc], weight * machine.weight[arc]
+                states[number], symbol = machine.next_state[arc], machine.output[arc]
+                weight *= machine.weight[arc]
             totals[-1] += weight * (symbol in (Symbol.ABUSE, Symbol.THREAT))
     features = np.log1p([sum(totals), max(totals), 100 * sum(totals) / (sum(map(len, clauses)) + 10)])
     return 1 / (1 + np.exp(-np.dot([1, *features], model.coefficients)))
@@ -89,8 +91,9 @@ def test_scores_equal_plain_loops_whether_a_text_is_read_whole_or_in_pieces(monk
     expected = [score_by_loops(UNTRAINED, machines, text) for text in texts]
     np.testing.assert_allclose(UNTRAINED.predict(Texts.of(texts)), expected)
     monkeypatch.setattr(tasks, "BATCH_BYTES", 2000)
-    joined = " ".join(texts).replace("Idiot", "idiotic") + " word" * 100_000
-    np.testing.assert_allclose(1 - UNTRAINED.predict(Texts.of([joined])), 1 - score_by_loops(UNTRAINED, machines, joined), 1e-5)
+    joined = " ".join(texts) + " word" * 100_000
+    in_pieces = UNTRAINED.predict(Texts.of([joined]))
+    np.testing.assert_allclose(1 - in_pieces, 1 - score_by_loops(UNTRAINED, machines, joined), rtol=1e-5)
 
 
 def test_insults_and_their_stems_are_learned_but_not_the_words_of_a_much_copied_text(spark):
