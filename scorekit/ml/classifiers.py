@@ -49,7 +49,8 @@ class _Writer(DefaultParamsWriter):
 class _Reader(DefaultParamsReader):
     def load(self, path: str) -> ClassifierModel:
         metadata = self.loadMetadata(path, self.sparkSession)
-        return ClassifierModel(restore_classifier(metadata["classifier"], join_path(path, "data")))._resetUid(metadata["uid"])
+        classifier = restore_classifier(metadata["classifier"], join_path(path, "data"))
+        return ClassifierModel(classifier)._resetUid(metadata["uid"])
 
 
 class _BalancedClassifier(Stage, Estimator, ChoosesInputs, HasLabelCol):

@@ -91,7 +91,7 @@ class ChainedImputer(Stage, Estimator, ChoosesInputs, HasLabelCol):
     """Learns to fill the gaps of numeric columns from each other, by chained Bayesian ridge regressions."""
 
     maxSweeps = param("maxSweeps", "how often each column is refitted at most", TypeConverters.toInt)
-    tolerance = param("tolerance", "the share of the largest value by which fills may still move", TypeConverters.toFloat)
+    tolerance = param("tolerance", "how far fills may still move, over the largest value", TypeConverters.toFloat)
     defaults = {"maxSweeps": 10, "tolerance": 1e-3}
 
     def _fit(self, frame: DataFrame) -> "ChainedImputerModel":

@@ -1,6 +1,6 @@
 """What all classifiers share: their training rows and the way they score."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import batched
 from math import ceil, isqrt
@@ -9,7 +9,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 
 from scorekit.functions.sql import array, quote, quoted, vector
-from scorekit.operators.reshape import with_expressions
+from scorekit.operators.reshape import melt, name_slots, with_expressions
 from scorekit.runtime.workspace import checkpoint
 
 _TASK_START_CELLS = 40_000
@@ -114,3 +114,12 @@ def score_packed(model: Classifier, packed: DataFrame) -> DataFrame:
     """:func:`score` for the rows of a :class:`TrainingSet`. Class 1 is predicted above 0.5."""
     scored = model.with_probability(packed).drop("features")
     return scored.selectExpr("*", "int(probability > 0.5) AS predicted")
+
+
+def score_with_each(models: Mapping[str, Classifier], packed: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """``model``, ``keep``, ``probability`` and ``predicted`` for each of some models and each row, in one scan."""
+    columns = [f"probability_{number}" for number in range(len(models))]
+    for column, model in zip(columns, models.values()):
+        packed = model.with_probability(packed).withColumnRenamed("probability", column)
+    by_model = name_slots(melt(packed, columns, quoted(keep)), models, "model")
+    return by_model.selectExpr("model", *quoted(keep), "value AS probability", "int(value > 0.5) AS predicted")

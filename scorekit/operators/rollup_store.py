@@ -69,12 +69,14 @@ class RollupStore:
         def write_table(folder: str, name: str) -> dict[str, list[Level]]:
             rows, definition = tables[name], self._definitions[name]
             rollup = replace(definition, shares=observed_levels(rows, list(definition.shares)))
-            self._buckets.write(_stored_totals(rollup, rows, self._buckets.key, self._key_type), join_path(folder, name))
+            totals = _stored_totals(rollup, rows, self._buckets.key, self._key_type)
+            self._buckets.write(totals, join_path(folder, name))
             return rollup.shares
 
         def write(folder: str) -> None:
             levels = map_concurrently(self._spark, lambda name: write_table(folder, name), self._definitions)
-            SharedPath(self._spark, join_path(folder, _LEVELS)).write_text(json.dumps(dict(zip(self._definitions, levels))))
+            by_table = dict(zip(self._definitions, levels))
+            SharedPath(self._spark, join_path(folder, _LEVELS)).write_text(json.dumps(by_table))
 
         return self._deliveries.create(delivery, write)
 

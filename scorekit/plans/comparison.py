@@ -12,7 +12,7 @@ from scorekit.models.boosting import train_boosted_subsets
 from scorekit.models.forest import train_forest_subsets
 from scorekit.models.imputation import IterativeImputer
 from scorekit.models.logistic import train_logistic_subsets
-from scorekit.models.training import Classifier, SubsetTrainer, TrainingSet, score_packed
+from scorekit.models.training import Classifier, SubsetTrainer, TrainingSet, score_with_each
 from scorekit.models.validation import fit_subsets
 from scorekit.operators.cleaning import Sentinel
 from scorekit.operators.evidence import IV_THRESHOLD, select_by_iv
@@ -169,13 +169,13 @@ def compare_models(
         for fold in range(N_FOLDS)
     }
     models = _fit_all(trainers, examples, [fitted for fitted, _ in trials.values()])
-    unseen = union_all(
-        score_packed(model, examples.rows.where(judged)).selectExpr(
-            f"{literal(name)} AS model", f"{literal(dataset)} AS dataset", f"{fold} AS fold", LABEL, "predicted"
-        )
-        for name in trainers
-        for model, ((dataset, fold), (_, judged)) in zip(models[name], trials.items())
-    )
+
+    def judge(number: int, dataset: str, fold: int) -> DataFrame:
+        own, (_, judged) = {name: fitted[number] for name, fitted in models.items()}, trials[dataset, fold]
+        scored = score_with_each(own, examples.rows.where(judged), [LABEL])
+        return scored.selectExpr("*", f"{literal(dataset)} AS dataset", f"{fold} AS fold")
+
+    unseen = union_all(judge(number, *trial) for number, trial in enumerate(trials))
     report = accuracy(unseen, "predicted", LABEL, by=["model", "dataset", "fold"]).drop("n_correct")
     return report, {name: final for name, (final, *_) in models.items()}
 

@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame
 from scorekit.functions.sql import quoted, vector
 from scorekit.models.imputation import IterativeImputer
 from scorekit.models.storage import describe_classifier, restore_classifier
-from scorekit.models.training import Classifier
+from scorekit.models.training import Classifier, score_with_each
 from scorekit.operators.cleaning import Sentinel, map_flags
 from scorekit.operators.encoding import OneHot
-from scorekit.operators.reshape import melt, name_slots
 from scorekit.operators.rollup import Rollup
 from scorekit.plans.encoding import FLAG_CODES
 from scorekit.plans.features import add_all_features, restore_rollups
@@ -72,9 +71,10 @@ class FittedPipeline:
     def enrich(self, applicants: DataFrame, history: Mapping[str, DataFrame]) -> DataFrame:
         """Raw applicants with the features of the recipe, and with the number of their ``history_rows``."""
         recipe = self.preparation.recipe
-        counting = {name: replace(own, row_count=own.row_count or f"{name}_rows") for name, own in recipe.rollups.items()}
+        counts = {name: rollup.row_count or f"{name}_rows" for name, rollup in recipe.rollups.items()}
+        counting = {name: replace(rollup, row_count=counts[name]) for name, rollup in recipe.rollups.items()}
         enriched, _ = replace(recipe, rollups=counting).enrich(applicants, history)
-        return enriched.selectExpr("*", f"{' + '.join(own.row_count for own in counting.values())} AS history_rows")
+        return enriched.selectExpr("*", f"{' + '.join(counts.values())} AS history_rows")
 
     def score(self, enriched: DataFrame, keep: Sequence[str]) -> DataFrame:
         """``model``, ``keep``, ``probability`` and ``predicted`` for each model and row of :meth:`enrich`.
@@ -83,11 +83,7 @@ class FittedPipeline:
         """
         matrix = self.preparation.complete(self.preparation.recipe.encoder.transform(enriched), keep)
         rows = matrix.selectExpr(*quoted(keep), f"{vector(matrix, self.preparation.information_value)} AS features")
-        columns = [f"probability_{number}" for number in range(len(self.models))]
-        for column, model in zip(columns, self.models.values()):
-            rows = model.with_probability(rows).withColumnRenamed("probability", column)
-        by_model = name_slots(melt(rows, columns, quoted(keep)), self.models, "model")
-        return by_model.selectExpr("model", *quoted(keep), "value AS probability", "int(value > 0.5) AS predicted")
+        return score_with_each(self.models, rows, keep)
 
 
 def store_models(outputs: Outputs, models: Mapping[str, Classifier]) -> None:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scorekit.functions.schema import text_columns
 from scorekit.operators.key_filter import KeyFilter
 from scorekit.operators.reshape import to_long
+from scorekit.operators.rollup import Rollup
 from scorekit.operators.rollup_store import RollupStore
 from scorekit.plans.features import HISTORY_ROLLUPS
 from scorekit.plans.lending import (
@@ -26,15 +27,16 @@ from scorekit.runtime.workspace import new_folder
 _FIRST_LOAD, _LATER_LOAD = "earlier", "later"
 
 
+def _definition(table: str, rows: DataFrame) -> Rollup:
+    return replace(HISTORY_ROLLUPS[table], means=numeric_features(rows), shares=dict.fromkeys(text_columns(rows), ()))
+
+
 def _merge(spark: SparkSession, data_dir: str, names: Mapping[str, str], delivery: str, store_dir: str) -> RollupStore:
     """Add a delivery, in which each history table goes by one of ``names``. The first one sets the store up."""
     loaded = load_extract(spark, data_dir, list(names.values()))
     tables = {table: loaded[name] for table, name in names.items()}
-    definitions = {
-        table: replace(HISTORY_ROLLUPS[table], means=numeric_features(rows), shares=dict.fromkeys(text_columns(rows), ()))
-        for table, rows in tables.items()
-    }
-    store = RollupStore.create(store_dir, {table: (definitions[table], tables[table]) for table in tables}, APPLICANT)
+    described = {table: (_definition(table, rows), rows) for table, rows in tables.items()}
+    store = RollupStore.create(store_dir, described, APPLICANT)
     store.add(delivery, tables)
     return store
 

@@ -93,7 +93,9 @@ def csv_files_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = N
         return line_ledger(*_ingest(lines, INTAKE_FILE_LAYOUT, outputs))
 
 
-def csv_records_ingest(spark: SparkSession, data_dir: str, schema: StructType | str, out_dir: str | None = None) -> DataFrame:
+def csv_records_ingest(
+    spark: SparkSession, data_dir: str, schema: StructType | str, out_dir: str | None = None
+) -> DataFrame:
     """Load a CSV file, or a folder of them, whose quoted fields may hold line breaks. Many tasks share each file.
 
     Writes and returns the typed table ``records``, in which ``file_name``, ``record_no``, ``first_line`` and

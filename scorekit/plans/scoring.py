@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from scorekit.functions.schema import columns_between, text_columns
 from scorekit.functions.sql import literal
 from scorekit.models.boosting import BoostingRun, BoostingSettings, boost_together, train_boosted_early_stop
+from scorekit.models.calibration import Calibration
 from scorekit.models.explanations import count_leaf_rows
 from scorekit.models.imputation import MeanImputer
 from scorekit.models.logistic import train_logistic
 from scorekit.models.scorer import Scorer
 from scorekit.models.training import TrainingSet, score_packed
 from scorekit.operators.cleaning import fill_constant
+from scorekit.operators.key_filter import KeyFilter
 from scorekit.operators.profiling import column_profile
 from scorekit.operators.reshape import stack_tables
 from scorekit.operators.sampling import holdout_split
@@ -45,6 +47,7 @@ MODEL = "model"
 ROLLUPS = "rollups"
 INPUT_TYPES = "input_types"
 LEAF_ROWS = "leaf_rows"
+CALIBRATION = "calibration"
 
 _IS_VALIDATION = "subset = 'valid'"
 
@@ -86,9 +89,9 @@ def write_predictions(outputs: Outputs, predictions: DataFrame, name: str = "pre
     outputs.csv(name, predictions.toDF("SK_ID_CURR", "TARGET"))
 
 
-def _deliver(outputs: Outputs, scorer: Scorer, applicants: DataFrame) -> DataFrame:
+def _deliver(outputs: Outputs, scored: DataFrame) -> DataFrame:
     """Score once, write ``predictions.csv``, and return the same rows."""
-    predictions = checkpoint(prediction_table(scorer.score(applicants)))
+    predictions = checkpoint(prediction_table(scored))
     write_predictions(outputs, predictions)
     return predictions
 
@@ -102,7 +105,7 @@ def score_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     applications = Applications.load(spark, data_dir)
     if not outputs.has_json(MODEL):
         store_scorer(outputs, fit_logistic_scorer(applications.train), applications.train)
-    return _deliver(outputs, stored_scorer(outputs), applications.test)
+    return _deliver(outputs, stored_scorer(outputs).score(applications.test))
 
 
 def score_with_model(
@@ -110,14 +113,22 @@ def score_with_model(
 ) -> DataFrame:
     """Score a table of applicants with the model that an earlier job left in ``model_dir``.
 
-    Writes ``predictions.csv``. History features are built as they were for fitting, if it had any.
+    Writes ``predictions.csv``. If the model has history features, they are built as for fitting, from these
+    applicants' rows only. If it was stored with a calibration, the predictions are calibrated rates.
     """
     outputs = Outputs(spark, out_dir, "score_with_model")
     stored = Outputs(spark, model_dir, "model", reopen=True)
     rollups = restore_rollups(stored.read_json(ROLLUPS)) if stored.has_json(ROLLUPS) else {}
     tables = load_as_fitted(stored, data_dir, [table, *rollups])
-    applicants = add_all_features(tables[table], tables, rollups)[0] if rollups else tables[table]
-    return _deliver(outputs, stored_scorer(stored), applicants)
+    applicants = tables[table]
+    if rollups:
+        theirs = KeyFilter(applicants, APPLICANT)
+        applicants, _ = add_all_features(applicants, {name: theirs.apply(tables[name]) for name in rollups}, rollups)
+    scored = stored_scorer(stored).score(applicants)
+    if stored.has_json(CALIBRATION):
+        calibrated = Calibration(**stored.read_json(CALIBRATION)).transform(scored, "probability")
+        scored = calibrated.selectExpr(APPLICANT, "calibrated AS probability")
+    return _deliver(outputs, scored)
 
 
 def _validation_split(labelled: DataFrame) -> TrainingSet:
@@ -186,7 +197,7 @@ def boosted_scoring(
     applications = Applications.load(spark, data_dir)
     if not outputs.has_json(MODEL):
         store_scorer(outputs, _fit_form_booster(outputs, applications, settings), applications.train)
-    return _deliver(outputs, stored_scorer(outputs), applications.test)
+    return _deliver(outputs, stored_scorer(outputs).score(applications.test))
 
 
 def later_delivery_scoring(
@@ -266,20 +277,21 @@ def history_boosted_scoring(
 
     Writes ``model.json``, ``rollups.json``, and ``predictions.csv`` for the unlabelled applicants.
     """
-    outputs = Outputs(spark, out_dir, "history_boosted_scoring")
-    tables = load_extract(spark, data_dir, [TRAIN, TEST, *APPLICANT_HISTORY])
+    names = [TRAIN, TEST, *APPLICANT_HISTORY]
+    outputs = ResumableOutputs(spark, out_dir, "history_boosted_scoring", data_dir, names, settings)
+    tables = load_extract(spark, data_dir, names)
     rollups = fit_history_rollups(tables)
     enriched, _ = add_all_features(Applications.among(tables).stacked(), tables, rollups)
     features = numeric_features(enriched)
     filled = fill_constant(enriched, features, GAP_CODE)
     everyone = assign_subsets(filled, HOLDOUT_SHARE, VALIDATION_SEED, held_out="valid")
     examples = TrainingSet.of(everyone, APPLICANT, features, LABEL, [ORIGIN, "subset"])
-    model, _ = train_boosted_early_stop(
-        examples.where("subset != 'scoring'"), _IS_VALIDATION, settings, watch_train=False
-    )
-    scored = checkpoint(score_packed(model, examples.rows))
+    if not outputs.has_json(MODEL):
+        labelled = examples.where("subset != 'scoring'")
+        model, _ = train_boosted_early_stop(labelled, _IS_VALIDATION, settings, watch_train=False)
+        outputs.write_json(ROLLUPS, {name: asdict(rollup) for name, rollup in rollups.items()})
+        store_scorer(outputs, Scorer(_gap_codes(enriched, features), model), *tables.values())
 
-    outputs.write_json(ROLLUPS, {name: asdict(rollup) for name, rollup in rollups.items()})
-    store_scorer(outputs, Scorer(_gap_codes(enriched, features), model), *tables.values())
+    scored = checkpoint(score_packed(stored_scorer(outputs).model, examples.rows))
     write_predictions(outputs, prediction_table(scored.where("subset = 'scoring'")))
     return scored.select(ORIGIN, APPLICANT, LABEL, "subset", "probability")

@@ -50,7 +50,8 @@ def encoding_stages() -> list[Estimator | Transformer]:
 
 
 def balanced_classifiers() -> dict[str, Estimator]:
-    return {"logistic": BalancedLogistic(**_ROLES), "forest": BalancedForest(**_ROLES), "boosted": BalancedBoosting(**_ROLES)}
+    kinds = {"logistic": BalancedLogistic, "forest": BalancedForest, "boosted": BalancedBoosting}
+    return {name: kind(**_ROLES) for name, kind in kinds.items()}
 
 
 def _stored(outputs: Outputs, pipeline: Pipeline, train: DataFrame) -> PipelineModel:
@@ -73,7 +74,8 @@ def stored_preparation(spark: SparkSession, data_dir: str, out_dir: str | None =
     labels, kept = encoder.labels(tables[TRAIN]), selector["kept"]
     prepared = stack_tables({"train": chain.transform(tables[TRAIN]), "later": chain.transform(tables[LATER])}, ORIGIN)
     cells = melt_numbers(prepared, list(kept), [ORIGIN, APPLICANT])
-    return name_slots(cells.selectExpr("*", f"{lookup(kept.values(), 'double')} AS iv"), map(labels.get, kept), "feature")
+    valued = cells.selectExpr("*", f"{lookup(kept.values(), 'double')} AS iv")
+    return name_slots(valued, map(labels.get, kept), "feature")
 
 
 def stored_outlier_detector(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

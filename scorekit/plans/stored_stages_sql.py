@@ -14,13 +14,15 @@ indicators AS (SELECT name, x AS level FROM categories WHERE origin = 'train' GR
                QUALIFY x > min(x) OVER (PARTITION BY name)),
 encoded AS MATERIALIZED (
     SELECT {_WHO}, name,
-           if(isnan(x) OR name = 'days_employed' AND x = (SELECT max(days_employed) FROM application_train), NULL, x) AS x
+           if(isnan(x) OR name = 'days_employed' AND x = (SELECT max(days_employed) FROM application_train),
+              NULL, x) AS x
     FROM {cells("applicants", FORM_NUMBERS, "DOUBLE", _WHO)}
     UNION ALL
     SELECT {_WHO}, name, list_position(if(name = 'emergencystate_mode', ['No', 'Yes'], ['N', 'Y']), x) - 1
     FROM {cells("applicants", FORM_FLAGS, "VARCHAR", _WHO)}
     UNION ALL
-    SELECT {_WHO}, name || '_' || level, (x IS NOT DISTINCT FROM level)::INT FROM categories JOIN indicators USING (name))
+    SELECT {_WHO}, name || '_' || level, (x IS NOT DISTINCT FROM level)::INT
+    FROM categories JOIN indicators USING (name))
 SELECT origin, sk_id_curr, name AS feature, x AS value, iv
 FROM encoded JOIN {numeric_iv("(FROM encoded WHERE origin = 'train')")} ON name = var_name WHERE kept
 """

@@ -53,7 +53,8 @@ def read_traced_csv(spark: SparkSession, path: str, schema: StructType) -> DataF
     """:func:`read_csv`, with the columns ``TRACE`` in front. A file's first record after the header is number 1."""
     if taken := [name for name in schema.names if name.lower() in TRACE]:
         raise ValueError(f"the columns {taken} are named like those that trace a record")
-    return _parse_records(spark, path, schema.names).select(*TRACE, "fields.*").selectExpr(*TRACE, *_casts(_types_of(schema)))
+    text = _parse_records(spark, path, schema.names).select(*TRACE, "fields.*")
+    return text.selectExpr(*TRACE, *_casts(_types_of(schema)))
 
 
 def read_fields(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:

@@ -12,7 +12,8 @@ from scorekit.sources.csv_tables import read_csv, read_traced_csv
 from tests.support import assert_same_rows, read_pandas, session_settings
 
 SCHEMA = StructType().add("id", "long").add("note", "string").add("tag", "string")
-PARTS = ["\n", "\n", "\r\n", "\r", '"', '""', ",", ',"', '",', "\\", " ", "word", "7,x,y\n", "工房😀", "\0", "\uffff", "\ufffe1", "#"]
+PARTS = ["\n", "\n", "\r\n", "\r", '"', '""', ",", ',"', '",', "\\", " ", "word", "7,x,y\n"]
+PARTS += ["工房😀", "\0", "\uffff", "\ufffe1", "#"]
 
 
 def notes(n_records: int) -> list[tuple]:
@@ -41,8 +42,9 @@ def traced(file_name: str, rows) -> list[tuple]:
 
 
 def splits_of(spark, n_bytes: int):
-    small_batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": "7", "spark.sql.files.openCostInBytes": "0"}
-    return session_settings(spark, small_batches | {"spark.sql.files.maxPartitionBytes": str(n_bytes), "spark.sql.files.maxPartitionNum": "12"})
+    files = {"maxPartitionBytes": str(n_bytes), "openCostInBytes": "0", "maxPartitionNum": "12"}
+    settings = {f"spark.sql.files.{name}": value for name, value in files.items()}
+    return session_settings(spark, settings | {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
 
 
 @pytest.mark.parametrize("split_bytes", [9, 333, 1 << 20])

@@ -39,7 +39,8 @@ def table() -> pd.DataFrame:
 
 
 def test_each_stage_works_alone(spark):
-    seen = frame_of(spark, id=range(4), y=[0, 0, 1, 1], flag=["Y", "N", "y", None], kind=["a", "B", "b", None], days=[1, 9, 9, 2])
+    texts = {"flag": ["Y", "N", "y", None], "kind": ["a", "B", "b", None]}
+    seen = frame_of(spark, id=range(4), y=[0, 0, 1, 1], days=[1, 9, 9, 2], **texts)
     new = frame_of(spark, id=[0, 1], flag=["N", "?"], kind=["b", "unseen"], days=[9, 10])
     assert column(FlagMapper(codes={"flag": {"Y": 1, "N": 0}}).transform(new), "flag") == [0, None]
     assert column(SentinelRemover(inputCol="days").fit(seen).transform(new), "days") == [None, 10]
@@ -47,12 +48,14 @@ def test_each_stage_works_alone(spark):
     assert encoder.fit(seen).transform(new).drop("flag", "days").collect() == [(0, 0, 0, 1), (1, 0, 0, 0)]
     assert list(encoder.fit(seen).labels(new).items())[-1] == ("kind_b#2", "kind_b")
     assert encoder.fit(seen, {encoder.dropFirst: True})["levels"] == {"kind": ["a", "b"]}
-    assert InformationValueSelector(inputCols=["days"], **ROLES).fit(seen).transform(new).columns == ["id", "flag", "kind"]
+    selector = InformationValueSelector(inputCols=["days"], **ROLES)
+    assert selector.fit(seen).transform(new).columns == ["id", "flag", "kind"]
 
 
 def test_a_reloaded_chain_treats_a_later_delivery_as_the_fitted_one_does(spark, awkward_dir, tmp_path):
     tables, roles = load_tables(spark, awkward_dir, [TRAIN, LATER]), {"keyCol": APPLICANT, "labelCol": LABEL}
-    learners = [InformationValueSelector(threshold=0.5, **roles), ChainedImputer(**roles), BalancedForest(numTrees=2, **roles)]
+    selector = InformationValueSelector(threshold=0.5, **roles)
+    learners = [selector, ChainedImputer(**roles), BalancedForest(numTrees=2, **roles)]
     Pipeline(stages=[*stored_stages.encoding_stages(), *learners]).save(f"{tmp_path}/unfitted")
     fitted = Pipeline.load(f"{tmp_path}/unfitted").fit(tables[TRAIN])
     fitted.save(f"{tmp_path}/fitted")
@@ -62,7 +65,8 @@ def test_a_reloaded_chain_treats_a_later_delivery_as_the_fitted_one_does(spark,
 
 
 def test_sparks_own_tuning_can_set_a_stages_params(spark, table):
-    logistic, auc = BalancedLogistic(**ROLES), BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="y")
+    logistic = BalancedLogistic(**ROLES)
+    auc = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="y")
     grid = [{logistic.inputCols: [name]} for name in ("noise", "x")]
     tuned = TrainValidationSplit(estimator=logistic, estimatorParamMaps=grid, evaluator=auc, seed=1)
     assert tuned.fit(spark.createDataFrame(table)).bestModel.classifier.feature_names == ["x"]
@@ -70,7 +74,7 @@ def test_sparks_own_tuning_can_set_a_stages_params(spark, table):
 
 def test_cross_validation_takes_any_chain_and_fits_shared_stages_once_per_fold(spark, table, monkeypatch):
     fitted_rows, fit = [], SentinelRemover._fit
-    monkeypatch.setattr(SentinelRemover, "_fit", lambda stage, rows: fitted_rows.append(rows.count()) or fit(stage, rows))
+    monkeypatch.setattr(SentinelRemover, "_fit", lambda own, rows: fitted_rows.append(rows.count()) or fit(own, rows))
     shared = SentinelRemover(inputCol="noise")
     stock = [VectorAssembler(inputCols=["x"], outputCol="features"), DecisionTreeClassifier(labelCol="y", maxDepth=1)]
     candidates = {
@@ -94,15 +98,17 @@ def test_cross_validation_takes_any_chain_and_fits_shared_stages_once_per_fold(s
 
 def test_cross_validation_needs_both_classes_in_every_fold(spark):
     with pytest.raises(SingleClassError):
-        cross_validate({"own": BalancedLogistic(**ROLES)}, frame_of(spark, id=range(6), y=[1, 1, 0, 0, 0, 0]), "id", "y")
+        cross_validate({"own": BalancedLogistic(**ROLES)}, frame_of(spark, id=range(6), y=[1, 0, 0] * 2), "id", "y")
 
 
 def test_model_selection_screens_anew_in_each_fold_and_stores_the_winner(spark, tiny_dir, tmp_path):
     screens, classifiers = {"some": 0.3, "none": 99.0}, {"logistic": stored_stages.balanced_classifiers()["logistic"]}
     report = stored_stages.model_selection(spark, tiny_dir, tmp_path / "out", screens, classifiers).toPandas()
     none, some = (by_applicant(rows) for _, rows in report.groupby("screen"))
-    assert none[["n_features", "iv_sum", "probability", "mean_auc", "chosen"]].drop_duplicates().values.tolist() == [[0, 0, 0.5, 0.5, False]]
-    assert some["chosen"].all() and some["fold"].equals(by_applicant(evaluation.stratified_folds(spark, tiny_dir))["fold"])
+    summary = none[["n_features", "iv_sum", "probability", "mean_auc", "chosen"]].drop_duplicates()
+    assert summary.values.tolist() == [[0, 0, 0.5, 0.5, False]]
+    assert some["chosen"].all()
+    assert some["fold"].equals(by_applicant(evaluation.stratified_folds(spark, tiny_dir))["fold"])
     by_fold = [pairwise_auc(rows["probability"], rows[LABEL]) for _, rows in some.groupby("fold")]
     np.testing.assert_allclose(some["mean_auc"], np.mean(by_fold))
 

@@ -5,7 +5,7 @@ from pathlib import Path
 import pandas as pd
 import pytest
 
-from scorekit.plans import classifiers, comparison, scoring
+from scorekit.plans import classifiers, comparison, decisions, scoring, stored_stages
 from scorekit.plans.lending import APPLICANT, LABEL, LATER, TEST, TRAIN
 from scorekit.runtime.parallel import map_concurrently
 from tests.brute_force import pairwise_auc
@@ -26,7 +26,8 @@ def results(spark, medium_dir, out_dir) -> dict:
         scoring.boosted_early_stop,
         comparison.model_comparison,
     ]
-    jobs = [*writing, classifiers.train_forest, classifiers.train_boosted]
+    stored = [comparison.score_later_with_history, stored_stages.model_selection, stored_stages.stored_outlier_detector]
+    jobs = [*writing, *stored, classifiers.train_forest, classifiers.train_boosted]
 
     def run(job) -> pd.DataFrame:
         return job(spark, medium_dir, *[out_dir / job.__name__] * (job in writing)).toArrow().to_pandas()
@@ -86,3 +87,32 @@ def test_the_stored_pipeline_repeats_the_final_accuracies_from_raw_rows(spark, r
         rows = holdout[holdout["model"] == model]
         assert (rows["predicted"] == rows[LABEL]).mean() == pytest.approx(final[model])
         assert pairwise_auc(rows["probability"], rows[LABEL]) >= least_auc
+
+
+def test_later_applicants_score_by_their_rating_and_their_debts(results, medium_dir):
+    rows = results[comparison.score_later_with_history].merge(read_pandas(medium_dir, LATER))
+    correlations = rows.groupby("model")[["probability", "ext_score_2", "debt_credit_ratio"]].corr("spearman")
+    by_model = correlations["probability"].unstack()
+    assert len(by_model) == 3 and by_model["ext_score_2"].max() < -0.3
+    assert by_model["debt_credit_ratio"]["logistic"] > 0.05
+
+
+def test_every_candidate_of_the_selection_generalises_and_the_best_is_chosen(results):
+    candidates = results[stored_stages.model_selection].groupby(["screen", "model"]).first()
+    least = candidates["mean_auc"].groupby("model").min()
+    assert least["logistic"] >= 0.75 and least["forest"] >= 0.65 and least["boosted"] >= 0.7
+    assert candidates.index[candidates["chosen"]].tolist() == [candidates["mean_auc"].idxmax()]
+
+
+def test_the_stored_detector_flags_about_a_tenth_and_the_largest_later_loans(results, medium_dir):
+    flagged = results[stored_stages.stored_outlier_detector]
+    assert 0.07 <= (flagged.query("origin == 'test'")["anomaly"] == -1).mean() <= 0.14
+    later = flagged.query("origin == 'later'").merge(read_pandas(medium_dir, LATER))
+    assert (later.nlargest(len(later) // 100, "amt_credit")["anomaly"] == -1).mean() > 0.5
+
+
+@pytest.mark.parametrize("rating", ["ext_score_2", "ext_score_3"])
+def test_a_better_rating_is_explained_as_lowering_the_risk(spark, results, medium_dir, out_dir, rating):
+    explained = decisions.explain_with_model(spark, medium_dir, out_dir / "later_delivery_scoring" / "model")
+    contributions = by_applicant(explained.where(explained["column_name"] == rating))["contribution"]
+    assert contributions.corr(by_applicant(read_pandas(medium_dir, TEST))[rating]) < -0.7

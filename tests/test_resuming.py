@@ -31,7 +31,8 @@ def test_finished_outputs_are_kept_and_unfinished_ones_are_written_anew(spark, t
 def test_the_folder_of_any_other_run_is_refused(spark, tmp_path):
     (tmp_path / "things.csv").write_text("id\n1\n")
     ResumableOutputs(spark, tmp_path / "out", "job", tmp_path, ["things"], 1)
-    for folder, job, settings, reason in [("out", "other", 1, "job$"), ("out", "job", 2, "settings$"), (".", "job", 1, "empty")]:
+    others = [("out", "other", 1, "job$"), ("out", "job", 2, "settings$"), (".", "job", 1, "empty")]
+    for folder, job, settings, reason in others:
         with pytest.raises(FileExistsError, match=reason):
             ResumableOutputs(spark, tmp_path / folder, job, tmp_path, ["things"], settings)
     (tmp_path / "things.csv").write_text("id\n1\n2\n")
@@ -43,7 +44,9 @@ def test_the_folder_of_any_other_run_is_refused(spark, tmp_path):
     ("job", "options", "fit"),
     [(scoring.score_batch, [], "train_logistic"), (scoring.boosted_scoring, [FEW_TREES], "train_boosted_early_stop")],
 )
-def test_a_scoring_job_stopped_after_fitting_only_writes_its_predictions(spark, tiny_dir, tmp_path, monkeypatch, job, options, fit):
+def test_a_scoring_job_stopped_after_fitting_only_writes_its_predictions(
+    spark, tiny_dir, tmp_path, monkeypatch, job, options, fit
+):
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Outputs, "csv", stop)
         job(spark, tiny_dir, tmp_path, *options)
@@ -61,7 +64,7 @@ def test_later_applicants_are_scored_with_all_their_history_after_a_stop(spark,
         monkeypatch.setattr(comparison, step, fitted_again)
     scored = comparison.score_later_with_history(spark, awkward_dir, out_dir, choices).toPandas()
 
-    history = {name: pd.concat([read_pandas(awkward_dir, part) for part in (name, twin)]) for name, twin in LATER_HISTORY.items()}
+    history = {pair[0]: pd.concat(read_pandas(awkward_dir, name) for name in pair) for pair in LATER_HISTORY.items()}
     credits = history[BUREAU].groupby(APPLICANT)
     debt, credit = credits["amt_credit_sum_debt"].sum(), credits["amt_credit_sum"].sum()
     summary = {

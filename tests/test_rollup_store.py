@@ -54,7 +54,8 @@ def test_another_session_serves_what_a_rebuild_gives_now_and_gave_before(spark,
     store = RollupStore(session, folder)
     assert store.deliveries == ["2025/05", "2025/06 ü"]
     for names, delivered in ((None, deliveries), (["2025/05"], deliveries[:1])):
-        (served, labels), (expected, expected_labels) = store.enrich(session.range(5), names), rebuilt(spark.range(5), *delivered)
+        served, labels = store.enrich(session.range(5), names)
+        expected, expected_labels = rebuilt(spark.range(5), *delivered)
         assert labels == expected_labels
         assert_same_rows(served, expected)
 

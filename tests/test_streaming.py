@@ -174,5 +174,6 @@ def test_a_key_with_very_many_values_is_counted_exactly_in_state_rows_of_a_fixed
 
 def test_a_delivery_keeps_its_name_and_counts_once(spark, tmp_path):
     table, names = Deliveries(spark, tmp_path / "table[1]"), ["007", "2025/06 = 100%", "_工房", "a+b"]
-    assert [table.add(name, frame_of(spark, n=[number])) for number, name in enumerate(names * 2)] == [True] * 4 + [False] * 4
+    added = [table.add(name, frame_of(spark, n=[number])) for number, name in enumerate(names * 2)]
+    assert added == [True] * 4 + [False] * 4
     assert table.names() == names and sorted(table.read().collect()) == list(enumerate(names))
