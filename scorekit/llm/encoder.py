@@ -22,7 +22,7 @@ Ids = tuple[np.ndarray, np.ndarray]
 _WORDS_PER_CALL = 4096
 _WORDS_PER_COPY = 1 << 14
 # The bytes of the words whose ids a worker keeps for later batches. With the ids they take four times as much.
-_REMEMBERED_BYTES = 4 << 20
+_REMEMBERED_BYTES = 8 << 20
 
 # Latin-1 letters that end the word, or are followed by ASCII punctuation.
 _PLAIN_STEM = r"^(?P<stem>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<rest>(?:[[:punct:]].*)?)$"

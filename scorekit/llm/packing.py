@@ -77,7 +77,7 @@ def pack_sequences(docs: DataFrame, tokenizer_path: str, settings: PackingSettin
             return CorpusStatistics(n_documents, mean_length, np.maximum(frequency, 1))
 
         sequences = _pack_shard(shard, encoder.value, statistics, settings)
-        release_memory()
+        release_memory(keep_heap=True)
         return sequences
 
     shards = _routed(texts, routes).select("shard", "doc_id", "text", "copies").groupBy("shard")
@@ -131,10 +131,8 @@ def _read(column: pa.ChunkedArray, encoder: TextEncoder) -> tuple[np.ndarray, np
     """The token ids of some texts and their offsets, their terms, and their words as places among those."""
     texts = Texts.of(column)
     vocabulary, places, word_offsets = distinct_words(texts)
-    release_memory()
     terms, numbers = terms_of(vocabulary)
     ids, offsets = encoder.encode(texts, vocabulary, places, word_offsets)
-    release_memory()
     return ids, offsets, terms, (numbers.astype(np.int32)[places], word_offsets)
 
 

@@ -55,10 +55,13 @@ def limit_transfers(spark: SparkSession) -> None:
         spark.conf.set(TRANSFER_SETTING, _TRANSFER_BYTES)
 
 
-def release_memory() -> None:
-    """Return what Arrow and NumPy have freed to the system. A worker outlives its task, and would hoard it."""
+def release_memory(keep_heap: bool = False) -> None:
+    """Return what Arrow and NumPy have freed to the system. A worker outlives its task, and would hoard it.
+
+    With ``keep_heap``, NumPy's share stays for work that is about to need it again.
+    """
     pa.default_memory_pool().release_unused()
-    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+    if not keep_heap and (trim := getattr(ctypes.pythonapi, "malloc_trim", None)):
         trim(0)
 
 
