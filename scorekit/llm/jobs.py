@@ -84,8 +84,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document by context mixing and by word counts, both learned from six sevenths."""
     docs = load_table(spark, data_dir, "documents").select("doc_id", "text", _in_fold(7, 2).alias("held_out"))
     training = docs.where("NOT held_out")
-    baseline = UnigramModel.fit(training)
-    scored = baseline.score(ContextMixingModel.fit(training).transform(docs))
+    baseline, model = UnigramModel.fit(training), ContextMixingModel.fit(training)
+    scored = model.score(baseline.score(model.read(docs)))
     train_tokens = F.lit(baseline.n_tokens).cast("long").alias("train_tokens")
     return scored.select(
         "doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score", "bits_per_byte"

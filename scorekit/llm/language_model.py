@@ -1,163 +1,223 @@
 """A context-mixing language model, trained on a whole corpus, that scores texts in bits per byte.
 
-Spark counts every event of :mod:`scorekit.llm.mixing` in the corpus. Those counts fill the hashed
-bit predictors. They are then dealt into lanes, in each of which a mixer learns online, and the
-lanes' mixers are averaged. Scoring leaves the model as it is, so it never learns from a text that
-it scores, and no score depends on another text.
+Spark counts every event of :mod:`scorekit.llm.mixing` in the corpus, and keeps the counts in as many
+shards as they need. Events that end their context in the same three bytes share a shard, so a task can
+fill the predictors of all long contexts from that shard alone. In each shard a mixer learns online, and
+the mixers are averaged.
+
+The costs of the commonest events are broadcast. Every other event of a text is sent to its shard, and
+costs there exactly what it would cost if it were common. Scoring leaves the model as it is, so it never
+learns from a text that it scores, and no score depends on another text.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
 from itertools import batched
 from math import ceil, log10
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorekit.llm import ragged
-from scorekit.llm.mixing import N_PREDICTORS, N_REGIONS, Mixer, Opinions, counter_cells, events_of, split_events
-from scorekit.llm.tasks import Columns, Shared, per_text, scan_texts
+from scorekit.llm import ragged, tasks
+from scorekit.llm.lookups import ask_shards
+from scorekit.llm.mixing import (
+    CONTEXT_BYTES,
+    LONG_CONTEXTS,
+    SHORT_CONTEXTS,
+    Counters,
+    Mixer,
+    Opinions,
+    events_of,
+    hashed,
+)
+from scorekit.llm.rows import packed_row, unpack_row
+from scorekit.llm.tasks import Columns, Shared, per_text, release_memory, scan_texts
 from scorekit.llm.texts import Texts, scramble
-from scorekit.runtime.workspace import ScratchTable
+from scorekit.runtime.workspace import ScratchTable, checkpoint
 
 _BATCHES_PER_COUNT = 8
 _EVENTS_AT_ONCE = 2048
-_LOOKUPS_AT_ONCE = 1 << 16
-_CACHE_BITS = 21
-_CACHE_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_LOOKUPS_AT_ONCE = 1 << 17
+
+# Costs are whole numbers of ticks, whose sum does not depend on the order in which tasks add them.
+_TICKS_PER_BIT = 1 << 28
+
+_READING = "context_mixing_reading"
 
 
 @dataclass(frozen=True)
 class MixingSettings:
-    """The predictors share about ``1000 * 2 ** region_bits`` counters of 8 bytes, which are broadcast.
+    """A shard holds about ``shard_events`` distinct events, and its mixer learns in ``learning_steps`` steps.
 
-    A lane holds about ``lane_events`` distinct events, and learns from them in ``lane_steps`` steps.
+    The costs of at most ``common_events`` are broadcast, and a task looks up about ``task_lookups`` of the
+    others. Neither of those two changes a score.
     """
 
-    region_bits: int = 12
-    lane_events: int = 500_000
-    lane_steps: int = 500
+    shard_events: int = 100_000
+    learning_steps: int = 500
     learning_rate: float = 0.05
+    common_events: int = 1 << 20
+    task_lookups: int = 1 << 20
 
 
 @dataclass(frozen=True)
 class ContextMixingModel:
-    counters: np.ndarray
+    """``events`` has the count ``n`` and the ``shard`` of every ``event``, and never leaves Spark."""
+
+    events: DataFrame
+    n_shards: int
+    short_counters: Counters
     mixer: Mixer
+    settings: MixingSettings
 
     @classmethod
     def fit(cls, docs: DataFrame, settings: MixingSettings = MixingSettings()) -> "ContextMixingModel":
         """Learn from every byte of all rows that have an id. Without rows, a byte costs 8 bits."""
         counted = scan_texts(docs, _count_events, "event long, n long")
-        events = ScratchTable(counted.groupBy("event").agg(F.sum("n").alias("n")))
-        counters = _fill_counters(events.rows, settings.region_bits)
-        mixer = _train_mixer(events.rows, counters, settings)
-        events.drop()
-        return cls(counters, mixer)
+        events = ScratchTable(counted.groupBy("event").agg(F.sum("n").alias("n"))).rows
+        n_shards = ceil(events.count() / settings.shard_events) or 1
+        events, short_counters = events.withColumn("shard", _shard(n_shards)), _count_short_contexts(events)
+        return cls(events, n_shards, short_counters, _train_mixer(events, n_shards, short_counters, settings), settings)
 
     def transform(self, docs: DataFrame) -> DataFrame:
         """Add to every row the log10 probability of its text as ``score``, and its ``bits_per_byte``.
 
         Letter case from A to Z and the kind and amount of white space do not count. A null or empty
-        text costs what its end does, and repeated rows score alike. Nothing is shuffled.
+        text costs what its end does, and repeated rows score alike. All columns are shuffled once; to spare
+        the texts that, drop them between :meth:`read` and :meth:`score`.
         """
-        model = Shared(docs.sparkSession, self)
-        scored = per_text(lambda texts: model.value.predict(texts), "score double, bits_per_byte double")
-        return docs.withColumns({name: scored[name] for name in ("score", "bits_per_byte")})
-
-    def predict(self, texts: Texts) -> Columns:
-        events, offsets = events_of(texts)
-        parts = np.array_split(events, len(events) // _LOOKUPS_AT_ONCE + 1)
-        bits = ragged.sums(np.concatenate(list(map(self._cached_costs, parts)), dtype=float), offsets)
-        return {"score": -bits * log10(2), "bits_per_byte": bits / np.diff(offsets)}
-
-    def costs(self, events: np.ndarray) -> np.ndarray:
-        """The bits that it takes to code the byte of each event."""
-        parts = np.array_split(events, len(events) // _EVENTS_AT_ONCE + 1)
-        return np.concatenate([self.mixer.cost(Opinions.about(part, self.counters)) for part in parts])
-
-    @cached_property
-    def _cache(self) -> tuple[np.ndarray, np.ndarray]:
-        """Recent events and their costs. Most of a text is events that its worker has met before."""
-        return np.full(1 << _CACHE_BITS, 2**64 - 1, np.uint64), np.zeros(1 << _CACHE_BITS, np.float32)
-
-    def _cached_costs(self, events: np.ndarray) -> np.ndarray:
-        known_events, known_costs = self._cache
-        places = _cache_places(events)
-        costs, missing = known_costs[places], np.flatnonzero(known_events[places] != events)
-        new_events, repeats = np.unique(events[missing], return_inverse=True)
-        new_costs = self.costs(new_events)
-        costs[missing] = new_costs[repeats]
-        places, winners = np.unique(_cache_places(new_events), return_index=True)
-        known_events[places], known_costs[places] = new_events[winners], new_costs[winners]
-        return costs
-
-
-def _cache_places(events: np.ndarray) -> np.ndarray:
-    return (events * _CACHE_MULTIPLIER >> 64 - _CACHE_BITS).view(np.int64)
+        return self.score(self.read(docs))
+
+    def read(self, docs: DataFrame) -> DataFrame:
+        """Add a working column with all that :meth:`score` needs of a text. Nothing is shuffled."""
+        common = Shared(docs.sparkSession, self._common_costs())
+        fields = "n_bytes long, ticks long, rare array<long>"
+        return docs.withColumn(_READING, per_text(lambda texts: _read(texts, *common.value), fields))
+
+    def score(self, read: DataFrame) -> DataFrame:
+        """The rows of :meth:`read`, with ``score`` and ``bits_per_byte`` in place of its working column."""
+        # The numbers are stored before anything is joined on them.
+        rows = checkpoint(packed_row(read, row_no=F.monotonically_increasing_id()))
+        reading = F.col("row")[_READING]
+        rare = self._rare_costs(rows.select("row_no", F.explode(reading["rare"]).alias("event")))
+        rows = rows.withColumn("row", F.col("row").dropFields(f"{_READING}.rare")).join(rare, "row_no", "left")
+        bits = (reading["ticks"] + F.coalesce("ticks", F.lit(0))) / _TICKS_PER_BIT
+        return unpack_row(rows, score=-bits * log10(2), bits_per_byte=bits / reading["n_bytes"]).drop(_READING)
+
+    def _common_costs(self) -> tuple[pd.Index, np.ndarray]:
+        """The hashes and costs of each shard's most frequent events, no more than ``common_events`` in all."""
+        quota = self.settings.common_events // self.n_shards
+        shared = Shared(self.events.sparkSession, (self.short_counters, self.mixer))
+
+        def price(shard: pa.Table) -> pa.Table:
+            common = shard.sort_by([("n", "descending")])[:quota]
+            ticks = _costs(common["event"].to_numpy(), shard, *shared.value)
+            return common.select(["event", "n"]).append_column("ticks", pa.array(ticks))
+
+        shards = self.events.repartition(self.n_shards, "shard").groupBy("shard")
+        priced = shards.applyInArrow(price, "event long, n long, ticks long").toArrow()
+        shared.release()
+        # Events that enter the table first are found with one probe, and their costs lie close together.
+        priced = priced.sort_by([("n", "descending")])
+        return pd.Index(hashed(priced["event"].to_numpy())), priced["ticks"].to_numpy()
+
+    def _rare_costs(self, asked: DataFrame) -> DataFrame:
+        """The summed cost of the events of each ``row_no``, from the shards of those events."""
+        shared = Shared(asked.sparkSession, (self.short_counters, self.mixer))
+
+        def price(shard: pa.Table, lookups: pa.Table) -> pa.Table:
+            places, events = pd.factorize(lookups["event"].to_numpy())
+            costs = pa.table({"row_no": lookups["row_no"], "ticks": _costs(events, shard, *shared.value)[places]})
+            totals = costs.group_by("row_no", use_threads=False).aggregate([("ticks", "sum")])
+            return totals.rename_columns({"ticks_sum": "ticks"})
+
+        asked, fields = asked.withColumn("shard", _shard(self.n_shards)), "row_no long, ticks long"
+        costs = ask_shards(self.events, asked, "shard", price, fields, self.settings.task_lookups, ["row_no", "event"])
+        return costs.groupBy("row_no").agg(F.sum("ticks").alias("ticks"))
+
+
+def _shard(n_shards: int) -> Column:
+    """The shard of an ``event``, by the bytes that all of its long contexts have in common."""
+    n_bytes = LONG_CONTEXTS[0]
+    ending = F.shiftright("event", 8 * (CONTEXT_BYTES - n_bytes)).bitwiseAND(256**n_bytes - 1)
+    return F.pmod(F.xxhash64(ending), F.lit(n_shards))
+
+
+def _counters(shard: pa.Table, short_counters: Counters) -> list[Counters]:
+    return [short_counters, Counters.of(shard["event"].to_numpy(), shard["n"].to_numpy(), LONG_CONTEXTS)]
+
+
+def _costs(events: np.ndarray, shard: pa.Table, short_counters: Counters, mixer: Mixer) -> np.ndarray:
+    """The ticks that it takes to code the byte of each event, given the counts of their shard."""
+    counters, parts = _counters(shard, short_counters), np.array_split(events, len(events) // _EVENTS_AT_ONCE + 1)
+    bits = np.concatenate([mixer.cost(Opinions.about(part, counters)) for part in parts])
+    release_memory()
+    return np.rint(bits * _TICKS_PER_BIT).astype(np.int64)
+
+
+def _read(texts: Texts, common_events: pd.Index, common_costs: np.ndarray) -> Columns:
+    """Each text's number of events, the total cost of its common ones, and a list of the others."""
+    (n_bytes, ticks, n_rare), rare = np.zeros((3, len(texts)), np.int64), [np.zeros(0, np.int64)]
+    for events, offsets in events_of(texts, _LOOKUPS_AT_ONCE):
+        places = common_events.get_indexer(hashed(events))
+        missing = np.flatnonzero(places < 0)
+        rare_offsets = np.searchsorted(missing, offsets)
+        ticks += ragged.sums(common_costs[places[places >= 0]], offsets - rare_offsets)
+        n_bytes += np.diff(offsets)
+        n_rare += np.diff(rare_offsets)
+        rare.append(events[missing])
+    return {"n_bytes": n_bytes, "ticks": ticks, "rare": ragged.to_lists(np.hstack(rare), ragged.offsets_of(n_rare))}
 
 
 def _count_events(batches: Iterator[tuple[np.ndarray, Texts]]) -> Iterator[Columns]:
-    counted = (np.unique(events_of(texts)[0], return_counts=True) for _, texts in batches)
-    for group in batched(counted, _BATCHES_PER_COUNT):
-        events, counts = _totals(*map(np.concatenate, zip(*group)))
-        yield {"event": events.view(np.int64), "n": counts}
-
-
-def _totals(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(keys, kind="stable")
-    starts = np.flatnonzero(ragged.run_starts(keys[order]))
-    return keys[order[starts]], np.add.reduceat(counts[order], starts)
+    runs = (events for _, texts in batches for events, _ in events_of(texts, tasks.BATCH_BYTES + _LOOKUPS_AT_ONCE))
+    for group in batched((np.unique(events, return_counts=True) for events in runs), _BATCHES_PER_COUNT):
+        events, counts = map(np.concatenate, zip(*group))
+        order = np.argsort(events, kind="stable")
+        starts = np.flatnonzero(ragged.run_starts(events[order]))
+        yield {"event": events[order[starts]], "n": np.add.reduceat(counts[order], starts)}
 
 
-def _fill_counters(events: DataFrame, region_bits: int) -> np.ndarray:
-    """The zeros and ones that each slot has seen. A region is summed by the one task that gets it."""
-    region_cells = 2 << region_bits
+def _count_short_contexts(events: DataFrame) -> Counters:
+    """The predictors that all shards share. Whatever the corpus, they have at most 255 counters a context."""
 
-    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            contexts, values = split_events(batch["event"].to_numpy())
-            grams, counts = _totals((contexts << 8 | values).ravel(), np.tile(batch["n"], N_PREDICTORS))
-            yield pa.record_batch({"region": (grams >> 8) % N_REGIONS, "gram": grams, "n": counts})
-
-    def fill(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(region_cells)
-        for batch in batches:
-            grams = batch["gram"].to_numpy()
-            cells = counter_cells(grams >> 8, grams & 0xFF, region_bits) % region_cells
-            totals += np.bincount(cells.ravel(), np.repeat(batch["n"], 8), region_cells)
-        yield pa.record_batch({"region": [key[0].as_py()], "cells": [totals.astype(np.float32).tobytes()]})
-
-    grams = events.mapInArrow(shorten, "region long, gram long, n long").groupBy("region", "gram")
-    regions = grams.agg(F.sum("n").alias("n")).groupBy("region").applyInArrow(fill, "region long, cells binary")
-    counters = np.zeros((N_REGIONS, region_cells), np.float32)
-    for region, cells in zip(*regions.toArrow().columns):
-        counters[region.as_py()] = np.frombuffer(cells.as_buffer(), np.float32)
-    return counters.reshape(-1, 2)
-
-
-def _train_mixer(events: DataFrame, counters: np.ndarray, settings: MixingSettings) -> Mixer:
-    """The mean of the lanes' mixers, each weighted by the bytes that it learned from."""
-    shared_counters = Shared(events.sparkSession, counters)
-
-    def learn(lane: pa.Table) -> pa.Table:
-        lane = lane.sort_by("event")
-        counts, mixer = lane["n"].to_numpy(), Mixer()
-        steps = _replay(lane["event"].to_numpy().view(np.uint64), counts, settings.lane_steps)
-        batches = ((Opinions.about(part, shared_counters.value, counted=True), share) for part, share in steps)
+            counters = Counters.of(batch["event"].to_numpy(), batch["n"].to_numpy(), SHORT_CONTEXTS)
+            zeros, ones = counters.counts[:-1].T
+            yield pa.record_batch({"context": counters.contexts.to_numpy(), "zeros": zeros, "ones": ones})
+
+    shortened = F.col("event").bitwiseAND(-(256 ** (CONTEXT_BYTES - SHORT_CONTEXTS[-1]))).alias("event")
+    endings = events.groupBy(shortened).agg(F.sum("n").alias("n"))
+    counted = endings.mapInArrow(count, "context long, zeros long, ones long").groupBy("context").sum("zeros", "ones")
+    contexts, *counts = (column.to_numpy() for column in counted.toArrow().sort_by("context").columns)
+    return Counters(SHORT_CONTEXTS, contexts, np.column_stack(counts))
+
+
+def _train_mixer(events: DataFrame, n_shards: int, short_counters: Counters, settings: MixingSettings) -> Mixer:
+    """The mean of the shards' mixers, each weighted by the bytes that it learned from."""
+    shared = Shared(events.sparkSession, short_counters)
+
+    def learn(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by("event")
+        counts, counters, mixer = shard["n"].to_numpy(), _counters(shard, shared.value), Mixer()
+        steps = _replay(shard["event"].to_numpy(), counts, settings.learning_steps)
+        batches = ((Opinions.about(part, counters, counted=True), share) for part, share in steps)
         mixer.learn(batches, settings.learning_rate)
+        release_memory()
         values = np.concatenate([mixer.weights.ravel(), mixer.corrections]).astype(float)
         return pa.table({"place": np.arange(len(values)), "value": values, "n": np.full(len(values), counts.sum())})
 
-    untrained, n_lanes = Mixer(), ceil(events.count() / settings.lane_events)
-    if not n_lanes:
-        return untrained
-    lanes = events.withColumn("lane", F.pmod(F.xxhash64("event"), F.lit(n_lanes))).groupBy("lane")
-    learned = lanes.applyInArrow(learn, "place long, value double, n long").groupBy("place")
+    shards = events.repartition(n_shards, "shard").groupBy("shard")
+    learned = shards.applyInArrow(learn, "place long, value double, n long").groupBy("place")
     means = learned.agg(F.expr("CAST(sum(value * n) / sum(n) AS FLOAT) AS value")).toArrow().sort_by("place")
+    shared.release()
+    untrained = Mixer()
+    if not len(means):
+        return untrained
     weights, corrections = np.split(means["value"].to_numpy(), [untrained.weights.size])
     return Mixer(weights.reshape(untrained.weights.shape), corrections)
 

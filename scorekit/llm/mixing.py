@@ -5,19 +5,21 @@ lowest. Each of the byte's eight bits is predicted from the counts of zeros and
 six hashed contexts, of 0 to 5 bytes, as in the PAQ compressors (Mahoney, 2005).
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 
-from scorekit.llm.texts import NEWLINE, SPACE, Texts, eight_bytes_from, scramble
+from scorekit.llm.texts import NEWLINE, SPACE, Texts, eight_bytes_from
 
 CONTEXT_BYTES = 5
 N_PREDICTORS = CONTEXT_BYTES + 1
 
-# All counters of a context lie in one region, so separate tasks can fill separate regions.
-N_REGIONS = 1021
+# There are only 65,793 contexts of the short lengths. Those of the long ones grow with the corpus.
+SHORT_CONTEXTS, LONG_CONTEXTS = range(3), range(3, N_PREDICTORS)
 
+_HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _FILLER = ord("\t")
 _PRIOR_COUNT = np.float32(0.2)
 
@@ -33,42 +35,64 @@ _BITS = np.arange(256, dtype=np.int32)[:, None] >> np.arange(7, -1, -1, dtype=np
 _PATHS = np.arange(256, 512, dtype=np.int32)[:, None] >> np.arange(8, 0, -1, dtype=np.int32)
 
 
-def events_of(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """The events of each text, and their offsets.
+def events_of(texts: Texts, limit: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The events of all texts in runs of at most ``limit``, each with the offsets of the texts in it.
 
     The model reads a text as its words, with A to Z in lower case and a space after each, and then
-    a line break for its end.
+    a line break for its end. A long text spans several runs.
     """
-    frame = np.array([SPACE, NEWLINE, *[_FILLER] * CONTEXT_BYTES], np.uint8)
-    framed = np.insert(texts.folded(), np.repeat(texts.offsets, len(frame)), np.tile(frame, len(texts) + 1))[2:]
+    frame = bytes([SPACE, NEWLINE, *[_FILLER] * CONTEXT_BYTES])
+    framed = np.frombuffer(frame.join(np.split(texts.folded(), texts.offsets)), np.uint8)[2:]
     blank = framed == SPACE
     blank[1:] &= blank[:-1] | (framed[:-1] == _FILLER)
     stream = framed[~blank]
-    predicted = stream[CONTEXT_BYTES:]
-    events = eight_bytes_from(stream)[: len(predicted)][predicted != _FILLER]
-    events &= np.uint64(256 ** (CONTEXT_BYTES + 1) - 1)
-    ends = np.flatnonzero(predicted == NEWLINE) + 1 - CONTEXT_BYTES * np.arange(len(texts))
-    return events, np.append(0, ends)
+    offsets = np.append(0, np.flatnonzero(stream == NEWLINE) + 1 - CONTEXT_BYTES * np.arange(1, len(texts) + 1))
+    for start in range(0, len(stream) - CONTEXT_BYTES, limit):
+        window = stream[start : start + CONTEXT_BYTES + limit]
+        predicted = window[CONTEXT_BYTES:]
+        events = eight_bytes_from(window)[: len(predicted)][predicted != _FILLER].view(np.int64)
+        events &= 256 ** (CONTEXT_BYTES + 1) - 1
+        yield events, np.clip(offsets, 0, len(events))
+        offsets = offsets - len(events)
 
 
-def split_events(events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The contexts, in a row for each predictor and marked with their length, and the bytes."""
-    before = events.view(np.int64) & (256**CONTEXT_BYTES - 1)
-    lengths = np.arange(N_PREDICTORS)[:, None]
-    contexts = before >> 8 * (CONTEXT_BYTES - lengths) << 3 | lengths
-    return contexts, (events >> 8 * CONTEXT_BYTES).astype(np.int32)
+def hashed(values: np.ndarray) -> np.ndarray:
+    """A one-to-one hash, so a table that compares it in full never takes one value for another."""
+    return (values.view(np.uint64) * _HASH_MULTIPLIER).view(np.int64)
 
 
-def counter_cells(contexts: np.ndarray, values: np.ndarray, region_bits: int) -> np.ndarray:
-    """The slot of each bit of each byte after its context, doubled, plus the bit itself."""
-    return 2 * _slots(contexts, values, region_bits) + _BITS[values]
+def _bytes_of(events: np.ndarray) -> np.ndarray:
+    return events >> 8 * CONTEXT_BYTES
 
 
-def _slots(contexts: np.ndarray, values: np.ndarray, region_bits: int) -> np.ndarray:
-    slots = (scramble(contexts.view(np.uint64)) >> 34).astype(np.int32)[..., None] + _PATHS[values]
-    slots &= (1 << region_bits) - 1
-    slots += (contexts % N_REGIONS << region_bits).astype(np.int32)[..., None]
-    return slots
+def _bit_contexts(events: np.ndarray, lengths: range) -> np.ndarray:
+    """For each length, event and bit in turn, the hash of so many bytes before it and of its byte so far."""
+    n_bytes = np.array(lengths)[:, None]
+    contexts = (events & 256**CONTEXT_BYTES - 1) >> 8 * (CONTEXT_BYTES - n_bytes) << 3 | n_bytes
+    return hashed(contexts[..., None] << 8 | _PATHS[_bytes_of(events)]).ravel()
+
+
+class Counters:
+    """A hash table of the zeros and ones that followed contexts of some ``lengths``, with room for them all."""
+
+    def __init__(self, lengths: range, contexts: np.ndarray, counts: np.ndarray):
+        self.lengths, self.contexts = lengths, pd.Index(contexts)
+        # A context that was never seen is found at place -1.
+        self.counts = np.vstack([counts, [0, 0]])
+
+    @classmethod
+    def of(cls, events: np.ndarray, counts: np.ndarray, lengths: range) -> "Counters":
+        slots, contexts = pd.factorize(_bit_contexts(events, lengths))
+        bits, weights = _BITS[_bytes_of(events)].ravel(), np.repeat(counts, 8)
+        totals = np.zeros(2 * len(contexts), np.int64)
+        for own in np.split(slots, len(lengths)):
+            np.add.at(totals, 2 * own + bits, weights)
+        return cls(lengths, contexts, totals.reshape(-1, 2))
+
+    def before(self, events: np.ndarray) -> np.ndarray:
+        """The two counts for each length and each bit of the events."""
+        slots = self.contexts.get_indexer(_bit_contexts(events, self.lengths))
+        return self.counts.take(slots, axis=0).reshape(len(self.lengths), 8 * len(events), 2)
 
 
 @dataclass(frozen=True)
@@ -81,11 +105,10 @@ class Opinions:
     bits: np.ndarray
 
     @classmethod
-    def about(cls, events: np.ndarray, counters: np.ndarray, counted: bool = False) -> "Opinions":
+    def about(cls, events: np.ndarray, counters: Sequence[Counters], counted: bool = False) -> "Opinions":
         """If the events are ``counted`` in ``counters``, each is judged as if it were left out."""
-        contexts, values = split_events(events)
-        region_bits = (len(counters) // N_REGIONS).bit_length() - 1
-        counts = counters.take(_slots(contexts, values, region_bits).reshape(N_PREDICTORS, -1), axis=0)
+        values = _bytes_of(events)
+        counts = np.concatenate([table.before(events) for table in counters], dtype=np.float32)
         zeros, ones, bits = counts[..., 0], counts[..., 1], _BITS[values].ravel().astype(np.float32)
         if counted:
             zeros, ones = zeros - (1 - bits), ones - bits

@@ -1,17 +1,19 @@
 import random
+import tracemalloc
 from collections import Counter
+from dataclasses import replace
 from math import log10
 
 import numpy as np
 import pytest
 
 from scorekit.llm.language_model import ContextMixingModel, MixingSettings
-from scorekit.llm.mixing import Mixer, events_of
+from scorekit.llm.mixing import LONG_CONTEXTS, Counters, Mixer, Opinions, events_of
 from scorekit.llm.texts import Texts
 from scorekit.llm.unigram import UnigramModel
 from tests.llm.corpora import ODD_TEXTS, by_id, corpus, prose, with_clashing_columns, words_of
 
-SMALL = MixingSettings(region_bits=9, lane_events=5000, lane_steps=200)
+SMALL = MixingSettings(shard_events=5000, learning_steps=200, common_events=2000)
 PHRASES = [prose(3, seed) for seed in range(150)]
 
 
@@ -33,28 +35,62 @@ def model(training) -> ContextMixingModel:
     return ContextMixingModel.fit(with_clashing_columns(training), SMALL)
 
 
-def test_events_are_each_byte_with_the_five_before_it_in_its_own_text():
-    events, offsets = events_of(Texts.of(ODD_TEXTS))
-    for text, own in zip(ODD_TEXTS, np.split(events, offsets[1:-1]), strict=True):
-        padded = b"\t" * 5 + as_read(text)
-        assert own.tolist() == [int.from_bytes(padded[i : i + 6], "little") for i in range(len(padded) - 5)]
+@pytest.fixture(scope="module")
+def unsharded(model) -> list[Counters]:
+    """The predictors of the whole corpus in one table."""
+    events = model.events.toArrow()
+    return [Counters.of(events["event"].to_numpy(), events["n"].to_numpy(), range(6))]
+
+
+def scores_of(model: ContextMixingModel, texts: list[str | None], column: str = "bits_per_byte") -> list[float]:
+    return [row[column] for row in by_id(model.transform(corpus(model.events.sparkSession, texts)))]
+
+
+def plain_events(text: str | None) -> list[int]:
+    padded = b"\t" * 5 + as_read(text)
+    return [int.from_bytes(padded[i : i + 6], "little") for i in range(len(padded) - 5)]
+
+
+@pytest.mark.parametrize("limit", [3, 64, 1 << 20])
+def test_events_are_each_byte_with_the_five_before_it_in_its_own_text(limit):
+    runs = [np.split(events, offsets[1:-1]) for events, offsets in events_of(Texts.of(ODD_TEXTS), limit)]
+    assert [np.concatenate(own).tolist() for own in zip(*runs)] == list(map(plain_events, ODD_TEXTS))
 
 
-def test_every_bit_of_the_corpus_is_counted_by_each_predictor(model, training):
+def test_a_very_long_text_is_read_in_bounded_runs():
+    texts = Texts.of([f"{phrased(0)} " * 40_000])
+    tracemalloc.start()
+    n_events = sum(len(events) for events, _ in events_of(texts, 1 << 17))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert n_events == len(texts.data) + 1 > 16_000_000 and peak < 5 * n_events
+
+
+def test_every_bit_of_the_corpus_is_counted_by_each_predictor_in_just_one_place(model, training, unsharded):
     n_bytes = sum(len(as_read(row["text"])) for row in by_id(training))
-    assert model.counters.sum(dtype=float) == 6 * 8 * n_bytes
+    shards = [shard for _, shard in model.events.toPandas().groupby("shard")]
+    tables = [Counters.of(own["event"].to_numpy(), own["n"].to_numpy(), LONG_CONTEXTS) for own in shards]
+    tables.append(model.short_counters)
+    assert len(shards) > 1 and sum(table.counts.sum() for table in tables) == 6 * 8 * n_bytes
+    assert sum(len(table.contexts) for table in tables) == len(unsharded[0].contexts)
+
+
+def test_a_larger_corpus_gets_more_shards_and_not_larger_ones(spark):
+    small, large = (ContextMixingModel.fit(corpus(spark, [prose(n, 0)]), SMALL) for n in (2000, 16_000))
+    assert large.n_shards >= 7 * small.n_shards
+    assert large.events.groupBy("shard").count().toPandas()["count"].max() < 1.2 * SMALL.shard_events
 
 
 @pytest.mark.parametrize("context", [b"\t\t\t\t\t", PHRASES[0][:5].encode(), b"\xff?\x00~~"])
-def test_the_probabilities_of_the_next_byte_add_up_to_one(model, context):
-    events = np.array([int.from_bytes(context + bytes([byte]), "little") for byte in range(256)], np.uint64)
-    assert np.exp2(-model.costs(events)).sum() == pytest.approx(1, abs=1e-4)
+def test_the_probabilities_of_the_next_byte_add_up_to_one(model, unsharded, context):
+    events = np.array([int.from_bytes(context + bytes([byte]), "little") for byte in range(256)])
+    assert np.exp2(-model.mixer.cost(Opinions.about(events, unsharded))).sum() == pytest.approx(1, abs=1e-4)
 
 
 def test_learned_mixing_and_refinement_each_shorten_unseen_text(model):
-    unseen = Texts.of([phrased(seed) for seed in range(1000, 1030)])
+    unseen = [phrased(seed) for seed in range(1000, 1030)]
     even, unrefined, whole = (
-        ContextMixingModel(model.counters, mixer).predict(unseen)["bits_per_byte"].mean()
+        np.mean(scores_of(replace(model, mixer=mixer), unseen))
         for mixer in (Mixer(), Mixer(model.mixer.weights), model.mixer)
     )
     assert whole < unrefined < 0.8 * even
@@ -63,17 +99,27 @@ def test_learned_mixing_and_refinement_each_shorten_unseen_text(model):
 def test_familiar_text_costs_less_than_its_shuffled_words_and_those_less_than_noise(model):
     words = phrased(1000).split()
     texts = [" ".join(words), " ".join(random.Random(0).sample(words, len(words))), prose(60, 5000)]
-    familiar, shuffled, noise = model.predict(Texts.of(texts))["bits_per_byte"]
+    familiar, shuffled, noise = scores_of(model, texts)
     assert 2 * familiar < shuffled < noise
 
 
-def test_every_row_gets_the_summed_cost_of_all_its_bytes(spark, model):
+def test_every_row_gets_the_summed_cost_of_all_its_bytes(spark, model, unsharded):
     texts = [*ODD_TEXTS, prose(30_000, 0), "same", "same"]
     docs = with_clashing_columns(corpus(spark, texts, [*range(len(texts) - 2), None, None]))
     for text, row in zip(texts, by_id(model.transform(docs)), strict=True):
-        bits = model.costs(events_of(Texts.of([text]))[0]).sum(dtype=float)
+        bits = model.mixer.cost(Opinions.about(np.array(plain_events(text)), unsharded)).sum(dtype=float)
         assert row["score"] == pytest.approx(-bits * log10(2))
         assert row["bits_per_byte"] == pytest.approx(bits / len(as_read(text)))
+        assert (row["text"], row["row_no"]) == (text, "row_no")
+
+
+def test_scores_are_the_same_however_few_costs_are_broadcast_and_however_hot_a_rare_event_is(model):
+    texts = [*ODD_TEXTS, *map(phrased, range(195, 205)), *["an unseen line"] * 300]
+    all_shuffled, all_broadcast = (
+        scores_of(replace(model, settings=replace(SMALL, common_events=n, task_lookups=500)), texts)
+        for n in (0, 1 << 20)
+    )
+    assert all_shuffled == all_broadcast and len(set(all_shuffled[-300:])) == 1
 
 
 def test_scores_equal_plain_loops_over_exact_counts(spark):
@@ -86,8 +132,9 @@ def test_scores_equal_plain_loops_over_exact_counts(spark):
 
     texts = ["to be or not to be " * 9, "Be  quick", None]
     counts = Counter((context, path, bit) for text in texts for own, path, bit in bits_of(text) for context in own)
-    model = ContextMixingModel.fit(corpus(spark, texts))
-    for text in ["not to be quick", "bet", ""]:
+    model = ContextMixingModel.fit(corpus(spark, texts), MixingSettings(shard_events=10, common_events=12))
+    unseen = ["not to be quick", "bet", ""]
+    for text, score in zip(unseen, scores_of(model, unseen, "score"), strict=True):
         expected = 0
         for contexts, path, bit in bits_of(text):
             zeros, ones = (np.array([counts[context, path, value] for context in contexts]) for value in (0, 1))
@@ -95,12 +142,13 @@ def test_scores_equal_plain_loops_over_exact_counts(spark):
             mixed = model.mixer.weights[:, gate] @ np.log((ones + 0.2) / (zeros + 0.2))
             logit = mixed + np.interp(mixed, range(-12, 13), model.mixer.corrections.reshape(256, -1)[path, :25])
             expected -= log10(1 + np.exp(-logit if bit else logit))
-        assert model.predict(Texts.of([text]))["score"] == pytest.approx([expected], rel=1e-4)
+        assert score == pytest.approx(expected, rel=1e-4)
 
 
 def test_the_model_does_not_depend_on_partitioning(model, training):
     other = ContextMixingModel.fit(training.repartition(3), SMALL)
-    np.testing.assert_array_equal(other.counters, model.counters)
+    assert by_id(other.events, "event") == by_id(model.events, "event")
+    np.testing.assert_array_equal(other.short_counters.counts, model.short_counters.counts)
     np.testing.assert_allclose(other.mixer.weights, model.mixer.weights, atol=1e-6)
 
 
