@@ -3,6 +3,9 @@
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+
+from scorekit.llm import ragged
 
 _ROWS_AT_ONCE = 512
 _CLUSTERING_ROUNDS = 12
@@ -19,6 +22,14 @@ class Sphere:
     dimensions: int
     radius: float
 
+    def matrix(self, column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+        """Vectors as rows of doubles, as wide as the index. Further components would only meet zeros."""
+        values, offsets = ragged.from_lists(column)
+        lengths = np.diff(offsets)
+        matrix = np.zeros((len(lengths), lengths.max(initial=self.dimensions)))
+        matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
+        return matrix[:, : self.dimensions]
+
     def stored(self, vectors: np.ndarray) -> np.ndarray:
         scaled = vectors / self.radius
         rest = np.sqrt(np.maximum(1 - (scaled**2).sum(axis=1), 0))
@@ -56,6 +67,22 @@ def nearest_centroids(
     return np.concatenate(numbers), np.concatenate(distances)
 
 
+def boundary_centroids(
+    points: np.ndarray, centroids: np.ndarray, count: int, ratio: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """:func:`nearest_centroids`, and whether the point is stored with each: it is within ``ratio`` of the nearest.
+
+    A centroid is passed over if it is nearer to one already chosen than to the point, since a query that reads
+    one of the two lists will read the other.
+    """
+    numbers, distances = nearest_centroids(points, centroids, count)
+    chosen, near = distances <= ratio * distances[:, :1], centroids[numbers]
+    for place in range(1, numbers.shape[1]):
+        between = _distance(np.einsum("pd,pnd->pn", near[:, place], near[:, :place]))
+        chosen[:, place] &= ~(chosen[:, :place] & (between < distances[:, place, None])).any(axis=1)
+    return numbers, distances, chosen
+
+
 def balanced_centroids(points: np.ndarray, count: int, seed: int) -> np.ndarray:
     """Spherical k-means in which a crowded cluster is handicapped until it sheds points."""
     count = min(count, len(points))

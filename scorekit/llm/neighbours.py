@@ -3,12 +3,14 @@
 Every vector joins the list of its nearest centroid, and those of others that are almost as near. A
 query finds centroids in a graph, and reads the lists whose distance is within some ratio of the
 nearest. That ratio is measured, by holding a sample of the queries against brute force.
+
+The first graph is broadcast. Lists that outgrow it are split further by :mod:`scorekit.llm.list_tree`.
 """
 
 import logging
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from math import ceil
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,9 +18,10 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from scorekit.llm import ragged
-from scorekit.llm.centroids import CentroidGraph, Sphere, balanced_centroids, nearest_centroids
+from scorekit.llm.centroids import CentroidGraph, Sphere, balanced_centroids, boundary_centroids
+from scorekit.llm.list_tree import IndexSettings, Level, lists_to_fill, pruned
 from scorekit.llm.tasks import Shared
-from scorekit.runtime.workspace import checkpoint
+from scorekit.runtime.workspace import broadcast_if_small, checkpoint
 
 logger = logging.getLogger(__name__)
 
@@ -26,28 +29,6 @@ _NARROWEST_BEAM = 32
 _HIT_FIELDS = "query_id long, hits array<struct<negated_score: double, vec_id: long>>"
 
 
-@dataclass(frozen=True)
-class IndexSettings:
-    """Centroids are fitted on at most ``sample_rows`` distinct vectors; every row is indexed.
-
-    There is a list for every ``list_rows`` rows, up to ``max_lists``. A vector joins up to
-    ``replicas`` lists, within ``boundary_ratio`` of its nearest distance. A task compares about
-    ``block_rows`` rows of a list with as many of its queries. Searches are tuned to reach ``recall``
-    on ``tuning_queries`` of their queries.
-    """
-
-    sample_rows: int = 65_536
-    list_rows: int = 128
-    max_lists: int = 4096
-    replicas: int = 4
-    boundary_ratio: float = 1.3
-    graph_degree: int = 24
-    block_rows: int = 2048
-    recall: float = 0.96
-    tuning_queries: int = 256
-    seed: int = 0
-
-
 @dataclass(frozen=True)
 class Pruning:
     """A query reads those of its ``beam`` nearest lists that are within ``ratio`` of the nearest."""
@@ -66,11 +47,12 @@ def usable_vectors(frame: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """``entries`` has every vector with the ``lists`` that it is in, its nearest first."""
+    """``entries`` has every vector with the ``lists`` of the last level that it is in, its nearest first."""
 
     entries: DataFrame
     sphere: Sphere
     graph: CentroidGraph
+    levels: Sequence[Level]
     settings: IndexSettings
 
     @classmethod
@@ -85,17 +67,19 @@ class VectorIndex:
         # A first cut spares the shuffle all but about twice the rows that are wanted.
         likely = rows.where(F.xxhash64("vec_id") / 2.0**64 + 0.5 <= 2 * settings.sample_rows / max(n_rows, 1))
         sample = likely.select("embedding").distinct().orderBy(draw).limit(settings.sample_rows).toArrow()
-        points = sphere.stored(_matrix(sample["embedding"] if len(sample) else pa.array([[0.0]]), sphere))
-        n_lists = min(ceil(max(n_rows, 1) / settings.list_rows), settings.max_lists)
-        centroids = balanced_centroids(points, n_lists, settings.seed)
+        points = sphere.stored(sphere.matrix(sample["embedding"] if len(sample) else pa.array([[0.0]])))
+        centroids = balanced_centroids(points, settings.n_lists(n_rows), settings.seed)
         shared = Shared(vectors.sparkSession, centroids)
 
         def own_lists(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            numbers, distances = nearest_centroids(sphere.stored(matrix), shared.value, settings.replicas)
-            return numbers, distances <= settings.boundary_ratio * distances[:, :1]
+            own = sphere.stored(matrix)
+            numbers, _, chosen = boundary_centroids(own, shared.value, settings.replicas, settings.boundary_ratio)
+            return numbers, chosen
 
         entries = checkpoint(rows.distinct().withColumn("lists", _choose_lists(own_lists, sphere)))
-        return cls(entries, sphere, CentroidGraph.of(centroids, settings.graph_degree), settings)
+        shared.release()
+        entries, levels = _split_lists(entries, n_rows, sphere, settings)
+        return cls(entries, sphere, CentroidGraph.of(centroids, settings.graph_degree), levels, settings)
 
     def search(self, queries: DataFrame, k: int) -> DataFrame:
         """``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``k`` nearest found for each query.
@@ -109,7 +93,9 @@ class VectorIndex:
         copy_no = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
         entries = checkpoint(self.entries.withColumn("copy", copy_no).where(F.col("copy") <= k + 1).drop("copy"))
         postings = entries.select("vec_id", "embedding", F.posexplode("lists").alias("replica", "list_no"))
-        probes = self._probes(queries, entries, k).select("vec_id", "embedding", F.explode("lists").alias("list_no"))
+        prunings = self.tune(queries, k)
+        logger.info("searching with %s", prunings)
+        probes = self._probes(queries, prunings, k).select("vec_id", "embedding", F.explode("lists").alias("list_no"))
 
         found = self._scan_lists(postings.drop("replica"), probes, k).groupBy("query_id")
         leading = F.slice(F.sort_array(F.flatten(F.collect_list("hits"))), 1, k * self.settings.replicas)
@@ -119,26 +105,35 @@ class VectorIndex:
             .selectExpr("query_id", "pos + 1 AS rank", "col.vec_id", "0 - col.negated_score AS score")
         )
 
-    def tune(self, queries: DataFrame, k: int) -> Pruning:
-        """The narrowest search that finds enough of the true neighbours of a sample of the queries."""
+    def tune(self, queries: DataFrame, k: int) -> list[Pruning]:
+        """For each level, the narrowest search that finds enough true neighbours of a sample of the queries.
+
+        Each level may lose an equal share of the neighbours that the whole search may lose.
+        """
         draw = F.xxhash64("vec_id", F.lit(self.settings.seed))
         sample = usable_vectors(queries).orderBy(draw, "embedding").limit(self.settings.tuning_queries).toArrow()
-        vectors = _matrix(sample["embedding"], self.sphere)
-        truth = self._brute_force(sample["vec_id"].to_numpy(), vectors, k)
+        truth = self._brute_force(sample["vec_id"].to_numpy(), self.sphere.matrix(sample["embedding"]), k)
+        sizes = [len(self.graph.centroids), *(level.n_lists for level in self.levels)]
         if not len(truth):
-            return Pruning(_NARROWEST_BEAM, 1.0, 1.0)
+            return [Pruning(_NARROWEST_BEAM, 1.0, 1.0)] * len(sizes)
         lists, offsets = ragged.from_lists(truth["lists"])
-        asker = truth["query_no"].to_numpy()[ragged.owners(offsets)]
-        beam = _NARROWEST_BEAM
-        while True:
-            numbers, distances = self.graph.search(self.sphere.query(vectors), beam)
-            ratios = np.full((len(vectors), len(self.graph.centroids)), np.inf)
-            np.put_along_axis(ratios, numbers, distances / distances[:, :1], 1)
-            needed = np.minimum.reduceat(ratios[asker, lists], offsets[:-1])
-            ratio = float(np.quantile(needed, self.settings.recall, method="higher"))
-            if np.isfinite(ratio) or beam >= len(self.graph.centroids):
-                return Pruning(beam, ratio, float(np.mean(needed <= ratio)))
-            beam *= 2
+        asker, prunings = truth["query_no"].to_numpy()[ragged.owners(offsets)], []
+        for depth, n_lists in enumerate(sizes, 1):
+            wanted = lists // self.settings.fanout ** (len(sizes) - depth)
+            recall = self.settings.recall + (1 - self.settings.recall) * (1 - depth / len(sizes))
+            prunings.append(_narrowest(self._ratios(sample, asker, wanted, prunings, k), offsets, n_lists, recall))
+        return prunings
+
+    def _ratios(
+        self, sample: pa.Table, asker: np.ndarray, wanted: np.ndarray, above: Sequence[Pruning], k: int
+    ) -> Callable[[int], np.ndarray]:
+        """For any beam, the ratio at which each ``asker`` of the sample finds its ``wanted`` list of the next level."""
+        if not above:
+            points = self.sphere.query(self.sphere.matrix(sample["embedding"]))
+            return partial(_ratios_in_graph, self.graph, points, asker, wanted)
+        numbered = pa.table({"vec_id": np.arange(len(sample)), "embedding": sample["embedding"]})
+        queries = self._probes(self.entries.sparkSession.createDataFrame(numbered), above, k)
+        return partial(_ratios_in_level, self.levels[len(above) - 1], queries, asker, wanted)
 
     def _brute_force(self, ids: np.ndarray, vectors: np.ndarray, k: int) -> pa.Table:
         """For a few queries, the lists of each of their true neighbours among all rows."""
@@ -150,26 +145,28 @@ class VectorIndex:
                 best = batch.select(["vec_id", "lists"]).take(rows)
                 yield best.append_column("query_no", pa.array(query_no)).append_column("score", pa.array(scores))
 
-        found = self.entries.mapInArrow(scan, "vec_id long, lists array<int>, query_no long, score double")
+        found = self.entries.mapInArrow(scan, "vec_id long, lists array<long>, query_no long, score double")
         rank = F.row_number().over(Window.partitionBy("query_no").orderBy(F.desc("score"), "vec_id"))
         return found.withColumn("rank", rank).where(F.col("rank") <= k).toArrow()
 
-    def _probes(self, queries: DataFrame, entries: DataFrame, k: int) -> DataFrame:
-        """The queries with the ``lists`` to read: those within the ratio, and enough to fill ``k``."""
-        pruning = self.tune(queries, k)
-        logger.info("searching with %s", pruning)
+    def _probes(self, queries: DataFrame, prunings: Sequence[Pruning], k: int) -> DataFrame:
+        """The queries with the ``lists`` to read, a level down for each pruning, and always enough to fill ``k``."""
+        first, *further = prunings
         own_rows = np.zeros(len(self.graph.centroids), np.int64)
-        for list_no, count in entries.groupBy(F.col("lists")[0]).count().collect():
+        for list_no, count in _own_rows(self.entries, self.settings.fanout ** len(self.levels)).collect():
             own_rows[list_no] = count
-        beam = max(pruning.beam, int(np.searchsorted(np.cumsum(np.sort(own_rows)), k + 1)) + 1)
+        beam = max(first.beam, lists_to_fill(own_rows, k + 1))
         graph, sphere = Shared(queries.sparkSession, self.graph), self.sphere
 
         def near_lists(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             numbers, distances = graph.value.search(sphere.query(matrix), beam)
             rows_before = np.cumsum(own_rows[numbers], axis=1) - own_rows[numbers]
-            return numbers, (distances / distances[:, :1] <= pruning.ratio) | (rows_before <= k)
+            return numbers, (distances / distances[:, :1] <= first.ratio) | (rows_before <= k)
 
-        return checkpoint(queries.withColumn("lists", _choose_lists(near_lists, sphere)))
+        probes = checkpoint(queries.withColumn("lists", _choose_lists(near_lists, sphere)))
+        for level, own in zip(self.levels, further):
+            probes = checkpoint(pruned(level.search(probes, own.beam, k + 1), own.beam, own.ratio, k + 1))
+        return probes
 
     def _scan_lists(self, postings: DataFrame, probes: DataFrame, k: int) -> DataFrame:
         """Each query's best hits in each of its lists. Long lists and crowds of queries are split."""
@@ -178,8 +175,7 @@ class VectorIndex:
         def counts(rows: DataFrame, name: str) -> DataFrame:
             return rows.groupBy("list_no").agg(F.ceil(F.count("*") / self.settings.block_rows).alias(name))
 
-        # One row per list, so no more than ``max_lists``.
-        splits = F.broadcast(checkpoint(counts(postings, "part").join(counts(probes, "crowd"), "list_no")))
+        splits = broadcast_if_small(counts(postings, "part").join(counts(probes, "crowd"), "list_no"))
 
         def dealt(rows: DataFrame, own: str, other: str) -> GroupedData:
             placed = rows.join(splits, "list_no").withColumn(own, F.pmod(F.xxhash64("vec_id"), F.col(own)))
@@ -188,7 +184,7 @@ class VectorIndex:
 
         def scan(rows: pa.Table, askers: pa.Table) -> pa.Table:
             ids = askers["vec_id"].to_numpy()
-            query_no, best, scores = _best_rows(ids, _matrix(askers["embedding"], sphere), rows, sphere, k)
+            query_no, best, scores = _best_rows(ids, sphere.matrix(askers["embedding"]), rows, sphere, k)
             hits = pa.StructArray.from_arrays([-scores, rows["vec_id"].to_numpy()[best]], ["negated_score", "vec_id"])
             offsets = np.searchsorted(query_no, np.arange(len(ids) + 1))
             return pa.table({"query_id": ids, "hits": ragged.to_lists(hits, offsets)})
@@ -196,23 +192,64 @@ class VectorIndex:
         return dealt(postings, "part", "crowd").cogroup(dealt(probes, "crowd", "part")).applyInArrow(scan, _HIT_FIELDS)
 
 
-def _matrix(column: pa.Array | pa.ChunkedArray, sphere: Sphere) -> np.ndarray:
-    """Vectors as rows of doubles, as wide as the index. Further components would only meet zeros."""
-    values, offsets = ragged.from_lists(column)
-    lengths = np.diff(offsets)
-    matrix = np.zeros((len(lengths), lengths.max(initial=sphere.dimensions)))
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
-    return matrix[:, : sphere.dimensions]
+def _split_lists(
+    entries: DataFrame, n_rows: int, sphere: Sphere, settings: IndexSettings
+) -> tuple[DataFrame, list[Level]]:
+    """The levels that it takes for every list to get all the children it needs, and the entries in the last one."""
+    levels, largest = [], n_rows
+    while settings.overflows(largest) and settings.fanout ** (len(levels) + 2) < 2**63:
+        level = Level.fit(entries, sphere, settings)
+        entries, levels = level.place(entries), [*levels, level]
+        # Vectors that differ only by rounding cannot be told apart. Their list stays long, and is read in blocks.
+        if level.largest_parent == largest:
+            break
+        largest = level.largest_parent
+    spans = (settings.fanout**height for height in reversed(range(len(levels))))
+    return entries, [level.counting(_own_rows(entries, span)) for level, span in zip(levels, spans)]
+
+
+def _own_rows(entries: DataFrame, span: int) -> DataFrame:
+    """The ``count`` of rows under each ``list_no`` of the level where a list spans so many of the last level."""
+    return entries.groupBy(F.expr(f"lists[0] div {span} AS list_no")).count()
+
+
+def _narrowest(ratios_at: Callable[[int], np.ndarray], offsets: np.ndarray, n_lists: int, recall: float) -> Pruning:
+    """Double the beam until enough neighbours, whose lists lie between ``offsets``, are found in any of them."""
+    beam = _NARROWEST_BEAM
+    while True:
+        needed = np.minimum.reduceat(ratios_at(beam), offsets[:-1])
+        ratio = float(np.quantile(needed, recall, method="higher"))
+        if np.isfinite(ratio) or beam >= n_lists:
+            return Pruning(beam, ratio, float(np.mean(needed <= ratio)))
+        beam *= 2
+
+
+def _ratios_in_graph(
+    graph: CentroidGraph, points: np.ndarray, asker: np.ndarray, wanted: np.ndarray, beam: int
+) -> np.ndarray:
+    numbers, distances = graph.search(points, beam)
+    ratios = np.full((len(points), len(graph.centroids)), np.inf)
+    np.put_along_axis(ratios, numbers, distances / distances[:, :1], 1)
+    return ratios[asker, wanted]
+
+
+def _ratios_in_level(level: Level, queries: DataFrame, asker: np.ndarray, wanted: np.ndarray, beam: int) -> np.ndarray:
+    """Only the ratios of the wanted lists are collected, of which the sample's neighbours have a few each."""
+    pairs = queries.sparkSession.createDataFrame(pa.table({"vec_id": asker, "list_no": wanted}))
+    near = level.search(queries, beam).selectExpr("*", "near[0].distance AS nearest", f"inline(slice(near, 1, {beam}))")
+    found = near.join(F.broadcast(pairs), pairs.columns, "left_semi").selectExpr(*pairs.columns, "distance / nearest")
+    ratios = {(query_no, list_no): ratio for query_no, list_no, ratio in found.collect()}
+    return np.array([ratios.get(pair, np.inf) for pair in zip(asker.tolist(), wanted.tolist())])
 
 
 def _choose_lists(choose: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]], sphere: Sphere) -> Column:
     """The lists of each ``embedding``; ``choose`` gives some for every vector, and which to keep."""
 
     def on_column(column: pa.Array) -> pa.Array:
-        numbers, kept = choose(_matrix(column, sphere))
-        return ragged.to_lists(numbers[kept].astype(np.int32), ragged.offsets_of(kept.sum(axis=1)))
+        numbers, kept = choose(sphere.matrix(column))
+        return ragged.to_lists(numbers[kept], ragged.offsets_of(kept.sum(axis=1)))
 
-    return F.arrow_udf(on_column, "array<int>")("embedding")
+    return F.arrow_udf(on_column, "array<long>")("embedding")
 
 
 def _best_rows(
@@ -223,7 +260,7 @@ def _best_rows(
     A matrix product rounds differently in different blocks, so it only shortlists. The shortlist is
     scored pair by pair, which gives a pair the same score in every list.
     """
-    ids, vectors = rows["vec_id"].to_numpy(), _matrix(rows["embedding"], sphere)
+    ids, vectors = rows["vec_id"].to_numpy(), sphere.matrix(rows["embedding"])
     others = query_ids[:, None] != ids
     if len(ids) > k:
         rough = np.where(others, queries @ vectors.T, -np.inf)

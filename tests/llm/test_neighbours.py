@@ -3,8 +3,9 @@ from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
-from scorekit.llm.centroids import CentroidGraph, balanced_centroids, nearest_centroids
+from scorekit.llm.centroids import CentroidGraph, balanced_centroids, boundary_centroids, nearest_centroids
 from scorekit.llm.neighbours import IndexSettings, VectorIndex
 from tests.llm.corpora import by_id, with_clashing_columns
 
@@ -32,12 +33,17 @@ def answers(result) -> dict[int, list[tuple[int, float]]]:
     return found
 
 
-def test_recall_is_high_with_unequal_lengths_and_a_third_of_the_rows_equal(spark):
+@pytest.mark.parametrize("settings", [SMALL, replace(SMALL, fanout=8, sample_rows=200)], ids=["one graph", "split"])
+def test_recall_is_high_with_unequal_lengths_and_a_third_of_the_rows_equal(spark, settings):
     lengths = np.random.default_rng(1).lognormal(0, 0.3, (4500, 1))
     points = (clustered(4500, 16) * lengths).astype(np.float32)
     points[::3] = 3 * points[0]
     vectors = vectors_of(spark, points)
-    index = VectorIndex.build(vectors, SMALL)
+    index = VectorIndex.build(vectors, settings)
+    lists = index.entries.selectExpr("lists[0] AS list_no", "embedding").distinct().groupBy("list_no").count()
+    sizes = lists.toPandas()["count"]
+    assert bool(index.levels) == (settings != SMALL)
+    assert sizes.mean() < 1.2 * SMALL.list_rows and sizes.max() < 6 * SMALL.list_rows
     found, recalls = answers(index.search(vectors.where("vec_id % 10 = 0"), 10)), []
     assert index.entries.count() == 4500 and len(found) == 450
     for query, hits in found.items():
@@ -53,17 +59,18 @@ def test_recall_is_high_with_unequal_lengths_and_a_third_of_the_rows_equal(spark
 def test_a_higher_recall_takes_a_wider_ratio(spark):
     vectors = vectors_of(spark, clustered(3000, 32))
     index = VectorIndex.build(vectors, SMALL)
-    low, high = (replace(index, settings=replace(SMALL, recall=r)).tune(vectors, 10) for r in (0.8, 0.99))
+    low, high = (replace(index, settings=replace(SMALL, recall=r)).tune(vectors, 10)[0] for r in (0.8, 0.99))
     assert low.ratio < high.ratio and 0.8 <= low.measured_recall < 0.99 <= high.measured_recall
     assert 1 < index.entries.selectExpr("avg(size(lists))").first()[0] < SMALL.replicas
 
 
-def test_unusable_vectors_take_no_part_and_a_small_table_is_returned_whole(spark):
+@pytest.mark.parametrize("fanout", [SMALL.fanout, 3])
+def test_unusable_vectors_take_no_part_and_a_small_table_is_returned_whole(spark, fanout):
     unusable = [None, [], [0, 0], [1, None], [1, float("nan")], [float("-inf"), 1]]
     rows = [[1, 0], [0, 2], [0, 2], [3], [-1, 0], [9, 9], *unusable]
     vectors = with_clashing_columns(vectors_of(spark, rows, [0, 1, 1, 2, 3, None, *range(10, 16)]))
-    found = answers(VectorIndex.build(vectors, replace(SMALL, list_rows=1, replicas=1)).search(vectors, 20))
-    assert found == {
+    index = VectorIndex.build(vectors, replace(SMALL, list_rows=1, replicas=1, fanout=fanout))
+    assert answers(index.search(vectors, 20)) == {
         0: [(2, 3), (1, 0), (3, -1)],
         1: [(0, 0), (2, 0), (3, 0)],
         2: [(0, 3), (1, 0), (3, -3)],
@@ -82,6 +89,13 @@ def test_lists_are_balanced_although_the_clusters_are_not():
     assert np.bincount(nearest[:, 0]).max() < 2.5 * 100
 
 
+def test_a_replica_skips_a_centroid_that_stands_beside_a_chosen_one():
+    angles = np.radians([0, 20, 22, -24, 90])
+    point, centroids = np.split(np.column_stack([np.cos(angles), np.sin(angles)]), [1])
+    numbers, _, chosen = boundary_centroids(point, centroids, count=4, ratio=1.3)
+    assert numbers[chosen].tolist() == [0, 2]
+
+
 def test_the_graph_finds_the_nearest_centroids_and_reaches_all_of_them():
     centroids, queries = np.split(clustered(700, 16), [600])
     graph = CentroidGraph.of(centroids, degree=16)
