@@ -89,6 +89,26 @@ class Rollup:
         sums = [f"sum({name}) AS {name}" for name in totals.columns if name.startswith("total_")]
         return totals.groupBy(quote(key)).agg(*map(F.expr, [*sums, *also]))
 
+    def totals_from(self, other: "Rollup", totals: DataFrame, key: str) -> DataFrame:
+        """:meth:`totals`, read off the ``totals`` of an ``other`` roll-up that lists all levels of the same rows.
+
+        Columns and levels are matched by name. A level that the other lacks has no rows, and one that only the
+        other has still counts in the distinct counts.
+        """
+        needed = [(self._summed, other._summed), (self.means, other.means)]
+        needed.append(([*self.shares, *self.distinct.values()], filter(other._is_listed, other.shares)))
+        if missing := {name for own, theirs in needed for name in set(own) - set(theirs)}:
+            raise ValueError(f"the totals do not cover the columns {sorted(missing)}")
+        levels = {indicator: f"total_level_{i}" for i, indicator in enumerate(other._indicators)}
+        return totals.selectExpr(
+            quote(key),
+            "total_rows",
+            *(f"total_sum_{other._summed.index(name)} AS total_sum_{i}" for i, name in enumerate(self._summed)),
+            *(f"total_values_{other.means.index(name)} AS total_values_{i}" for i, name in enumerate(self.means)),
+            *(f"{levels.get(indicator, '0L')} AS total_level_{i}" for i, indicator in enumerate(self._indicators)),
+            *(f"{other._levels_met(name)} AS distinct_{i}" for i, name in enumerate(self.distinct.values())),
+        )
+
     @property
     def formulas(self) -> list[tuple[str, str]]:
         """Each feature's exact name and its SQL expression over the totals."""

@@ -3,6 +3,8 @@
 Each delivery leaves its own totals per key, which add up. They are bucketed by key, so adding them and
 joining them to a table shuffles only that table. A column's levels are counted in a map, so a level that
 arrives later changes no schema: it just becomes one more share.
+
+Deliveries follow each other in the order of their names, so name them by date, such as ``2025-06``.
 """
 
 import json
@@ -22,6 +24,7 @@ from scorekit.sources.deliveries import Deliveries
 
 _LAYOUT = "layout.json"
 _LEVELS = "levels.json"
+_REQUEST = "rollup_store_request"
 
 
 class RollupStore:
@@ -60,6 +63,13 @@ class RollupStore:
     def deliveries(self) -> list[str]:
         return self._deliveries.names()
 
+    def deliveries_until(self, last: str | None) -> list[str]:
+        """The deliveries up to and with the one named ``last``, or all of them if none is named."""
+        names = self.deliveries
+        if last is not None and last not in names:
+            raise ValueError(f"the store has no delivery {last!r}")
+        return [name for name in names if last is None or name <= last]
+
     def add(self, delivery: str, tables: Mapping[str, DataFrame]) -> bool:
         """Add the rows of all tables, or of none if it stops. False if a delivery of that name is there.
 
@@ -102,17 +112,51 @@ class RollupStore:
         the stored keys, a filter for ``only`` these spares the work on the others.
         """
         deliveries, key = self.deliveries if deliveries is None else deliveries, self._buckets.key
+        children = [
+            (rollup, rollup.add_totals(self._delivered(name, rollup, deliveries, only), key))
+            for name, rollup in self.rollups(deliveries).items()
+        ]
+        return add_features(parent, children, key)
+
+    def enrich_as_of(self, parent: DataFrame, moment: str) -> tuple[DataFrame, dict[str, str]]:
+        """:meth:`enrich`, where each row sees only the deliveries whose names do not sort after its ``moment``.
+
+        That rebuilds what was known when each row was decided, so later history cannot leak into training. A key
+        may come with several moments, and a null moment sees nothing. All rows get the columns of all
+        deliveries. The requests go to the buckets, and only the totals that were asked for leave them.
+        """
+        deliveries, key = self.deliveries, self._buckets.key
+        names = f"CAST({array(map(literal, deliveries))} AS ARRAY<STRING>)"
+        n_seen = f"size(filter({names}, {_REQUEST} -> {_REQUEST} <= string({quote(moment)})))"
+        request = f"named_struct('key', CAST({quote(key)} AS {self._key_type}), 'n_seen', {n_seen})"
+        asking = parent.selectExpr("*", f"{request} AS {_REQUEST}")
+        requests = asking.select(_REQUEST).distinct().hint("merge")
 
         def totals(name: str, rollup: Rollup) -> DataFrame:
-            paths = [join_path(self._deliveries.path(delivery), name) for delivery in deliveries]
-            stored = self._buckets.read(self._spark, self._deliveries.folder, paths, self._columns[name])
-            counts = (
-                f"coalesce({_levels_column(column)}[{literal(level)}], 0) AS total_level_{i}"
-                for i, (column, level) in enumerate(OneHot(rollup.shares).indicators)
-            )
-            return rollup.add_totals((only.apply(stored) if only else stored).selectExpr("*", *counts), key)
-
-        return add_features(parent, [(own, totals(name, own)) for name, own in self.rollups(deliveries).items()], key)
+            stored, asked = self._delivered(name, rollup, deliveries), requests[_REQUEST]
+            is_seen = (stored[quote(key)] == asked["key"]) & (stored["folder_no"] <= asked["n_seen"])
+            return rollup.add_totals(stored.join(requests, is_seen), _REQUEST)
+
+        children = [(rollup, totals(name, rollup)) for name, rollup in self.rollups(deliveries).items()]
+        enriched, labels = add_features(asking, children, _REQUEST)
+        return enriched.drop(_REQUEST), labels
+
+    def totals(self, name: str, fitted: Rollup, deliveries: Sequence[str], only: KeyFilter | None = None) -> DataFrame:
+        """A table's :meth:`Rollup.totals` for a roll-up that was ``fitted`` elsewhere, such as that of a model."""
+        rollup, key = self.rollups(deliveries)[name], self._buckets.key
+        return fitted.totals_from(rollup, rollup.add_totals(self._delivered(name, rollup, deliveries, only), key), key)
+
+    def _delivered(
+        self, name: str, rollup: Rollup, deliveries: Sequence[str], only: KeyFilter | None = None
+    ) -> DataFrame:
+        """A table's totals for each key and delivery, with a column for each level of ``rollup``."""
+        paths = [join_path(self._deliveries.path(delivery), name) for delivery in deliveries]
+        stored = self._buckets.read(self._spark, self._deliveries.folder, paths, self._columns[name])
+        counts = (
+            f"coalesce({_levels_column(column)}[{literal(level)}], 0) AS total_level_{i}"
+            for i, (column, level) in enumerate(OneHot(rollup.shares).indicators)
+        )
+        return (only.apply(stored) if only else stored).selectExpr("*", *counts)
 
 
 def _levels_column(column: str) -> str:

@@ -19,11 +19,13 @@ from scorekit.operators.evidence import IV_THRESHOLD, select_by_iv
 from scorekit.operators.key_filter import KeyFilter
 from scorekit.operators.metrics import accuracy
 from scorekit.operators.reshape import stack_tables, to_long, union_all
+from scorekit.operators.rollup_store import RollupStore
 from scorekit.operators.sampling import stratified_folds
 from scorekit.plans.cleaning import EMPLOYMENT, kept_rows, mark_unusual_applicants
 from scorekit.plans.encoding import fit_baseline_encoder
 from scorekit.plans.features import fit_history_rollups
 from scorekit.plans.fitted import MODELS, FeatureRecipe, FittedPipeline, FittedPreparation, store_models
+from scorekit.plans.history_store import store_both_histories
 from scorekit.plans.lending import (
     APPLICANT,
     APPLICANT_HISTORY,
@@ -55,6 +57,7 @@ TRAINERS: Mapping[str, SubsetTrainer] = {
 
 _TABLES = (TRAIN, TEST, *APPLICANT_HISTORY)
 _FEATURE_NAMES = "feature_names"
+_DELIVERIES = "deliveries"
 
 
 @dataclass(frozen=True)
@@ -276,7 +279,58 @@ def score_later_with_history(
 
     tables |= load_as_fitted(outputs, data_dir, later)
     history = {name: union_all([tables[name], tables[twin]]) for name, twin in LATER_HISTORY.items()}
-    enriched = pipeline.enrich(tables[LATER], _history_of(tables[LATER], history))
+    return _write_scores(outputs, pipeline, pipeline.enrich(tables[LATER], _history_of(tables[LATER], history)))
+
+
+def score_with_store(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str,
+    store_dir: str,
+    out_dir: str | None = None,
+    table: str = LATER,
+    delivery: str | None = None,
+) -> DataFrame:
+    """Score raw applicants with the stored main job and the feature store, reading no history table.
+
+    Naming a ``delivery`` repeats the scores that the store gave after it. Writes ``predictions_<model>.csv``,
+    ``deliveries.json`` with the deliveries that counted, and ``scores``, which it returns.
+    """
+    outputs = Outputs(spark, out_dir, "score_with_store")
+    stored = Outputs(spark, model_dir, "pipeline", reopen=True)
+    applicants = load_as_fitted(stored, data_dir, [table])[table]
+    return _score_from_store(outputs, FittedPipeline.load(stored), applicants, RollupStore(spark, store_dir), delivery)
+
+
+def score_from_feature_store(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    choices: Preparation = Preparation(),
+) -> DataFrame:
+    """Fit the main job, merge both histories into a feature store, and score the later applicants from the two.
+
+    The scores are those of :func:`score_later_with_history`, but scoring reads no history row. Writes the store
+    as ``features``, beside the outputs of :func:`score_with_store`. A run that was stopped carries on.
+    """
+    later = (LATER, *LATER_HISTORY.values())
+    outputs = ResumableOutputs(spark, out_dir, "score_from_feature_store", data_dir, _TABLES + later, choices)
+    pipeline = _stored_pipeline(outputs, prepare_inputs(load_extract(spark, data_dir, _TABLES), outputs, choices))
+    store = store_both_histories(outputs.path("features"), spark, data_dir)
+    return _score_from_store(outputs, pipeline, load_as_fitted(outputs, data_dir, [LATER])[LATER], store)
+
+
+def _score_from_store(
+    outputs: Outputs, pipeline: FittedPipeline, applicants: DataFrame, store: RollupStore, last: str | None = None
+) -> DataFrame:
+    # The deliveries are fixed first, so that one that arrives meanwhile counts in none of the five tables.
+    outputs.write_json(_DELIVERIES, store.deliveries_until(last))
+    totals = partial(store.totals, deliveries=outputs.read_json(_DELIVERIES), only=KeyFilter(applicants, APPLICANT))
+    return _write_scores(outputs, pipeline, pipeline.enrich(applicants, totals))
+
+
+def _write_scores(outputs: Outputs, pipeline: FittedPipeline, enriched: DataFrame) -> DataFrame:
+    """Every model's score of each applicant, beside a summary of the history that it rests on."""
     summary = F.struct("history_rows", "bureau_loan_types", "debt_credit_ratio")
     scored = pipeline.score(enriched.withColumn("history", summary), [APPLICANT, "history"])
     scores = outputs.table("scores", scored.select("model", APPLICANT, "history.*", "probability", "predicted"))

@@ -1,6 +1,6 @@
 """Jobs that describe each applicant by ratios from the form and roll-ups of their history."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import replace
 from typing import Any
 
@@ -11,7 +11,7 @@ from scorekit.functions.schema import text_columns
 from scorekit.operators.encoding import observed_levels
 from scorekit.operators.profiling import label_mix
 from scorekit.operators.reshape import to_long
-from scorekit.operators.rollup import Rollup, add_rollups
+from scorekit.operators.rollup import Rollup, add_features, add_rollups
 from scorekit.plans.lending import (
     APPLICANT,
     APPLICANT_HISTORY,
@@ -61,6 +61,9 @@ HISTORY_ROLLUPS = {
     BUREAU_BALANCE: Rollup("balance_"),
 }
 
+# The history tables by name, or a function that gives a named table's totals for a roll-up without its rows.
+type History = Mapping[str, DataFrame] | Callable[[str, Rollup], DataFrame]
+
 # Applicants who still owe more than half of their outside credit.
 _INDEBTED = "debt_credit_ratio > 0.5"
 
@@ -99,16 +102,18 @@ def restore_rollups(stored: Mapping[str, Mapping[str, Any]]) -> dict[str, Rollup
 
 
 def add_all_features(
-    applicants: DataFrame, tables: Mapping[str, DataFrame], rollups: Mapping[str, Rollup] | None = None
+    applicants: DataFrame, history: History, rollups: Mapping[str, Rollup] | None = None
 ) -> tuple[DataFrame, dict[str, str]]:
     """``applicants`` with the form and history features, all numeric, and their exact names.
 
-    The ``rollups`` of an earlier run give that run's columns, whatever levels the tables hold now.
+    The ``rollups`` of an earlier run give that run's columns, whatever levels the tables hold now. They are
+    needed if the ``history`` is given by its totals.
     """
-    children = [(rollup, tables[name]) for name, rollup in (rollups or fit_history_rollups(tables)).items()]
+    totals = history if callable(history) else lambda name, rollup: rollup.totals(history[name], APPLICANT)
+    children = [(rollup, totals(name, rollup)) for name, rollup in (rollups or fit_history_rollups(history)).items()]
     with_form = add_form_features(applicants)
     with_form = with_form.withColumn("credit_flag", with_form["credit_flag"].cast("int"))
-    enriched, labels = add_rollups(with_form, children, APPLICANT)
+    enriched, labels = add_features(with_form, children, APPLICANT)
     return enriched, {name: name for name in FORM_FEATURES} | labels
 
 

@@ -14,7 +14,7 @@ from scorekit.operators.cleaning import Sentinel, map_flags
 from scorekit.operators.encoding import OneHot
 from scorekit.operators.rollup import Rollup
 from scorekit.plans.encoding import FLAG_CODES
-from scorekit.plans.features import add_all_features, restore_rollups
+from scorekit.plans.features import History, add_all_features, restore_rollups
 from scorekit.sources.outputs import Outputs
 
 _PREPARATION = "preparation"
@@ -29,7 +29,7 @@ class FeatureRecipe:
     rollups: Mapping[str, Rollup]
     encoder: OneHot
 
-    def enrich(self, applicants: DataFrame, history: Mapping[str, DataFrame]) -> tuple[DataFrame, dict[str, str]]:
+    def enrich(self, applicants: DataFrame, history: History) -> tuple[DataFrame, dict[str, str]]:
         """The rows that the ``encoder`` takes, and the exact names of the features added to them."""
         cleaned = self.sentinel.transform(applicants) if self.sentinel else applicants
         return add_all_features(map_flags(cleaned, FLAG_CODES), history, self.rollups)
@@ -68,7 +68,7 @@ class FittedPipeline:
         models = {name: restore_classifier(own, outputs.path(name)) for name, own in outputs.read_json(MODELS).items()}
         return cls(FittedPreparation.load(outputs), models)
 
-    def enrich(self, applicants: DataFrame, history: Mapping[str, DataFrame]) -> DataFrame:
+    def enrich(self, applicants: DataFrame, history: History) -> DataFrame:
         """Raw applicants with the features of the recipe, and with the number of their ``history_rows``."""
         recipe = self.preparation.recipe
         counts = {name: rollup.row_count or f"{name}_rows" for name, rollup in recipe.rollups.items()}

@@ -6,6 +6,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from scorekit.functions.schema import text_columns
+from scorekit.functions.sql import literal
 from scorekit.operators.key_filter import KeyFilter
 from scorekit.operators.reshape import to_long
 from scorekit.operators.rollup import Rollup
@@ -41,6 +42,12 @@ def _merge(spark: SparkSession, data_dir: str, names: Mapping[str, str], deliver
     return store
 
 
+def store_both_histories(store_dir: str, spark: SparkSession, data_dir: str) -> RollupStore:
+    """The store with an extract's history as one delivery and its later history as the next."""
+    _merge(spark, data_dir, {table: table for table in APPLICANT_HISTORY}, _FIRST_LOAD, store_dir)
+    return _merge(spark, data_dir, LATER_HISTORY, _LATER_LOAD, store_dir)
+
+
 def merge_history_delivery(spark: SparkSession, data_dir: str, delivery: str, store_dir: str) -> DataFrame:
     """Merge one delivery of the five history tables into the feature store, exactly once.
 
@@ -50,10 +57,15 @@ def merge_history_delivery(spark: SparkSession, data_dir: str, delivery: str, st
     return spark.createDataFrame([(name,) for name in store.deliveries], "delivery string")
 
 
-def serve_features(spark: SparkSession, data_dir: str, store_dir: str, table: str = LATER) -> DataFrame:
-    """Add the history features to a table of applicants, from the feature store alone."""
-    applicants = load_extract(spark, data_dir, [table])[table]
-    enriched, _ = RollupStore(spark, store_dir).enrich(applicants, only=KeyFilter(applicants, APPLICANT))
+def serve_features(
+    spark: SparkSession, data_dir: str, store_dir: str, table: str = LATER, delivery: str | None = None
+) -> DataFrame:
+    """Add the history features to a table of applicants, from the feature store alone.
+
+    Naming a ``delivery`` gives the features as they stood after it.
+    """
+    applicants, store = load_extract(spark, data_dir, [table])[table], RollupStore(spark, store_dir)
+    enriched, _ = store.enrich(applicants, store.deliveries_until(delivery), KeyFilter(applicants, APPLICANT))
     return enriched
 
 
@@ -63,12 +75,23 @@ def feature_store(spark: SparkSession, data_dir: str, store_dir: str | None = No
     Running it again on a store, also after a stop, adds only what is missing. Returns one row per applicant
     and history feature; ``is_new`` marks the shares of levels that only the later history has.
     """
-    store_dir = store_dir or new_folder(spark, "feature_store")
-    _merge(spark, data_dir, {table: table for table in APPLICANT_HISTORY}, _FIRST_LOAD, store_dir)
-    store = _merge(spark, data_dir, LATER_HISTORY, _LATER_LOAD, store_dir)
-
+    store = store_both_histories(store_dir or new_folder(spark, "feature_store"), spark, data_dir)
     applicants = all_applicants(load_extract(spark, data_dir, list(APPLICATION_TABLES.values())))
     enriched, labels = store.enrich(applicants.select(ORIGIN, APPLICANT))
     known = {label for rollup in store.rollups([_FIRST_LOAD]).values() for label, _ in rollup.formulas}
     cells = to_long(enriched, [ORIGIN, APPLICANT], labels)
     return cells.withColumn("is_new", cells["feature"].isin(*sorted(set(labels.values()) - known)))
+
+
+def feature_store_as_of(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Serve every applicant's history features as they stood when that applicant was decided.
+
+    The store holds both histories, but only the later applicants see the later one. So the others get the
+    inputs of their original scores back, and a model that is refitted on them learns nothing from their future.
+    Returns one row per applicant and history feature; ``as_of`` is the last delivery that counts.
+    """
+    store = store_both_histories(store_dir or new_folder(spark, "feature_store"), spark, data_dir)
+    applicants = all_applicants(load_extract(spark, data_dir, list(APPLICATION_TABLES.values())))
+    as_of = f"if({ORIGIN} = 'later', {literal(_LATER_LOAD)}, {literal(_FIRST_LOAD)}) AS as_of"
+    enriched, labels = store.enrich_as_of(applicants.selectExpr(ORIGIN, APPLICANT, as_of), "as_of")
+    return to_long(enriched, [ORIGIN, APPLICANT, "as_of"], labels)

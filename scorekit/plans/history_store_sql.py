@@ -13,3 +13,10 @@ FROM (WITH {_WITH_LATER_ROWS}
       SELECT * REPLACE ('later' AS origin)
       FROM (WITH application_test AS (FROM application_later) FROM ({HISTORY_FEATURES_SQL})) WHERE origin = 'test')
 """
+
+FEATURES_WHEN_DECIDED_SQL = f"""
+SELECT origin, sk_id_curr, if(origin = 'later', 'later', 'earlier') AS as_of, feature,
+       if(origin = 'later', rebuilt.value, coalesce(original.value, 0)) AS value
+FROM ({REBUILT_HISTORY_FEATURES_SQL}) rebuilt
+LEFT JOIN ({HISTORY_FEATURES_SQL}) original USING (origin, sk_id_curr, feature)
+"""

@@ -38,7 +38,8 @@ class Buckets:
     def read(self, spark: SparkSession, root: str, paths: Sequence[str], columns: str) -> DataFrame:
         """The rows of some written folders under ``root``, whose ``columns`` are given as DDL.
 
-        A task reads one bucket of all folders, so the rows of a key meet wherever they were written.
+        A task reads one bucket of all folders, so the rows of a key meet wherever they were written. The further
+        column ``folder_no`` is the place of a row's folder among ``paths``, from 1.
         """
         table = f"scorekit_{_digest(root, columns, self)}"
         spark.sql(
@@ -50,7 +51,10 @@ class Buckets:
             folders = (f"PARTITION (bucket_folder = '{_digest(path)}') {_location(spark, path)}" for path in paths)
             spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(folders)}")
         spark.catalog.refreshTable(table)
-        return spark.table(table).where(F.col("bucket_folder").isin(*map(_digest, paths))).drop("bucket_folder")
+        digests = list(map(_digest, paths))
+        rows = spark.table(table).where(F.col("bucket_folder").isin(digests))
+        folder_no = F.array_position(F.lit(digests).cast("array<string>"), F.col("bucket_folder"))
+        return rows.withColumn("folder_no", folder_no).drop("bucket_folder")
 
 
 def _digest(*values: object) -> str:

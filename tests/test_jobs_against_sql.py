@@ -81,6 +81,7 @@ EXPECTED = {
     evaluation.balanced_weights: evaluation_sql.BALANCED_WEIGHTS_SQL,
     evaluation.roc_auc: evaluation_sql.ROC_AUC_SQL,
     history_store.feature_store: history_store_sql.REBUILT_HISTORY_FEATURES_SQL,
+    history_store.feature_store_as_of: history_store_sql.FEATURES_WHEN_DECIDED_SQL,
     stored_stages.stored_preparation: stored_stages_sql.PREPARED_FEATURES_SQL,
     jobs.stream_csv_ingest: jobs_sql.LINE_ACCOUNTS_SQL,
     jobs.stream_installment_means: jobs_sql.INSTALLMENT_MEANS_SQL,

@@ -69,6 +69,39 @@ def test_only_the_parent_is_shuffled(spark, folder, deliveries, filtered):
     assert_same_rows(served, rebuilt(parent, *deliveries)[0])
 
 
+def test_each_row_sees_the_deliveries_up_to_its_own_moment(spark, folder, deliveries):
+    nothing = {name: rows.limit(0) for name, rows in deliveries[0].items()}
+    seen = {None: [nothing], "2025/04": [nothing], "2025/05": deliveries[:1], "2025/05/31": deliveries[:1]}
+    seen["2026"] = deliveries
+    keys = [1, 2, 2, 3, None]
+    parent = frame_of(spark, id=keys * len(seen), decided=[moment for moment in seen for _ in keys])
+    served, labels = RollupStore(spark, folder).enrich_as_of(parent, "decided")
+    plan = physical_plan(served)
+    assert plan.count("Bucketed: true") == 2 and "Exchange hashpartitioning(id#" not in plan
+
+    def filled_cells(rows: list, names: dict[str, str]) -> list:
+        return sorted((row["id"] or 0, label, row[name]) for row in rows for name, label in names.items() if row[name])
+
+    rows = served.collect()
+    assert len(rows) == parent.count() and served.columns == [*parent.columns, *labels]
+    for moment, delivered in seen.items():
+        expected, expected_labels = rebuilt(frame_of(spark, id=keys), *delivered)
+        own = [row for row in rows if row["decided"] == moment]
+        assert filled_cells(own, labels) == filled_cells(expected.collect(), expected_labels)
+
+
+def test_a_rollup_that_was_fitted_on_other_levels_gets_its_own_features(spark, folder, deliveries):
+    store = RollupStore(spark, folder)
+    fitted = replace(DEFINITION, shares={"kind": ["it's", "gone", "a"]}, sums={"all_x": "x"}, lists_all_levels=False)
+    served = fitted.features(store.totals("loans", fitted, store.deliveries), ["id"])
+    assert_same_rows(served, fitted.apply(deliveries[0]["loans"].union(deliveries[1]["loans"]), "id"))
+    assert "Exchange" not in physical_plan(served)
+    with pytest.raises(ValueError, match=r"columns \['y'\]"):
+        store.totals("loans", replace(fitted, means=["y", "x"]), store.deliveries)
+    with pytest.raises(ValueError, match="no delivery"):
+        store.deliveries_until("2025/07")
+
+
 def test_a_distinct_count_needs_its_levels(spark, deliveries, tmp_path):
     with pytest.raises(ValueError, match="do not add up"):
         RollupStore.create(str(tmp_path), {"loans": (replace(DEFINITION, shares={}), deliveries[0]["loans"])}, "id")
