@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 from scorekit.llm import ragged
 from scorekit.llm.components import connected_components
 from scorekit.llm.id_lists import IdList
+from scorekit.llm.pieces import overlapping_words
 from scorekit.llm.set_trie import SetTrie
 from scorekit.llm.tasks import Columns, Shared, identified, map_texts, per_text, scan_texts
-from scorekit.llm.texts import Texts, scramble, sorted_sets
+from scorekit.llm.texts import HashedWords, Texts, scramble, sorted_sets
 from scorekit.runtime.workspace import ScratchTable, broadcast_if_small, checkpoint
 
 _WORD_SLOTS = 1 << 20
@@ -58,7 +59,8 @@ class ShingleOrder:
     @classmethod
     def fit(cls, docs: DataFrame, width: int) -> "ShingleOrder":
         def count_repeats(batches: Iterator[tuple[np.ndarray, Texts]]) -> Iterator[Columns]:
-            for group in batched((texts.words().hashed() for _, texts in batches), _BATCHES_PER_COUNT):
+            parts = (words for _, texts in batches for words in overlapping_words(texts, width))
+            for group in batched(parts, _BATCHES_PER_COUNT):
                 yield _repeats([words.hashes for words in group], 0, _WORD_SLOTS)
                 yield _repeats([words.shingles(width).hashes for words in group], _WORD_SLOTS, _SHINGLE_SLOTS)
 
@@ -76,13 +78,16 @@ class ShingleOrder:
 
         A token has 5 bits for the shingle's level, 7 for the mean level of its words, and 52 of hash.
         """
-        words = texts.words().hashed()
+        tokens, offsets = zip(*map(self._tokens, overlapping_words(texts, self.width)))
+        tokens = np.concatenate(tokens)
+        return sorted_sets(tokens, sum(offsets))
+
+    def _tokens(self, words: HashedWords) -> tuple[np.ndarray, np.ndarray]:
         shingles = words.shingles(self.width)
         totals = ragged.offsets_of(self.word_levels[_slots(words.hashes, _WORD_SLOTS)])
         commonness = (totals[shingles.stops] - totals[shingles.firsts]) // self.width
         repeated = self.shingle_levels[_slots(shingles.hashes, _SHINGLE_SLOTS)].astype(np.uint64)
-        tokens = repeated << 59 | commonness.view(np.uint64) << 52 | shingles.hashes >> 12
-        return sorted_sets(tokens, shingles.offsets)
+        return repeated << 59 | commonness.view(np.uint64) << 52 | shingles.hashes >> 12, shingles.offsets
 
 
 def _slots(hashes: np.ndarray, n_slots: int) -> np.ndarray:

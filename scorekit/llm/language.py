@@ -5,6 +5,7 @@ that into a language. Both are trained by stochastic gradient descent. Texts tha
 see then calibrate the probabilities, and set the confidence below which a prediction is rejected.
 """
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from itertools import product
@@ -14,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from scorekit.llm import ragged
+from scorekit.llm.pieces import pieces
 from scorekit.llm.samples import LabelledSample
 from scorekit.llm.tasks import Columns, Shared, per_text
 from scorekit.llm.texts import AT_NON_LETTERS, SPACE, Texts, eight_bytes_from
@@ -28,6 +30,9 @@ _HASHED_AT_ONCE = 1 << 16
 _LONGEST_PASSAGE = 64
 _CALIBRATION_PASSAGES = 4096
 
+# ASCII white space, punctuation and digits.
+_WORD_END = re.compile(rb"[\s!-@\[-`{-~]")
+
 
 @dataclass(frozen=True)
 class LanguageSettings:
@@ -91,12 +96,11 @@ class _Subwords:
         step = len(_SUBWORD_BYTES)
         return replace(self, buckets=self.buckets[::step], bucket_offsets=self.bucket_offsets // step)
 
-    def mean_embeddings(self, embeddings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's mean embedding and number of subwords. A distinct word is summed only once."""
+    def summed_embeddings(self, embeddings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's sum of embeddings and number of subwords. A distinct word is summed only once."""
         sizes = ragged.sums(np.diff(self.bucket_offsets)[self.words], self.text_offsets)
         by_word = ragged.sums(embeddings.take(self.buckets, axis=0), self.bucket_offsets)
-        totals = ragged.sums(by_word.astype(float).take(self.words, axis=0), self.text_offsets)
-        return totals / np.maximum(sizes, 1)[:, None], sizes
+        return ragged.sums(by_word.astype(float).take(self.words, axis=0), self.text_offsets), sizes
 
     def passages(self, texts: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
         """The buckets and offsets of a random passage from each of ``texts``, often a short one."""
@@ -179,13 +183,19 @@ class LanguageIdentifier:
         trust = self.sharpness * sizes / np.maximum(sizes + self.half_evidence, 1)
         return _softmax(np.einsum("td,dl->tl", means, self.weights) * trust[:, None])
 
-    def predict(self, texts: Texts) -> Columns:
+    def _evidence(self, texts: Texts) -> tuple[np.ndarray, ...]:
+        """All that a prediction needs to know of each text, as sums that add up over its pieces."""
         subwords = _Subwords.of(texts, len(self.embeddings).bit_length() - 1)
-        probabilities = self._probabilities(*subwords.mean_embeddings(self.embeddings))
         has_letter = pc.match_substring_regex(texts.to_arrow(), r"\pL").to_numpy(zero_copy_only=False)
-        decided = has_letter & bool(self.languages)
-        familiar, _ = subwords.byte_pairs().mean_embeddings(self.known_pairs)
-        score = decided * probabilities.max(axis=1) * np.minimum(2 * familiar[:, 0], 1)
+        n_known, n_pairs = subwords.byte_pairs().summed_embeddings(self.known_pairs)
+        return *subwords.summed_embeddings(self.embeddings), n_known[:, 0], n_pairs, has_letter
+
+    def predict(self, texts: Texts) -> Columns:
+        totals, sizes, n_known, n_pairs, lettered = map(sum, zip(*map(self._evidence, pieces(texts, _WORD_END))))
+        probabilities = self._probabilities(totals / np.maximum(sizes, 1)[:, None], sizes)
+        decided = (lettered > 0) & bool(self.languages)
+        familiar = n_known / np.maximum(n_pairs, 1)
+        score = decided * probabilities.max(axis=1) * np.minimum(2 * familiar, 1)
         names = np.array([*self.languages, UNDETERMINED], object)
         return {
             "lang_pred": names[np.where(decided, probabilities.argmax(axis=1), -1)],
@@ -205,7 +215,8 @@ class LanguageIdentifier:
         The columns are ``lang_pred``, its probability ``score``, and whether that is high enough to
         be ``accepted``. A tie goes to the first language by name. A text that is null or has no
         letter is ``und`` with score 0 and rejected, as is every text if no language is known. A row is
-        judged by its text alone, so repeated rows fare alike.
+        judged by its text alone, so repeated rows fare alike. A very long text is summed in pieces that
+        end between words.
         """
         prediction = self.prediction(docs.sparkSession)
         return docs.withColumns({name: prediction[name] for name in ("lang_pred", "score", "accepted")})

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 import numpy as np
 
 from scorekit.llm import tasks
-from scorekit.llm.texts import Texts
+from scorekit.llm.texts import HashedWords, Texts
 
 WHITESPACE = re.compile(rb"\s")
 
@@ -17,7 +17,7 @@ def pieces(texts: Texts, boundary: re.Pattern, preferred: re.Pattern | None = No
     A piece ends after the first match of ``boundary`` beyond the size of a batch, or after one of
     ``preferred`` if that comes within as much again. No byte is left out.
     """
-    if len(texts) != 1 or len(texts.data) <= tasks.BATCH_BYTES:
+    if not _is_overlong(texts):
         yield texts
         return
     data, start = memoryview(texts.data), 0
@@ -27,3 +27,22 @@ def pieces(texts: Texts, boundary: re.Pattern, preferred: re.Pattern | None = No
         stop = match.end() if match else len(data)
         yield Texts(texts.data[start:stop], np.array([0, stop - start]))
         start = stop
+
+
+def overlapping_words(texts: Texts, width: int) -> Iterator[HashedWords]:
+    """The words of :func:`pieces`, overlapping so that their shingles of ``width`` are those of the whole text."""
+    if not _is_overlong(texts):
+        yield texts.words().hashed()
+        return
+    held, fills_a_shingle = np.zeros(0, np.uint64), False
+    for piece in pieces(texts, WHITESPACE):
+        held = np.concatenate([held, piece.words().hashed().hashes])
+        if len(held) >= width:
+            yield HashedWords(held, np.array([0, len(held)]))
+            held, fills_a_shingle = held[len(held) - width + 1 :], True
+    if not fills_a_shingle:
+        yield HashedWords(held, np.array([0, len(held)]))
+
+
+def _is_overlong(texts: Texts) -> bool:
+    return len(texts) == 1 and len(texts.data) > tasks.BATCH_BYTES

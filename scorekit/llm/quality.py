@@ -22,6 +22,9 @@ _PADDING = 256
 # So many chunks are convolved at once, which keeps their activations in the processor's cache.
 _CHUNKS_AT_ONCE = 48
 
+# So many chunks are cut out and described at once, however long their text is.
+_CHUNKS_IN_MEMORY = 64 * _CHUNKS_AT_ONCE
+
 Parameters = dict[str, np.ndarray]
 
 
@@ -88,7 +91,8 @@ class QualityClassifier:
     def transform(self, docs: DataFrame) -> DataFrame:
         """Add to every row the ``score`` of its whole text: the probability of label 1.
 
-        A null or empty text is scored as one chunk of padding, and repeated rows alike. Nothing is shuffled.
+        A null or empty text is scored as one chunk of padding, and repeated rows alike. A very long text is
+        read a few thousand chunks at a time. Nothing is shuffled.
         """
         model = Shared(docs.sparkSession, self)
         scored = per_text(lambda texts: {"score": model.value.predict(texts)}, "score double")
@@ -97,9 +101,17 @@ class QualityClassifier:
     def predict(self, texts: Texts) -> np.ndarray:
         counts = self._chunk_counts(texts)
         offsets = ragged.offsets_of(counts)
-        chunks = self._chunks(texts, ragged.owners(offsets), ragged.ranges(np.zeros_like(counts), counts))
-        pooled = [self._convolve(group).max(axis=0) for group in _groups(chunks)]
-        return self._head(np.concatenate(pooled), offsets)[-1]
+        totals = np.zeros((len(texts), self.settings.hidden))
+        maxima = np.full_like(totals, -np.inf)
+        for first in range(0, offsets[-1], _CHUNKS_IN_MEMORY):
+            places = np.arange(first, min(first + _CHUNKS_IN_MEMORY, offsets[-1]))
+            rows = np.searchsorted(offsets, places, "right") - 1
+            chunks = self._chunks(texts, rows, places - offsets[rows])
+            pooled = [self._convolve(group).max(axis=0) for group in _groups(chunks)]
+            described, starts = self._describe(np.concatenate(pooled)), np.flatnonzero(ragged.run_starts(rows))
+            totals[rows[starts]] += np.add.reduceat(described, starts)
+            maxima[rows[starts]] = np.maximum(maxima[rows[starts]], np.maximum.reduceat(described, starts))
+        return self._probability(np.hstack([totals / counts[:, None], maxima]))
 
     @property
     def _stride(self) -> int:
@@ -133,12 +145,17 @@ class QualityClassifier:
 
     def _head(self, pooled: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The description of each chunk, their summary for each text, and its probability."""
-        weights = self.parameters
-        described = np.tanh(pooled.astype(float) @ weights["hidden"] + weights["hidden_bias"])
+        described = self._describe(pooled)
         means = np.add.reduceat(described, offsets[:-1]) / np.diff(offsets)[:, None]
         summary = np.hstack([means, np.maximum.reduceat(described, offsets[:-1])])
-        logits = summary @ weights["output"] + weights["output_bias"]
-        return described, summary, 0.5 + 0.5 * np.tanh(logits / 2)
+        return described, summary, self._probability(summary)
+
+    def _describe(self, pooled: np.ndarray) -> np.ndarray:
+        return np.tanh(pooled.astype(float) @ self.parameters["hidden"] + self.parameters["hidden_bias"])
+
+    def _probability(self, summary: np.ndarray) -> np.ndarray:
+        logits = summary @ self.parameters["output"] + self.parameters["output_bias"]
+        return 0.5 + 0.5 * np.tanh(logits / 2)
 
     def loss_and_gradient(
         self, chunks: np.ndarray, offsets: np.ndarray, good: np.ndarray

@@ -178,4 +178,5 @@ def sorted_sets(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
         values[start:stop].sort()
     fresh = ragged.run_starts(values)
     fresh[offsets[offsets < len(values)]] = True
-    return values[fresh], ragged.offsets_of(fresh)[offsets]
+    fresh_offsets = offsets - np.searchsorted(np.flatnonzero(~fresh), offsets)
+    return values[fresh], fresh_offsets

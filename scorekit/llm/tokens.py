@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
 from scorekit.llm import ragged
+from scorekit.llm.pieces import pieces
 from scorekit.llm.tasks import Shared, per_text
 from scorekit.llm.texts import NEWLINE, SPACE, Texts
 from scorekit.runtime.files import SharedPath
@@ -23,6 +24,9 @@ from scorekit.runtime.files import SharedPath
 _NO_RANK = np.iinfo(np.uint32).max
 _SYMBOLS_AT_ONCE = 1 << 16
 
+# A visible character before white space, after which no pre-token goes on.
+_SEGMENT_END = re.compile(rb"(?:[!-~]|[\xc3-\xdf].)(?=[ \n])")
+
 
 def read_tokenizer(spark: SparkSession, path: str) -> str:
     """The JSON of a tokenizer, from a URI or from a path on the machine that starts the job."""
@@ -134,6 +138,9 @@ class TokenCounter:
         self._memo = WordMemo()
 
     def count(self, texts: Texts) -> np.ndarray:
+        return sum(map(self._count_piece, pieces(texts, _SEGMENT_END)))
+
+    def _count_piece(self, texts: Texts) -> np.ndarray:
         segments, offsets = _segments(texts)
         distinct, places = segments.distinct()
         counts = self._memo.look_up(distinct.to_numpy(zero_copy_only=False).tolist(), self._count_segments)
@@ -173,7 +180,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add ``n_bytes`` and ``n_tokens`` of the whole ``text`` to every row.
 
     A null text has 0 of both. A special token's string inside a text is one token, and no tokens
-    are added at either end. A repeated row is counted each time. Nothing is shuffled.
+    are added at either end. A repeated row is counted each time, and a very long text in pieces that
+    end between words. Nothing is shuffled.
     """
     counter = Shared(docs.sparkSession, TokenCounter(read_tokenizer(docs.sparkSession, tokenizer_path)))
     counted = per_text(lambda texts: {"n_tokens": counter.value.count(texts)}, "n_tokens long")
