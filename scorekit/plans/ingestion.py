@@ -1,6 +1,6 @@
 """Jobs that take in delivered files and check what arrived."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +31,8 @@ from scorekit.plans.lending import (
 )
 from scorekit.runtime.workspace import Checkpoint
 from scorekit.sources.csv_lines import RecordLayout, infer_columns
-from scorekit.sources.csv_tables import read_traced_csv
+from scorekit.sources.csv_sifting import MAX_RECORD_LINES, sifted_records
+from scorekit.sources.csv_tables import TRACE, read_traced_csv
 from scorekit.sources.outputs import Outputs
 from scorekit.sources.tables import escape_glob, load_table, load_tables
 from scorekit.sources.text_files import numbered_lines, read_lines
@@ -106,6 +107,27 @@ def csv_records_ingest(
     return outputs.table("records", read_traced_csv(spark, escape_glob(str(data_dir)), fields))
 
 
+def csv_records_sift(
+    spark: SparkSession,
+    data_dir: str,
+    schema: StructType | str,
+    out_dir: str | None = None,
+    required: Sequence[str] = (),
+    max_lines: int = MAX_RECORD_LINES,
+) -> DataFrame:
+    """Load CSV files whose quoted fields may hold line breaks, and set bad records and bad files aside.
+
+    Writes the typed table ``records`` and the ``quarantine``, which has the raw text and the first fault of what
+    was rejected. Returns the lines of every row of both, with its ``status`` and any ``reason``.
+    """
+    outputs = Outputs(spark, out_dir, "csv_records_sift")
+    layout = RecordLayout(StructType.fromDDL(schema) if isinstance(schema, str) else schema, required)
+    with sifted_records(spark, escape_glob(str(data_dir)), layout, max_lines) as (accepted, rejected):
+        records, quarantine = outputs.tables({"records": accepted, "quarantine": rejected})
+    faults = quarantine.selectExpr(*TRACE, "fault AS status", "reason")
+    return union_all([faults, records.selectExpr(*TRACE, "'accepted' AS status")])
+
+
 def _ingest(lines: DataFrame, layout: RecordLayout, outputs: Outputs) -> list[DataFrame]:
     parsed = Checkpoint(layout.parse(lines))
     views = {"applications": layout.accepted(parsed.rows), "quarantine": layout.rejected(parsed.rows)}

@@ -48,16 +48,12 @@ class RecordLayout:
         Headers and empty lines are 'skipped'. Every other line is 'rejected' or 'accepted'. An
         accepted line sheds its raw text. ``fault`` is the kind of fault, and ``reason`` spells it out.
         """
-        values = (
-            f"{parse_field(f'get(fields, {i})', field.dataType)} AS {quote(field.name)}"
-            for i, field in enumerate(self.schema)
-        )
         outcome = """CASE WHEN line_no = 1 OR coalesce(line_text, '') = '' THEN 'skipped'
                           WHEN reason IS NOT NULL THEN 'rejected' ELSE 'accepted' END"""
         return (
             lines.selectExpr("*", f"{split_fields('line_text')} AS fields")
-            .selectExpr("*", *values)
-            .selectExpr("*", f"{self._first_fault()} AS first_fault")
+            .selectExpr("*", *self.typed_fields("fields"))
+            .selectExpr("*", f"{self.first_fault('fields')} AS first_fault")
             .selectExpr("*", "first_fault[0] AS fault", "first_fault[1] AS reason")
             .selectExpr(
                 "* EXCEPT (fields, first_fault, line_text)",
@@ -66,12 +62,20 @@ class RecordLayout:
             )
         )
 
-    def _first_fault(self) -> str:
-        is_gap = {name: is_missing(f"get(fields, {i})") for i, name in enumerate(self.schema.names)}
+    def typed_fields(self, fields: str) -> list[str]:
+        """Each element of the text array ``fields`` in its type and under its name; null where it does not fit."""
+        return [
+            f"{parse_field(f'get({fields}, {i})', field.dataType)} AS {quote(field.name)}"
+            for i, field in enumerate(self.schema)
+        ]
+
+    def first_fault(self, fields: str) -> str:
+        """The kind of fault and its reason as an array, or null, for rows that have their :meth:`typed_fields`."""
+        is_gap = {name: is_missing(f"get({fields}, {i})") for i, name in enumerate(self.schema.names)}
         typed = [field.name for field in self.schema if not isinstance(field.dataType, StringType)]
         faults = [
-            ("bad_quote", "stray or unclosed quote", "fields IS NULL"),
-            ("field_count", "wrong number of fields", f"size(fields) != {len(self.schema)}"),
+            ("bad_quote", "stray or unclosed quote", f"{fields} IS NULL"),
+            ("field_count", "wrong number of fields", f"size({fields}) != {len(self.schema)}"),
             *(("missing_key", f"missing {name}", is_gap[name]) for name in self.required),
             *(("bad_number", f"invalid {c}", f"{quote(c)} IS NULL AND NOT {is_gap[c]}") for c in typed),
         ]

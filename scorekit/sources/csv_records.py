@@ -38,17 +38,20 @@ _SUMMARY = pa.schema(
     | {"file_name": pa.string(), "cases": pa.list_(_CASE)}
 )
 _BOUNDS = """file long, split_start long, line_shift long, first_own_line long, first_tail_line long,
-             first_record long, last_record long"""
+             first_record long, last_record long, head_opened_on long"""
 _RECORDS = "file_name string, record_no long, first_line long, n_lines long, record string"
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
+def read_records(spark: SparkSession, path: str, max_lines: int | None = None) -> DataFrame:
     """``file_name``, ``record_no``, ``first_line``, ``n_lines`` and the text of every ``record`` under ``path``.
 
     Records end with LF or CRLF, and count from 0 in each file; lines count from 1. An empty line between
     records is none. The result is the same however the files are split. A file that ends inside quotes is
-    an error.
+    an error, unless ``max_lines`` is given: then its rest is one more record, and the text of any record stops
+    after so many lines. ``n_lines`` still counts them all.
     """
+    if max_lines is not None and max_lines < 1:
+        raise ValueError("max_lines must be 1 or more")
     lines = _with_fixed_splits(
         spark.read.text(path, lineSep="\n").selectExpr(
             "xxhash64(_metadata.file_path) AS file",
@@ -60,29 +63,30 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     )
     summaries = lines.selectExpr("* EXCEPT (value)", _LINE_KIND).mapInArrow(_summarise, from_arrow_schema(_SUMMARY))
     # There is a row for each split, so no more than Spark itself has listed in order to plan the scan.
-    bounds = spark.createDataFrame(list(_prefix_scan(summaries.toArrow())), _BOUNDS)
+    bounds = spark.createDataFrame(list(_prefix_scan(summaries.toArrow(), must_close=not max_lines)), _BOUNDS)
     placed = lines.join(F.broadcast(bounds), ["file", "split_start"]).selectExpr("*", "place + line_shift AS line_no")
 
     is_own = "line_no >= first_own_line AND line_no < first_tail_line"
     restart = "if(line_no = first_own_line, first_record, -1) AS restart"
     own = placed.where(is_own).selectExpr("file_name", "line_no", restart, _LINE_KIND, "value")
+    opened_on = "if(line_no < first_own_line, head_opened_on, first_tail_line)"
+    is_gathered = F.expr(f"line_no - {opened_on} < {max_lines}" if max_lines else "true")
     crossing = (
         placed.where(f"NOT ({is_own})")
         .groupBy("file", "file_name", F.expr("if(line_no < first_own_line, first_record - 1, last_record)"))
         .agg(
             F.min("line_no"),
             F.count("*"),
-            F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "value")))["value"], "\n"),
+            F.array_join(F.sort_array(F.collect_list(F.when(is_gathered, F.struct("line_no", "value"))))["value"], "\n"),
         )
     )
-    return (
-        own.mapInArrow(_join_lines, _RECORDS)
-        .union(crossing.drop("file"))
-        .selectExpr(
-            "url_decode(replace(file_name, '+', '%2B')) AS file_name",
-            "* EXCEPT (file_name, record)",
-            r"if(endswith(record, '\r'), left(record, length(record) - 1), record) AS record",
-        )
+    records = own.mapInArrow(_join_lines, _RECORDS)
+    if max_lines:
+        records = records.withColumn("record", F.substring_index("record", "\n", max_lines))
+    return records.union(crossing.drop("file")).selectExpr(
+        "url_decode(replace(file_name, '+', '%2B')) AS file_name",
+        "* EXCEPT (file_name, record)",
+        r"if(endswith(record, '\r'), left(record, length(record) - 1), record) AS record",
     )
 
 
@@ -131,7 +135,7 @@ def _case(kinds: np.ndarray, starts_open: bool) -> dict[str, int | bool]:
     return {"head": head, "tail": tail, "n_records": n_records, "ends_open": bool(is_open[-1])}
 
 
-def _prefix_scan(summaries: pa.Table) -> Iterator[tuple]:
+def _prefix_scan(summaries: pa.Table, must_close: bool) -> Iterator[tuple]:
     """The bounds of each split, from the lines, the records and the quote that those before it leave."""
     in_order = summaries.sort_by([("file", "ascending"), ("split_start", "ascending")])
     rows = (split for batch in in_order.to_batches(1024) for split in batch.to_pylist())
@@ -140,10 +144,10 @@ def _prefix_scan(summaries: pa.Table) -> Iterator[tuple]:
         for split in splits:
             head, tail, n_records, is_open = split["cases"][is_open].values()
             line_shift, last_record = line - split["first_place"], record + n_records - 1
-            yield file, split["split_start"], line_shift, line + head, line + tail, record, last_record
+            yield file, split["split_start"], line_shift, line + head, line + tail, record, last_record, opened_on
             opened_on = line + tail if n_records else opened_on
             line, record = line + split["n_lines"], record + n_records
-        if is_open:
+        if is_open and must_close:
             raise ValueError(f"{split['file_name']} ends inside a quoted field of the record on line {opened_on}")
 
 

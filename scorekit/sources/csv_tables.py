@@ -51,12 +51,16 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
 
 def read_traced_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """:func:`read_csv`, with the columns ``TRACE`` in front. A file's first record after the header is number 1."""
-    if taken := [name for name in schema.names if name.lower() in TRACE]:
-        raise ValueError(f"the columns {taken} are named like those that trace a record")
+    require_traceable(schema)
     text = _parse_records(spark, path, schema.names).select(*TRACE, "fields.*")
     return text.selectExpr(*TRACE, *_casts(_types_of(schema)))
 
 
+def require_traceable(schema: StructType) -> None:
+    if taken := [name for name in schema.names if name.lower() in TRACE]:
+        raise ValueError(f"the columns {taken} are named like those that trace a record")
+
+
 def read_fields(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """The records of a CSV file or folder, with every field as text."""
     reader = spark.read.options(**_DIALECT, mode="FAILFAST", enforceSchema=False)

@@ -6,9 +6,10 @@ from random import Random
 import pytest
 from pyspark.sql.types import StructType
 
-from scorekit.plans.ingestion import csv_records_ingest
+from scorekit.plans.ingestion import csv_records_ingest, csv_records_sift
 from scorekit.sources.csv_records import read_records
 from scorekit.sources.csv_tables import read_csv, read_traced_csv
+from scorekit.sources.tables import load_table
 from tests.support import assert_same_rows, read_pandas, session_settings
 
 SCHEMA = StructType().add("id", "long").add("note", "string").add("tag", "string")
@@ -101,3 +102,45 @@ def test_the_job_writes_a_typed_table_with_missing_tokens_as_null(spark, tmp_pat
     records = csv_records_ingest(spark, tmp_path / "in[1].csv", "id int, note string, tag string", tmp_path / "out")
     assert sorted(records.drop("file_name").collect()) == [(1, 2, 2, 1, " NA\n", None), (2, 4, 1, None, None, "Null")]
     assert list(read_pandas(tmp_path / "out", "records")) == records.columns
+
+
+def stored_rows(spark, folder, name: str) -> list[tuple]:
+    return sorted(map(tuple, load_table(spark, str(folder), name).collect()))
+
+
+@pytest.mark.parametrize("split_bytes", [9, 1 << 20])
+def test_sifting_keeps_good_records_whole_and_accounts_for_all_other_lines(spark, tmp_path, split_bytes):
+    rows, runaway = notes(40), '5,"runs' + "\naway" * 200 + '",b'
+    bad = ['1,"a\nb"', 'x,"a\nb",c', ',"a\r\n",c', '2,"a\nb"c,d', runaway, "6,good,again", '7,"never\nclosed']
+    files = {
+        "bad.csv": "\n".join(["ID,note,tag", *bad, ""]).encode(),
+        "empty.csv": b"",
+        "good.csv": "\ufeff".encode() + csv_text(rows, "\r\n"),
+        "swapped.csv": b'\nid,tag,note\n1,"a\nb",c\nx,y\n',
+    }
+    (tmp_path / "in").mkdir()
+    for name, content in files.items():
+        (tmp_path / "in" / name).write_bytes(content)
+    with splits_of(spark, split_bytes):
+        ledger = csv_records_sift(spark, tmp_path / "in", SCHEMA, tmp_path / "out", required=["id"], max_lines=150)
+
+    records, quarantine = (stored_rows(spark, tmp_path / "out", name) for name in ("records", "quarantine"))
+    assert records == [("bad.csv", 6, 211, 1, 6, "good", "again"), *traced("good.csv", rows)]
+    assert quarantine == [
+        ("bad.csv", 1, 2, 2, "field_count", "wrong number of fields", bad[0]),
+        ("bad.csv", 2, 4, 2, "bad_number", "invalid id", bad[1]),
+        ("bad.csv", 3, 6, 2, "missing_key", "missing id", bad[2]),
+        ("bad.csv", 4, 8, 2, "bad_quote", "stray or unclosed quote", bad[3]),
+        ("bad.csv", 5, 10, 201, "too_long", "over 150 lines", '5,"runs' + "\naway" * 149),
+        ("bad.csv", 7, 212, 2, "bad_quote", "stray or unclosed quote", bad[6]),
+        ("swapped.csv", 0, 2, 4, "bad_header", "unexpected header", "id,tag,note"),
+    ]
+    expected = [*((*row[:4], "accepted", None) for row in records), *(row[:6] for row in quarantine)]
+    assert sorted(map(tuple, ledger.collect())) == sorted(expected)
+
+
+def test_sifting_takes_fields_that_are_named_like_its_own_columns(spark, tmp_path):
+    names = ["source", "texts", "reason", "fault", "fields", "record", "name", "a.b"]
+    (tmp_path / "in.csv").write_text(f"{','.join(names)}\n{','.join(map(str, range(8)))}\n")
+    csv_records_sift(spark, tmp_path / "in.csv", ", ".join(f"`{name}` int" for name in names), tmp_path / "out")
+    assert stored_rows(spark, tmp_path / "out", "records") == [("in.csv", 1, 2, 1, *range(8))]
