@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scorekit.functions.schema import columns_at, other_columns
 from scorekit.functions.sql import as_double, lookup, quoted, vector
 from scorekit.models.imputation import IterativeImputer, MeanImputer, impute_blocks
+from scorekit.models.imputation_errors import hidden_cell_errors
 from scorekit.models.outliers import IsolationForest, flag_lowest, mark_outliers
 from scorekit.operators.cleaning import Sentinel, exclude_keys
 from scorekit.operators.integrity import duplicate_groups
@@ -20,6 +21,7 @@ from scorekit.plans.lending import (
     ORIGIN,
     TRAIN,
     Applications,
+    load_extract,
     numeric_features,
 )
 from scorekit.runtime.workspace import checkpoint
@@ -165,6 +167,17 @@ def iterative_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     return name_slots(cells, IMPUTED_COLUMNS, "column_name")
 
 
+def imputation_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hide a tenth of the labelled applicants' numbers, and measure how well each imputer recovers them.
+
+    Returns a row per imputer and numeric column. Where 'chained' is no better than 'mean', the other columns
+    say nothing about that one, and its fills should not be trusted more than a constant.
+    """
+    train = load_extract(spark, data_dir, [TRAIN])[TRAIN]
+    imputers = {"mean": MeanImputer.fit, "chained": IterativeImputer.fit}
+    return hidden_cell_errors(train, APPLICANT, numeric_features(train), imputers)
+
+
 def block_impute(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fill the amounts from each other, and apart from them the outside scores from each other.
 
