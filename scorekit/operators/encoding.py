@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType
 
@@ -26,6 +26,10 @@ def level_text(level: Level) -> str:
     return np.format_float_positional(level, trim="0") if isinstance(level, float) else str(level)
 
 
+def max_levels(spark: SparkSession) -> int:
+    return int(spark.conf.get(MAX_LEVELS_SETTING, "10000"))
+
+
 def observed_levels(frame: DataFrame, columns: Sequence[str]) -> dict[str, list[Level]]:
     """The non-null values of each column, ascending (text by code point), from a single scan.
 
@@ -33,7 +37,7 @@ def observed_levels(frame: DataFrame, columns: Sequence[str]) -> dict[str, list[
     """
     if not columns:
         return {}
-    limit = int(frame.sparkSession.conf.get(MAX_LEVELS_SETTING, "10000"))
+    limit = max_levels(frame.sparkSession)
     found = value_counts(frame, columns).select("column_name", "level").take(limit + 1)
     if len(found) > limit:
         raise ValueError(f"{list(columns)} have too many levels; raise {MAX_LEVELS_SETTING} from {limit}")

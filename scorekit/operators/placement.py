@@ -1,14 +1,16 @@
 """Placing new rows in the bins of a fitted bin table, to recode them or to see how they drifted."""
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from scorekit.functions.schema import numeric_columns
-from scorekit.functions.sql import as_double, as_text, literal, quote, quoted
-from scorekit.operators.reshape import melt, name_slots
+from scorekit.functions.sql import array, as_double, as_text, literal, lookup, quote, quoted
+from scorekit.operators.encoding import MAX_LEVELS_SETTING, max_levels
+from scorekit.operators.reshape import melt, name_slots, with_expressions
 from scorekit.runtime.workspace import broadcast_if_small, checkpoint
 
 NO_BIN = -1
@@ -16,6 +18,44 @@ NO_BIN = -1
 _SIDES = ("train", "later")
 
 
+class Bin(NamedTuple):
+    """A row of a bin table. It has a ``level``, or the bounds of its numbers, or else it is the null bin."""
+
+    bin: int
+    level: str | None
+    min_value: float | None
+    max_value: float | None
+    woe: float
+
+
+def collect_bins(bins: DataFrame) -> dict[str, list[Bin]]:
+    """The bins of each column in order. It fails rather than drop any beyond ``MAX_LEVELS_SETTING``."""
+    limit, by_column = max_levels(bins.sparkSession), defaultdict(list)
+    found = bins.select("var_name", *Bin._fields).fillna({"woe": 0.0}).take(limit + 1)
+    if len(found) > limit:
+        raise ValueError(f"there are too many bins; leave out id columns, or raise {MAX_LEVELS_SETTING} from {limit}")
+    for name, *fields in sorted(found):
+        by_column[name].append(Bin(*fields))
+    return dict(by_column)
+
+
+def by_bin(frame: DataFrame, name: str, bins: Sequence[Bin], values: Sequence[float], sql_type: str) -> str:
+    """SQL for that of ``values`` which belongs to a column's bin, as :func:`place_cells` finds it, or 0 for none."""
+    if any(own.max_value is not None for own in bins):
+        number = _bin_number(as_double(frame, name), bins)
+    else:
+        text, levels = as_text(frame, name), [own.level for own in bins if own.level is not None]
+        position = f"array_position(CAST({array(map(literal, levels))} AS ARRAY<STRING>), {text})"
+        number = f"coalesce(int({position}) - 1, {bins[-1].bin if len(levels) < len(bins) else NO_BIN})"
+    return lookup([0, *values], sql_type, f"{number} + 1")
+
+
+def with_weights_of_evidence(frame: DataFrame, bins: Mapping[str, Sequence[Bin]]) -> DataFrame:
+    """:func:`recode_as_woe` for collected bins. It keeps all other columns, and needs no key and no shuffle."""
+    weights = {name: by_bin(frame, name, own, [b.woe for b in own], "double") for name, own in bins.items()}
+    return with_expressions(frame, weights)
+
+
 def place_cells(frame: DataFrame, bins: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """A row per cell of ``columns``: ``keep``, ``var_name``, and its ``bin`` and ``woe`` in stored ``bins``.
 
@@ -45,7 +85,7 @@ def place_cells(frame: DataFrame, bins: DataFrame, columns: Sequence[str], keep:
     )
 
 
-def _bin_number(value: str, bins: Sequence[Row]) -> str:
+def _bin_number(value: str, bins: Sequence[Row | Bin]) -> str:
     """A column was left uncut if it had two values at most, counting null."""
     filled = [row for row in bins if row.max_value is not None]
     is_cut = len(bins) > 2 or any(row.min_value < row.max_value for row in filled)

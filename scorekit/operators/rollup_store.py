@@ -59,6 +59,10 @@ class RollupStore:
             layout_file.write_text(json.dumps(layout))
         return cls(spark, folder)
 
+    @property
+    def key(self) -> str:
+        return self._buckets.key
+
     @property
     def deliveries(self) -> list[str]:
         return self._deliveries.names()

@@ -42,9 +42,14 @@ def _merge(spark: SparkSession, data_dir: str, names: Mapping[str, str], deliver
     return store
 
 
+def store_earlier_history(store_dir: str, spark: SparkSession, data_dir: str) -> RollupStore:
+    """The store with an extract's history as its first delivery."""
+    return _merge(spark, data_dir, {name: name for name in APPLICANT_HISTORY}, _FIRST_LOAD, store_dir)
+
+
 def store_both_histories(store_dir: str, spark: SparkSession, data_dir: str) -> RollupStore:
     """The store with an extract's history as one delivery and its later history as the next."""
-    _merge(spark, data_dir, {table: table for table in APPLICANT_HISTORY}, _FIRST_LOAD, store_dir)
+    store_earlier_history(store_dir, spark, data_dir)
     return _merge(spark, data_dir, LATER_HISTORY, _LATER_LOAD, store_dir)
 
 

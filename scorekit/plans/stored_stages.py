@@ -1,6 +1,7 @@
 """Jobs that fit stages on the labelled applicants, store them as one unit, and use the stored copy."""
 
 from collections.abc import Mapping
+from dataclasses import asdict
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from scorekit.functions.sql import lookup
 from scorekit.ml.classifiers import BalancedBoosting, BalancedForest, BalancedLogistic
+from scorekit.ml.history import HistoryEnricher
 from scorekit.ml.preparation import (
     ChainedImputer,
     FlagMapper,
@@ -17,16 +19,21 @@ from scorekit.ml.preparation import (
     OutlierDetector,
     SentinelRemover,
 )
+from scorekit.ml.scorecards import Scorecard
 from scorekit.ml.selection import cross_validate
+from scorekit.models.points import PointScale
 from scorekit.operators.evidence import IV_THRESHOLD
 from scorekit.operators.reshape import melt_numbers, name_slots, stack_tables
 from scorekit.plans.cleaning import EMPLOYMENT
 from scorekit.plans.encoding import FLAG_CODES
+from scorekit.plans.history_store import store_both_histories, store_earlier_history
 from scorekit.plans.lending import (
     APPLICANT,
+    APPLICANT_HISTORY,
     APPLICATION_TABLES,
     LABEL,
     LATER,
+    LATER_HISTORY,
     MEASUREMENT_LIMIT,
     N_FOLDS,
     ORIGIN,
@@ -34,7 +41,7 @@ from scorekit.plans.lending import (
     all_applicants,
     load_extract,
 )
-from scorekit.plans.scoring import load_as_fitted, store_input_types
+from scorekit.plans.scoring import load_as_fitted, prediction_table, store_input_types, write_predictions
 from scorekit.sources.outputs import Outputs, ResumableOutputs
 
 STAGES = "stages"
@@ -130,6 +137,36 @@ def model_selection(
     )
 
 
+def points_scorecard(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, scale: PointScale = PointScale()
+) -> DataFrame:
+    """Build a scorecard in points from the form and the history, and give a later delivery its scores and reasons.
+
+    The card is fitted before the later history joins the ``feature_store``, so it learns nothing from that.
+    Writes the store, ``stages``, which score raw applicants, the readable ``scorecard``, ``scores`` and
+    ``predictions.csv``. Returns every later applicant's ``points``, the default ``probability`` that they stand
+    for, and as ``reasons`` the columns that cost the most points.
+    """
+    inputs = [TRAIN, LATER, *APPLICANT_HISTORY, *LATER_HISTORY.values()]
+    outputs = ResumableOutputs(spark, out_dir, "points_scorecard", data_dir, inputs, scale)
+    tables, store_dir = load_extract(spark, data_dir, [TRAIN, LATER]), outputs.path("feature_store")
+    stages = [
+        SentinelRemover(inputCol=EMPLOYMENT),
+        HistoryEnricher(storeDir=store_dir),
+        Scorecard(scale=asdict(scale), **_ROLES),
+    ]
+    store_earlier_history(store_dir, spark, data_dir)
+    chain = _stored(outputs, Pipeline(stages=stages), tables[TRAIN])
+    _, enricher, card = chain.stages
+    outputs.table("scorecard", card.table(spark).coalesce(1))
+
+    store_both_histories(store_dir, spark, data_dir)
+    scored = chain.transform(tables[LATER], {enricher.fewKeys: True})
+    scores = outputs.table("scores", scored.select(APPLICANT, "points", "probability", "reasons"))
+    write_predictions(outputs, prediction_table(scores))
+    return scores
+
+
 def apply_stored_stages(spark: SparkSession, data_dir: str, model_dir: str, table: str = LATER) -> DataFrame:
     """Prepare, flag or score a table of raw applicants with the ``stages`` that a job left in ``model_dir``."""
     stored = Outputs(spark, model_dir, "stages", reopen=True)
