@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from scorekit.functions.schema import numeric_columns
 from scorekit.ml.stages import ChoosesInputs, Stage, param
 from scorekit.models.boosting import BALANCED_BOOSTING, train_boosted
-from scorekit.models.forest import MAX_TRAINING_ROWS, train_forest
+from scorekit.models.forest import train_forest
 from scorekit.models.logistic import train_logistic
 from scorekit.models.storage import describe_classifier, restore_classifier
 from scorekit.models.training import Classifier, TrainingSet, score
@@ -75,8 +75,8 @@ class BalancedLogistic(_BalancedClassifier):
 
 class BalancedForest(_BalancedClassifier, HasSeed):
     numTrees = param("numTrees", "the number of trees", TypeConverters.toInt)
-    maxRows = param("maxRows", "about the most rows that the trees are grown on", TypeConverters.toInt)
-    defaults = {"numTrees": 10, "maxRows": MAX_TRAINING_ROWS, "seed": 0}
+    maxRows = param("maxRows", "about the most rows that the trees are grown on; all by default", TypeConverters.toInt)
+    defaults = {"numTrees": 10, "maxRows": None, "seed": 0}
 
     def _train(self, examples: TrainingSet) -> Classifier:
         return train_forest(examples, self["numTrees"], self["seed"], self["maxRows"])

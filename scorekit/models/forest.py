@@ -1,4 +1,8 @@
-"""The class-balanced random forest, on MLlib."""
+"""The class-balanced random forest.
+
+MLlib keeps several objects for every node of every tree in one JVM, and an unpruned tree grows with its rows.
+So MLlib fits small tables only, and :mod:`scorekit.models.deep_forest` all others.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
@@ -10,13 +14,13 @@ from pyspark.sql import functions as F
 
 from scorekit.functions.scalar import stable_uniform
 from scorekit.functions.sql import quote
+from scorekit.models.deep_forest import MAX_DEPTH, DeepForest, train_deep_forest
 from scorekit.models.training import TrainingSet, partitions_for, require_both_classes
 from scorekit.operators.sampling import balanced_class_weights
 from scorekit.runtime.parallel import map_concurrently
 
-# The deepest trees that MLlib grows.
-MAX_DEPTH = 30
-MAX_TRAINING_ROWS = 1_000_000
+# The most rows, summed over its trees, of a forest that MLlib fits.
+_MAX_MLLIB_ROWS = 200_000
 _FORESTS_AT_ONCE = 4
 
 
@@ -31,31 +35,32 @@ class ForestModel:
 
 
 def train_forest(
-    examples: TrainingSet, n_trees: int = 10, seed: int = 0, max_rows: int = MAX_TRAINING_ROWS
-) -> ForestModel:
+    examples: TrainingSet, n_trees: int = 10, seed: int = 0, max_rows: int | None = None
+) -> ForestModel | DeepForest:
     """Fit unpruned Gini trees on bootstrap samples, trying the square root of the columns per split.
 
-    Such trees grow with their rows, and every executor gets a copy. So of more than ``max_rows``
-    labelled rows about that many are drawn, by key hash. The rows are then laid out by key, which
-    makes the model the same for any input order and any cluster.
+    Such trees grow with their rows, and every executor gets a copy. All rows are used, unless the caller
+    bounds the model by ``max_rows``: then about that many are drawn, by key hash. The model is the same
+    for any input order and any cluster.
     """
     (model,) = train_forest_subsets(examples, ["true"], n_trees, seed, max_rows)
     return model
 
 
 def train_forest_subsets(
-    examples: TrainingSet, subsets: Sequence[str], n_trees: int = 10, seed: int = 0, max_rows: int = MAX_TRAINING_ROWS
-) -> list[ForestModel]:
+    examples: TrainingSet, subsets: Sequence[str], n_trees: int = 10, seed: int = 0, max_rows: int | None = None
+) -> list[ForestModel | DeepForest]:
     """:func:`train_forest` on the rows that meet each SQL test, a few at a time."""
     counted = dict(zip(subsets, examples.class_counts(subsets)))
 
-    def fit(subset: str) -> ForestModel:
+    def fit(subset: str) -> ForestModel | DeepForest:
         own, counts = examples.where(subset), counted[subset]
         require_both_classes(counts)
-        if sum(counts) > max_rows:
+        if max_rows is not None and sum(counts) > max_rows:
             own = _drawn(own, counts, max_rows, seed)
             (counts,) = own.class_counts(["true"])
-        return _fit(own, counts, n_trees, seed)
+        learner = _fit if n_trees * sum(counts) <= _MAX_MLLIB_ROWS else train_deep_forest
+        return learner(own, counts, n_trees, seed)
 
     return map_concurrently(examples.rows.sparkSession, fit, subsets, _FORESTS_AT_ONCE)
 

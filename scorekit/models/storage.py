@@ -7,6 +7,7 @@ from typing import Any
 from pyspark.ml.classification import RandomForestClassificationModel
 
 from scorekit.models.boosting import BoostedModel
+from scorekit.models.deep_forest import DeepForest
 from scorekit.models.forest import ForestModel
 from scorekit.models.logistic import LogisticModel
 from scorekit.models.training import Classifier
@@ -14,10 +15,13 @@ from scorekit.models.validation import ConstantModel
 
 
 def describe_classifier(model: Classifier, create_folder: Callable[[Callable[[str], None]], object]) -> dict[str, Any]:
-    """A classifier's kind and fields. A forest's trees go to a folder instead, in MLlib's own format."""
+    """A classifier's kind and fields. A forest's trees go to a folder instead."""
     if isinstance(model, ForestModel):
         create_folder(model.forest.save)
         fields = {"feature_names": model.feature_names}
+    elif isinstance(model, DeepForest):
+        create_folder(model.save_nodes)
+        fields = {"feature_names": model.feature_names, "cuts": model.cuts, "n_trees": model.n_trees}
     else:
         fields = model.to_dict() if isinstance(model, BoostedModel) else asdict(model)
     return {"kind": type(model).__name__, "fields": fields}
@@ -27,6 +31,8 @@ def restore_classifier(description: Mapping[str, Any], folder: str) -> Classifie
     kind, fields = description["kind"], description["fields"]
     if kind == ForestModel.__name__:
         return ForestModel(**fields, forest=RandomForestClassificationModel.load(folder))
+    if kind == DeepForest.__name__:
+        return DeepForest(**fields, nodes=DeepForest.load_nodes(folder))
     if kind == BoostedModel.__name__:
         return BoostedModel.from_dict(fields)
     return {plain.__name__: plain for plain in (LogisticModel, ConstantModel)}[kind](**fields)

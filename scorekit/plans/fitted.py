@@ -87,6 +87,6 @@ class FittedPipeline:
 
 
 def store_models(outputs: Outputs, models: Mapping[str, Classifier]) -> None:
-    """Write ``models.json``. A forest's trees go beside it, in a folder of MLlib's own format."""
+    """Write ``models.json``. A forest's trees go beside it, in a folder of their own."""
     described = {name: describe_classifier(model, partial(outputs.create, name)) for name, model in models.items()}
     outputs.write_json(MODELS, described)
