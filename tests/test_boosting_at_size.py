@@ -41,6 +41,20 @@ def test_sets_of_bits_send_rows_where_their_own_paths_lead(depth):
         assert np.array_equal(found, node - (2**depth - 1))
 
 
+def test_blocks_tasks_and_checkpoints_change_no_candidate(spark, monkeypatch):
+    examples = examples_of(spark, *interaction(1200))
+    candidates = [
+        BoostingSettings(max_trees=6, trees_per_stage=2, tree=TreeSettings(depth=2)),
+        BoostingSettings(max_trees=3, regrowths=2, balance_classes=True, tree=TreeSettings(depth=3)),
+    ]
+    runs = [BoostingRun(settings, "id >= 300", "id < 300") for settings in candidates]
+    alone = [boost_together(examples, [run])[0] for run in runs]
+    for name, value in {"_BLOCK_ROWS": 100, "_MAX_TASK_ROWS": 400, "_STAGES_PER_WRITE": 1}.items():
+        monkeypatch.setattr(blocks, name, value)
+    for (model, curve), (expected, its_curve) in zip(boost_together(examples, runs), alone, strict=True):
+        assert (model.to_dict(), curve) == (expected.to_dict(), its_curve)
+
+
 def test_cuts_are_exact_quantiles_though_few_values_are_shuffled(spark, monkeypatch):
     x = np.random.default_rng(0).normal(size=(20_000, 4))
     x[::2, 1], x[::7, 2], x[1::7, 2], x[2::7, 2], x[:, 3] = 0, np.nan, np.inf, -np.inf, x[:, 3] > 3
