@@ -41,6 +41,24 @@ def test_sets_of_bits_send_rows_where_their_own_paths_lead(depth):
         assert np.array_equal(found, node - (2**depth - 1))
 
 
+def test_splits_are_collected_and_histograms_are_not(spark, monkeypatch):
+    x = np.random.default_rng(0).normal(size=(2000, 40))
+    examples, sizes = examples_of(spark, x, (x[:, :9].sum(axis=1) > 0).astype(int)), []
+
+    def weighed(action):
+        def run(rows):
+            sizes.append(len(pickle.dumps(result := action(rows))))
+            return result
+
+        return run
+
+    for owner, name in (RDD, "collect"), (type(examples.rows), "collect"), (type(examples.rows), "toArrow"):
+        monkeypatch.setattr(owner, name, weighed(getattr(owner, name)))
+    assert len(train_boosted(examples, BoostingSettings(max_trees=10)).trees) == 10
+    one_set_of_histograms = 10 * 32 * 28 * 31 * 16
+    assert sum(sizes) < one_set_of_histograms / 2
+
+
 def test_blocks_tasks_and_checkpoints_change_no_candidate(spark, monkeypatch):
     examples = examples_of(spark, *interaction(1200))
     candidates = [
