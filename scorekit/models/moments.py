@@ -7,6 +7,7 @@ after a fill, so one scan that sums such a matrix per pattern serves a whole run
 """
 
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import pairwise
 from math import ceil
 
 import numpy as np
@@ -21,6 +22,8 @@ from scorekit.runtime.workspace import ScratchTable
 # The most cells in the matrices of one scan, and in the condensed rows that a task holds.
 _MAX_MOMENT_CELLS = 4_000_000
 _MAX_TASK_CELLS = 4_000_000
+# The most cells that a task holds of rows that it cannot condense yet.
+_MAX_RARE_CELLS = 400_000
 # The most tasks whose condensed rows for one pattern of gaps meet in a single task.
 _MERGE_FAN_IN = 1024
 
@@ -134,11 +137,18 @@ def _add_up(matrices: Iterable[Sequence]) -> Iterable[tuple[str, np.ndarray]]:
     return totals.items()
 
 
-def _by_pattern(gaps: np.ndarray) -> list[np.ndarray]:
-    """The numbers of the rows with each pattern of gaps."""
+def _pattern_order(gaps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of the rows, sorted by their pattern of gaps, and the bounds of each pattern among them."""
     patterns = np.packbits(gaps, axis=1)
     order = np.lexsort(patterns.T) if patterns.size else np.arange(len(gaps))
-    return np.split(order, np.flatnonzero((patterns[order][1:] != patterns[order][:-1]).any(axis=1)) + 1)
+    changes = np.flatnonzero((patterns[order][1:] != patterns[order][:-1]).any(axis=1)) + 1
+    return order, np.r_[0, changes, len(order)]
+
+
+def _by_pattern(gaps: np.ndarray) -> Iterator[np.ndarray]:
+    """The numbers of the rows with each pattern of gaps."""
+    order, bounds = _pattern_order(gaps)
+    return (order[first:end] for first, end in pairwise(bounds))
 
 
 def _condense(rows: DataFrame) -> DataFrame:
@@ -159,26 +169,40 @@ def _condense(rows: DataFrame) -> DataFrame:
 
 
 def _condense_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows are condensed whenever they have doubled, and passed on when too many are left."""
+    """Rows are condensed whenever they have doubled. When many are left, those of rare patterns are passed on.
+
+    Such rows would hardly ever be condensed, so scattered gaps do not make a task hold its whole input.
+    """
     held = []
     for (cells,) in arrays_of(batches):
         held.append(cells)
         if len(held) == 1 or sum(map(len, held)) >= 2 * len(held[0]):
             held = [_condense_block(np.vstack(held))]
-        if held[0].size > _MAX_TASK_CELLS:
-            yield pa.record_batch({"cells": to_arrow(held.pop(0))})
+            if held[0].size > _MAX_TASK_CELLS:
+                yield pa.record_batch({"cells": to_arrow(held.pop())})
+            elif (is_rare := _has_rare_pattern(held[0])).sum() * cells.shape[1] > _MAX_RARE_CELLS:
+                yield pa.record_batch({"cells": to_arrow(held[0][is_rare])})
+                held = [] if is_rare.all() else [held[0][~is_rare]]
     if held:
         yield pa.record_batch({"cells": to_arrow(_condense_block(np.vstack(held)))})
 
 
+def _has_rare_pattern(cells: np.ndarray) -> np.ndarray:
+    """Whether each row's pattern of gaps has fewer rows than observed columns, which is too few to condense."""
+    gaps, n_alike = np.isnan(cells), np.empty(len(cells), int)
+    order, bounds = _pattern_order(gaps)
+    n_alike[order] = np.repeat(np.diff(bounds), np.diff(bounds))
+    return n_alike < cells.shape[1] - gaps.sum(axis=1)
+
+
 def _condense_block(cells: np.ndarray) -> np.ndarray:
     """Replace the rows of each pattern of gaps by at most one row per observed column."""
-    blocks = []
-    for block in (cells[alike] for alike in _by_pattern(np.isnan(cells))):
-        seen = ~np.isnan(block[0])
-        if len(block) > seen.sum():
-            factor = np.linalg.qr(block[:, seen], mode="r")
-            block = block[: len(factor)]
-            block[:, seen] = factor
-        blocks.append(block)
-    return np.vstack(blocks)
+    order, bounds = _pattern_order(np.isnan(cells))
+    cells, stays = cells[order], np.ones(len(cells), bool)
+    seen = ~np.isnan(cells)[bounds[:-1]]
+    for pattern in np.flatnonzero(np.diff(bounds) > seen.sum(axis=1)):
+        first, end = bounds[pattern : pattern + 2]
+        factor = np.linalg.qr(cells[first:end, seen[pattern]], mode="r")
+        cells[first : first + len(factor), seen[pattern]] = factor
+        stays[first + len(factor) : end] = False
+    return cells if stays.all() else cells[stays]

@@ -1,10 +1,13 @@
+import tracemalloc
 from math import nan
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from scorekit.models import moments
 from scorekit.models.imputation import IterativeImputer, MeanImputer, impute_blocks
+from scorekit.runtime.matrices import to_arrow, to_numpy
 from tests.brute_force import chained_impute
 from tests.support import assert_same_rows, column, frame_of, physical_plan, session_settings
 
@@ -114,3 +117,24 @@ def test_means_are_unrounded_and_a_blank_column_takes_the_default(spark):
     frame = frame_of(spark, id=range(3), n=[1, 2, None], blank=[nan] * 3)
     completed = MeanImputer.fit(frame, ["n", "blank"], default=0.0).transform(frame)
     assert sorted(completed.collect()) == [(0, 1, 0), (1, 2, 0), (2, 1.5, 0)]
+
+
+def test_scattered_gaps_do_not_make_a_task_hold_its_input():
+    random = np.random.default_rng(0)
+    cells = np.where(random.random((5000, 36)) < 0.2, np.nan, random.normal(size=(5000, 36)))
+    blocks = [random.permuted(cells, axis=1) for _ in range(30)]
+    for block in blocks:
+        block[:500] = random.normal(size=(500, 36))
+    batches = (pa.record_batch({"cells": to_arrow(block)}) for block in blocks)
+
+    def gram(parts) -> np.ndarray:
+        return sum(filled.T @ filled for filled in map(np.nan_to_num, parts))
+
+    tracemalloc.start()
+    try:
+        found = gram(to_numpy(batch["cells"]) for batch in moments._condense_batches(batches))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    np.testing.assert_allclose(found, gram(blocks), atol=1e-6)
+    assert peak < sum(block.nbytes for block in blocks)
