@@ -1,6 +1,8 @@
 """Stages that turn raw columns into complete, informative numbers. None of their models shuffles a row."""
 
+from collections.abc import Sequence
 from dataclasses import asdict
+from functools import cache
 
 from pyspark.ml import Estimator, Model, Transformer
 from pyspark.ml.param import TypeConverters
@@ -72,9 +74,7 @@ class InformationValueSelector(Stage, Estimator, ChoosesInputs, HasLabelCol):
     defaults = {"threshold": IV_THRESHOLD}
 
     def _fit(self, frame: DataFrame) -> "InformationValueSelectorModel":
-        candidates = self.inputs(frame, other_columns)
-        kept = select_by_iv(frame, candidates, self["labelCol"], self["threshold"])
-        return InformationValueSelectorModel(kept=kept, dropped=[name for name in candidates if name not in kept])
+        return fit_selectors([self], frame)[self]
 
 
 class InformationValueSelectorModel(Stage, Model):
@@ -87,6 +87,24 @@ class InformationValueSelectorModel(Stage, Model):
         return frame.drop(*self["dropped"])
 
 
+def fit_selectors(
+    selectors: Sequence[InformationValueSelector], frame: DataFrame
+) -> dict[InformationValueSelector, InformationValueSelectorModel]:
+    """Fit selectors on the same rows. Those that differ only in their threshold share one screening."""
+
+    @cache
+    def screened(label: str, *candidates: str) -> dict[str, float]:
+        return select_by_iv(frame, candidates, label, min(selector["threshold"] for selector in selectors))
+
+    def fit(selector: InformationValueSelector) -> InformationValueSelectorModel:
+        candidates = selector.inputs(frame, other_columns)
+        values = screened(selector["labelCol"], *candidates)
+        kept = {name: iv for name, iv in values.items() if iv > selector["threshold"]}
+        return InformationValueSelectorModel(kept=kept, dropped=[name for name in candidates if name not in kept])
+
+    return {selector: fit(selector) for selector in selectors}
+
+
 class ChainedImputer(Stage, Estimator, ChoosesInputs, HasLabelCol):
     """Learns to fill the gaps of numeric columns from each other, by chained Bayesian ridge regressions."""
 

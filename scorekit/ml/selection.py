@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorekit.functions.sql import quote, quoted
+from scorekit.ml.preparation import InformationValueSelector, fit_selectors
 from scorekit.models.training import SingleClassError
 from scorekit.operators.metrics import roc_auc
 from scorekit.operators.reshape import union_all
@@ -100,9 +101,10 @@ def _fit_chains(
     branches = defaultdict(dict)
     for name, (first, *rest) in chains.items():
         branches[first][name] = rest
+    screens = fit_selectors([stage for stage in branches if type(stage) is InformationValueSelector], fitting)
 
     def fit_branch(stage: Estimator | Transformer) -> dict[str, tuple[list[Transformer], DataFrame]]:
-        model = stage.fit(fitting) if isinstance(stage, Estimator) else stage
+        model = screens.get(stage) or (stage.fit(fitting) if isinstance(stage, Estimator) else stage)
         transformed = model.transform(unseen)
         results = {name: ([], transformed) for name in branches[stage]}
         if longer := {name: rest for name, rest in branches[stage].items() if rest}:
