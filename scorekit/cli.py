@@ -26,6 +26,7 @@ from scorekit.plans import (
     screening,
     stored_stages,
 )
+from scorekit.runtime.codegen import limit_generated_methods
 from scorekit.streaming import jobs as streams
 
 _JOB_MODULES = (
@@ -126,9 +127,7 @@ def build_parser(modules: Sequence[ModuleType] = _JOB_MODULES) -> argparse.Argum
 def _session(name: str) -> SparkSession:
     builder = SparkSession.builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     spark = builder.appName(name).getOrCreate()
-    # The JVM only interprets longer methods, which the code generated for a wide table can reach.
-    method_limit = "spark.sql.codegen.hugeMethodLimit"
-    spark.conf.set(method_limit, spark.conf.get(method_limit, "8000"))
+    limit_generated_methods(spark)
     return spark
 
 
